@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.plans.limits import BROADCAST_ROWS
 from cobuy.plans.staging import Staged
 
 # A key is hot above one part in this many of all rows, so there are never more hot keys than this.
@@ -25,12 +24,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` by an inner, left, semi or anti join.
 
-    A lookup within the broadcast limit is broadcast. A larger one is shuffled: if its column
+    A lookup within the broadcast limits is broadcast. A larger one is shuffled: if its column
     ``load`` tells how many fact rows each key attracts, hot keys are salted; otherwise adaptive
     execution splits the oversized partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if lookup.rows <= BROADCAST_ROWS.get(facts.sparkSession):
+    if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), keys, how)
     if load is None:
         return facts.join(lookup.frame.hint("merge"), keys, how)

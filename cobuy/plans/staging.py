@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.errors import SharedFolderError
+from cobuy.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from cobuy.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -73,6 +74,13 @@ class Staged:
     metrics: dict[str, Any]
     _location: Location
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether both the row count and the file size are within the session's limits."""
+        spark = self.frame.sparkSession
+        few_rows = self.rows <= BROADCAST_ROWS.get(spark)
+        return few_rows and self._location.size() <= BROADCAST_BYTES.get(spark)
+
     def select(self, *expressions: str, rows: int | None = None) -> Staged:
         """Other columns of the same table; ``rows`` gives the new count if they add rows."""
         frame = self.frame.selectExpr(*expressions)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cobuy.operators import catalogue, lattice, top, variants
 from cobuy.operators.mining import frequent_itemsets
+from cobuy.operators.summary import summarize_baskets
 from cobuy.plans.staging import scratch_path, stage
 from cobuy.queries.tables import as_text, table, visit_baskets
 from cobuy.sources.reports import read_report, write_report
@@ -79,6 +80,12 @@ def labelled_itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, path, report.schema)
 
 
+def summarize_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 frequent sets that, used together, describe the checkouts in the fewest bits."""
+    checkouts = table(spark, data_dir, "checkouts")
+    return as_text(summarize_baskets(checkouts, min_count=20, max_sets=50))
+
+
 def style_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Garments that sell together, whatever their colours."""
     purchases, articles = table(spark, data_dir, "purchases"), table(spark, data_dir, "articles")

@@ -21,6 +21,11 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        filesystem, path = self._resolve()
+        return filesystem.getContentSummary(path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
