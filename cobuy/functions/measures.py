@@ -15,7 +15,7 @@ def exact_product(first: Column | int, second: Column | int) -> Column:
     return F.lit(first).cast("decimal(19,0)") * F.lit(second).cast("decimal(18,0)")
 
 
-def lift(both: Column, left: Column, right: Column, total: int) -> Column:
+def lift(both: Column, left: Column, right: Column, total: Column | int) -> Column:
     """How many times more often the sides meet than they would by chance."""
     return F.try_divide(both.cast("double") * total, left.cast("double") * right)
 
@@ -25,14 +25,14 @@ def jaccard(both: Column, left: Column, right: Column) -> Column:
     return both / (left + right - both)
 
 
-def conviction(both: Column, left: Column, right: Column, total: int) -> Column:
+def conviction(both: Column, left: Column, right: Column, total: Column | int) -> Column:
     """How much more often a rule would fail by chance than it does; null if it never fails."""
     return F.try_divide(
         (total - right).cast("double") * left, (left - both).cast("double") * total
     )
 
 
-def g_statistic(both: Column, left: Column, right: Column, total: int) -> Column:
+def g_statistic(both: Column, left: Column, right: Column, total: Column | int) -> Column:
     """The log-likelihood ratio of the two-by-two table against independence."""
     cells = [
         (both, left, right),

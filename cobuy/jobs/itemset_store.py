@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cobuy.errors import RunMismatchError, require_at_least
 from cobuy.jobs.basket_table import BASKETS, MONTHS
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import count_support
 from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.staging import materialize, stage
@@ -49,7 +49,7 @@ class ItemsetStore:
             baskets, itemsets = self._extend(arrived.frame, labels)
         else:
             baskets = arrived.frame
-            itemsets = grow_itemsets(baskets, **self._settings).selectExpr("*", "0L AS old_support")
+            itemsets = mine(baskets, **self._settings).itemsets.selectExpr("*", "0L AS old_support")
         with self._tables.commit() as update:
             update.replace_partitions(BASKETS, baskets, MONTHS.label, labels)
             update.replace(ITEMSETS, itemsets)
@@ -114,10 +114,10 @@ class ItemsetStore:
                 changed.selectExpr("items", "1", "0", "1"),
             )
         )
-        return grow_itemsets(
+        return mine(
             versions,
             **self._settings,
             weight="current",
             sums=["old_support", "changed"],
             prune=lambda level: level.where("changed > 0"),
-        ).drop("changed")
+        ).itemsets.drop("changed")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.operators.baskets import as_item_sets
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage
 
@@ -52,7 +52,7 @@ def _pair_months(baskets: DataFrame, min_count: int) -> DataFrame:
         )
     )
     history = materialize(
-        grow_itemsets(dated, min_count, 2, by=["month_start"], sums=["days"]).select(
+        mine(dated, min_count, 2, by=["month_start"], sums=["days"]).itemsets.select(
             "*",
             F.expr("days / support AS lateness"),
             _support_after(-1).alias("previous_support"),

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.functions import measures
-from cobuy.operators.affinity import both_directions, pair_statistics
-from cobuy.operators.mining import item_supports
+from cobuy.functions.measures import lift
+from cobuy.operators.affinity import PAIR_COUNTS, both_directions, describe_pairs
+from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.growth import mine
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage
 
@@ -28,15 +29,17 @@ def learn_item_vectors(
     seed: int = 0,
 ) -> DataFrame:
     """A ``vector`` of length 1 for each ``item`` whose ``support`` reaches ``min_count``."""
-    staged = stage(baskets.select("items"))
-    axes = [f"axis_{number}" for number in range(dimensions)]
-    start = (
-        item_supports(staged.frame)
-        .where(F.col("support") >= min_count)
-        .selectExpr("*", *(f"double(xxhash64({seed}, '{axis}', item)) AS {axis}" for axis in axes))
+    mined = mine(
+        as_item_sets(baskets),
+        min(min_count, min_shared_baskets),
+        2,
+        prune=lambda level: level.where(f"k > 1 OR support >= {min_count}"),
     )
+    axes = [f"axis_{number}" for number in range(dimensions)]
+    scattered = (f"double(xxhash64({seed}, '{axis}', itemset)) AS {axis}" for axis in axes)
+    start = mined.singles.frame.selectExpr("itemset[0] AS item", "support", *scattered)
     points = _on_unit_sphere(start, axes)
-    pulls = _pulls(staged, points.frame, min_count, min_shared_baskets)
+    pulls = _pulls(describe_pairs(mined), points.frame)
     for _ in range(steps):
         partners = points.select("item AS partner", "support AS partner_support", *axes)
         pulled = (
@@ -48,19 +51,15 @@ def learn_item_vectors(
     return points.frame.selectExpr("item", "support", f"array({', '.join(axes)}) AS vector")
 
 
-def _pulls(baskets: Staged, items: DataFrame, min_count: int, min_shared: int) -> DataFrame:
+def _pulls(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """How hard each ``partner`` pulls on an ``item``: shared baskets times the log of their lift.
 
     A best seller meets everything by chance and so hardly pulls. An item holds its own place with
     the weight of its support, and as much again as its partners pull, so two cannot swap places.
     """
-    lift = measures.lift(
-        F.col("support"), F.col("item_support"), F.col("partner_support"), baskets.rows
-    )
     attracted = (
-        both_directions(pair_statistics(baskets.frame, min_shared))
-        .where(F.least("item_support", "partner_support") >= min_count)
-        .withColumn("pull", F.col("support") * F.log(lift))
+        both_directions(pairs)
+        .withColumn("pull", F.col("support") * F.log(lift(*map(F.col, PAIR_COUNTS))))
         .where("pull > 0")
         .selectExpr("item", "item_support", "explode(array(partner, item))", "pull")
     )

@@ -3,61 +3,66 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.functions import measures
+from cobuy.functions.measures import exact_product, g_statistic, lift
 from cobuy.operators.baskets import as_item_sets
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import Mined, mine
 from cobuy.operators.matching import count_support
 from cobuy.operators.mining import item_supports
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import materialize, stage
 
-_COUNTS = ("support", "item_support", "partner_support")
+PAIR_COUNTS = ("support", "item_support", "partner_support", "baskets")
 
 
-def pair_statistics(baskets: DataFrame, min_count: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each frequent pair ``item < partner`` with its own support and that of either item."""
-    mined = grow_itemsets(as_item_sets(baskets), min_count, 2, by=by)
-    singles = stage(mined.where("k = 1"))
-    pairs = mined.where("k = 2").selectExpr(
-        *by, "get(itemset, 0) AS item", "get(itemset, 1) AS partner", "support"
+def pair_statistics(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Each frequent pair ``item < partner`` with the counts that describe it.
+
+    These are its ``support``, ``item_support``, ``partner_support`` and the number of ``baskets``.
+    """
+    return describe_pairs(mine(as_item_sets(baskets), min_count, 2))
+
+
+def describe_pairs(mined: Mined) -> DataFrame:
+    """The rows of :func:`pair_statistics` for a finished mining run."""
+    pairs = mined.itemsets.where("k = 2").selectExpr(
+        "get(itemset, 0) AS item", "get(itemset, 1) AS partner", "support"
     )
     for side in ("item", "partner"):
-        own = singles.select(*by, f"itemset[0] AS {side}", f"support AS {side}_support")
-        pairs = join_lookup(pairs, own, [*by, side], load=f"{side}_support")
-    return pairs.select(*by, "item", "partner", *_COUNTS)
+        own = mined.singles.select(f"itemset[0] AS {side}", f"support AS {side}_support")
+        pairs = join_lookup(pairs, own, side, load=f"{side}_support")
+    return pairs.selectExpr("*", f"{mined.total}L AS baskets").select("item", "partner", *PAIR_COUNTS)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """The rows of :func:`pair_statistics`, once from either item's point of view."""
     return pairs.selectExpr(
         "stack(2, item, partner, support, item_support, partner_support,"
-        " partner, item, support, partner_support, item_support)"
-    ).toDF("item", "partner", *_COUNTS)
+        " partner, item, support, partner_support, item_support)",
+        "baskets",
+    ).toDF("item", "partner", *PAIR_COUNTS)
 
 
-def strong_pairs(pairs: DataFrame, basket_count: int, min_lift: int) -> DataFrame:
+def strong_pairs(pairs: DataFrame, min_lift: int) -> DataFrame:
     """The pairs that meet at least ``min_lift`` times as often as chance suggests."""
-    observed = measures.exact_product(F.col("support"), basket_count)
-    by_chance = measures.exact_product(F.col("item_support") * min_lift, F.col("partner_support"))
-    return pairs.where(observed >= by_chance)
+    both, left, right, total = map(F.col, PAIR_COUNTS)
+    return pairs.where(exact_product(both, total) >= exact_product(left * min_lift, right))
 
 
-def significant_pairs(pairs: DataFrame, basket_count: int, min_g: float) -> DataFrame:
+def significant_pairs(pairs: DataFrame, min_g: float) -> DataFrame:
     """The pairs with a ``lift`` above 1 whose G-test against independence reaches ``min_g``."""
-    both, left, right = map(F.col, _COUNTS)
+    both, left, right, total = counts = [F.col(name) for name in PAIR_COUNTS]
     return (
-        pairs.where(measures.exact_product(both, basket_count) > measures.exact_product(left, right))
+        pairs.where(exact_product(both, total) > exact_product(left, right))
         .select(
             F.array("item", "partner").alias("itemset"),
             "support",
-            measures.lift(both, left, right, basket_count).alias("lift"),
-            measures.g_statistic(both, left, right, basket_count).alias("g_statistic"),
+            lift(*counts).alias("lift"),
+            g_statistic(*counts).alias("g_statistic"),
         )
         .where(F.col("g_statistic") >= min_g)
     )
@@ -76,7 +81,7 @@ def avoided_pairs(baskets: DataFrame, min_expected: int, times_rarer: int = 2) -
     return (
         pairs.join(count_support(staged.frame, pairs), "itemset", "left")
         .fillna({"support": 0})
-        .where(measures.exact_product(F.col("support") * times_rarer, total) <= F.col("product"))
+        .where(exact_product(F.col("support") * times_rarer, total) <= F.col("product"))
         .select("itemset", "support", (F.col("product").cast("double") / total).alias("expected"))
     )
 
@@ -106,7 +111,7 @@ def _pairs_with_product(supports: DataFrame, min_product: int) -> DataFrame:
         .where("support < leader_support OR (support = leader_support AND item < leader)")
         .select(
             F.expr("sort_array(array(item, leader)) AS itemset"),
-            measures.exact_product(F.col("support"), F.col("leader_support")).alias("product"),
+            exact_product(F.col("support"), F.col("leader_support")).alias("product"),
         )
         .where(f"product >= {min_product}")
     )

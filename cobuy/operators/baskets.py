@@ -16,6 +16,14 @@ from cobuy.plans.expansion import explode_pairs, explode_subsets
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import stage, stage_with_ids
 
+# The typed feeds: one row per unit bought, and one row per basket.
+PURCHASES_SCHEMA = (
+    "purchase_date DATE, customer_id STRING, article_id BIGINT, price DECIMAL(9,2), channel INT,"
+    " received_at TIMESTAMP_NTZ"
+)
+CHECKOUTS_SCHEMA = "basket_id STRING, items ARRAY<BIGINT>"
+
+# What one customer bought on one day is a visit's basket.
 VISIT_KEYS = ("purchase_date", "customer_id")
 
 

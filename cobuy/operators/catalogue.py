@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobuy.functions.itemsets import collect_in_order
 from cobuy.operators.baskets import build_baskets, complete_purchases
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
@@ -68,7 +68,7 @@ def affordable_bundles(
             .where(F.col("list_total") <= max_total)
         )
 
-    bundles = grow_itemsets(baskets, min_count, prune=within_limit)
+    bundles = mine(baskets, min_count, prune=within_limit).itemsets
     return bundles.where(F.col("categories") >= min_categories).drop("categories")
 
 
@@ -124,7 +124,7 @@ def hierarchy_itemsets(
         )
 
     baskets = build_baskets(held, item="node", dedupe=True)
-    itemsets = grow_itemsets(baskets, min_count, max_size, prune=unrelated)
+    itemsets = mine(baskets, min_count, max_size, prune=unrelated).itemsets
     return itemsets.select("k", "category_ids", "article_ids", "support")
 
 

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.operators.baskets import VISIT_KEYS, build_baskets, count_all_pairs
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.baskets import VISIT_KEYS, as_item_sets, build_baskets, count_all_pairs
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
-from cobuy.operators.mining import item_supports
-from cobuy.plans.staging import materialize
+from cobuy.plans.staging import stage
 from cobuy.sources.filesystem import refuse_existing, save_mode
 
 _HASH_RANGE = 1 << 32
@@ -32,7 +31,7 @@ def sampled_itemsets(
     draw = F.pmod(F.xxhash64(F.lit(seed), *VISIT_KEYS), F.lit(_HASH_RANGE))
     baskets = build_baskets(purchases.where(draw < fraction * _HASH_RANGE), dedupe=True)
     estimate = F.round(F.col("support") / fraction).cast("bigint")
-    return grow_itemsets(baskets, min_sampled_count, max_size).select(
+    return mine(baskets, min_sampled_count, max_size).itemsets.select(
         "k", "itemset", estimate.alias("estimate")
     )
 
@@ -117,15 +116,24 @@ def support_quantiles(baskets: DataFrame, permilles: Sequence[int]) -> DataFrame
     """The ``support`` at each ``permille`` among all items (``k`` 1) and all sold pairs (``k`` 2).
 
     Supports are whole numbers with a known sum, so their histogram has at most the square root of
-    twice that sum as rows. That is smaller than a quantile sketch would be, and it is exact.
+    twice that sum as rows. That is smaller than a quantile sketch would be, and it is exact. The
+    many sets that sold only once are never listed: they are what remains of the sum.
     """
-    baskets = materialize(baskets.select("items"))
+    staged = stage(
+        as_item_sets(baskets).select("items"),
+        items=F.expr("ifnull(sum(size(items)), 0)"),
+        pairs=F.expr("ifnull(sum(size(items) * (size(items) - 1L) DIV 2), 0)"),
+    )
+    occurrences = baskets.sparkSession.range(1, numPartitions=1).selectExpr(
+        "stack(2, 1, 1L, {items}L, 2, 1L, {pairs}L)".format(**staged.metrics)
+    )
     histogram = (
-        item_supports(baskets)
-        .selectExpr("1 AS k", "support")
-        .union(count_all_pairs(baskets).selectExpr("2", "support"))
-        .groupBy("k", "support")
-        .count()
+        mine(staged.frame, min_count=2, max_size=2)
+        .itemsets.selectExpr("k", "stack(2, support, 1L, 1L, -support) AS (bin, count)")
+        .union(occurrences)
+        .groupBy("k", F.col("bin").alias("support"))
+        .agg(F.sum("count").alias("count"))
+        .where("count > 0")
     )
     per_size = Window.partitionBy("k")
     return (

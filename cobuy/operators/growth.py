@@ -36,7 +36,23 @@ _COST_FACTOR = 4
 _MAX_COMBINED_TAIL = 16
 
 
-def grow_itemsets(
+@dataclass(frozen=True)
+class Mined:
+    """The outcome of a mining run.
+
+    Attributes:
+        itemsets: the ``by`` columns, ``k``, ``itemset``, ``support``, the ``sums`` and any columns
+            that pruning added.
+        singles: the first level of ``itemsets``, ready for lookups.
+        total: the number of baskets, or their whole weight.
+    """
+
+    itemsets: DataFrame
+    singles: Staged
+    total: int
+
+
+def mine(
     baskets: DataFrame,
     min_count: int | Decimal,
     max_size: int | None = None,
@@ -45,8 +61,8 @@ def grow_itemsets(
     weight: Column | str | None = None,
     sums: Sequence[str] = (),
     prune: Prune | None = None,
-) -> DataFrame:
-    """All sets of up to ``max_size`` items whose ``support`` reaches ``min_count``.
+) -> Mined:
+    """Find all sets of up to ``max_size`` items whose ``support`` reaches ``min_count``.
 
     Args:
         baskets: rows whose ``items`` are sorted, without nulls or repeats.
@@ -55,19 +71,21 @@ def grow_itemsets(
         sums: numeric basket columns to total over the baskets that hold each set.
         prune: drops further rows from a counted level, and may add columns. A set that it drops
             must have no superset that it would keep.
-
-    Returns:
-        The ``by`` columns, ``k``, ``itemset``, ``support``, the ``sums`` and any added columns.
     """
     growth = _Growth(min_count, max_size, tuple(by), tuple(sums), prune)
     # Equal baskets are merged first, so that any number of copies is expanded only once.
-    different = (
+    different = stage_with_ids(
         baskets.withColumn("_weight", F.lit(1) if weight is None else as_column(weight))
         .groupBy(*by, "items")
-        .agg(*(F.sum(name).alias(name) for name in ("_weight", *sums)))
+        .agg(*(F.sum(name).alias(name) for name in ("_weight", *sums))),
+        "_basket",
+        total=F.expr("ifnull(sum(_weight), 0)"),
     )
-    levels = growth.levels(stage_with_ids(different, "_basket"), combine=True)
-    return union_all([level.frame.drop(*_members(size)) for size, _, level in levels])
+    levels = [
+        level.drop(*_members(size)) for size, _, level in growth.levels(different, combine=True)
+    ]
+    itemsets = union_all(level.frame for level in levels)
+    return Mined(itemsets, levels[0], different.metrics["total"])
 
 
 def holders_by_size(

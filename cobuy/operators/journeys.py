@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets, complete_purchases
-from cobuy.operators.growth import grow_itemsets, holders_by_size
+from cobuy.operators.growth import mine, holders_by_size
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.staging import Staged, materialize, stage
@@ -29,7 +29,7 @@ def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) ->
     visits = materialize(build_baskets(purchases, dedupe=True).drop("purchase_date"))
     owned = visits.selectExpr("customer_id", "explode(items) AS article_id")
     histories = build_baskets(owned, ["customer_id"], dedupe=True)
-    itemsets = grow_itemsets(histories, min_customers, max_size)
+    itemsets = mine(histories, min_customers, max_size).itemsets
     same_day = (
         match_itemsets(visits, itemsets.where("k > 1"))
         .groupBy("itemset")
@@ -74,13 +74,13 @@ def next_visit_rules(purchases: DataFrame, min_count: int) -> DataFrame:
             F.datediff("next_date", "purchase_date").alias("gap_days"),
         )
     )
-    mined = grow_itemsets(
+    mined = mine(
         steps,
         min_count,
         2,
         sums=["gap_days"],
         prune=lambda level: level.where("size(array_distinct(itemset.later)) = k"),
-    )
+    ).itemsets
     starts = stage(
         mined.where("k = 1 AND NOT itemset[0].later").selectExpr(
             "itemset[0].article AS from_article", "support AS starts"

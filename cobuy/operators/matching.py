@@ -17,6 +17,7 @@ from cobuy.functions.itemsets import item_set, items_after
 from cobuy.operators.baskets import as_item_sets
 from cobuy.plans.expansion import split_by_width
 from cobuy.plans.joins import join_lookup
+from cobuy.plans.limits import EXPANSION_ROWS
 from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 
@@ -36,6 +37,7 @@ class ItemsetIndex:
                 F.expr("bool_or(at + 1 < size(whole)) AS _extended"),
             ),
             depth=F.expr("ifnull(max(size(itemset)), 1)"),
+            forks=F.count_if("_extended"),
         )
 
     @property
@@ -46,12 +48,13 @@ class ItemsetIndex:
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row per basket and listed ``itemset`` in it, with the basket's other columns."""
         others = [name for name in baskets.columns if name != "items"]
-        narrow, wide = split_by_width(as_item_sets(baskets), "items")
-        matches = self._walk_prefixes(narrow, others)
-        numbered = stage_with_ids(wide, "_holder", held=F.sum(F.size("items")))
-        if numbered.rows:
-            matches = matches.unionByName(self._probe_holders(numbered, others))
-        return matches
+        baskets = as_item_sets(baskets)
+        narrow, wide = split_by_width(baskets, "items")
+        numbered = stage_with_ids(wide, "_holder", held=F.expr("ifnull(sum(size(items)), 0)"))
+        most_steps = numbered.metrics["held"] * self._prefixes.metrics["forks"]
+        if most_steps <= EXPANSION_ROWS.get(baskets.sparkSession):
+            return self._walk_prefixes(baskets, others)
+        return self._walk_prefixes(narrow, others).union(self._probe_holders(numbered, others))
 
     def count(self, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The ``k, itemset, support`` of each listed set that some basket holds, per ``by``."""
@@ -64,18 +67,16 @@ class ItemsetIndex:
 
     def _walk_prefixes(self, baskets: DataFrame, others: list[str]) -> DataFrame:
         steps = baskets.select("*", F.posexplode("items").alias("_position", "_item"))
-        reached = join_lookup(
-            steps.withColumn("itemset", F.array("_item")), self._prefixes, "itemset"
-        )
+        roots = steps.withColumn("itemset", F.array("_item"))
+        reached = join_lookup(roots, self._prefixes, "itemset")
+        # A step to a null item carries a finished match through the remaining joins.
+        goes_on = F.expr("_extended AND _item IS NOT NULL")
+        onward = F.when(goes_on, items_after("items", "_position")).otherwise(F.array())
+        step = F.expr("posexplode(if(_listed, items || array(NULL), items)) AS (_position, _item)")
+        longer = F.expr("if(_item IS NULL, itemset, itemset || array(_item))")
         for _ in range(1, self._prefixes.metrics["depth"]):
-            # A null step carries a finished match through the remaining joins.
-            onward = F.when(F.col("_extended") & F.isnotnull("_item"), items_after("items", "_position"))
-            reached = reached.withColumn("items", F.coalesce(onward, F.array()))
-            choices = F.expr("if(_listed, concat(items, array(NULL)), items)")
-            steps = reached.select(
-                *others, "items", "itemset", F.posexplode(choices).alias("_position", "_item")
-            ).withColumn("itemset", F.expr("if(_item IS NULL, itemset, concat(itemset, array(_item)))"))
-            reached = join_lookup(steps, self._prefixes, "itemset")
+            steps = reached.withColumn("items", onward).select(*others, "items", "itemset", step)
+            reached = join_lookup(steps.withColumn("itemset", longer), self._prefixes, "itemset")
         return reached.where("_listed").select(*others, "itemset")
 
     def _probe_holders(self, baskets: Staged, others: list[str]) -> DataFrame:

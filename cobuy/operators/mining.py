@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import item_set
 from cobuy.operators.baskets import as_item_sets
-from cobuy.operators.growth import Prune, grow_itemsets
+from cobuy.operators.growth import Prune, mine
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import stage
 
@@ -62,7 +62,7 @@ def frequent_pairs(
     """The pairs that reach ``min_count``, optionally only among a first level ``items``."""
     require_at_least(1, min_count=min_count)
     prune = None if items is None else _only_items(items)
-    return grow_itemsets(as_item_sets(baskets), min_count, 2, by=by, prune=prune).where("k = 2")
+    return mine(as_item_sets(baskets), min_count, 2, by=by, prune=prune).itemsets.where("k = 2")
 
 
 def frequent_itemsets(
@@ -77,7 +77,7 @@ def frequent_itemsets(
     singles = frequent_items(baskets, min_count, count)
     if max_size == 1:
         return singles
-    itemsets = grow_itemsets(as_item_sets(baskets), min_count, max_size)
+    itemsets = mine(as_item_sets(baskets), min_count, max_size).itemsets
     return itemsets if count == "baskets" else singles.unionByName(itemsets.where("k > 1"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cobuy.functions import measures
 from cobuy.functions.itemsets import full_mask, items_at_bits
 from cobuy.operators.baskets import as_item_sets
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import stage, stage_with_ids
@@ -107,9 +107,9 @@ def validate_rules(
     Later baskets ride along in the same mining run with weight 0, so they decide nothing.
     """
     flagged = as_item_sets(baskets).withColumn("later_support", is_later.cast("bigint"))
-    itemsets = grow_itemsets(
+    itemsets = mine(
         flagged, min_count, max_size, weight=1 - F.col("later_support"), sums=["later_support"]
-    )
+    ).itemsets
     return single_item_rules(itemsets, min_confidence).selectExpr(
         "antecedent",
         "consequent",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cobuy.functions.measures import exact_product
 from cobuy.operators.baskets import as_item_sets
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.operators.mining import frequent_pairs
 from cobuy.plans.joins import join_lookup
@@ -98,7 +98,7 @@ def _supports_everywhere(
 ) -> tuple[DataFrame, Staged]:
     """The support in every segment of the sets frequent in any, and each segment's size."""
     labelled = materialize(as_item_sets(baskets).select(segment, "items").dropna())
-    frequent = grow_itemsets(labelled, min_count, max_size, by=[segment])
+    frequent = mine(labelled, min_count, max_size, by=[segment]).itemsets
     sizes = stage(
         labelled.groupBy(segment).agg(F.count("*").alias("baskets")),
         total=F.expr("ifnull(sum(baskets), 1)"),

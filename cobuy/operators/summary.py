@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import as_item_sets
 from cobuy.operators.catalogue import with_members
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
@@ -36,7 +36,7 @@ def summarize_baskets(baskets: DataFrame, min_count: int, max_sets: int) -> Data
         symbols=F.expr("ifnull(sum(copies * size(items)), 1)"),
     )
     symbols = different.metrics["symbols"]
-    frequent = grow_itemsets(different.frame, min_count, weight="copies")
+    frequent = mine(different.frame, min_count, weight="copies").itemsets
     singles = stage(frequent.where("k = 1").selectExpr("itemset[0] AS item", "support"))
     spelled_out = f"aggregate(members.support, 0D, (bits, n) -> bits + log2({symbols} / n))"
     saving = F.expr(f"(usage - 1) * (plain_bits - log2({symbols} / usage))")

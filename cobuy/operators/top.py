@@ -1,9 +1,9 @@
 """The most frequent sets of each size, exactly and without a threshold.
 
 Sets are ranked by descending support, then by their items. In that order a set never precedes its
-own prefixes, so a search that extends only the best prefixes of each length is exact as soon as
-the last prefix it kept ranks behind the winners. If that is not yet so, the winners found still
-bound the true ones, and a wider search skips every prefix that ranks behind them.
+own prefixes, so a search that uses only the best items and extends only the best prefixes is exact as
+soon as the last ones it kept rank behind the winners. If that is not yet so, the winners found still
+bound the true ones, and a wider search skips everything that ranks behind them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import items_after
 from cobuy.operators.baskets import as_item_sets
 from cobuy.plans.joins import join_lookup, union_all
-from cobuy.plans.staging import Staged, materialize, stage
+from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
 # A set's place in the ranking: its negated support and its items. Smaller is better.
 _Place = tuple[int, list]
@@ -26,7 +26,7 @@ _PLACE = "struct(-support AS shortfall, itemset)"
 
 
 def top_itemsets(
-    baskets: DataFrame, sizes: Sequence[int], limit: int, beams: Sequence[int] = (4096, 131072)
+    baskets: DataFrame, sizes: Sequence[int], limit: int, beams: Sequence[int] = (2048, 65536)
 ) -> DataFrame:
     """The first ``limit`` sets of each of ``sizes``, as ``k, rank, itemset, support``.
 
@@ -34,20 +34,23 @@ def top_itemsets(
     the running time only.
     """
     require_at_least(1, limit=limit, size=min(sizes))
-    different = materialize(
+    different = stage_with_ids(
         as_item_sets(baskets)
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
-        .where(F.size("items") >= min(sizes))
+        .where(F.size("items") >= min(sizes)),
+        "basket",
     )
+    holdings = different.frame.selectExpr("basket", "copies", "explode(items) AS item")
     bounds: dict[int, _Place | None] = dict.fromkeys(sizes)
     winners = []
     for beam in (*(max(width, limit) for width in beams), None):
-        levels = _search(different, bounds, beam)
+        items = _best_items(holdings, bounds, beam)
+        levels = _search(_trimmed(holdings, items), bounds, beam)
         ranked = _first_rows([levels[size] for size in bounds], limit)
         found = ranked.where(F.col("rank") == limit).collect()
         bounds.update({row.k: (-row.support, row.itemset) for row in found})
-        settled = [size for size in bounds if _is_exact(levels, size, bounds[size], beam)]
+        settled = [size for size in bounds if _is_exact(items, levels, size, bounds[size], beam)]
         winners.append(ranked.where(F.col("k").isin(settled)))
         bounds = {size: bound for size, bound in bounds.items() if size not in settled}
         if not bounds:
@@ -55,6 +58,26 @@ def top_itemsets(
     return union_all(winners)
 
 
+def _best_items(holdings: DataFrame, bounds: dict[int, _Place | None], beam: int | None) -> Staged:
+    """The best ``beam`` items that sell well enough to be in a winner."""
+    needed = min(-bound[0] if bound else 1 for bound in bounds.values())
+    items = holdings.groupBy("item").agg(F.sum("copies").alias("support"))
+    items = items.where(F.col("support") >= needed)
+    if beam:
+        items = items.orderBy(F.desc("support"), "item").limit(beam)
+    return stage(items, least=F.min("support"))
+
+
+def _trimmed(holdings: DataFrame, items: Staged) -> DataFrame:
+    return materialize(
+        join_lookup(holdings, items, "item", "left_semi", load="support")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.sum("copies").alias("copies"))
+    )
+
+
 def _search(
     baskets: DataFrame, bounds: dict[int, _Place | None], beam: int | None
 ) -> dict[int, Staged]:
@@ -88,12 +111,15 @@ def _can_win(bounds: dict[int, _Place | None], length: int) -> Column:
     return (support > -shortfall) | ((support == -shortfall) & (F.col("itemset") <= F.lit(itemset)))
 
 
-def _is_exact(levels: dict[int, Staged], size: int, bound: _Place | None, beam: int | None) -> bool:
-    """Whether every prefix that the beam cut off ranks behind the last winner of ``size``."""
-    return all(
-        bound is not None and tuple(levels[length].metrics["last"]) >= _shortened(bound, length)
-        for length in range(1, size)
-        if levels[length].rows == beam
+def _is_exact(
+    items: Staged, levels: dict[int, Staged], size: int, bound: _Place | None, beam: int | None
+) -> bool:
+    """Whether every item and prefix that the beam cut off ranks behind the last winner."""
+    cut_lengths = [length for length in range(1, size) if levels[length].rows == beam]
+    if bound is None:
+        return items.rows != beam and not cut_lengths
+    return (items.rows != beam or items.metrics["least"] < -bound[0]) and all(
+        tuple(levels[length].metrics["last"]) >= _shortened(bound, length) for length in cut_lengths
     )
 
 

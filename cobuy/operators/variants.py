@@ -11,7 +11,7 @@ from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import sorted_units
 from cobuy.operators.baskets import VISIT_KEYS, as_item_sets, complete_purchases
 from cobuy.operators.catalogue import MONEY, with_members
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
 from cobuy.operators.mining import item_supports
 from cobuy.plans.staging import materialize, stage, stage_with_ids
@@ -34,7 +34,7 @@ def cohesive_itemsets(
             .where(F.col("all_confidence") >= min_all_confidence)
         )
 
-    return grow_itemsets(as_item_sets(baskets), min_count, max_size, prune=cohesive).where("k > 1")
+    return mine(as_item_sets(baskets), min_count, max_size, prune=cohesive).itemsets.where("k > 1")
 
 
 def multi_buy_patterns(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -55,13 +55,13 @@ def multi_buy_patterns(baskets: DataFrame, min_count: int, max_size: int) -> Dat
         .groupBy("basket", "copies")
         .agg(F.expr("sort_array(collect_list(struct(item, quantity))) AS items"))
     )
-    patterns = grow_itemsets(
+    patterns = mine(
         numbered_units,
         min_count,
         max_size,
         weight="copies",
         prune=lambda level: level.where("size(array_distinct(itemset.item)) = k"),
-    )
+    ).itemsets
     return patterns.where("array_max(itemset.quantity) > 1").selectExpr(
         "k", "itemset.item AS itemset", "itemset.quantity AS quantities", "support"
     )
@@ -89,7 +89,7 @@ def revenue_itemsets(purchases: DataFrame, min_revenue: Decimal, max_size: int)
         F.lit(0).cast("bigint"),
         lambda total, amount: total + F.ceil(amount).cast("bigint"),
     )
-    possible = grow_itemsets(baskets, min_revenue, max_size, weight=ceiling)
+    possible = mine(baskets, min_revenue, max_size, weight=ceiling).itemsets
     lines = materialize(baskets.selectExpr("basket", "inline(arrays_zip(items, amounts))"))
     return (
         match_itemsets(baskets.select("basket", "items"), possible)

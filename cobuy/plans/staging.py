@@ -26,6 +26,8 @@ from cobuy.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_APPLICATION_FOLDER = f"cobuy-{uuid.uuid4().hex}"
+_created_roots: set[str] = set()
 _scope: ContextVar[list[Location] | None] = ContextVar("staging_scope", default=None)
 
 
@@ -45,11 +47,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder, which is cleared when the application ends."""
-    location = Location(spark, shared_folder(spark)) / f"cobuy-{label}-{uuid.uuid4().hex}"
-    location.create_temporary_folder()
+    root = Location(spark, shared_folder(spark)) / _APPLICATION_FOLDER
+    if root.path not in _created_roots:
+        root.create_temporary_folder()
+        _created_roots.add(root.path)
+    location = root / f"{label}-{uuid.uuid4().hex}"
     if (scope := _scope.get()) is not None:
         scope.append(location)
-    return (location / label).path
+    return location.path
 
 
 @contextmanager
@@ -86,6 +91,10 @@ class Staged:
         frame = self.frame.selectExpr(*expressions)
         return replace(self, frame=frame, rows=self.rows if rows is None else rows)
 
+    def drop(self, *columns: str) -> Staged:
+        """The same table without some columns."""
+        return replace(self, frame=self.frame.drop(*columns))
+
     def release(self) -> None:
         """Free the files early. No plan that reads ``frame`` may run afterwards."""
         self._location.remove()

@@ -9,7 +9,6 @@ from cobuy.operators.communities import find_communities
 from cobuy.operators.coverage import covering_items
 from cobuy.operators.mining import frequent_pairs
 from cobuy.operators.network import connected_families, page_rank
-from cobuy.plans.staging import stage
 from cobuy.queries.tables import visit_baskets
 
 MIN_SHARED_BASKETS = 20
@@ -17,9 +16,8 @@ MIN_SHARED_BASKETS = 20
 
 def copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of articles connected by chains of strong co-purchase links."""
-    baskets = stage(visit_baskets(spark, data_dir).select("items"))
-    pairs = pair_statistics(baskets.frame, MIN_SHARED_BASKETS)
-    return _by_article(connected_families(strong_pairs(pairs, baskets.rows, min_lift=3)))
+    pairs = pair_statistics(visit_baskets(spark, data_dir), MIN_SHARED_BASKETS)
+    return _by_article(connected_families(strong_pairs(pairs, min_lift=3)))
 
 
 def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:

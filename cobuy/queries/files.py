@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cobuy.jobs import levels, loading, runs
 from cobuy.operators.audit import audit_itemsets, diff_pairs
 from cobuy.plans.staging import scratch_path
-from cobuy.queries.tables import LEVEL_TABLES, as_text, saved_sets, table
+from cobuy.queries.tables import LEVEL_TABLES, as_text, saved_sets, table, text_folder
 from cobuy.sources.level_files import CANDIDATE, FREQUENT, Level, is_level_folder
-from cobuy.sources.lines import restore_files, restore_folders, write_lines
+from cobuy.sources.lines import restore_files, restore_folders
 
 MIN_COUNT = 100
 
@@ -110,13 +110,6 @@ def diff_mining_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(diff_pairs(table(spark, data_dir, "checkouts"), saved, MIN_COUNT))
 
 
-def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The lines of an archive table as text files, where the file names do not matter."""
-    path = scratch_path(spark, "input")
-    write_lines(table(spark, data_dir, name), path)
-    return path
-
-
 def _named_files(archive: DataFrame) -> str:
     path = scratch_path(archive.sparkSession, "input")
     restore_files(archive, path)

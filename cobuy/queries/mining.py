@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cobuy.operators import baskets, mining
 from cobuy.operators.candidates import join_candidates
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.operators.lattice import sweep_thresholds
 from cobuy.operators.matching import match_itemsets
 from cobuy.queries.tables import as_text, saved_sets, table, visit_baskets
@@ -77,7 +77,7 @@ def mine_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = visit_baskets(spark, data_dir).selectExpr("items", "1", "0")
     checkouts = baskets.as_item_sets(table(spark, data_dir, "checkouts"))
     both = purchases.union(checkouts.selectExpr("items", "0", "1")).toDF("items", *feeds)
-    return as_text(grow_itemsets(both, min_count=100, max_size=3, sums=feeds))
+    return as_text(mine(both, min_count=100, max_size=3, sums=feeds).itemsets)
 
 
 def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:

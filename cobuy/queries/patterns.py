@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.operators import catalogue, lattice, top, variants
+from cobuy.operators.growth import mine
 from cobuy.operators.mining import frequent_itemsets
 from cobuy.operators.summary import summarize_baskets
-from cobuy.plans.staging import scratch_path, stage
+from cobuy.plans.staging import scratch_path
 from cobuy.queries.tables import as_text, table, visit_baskets
 from cobuy.sources.reports import read_report, write_report
 
@@ -71,10 +72,10 @@ def constrained_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish frequent pairs and triples as a CSV report with names and prices; read it back."""
-    baskets = stage(visit_baskets(spark, data_dir).select("items"))
-    itemsets = frequent_itemsets(baskets.frame, min_count=100, max_size=3).where("k > 1")
-    labelled = catalogue.label_itemsets(itemsets, table(spark, data_dir, "articles"))
-    report = as_text(labelled).withColumn("basket_share", F.col("support") / baskets.rows)
+    mined = mine(visit_baskets(spark, data_dir), min_count=100, max_size=3)
+    articles = table(spark, data_dir, "articles")
+    labelled = catalogue.label_itemsets(mined.itemsets.where("k > 1"), articles)
+    report = as_text(labelled).withColumn("basket_share", F.col("support") / mined.total)
     path = scratch_path(spark, "report")
     write_report(report, path)
     return read_report(spark, path, report.schema)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cobuy.operators import affinity, recommend, rules
 from cobuy.operators.baskets import complete_purchases
+from cobuy.operators.growth import mine
 from cobuy.operators.mining import frequent_itemsets
-from cobuy.plans.staging import stage
 from cobuy.queries.tables import as_text, table, visit_baskets
 
 HOLDOUT_START = date(2024, 10, 1)
@@ -19,9 +19,8 @@ LIST_LENGTH = 12
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules from frequent pairs and triples, with confidence, lift and conviction."""
-    baskets = stage(visit_baskets(spark, data_dir).select("items"))
-    itemsets = frequent_itemsets(baskets.frame, min_count=20, max_size=3)
-    return as_text(rules.association_rules(itemsets, baskets.rows, min_confidence=0.5))
+    mined = mine(visit_baskets(spark, data_dir), min_count=20, max_size=3)
+    return as_text(rules.association_rules(mined.itemsets, mined.total, min_confidence=0.5))
 
 
 def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +32,8 @@ def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that meet more often than their sales explain, at a significance of 0.001."""
-    baskets = stage(visit_baskets(spark, data_dir).select("items"))
-    pairs = affinity.pair_statistics(baskets.frame, min_count=5)
-    return as_text(affinity.significant_pairs(pairs, baskets.rows, min_g=10.83))
+    pairs = affinity.pair_statistics(visit_baskets(spark, data_dir), min_count=5)
+    return as_text(affinity.significant_pairs(pairs, min_g=10.83))
 
 
 def avoided_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.types import ArrayType
 
 from cobuy.functions.itemsets import comma_joined
 from cobuy.operators.baskets import build_baskets
+from cobuy.plans.staging import scratch_path
 from cobuy.sources.level_files import CANDIDATE, FREQUENT, Level, parse_archived_levels
+from cobuy.sources.lines import write_lines
 
 LEVEL_TABLES = {FREQUENT: "itemset_lines", CANDIDATE: "candidate_lines"}
 
@@ -30,6 +32,13 @@ def saved_sets(spark: SparkSession, data_dir: str, kind: str, *sizes: int) -> Da
     return parse_archived_levels(archive, kind)
 
 
+def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lines of an archive table as text files, for jobs that ignore the file names."""
+    path = scratch_path(spark, "input")
+    write_lines(table(spark, data_dir, name), path)
+    return path
+
+
 def as_text(result: DataFrame) -> DataFrame:
     """Write every array column as comma-joined text."""
     arrays = [field.name for field in result.schema if isinstance(field.dataType, ArrayType)]

@@ -1,22 +1,25 @@
-"""A Spark session with the settings that suit basket mining."""
+"""A Spark session with the settings that suit basket mining. Any other session works too."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording a Python call site costs several JVM calls for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied unless the cluster or the caller has set them.
+TUNING_DEFAULTS = {
     # A best seller can hold a third of a join's rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes of baskets expand to many rows, so even small partitions deserve their own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Baskets are many and tiny, so far more than the default 128 fit in a hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072",
-    # Recording a Python call site costs several JVM calls for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,10 +28,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. ``settings`` and spark-submit options win over the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    """Start a session, or reuse the running one."""
+    builder = SparkSession.builder.appName(app_name)
     if master:
-        conf.setMaster(master)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

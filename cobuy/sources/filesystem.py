@@ -66,7 +66,6 @@ class Location:
         """Remove a uniquely named folder that this application wrote itself."""
         filesystem, path = self._resolve()
         filesystem.delete(path, True)
-        filesystem.cancelDeleteOnExit(path)
 
     def _matches(self, pattern: str):
         filesystem, path = (self / pattern)._resolve()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets, complete_purchases
-from cobuy.operators.growth import grow_itemsets
+from cobuy.operators.growth import mine
 from cobuy.plans.staging import materialize, stage
 from cobuy.sources.store import TableStore, Update
 from cobuy.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_store_stream
@@ -83,6 +83,6 @@ def track_latest_itemsets(
             .agg(F.expr("sort_array(array_distinct(flatten(collect_list(items)))) AS items"))
         )
         update.replace(WINDOW_BASKETS, window)
-        update.replace(WINDOW_ITEMSETS, grow_itemsets(window, min_count, max_size))
+        update.replace(WINDOW_ITEMSETS, mine(window, min_count, max_size).itemsets)
 
     return start_store_stream(purchases, output, apply_batch, trigger)

@@ -14,6 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cobuy.operators.baskets import PURCHASES_SCHEMA
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
 
 LARGE_DATA_SETTINGS = {
@@ -23,11 +24,6 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
-PURCHASES_SCHEMA = (
-    "purchase_date DATE, customer_id STRING, article_id BIGINT, price DECIMAL(9,2), channel INT,"
-    " received_at TIMESTAMP_NTZ"
-)
-
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
@@ -87,6 +83,27 @@ def random_baskets(seed: int, count: int = 60, items: int = 14) -> list[list | N
     return [*baskets, *baskets[:5], *wide, None, [], [None], [3, None, 3, 1]]
 
 
+def random_visits(seed: int, count: int = 120) -> list[tuple]:
+    """``(day, customer, articles)`` with a heavy buyer, guests, nulls and baskets in two parts."""
+    rng = random.Random(seed)
+    customers = [None, "c0", "c0", *(f"c{number}" for number in range(12))]
+    articles = [None, *range(1, 9)]
+    return [
+        (5 * rng.randrange(10), rng.choice(customers), rng.choices(articles, k=rng.randint(1, 5)))
+        for _ in range(count)
+    ]
+
+
+def baskets_of(visits: Iterable[tuple]) -> dict[tuple, set]:
+    """The articles per day and customer."""
+    baskets = {}
+    for bought, customer, articles, *_ in visits:
+        for article in articles:
+            if customer is not None and article is not None:
+                baskets.setdefault((bought, customer), set()).add(article)
+    return baskets
+
+
 def count_subsets(baskets: Iterable, max_size: int) -> Counter:
     """The support of every subset of up to ``max_size`` items, by listing them all."""
     counts = Counter()
