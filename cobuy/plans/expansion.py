@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cobuy.functions.itemsets import items_after
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.limits import EXPANSION_ROWS, WIDE_BASKET_ITEMS
-from cobuy.plans.staging import stage
+from cobuy.plans.staging import materialize, stage
 
 _TILES_PER_TASK = 16
 
@@ -91,6 +91,7 @@ def pairs_in_groups(
     No group is gathered in one place: a large one becomes a grid of tiles with a join key each.
     """
     spark = frame.sparkSession
+    frame = materialize(frame.select(*keys, column))
     grids = stage(
         frame.groupBy(*keys)
         .agg(F.ceil(F.count("*") / _tile_side(spark)).alias("_grid"))

@@ -25,4 +25,6 @@ def write_report(report: DataFrame, path: str, *, overwrite: bool = False) -> No
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_report` wrote."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(str(path))
+    # With a null marker that no text equals, "" reads as empty text and only nothing as null.
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true", nullValue="\0")
+    return reader.csv(str(path))
