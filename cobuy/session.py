@@ -10,6 +10,16 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Levels, iterations and micro-batches repeat their plans, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# In a single JVM tasks are short, and the cost of setting each one up dominates.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 # Applied unless the cluster or the caller has set them.
@@ -32,7 +42,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    spark = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})}).getOrCreate()
     for key, value in TUNING_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
