@@ -8,20 +8,35 @@ from pyspark.sql import functions as F
 # ASCII digits with an optional sign, padded by spaces only. The quantifiers are possessive so that
 # a line of any length is matched without backtracking.
 _INTEGER = r" *+[+-]?+[0-9]++ *+"
-_ONE_INTEGER = rf"\A{_INTEGER}\z"
-_INTEGER_LIST = rf"\A(?:{_INTEGER})?+(?:,(?:{_INTEGER})?+)*+\z"
+_FURTHER_INTEGERS = rf"(?:,(?:{_INTEGER})?+)*+\z"
+_FIRST_FIELD = r"\A,*+([^,]*+)"
+
+_ALL_FIELDS = 1 << 30
 
 
 def integer(field: Column) -> Column:
     """The field as a 64-bit integer, or null if it is anything else."""
-    return F.when(field.rlike(_ONE_INTEGER), field.try_cast("bigint"))
+    return F.when(field.rlike(rf"\A{_INTEGER}\z"), field.try_cast("bigint"))
+
+
+def first_field(text: Column) -> Column:
+    """The first non-empty field."""
+    return F.regexp_extract(text, _FIRST_FIELD, 1)
+
+
+def integer_fields(text: Column, *, skip_first: bool = False) -> Column:
+    """The non-empty fields as 64-bit integers. Test the result with :func:`all_parsed`."""
+    fields = F.array_remove(F.split(text, ","), "")
+    start = rf"\A(?:{_INTEGER})?+"
+    if skip_first:
+        fields, start = F.slice(fields, 2, _ALL_FIELDS), _FIRST_FIELD
+    return F.when(text.rlike(start + _FURTHER_INTEGERS), fields.try_cast("array<bigint>"))
 
 
-def integer_list(text: Column) -> Column:
-    """The non-empty fields as 64-bit integers, or null if any of them is something else."""
-    numbers = F.array_remove(F.split(text, ","), "").try_cast("array<bigint>")
-    without_overflow = F.filter(F.array(numbers), lambda parsed: F.forall(parsed, F.isnotnull))
-    return F.when(text.rlike(_INTEGER_LIST), F.get(without_overflow, 0))
+def all_parsed(numbers: Column) -> Column:
+    """Whether every field was an integer. One that overflowed is null, and so sorts first."""
+    has_no_null = (F.size(numbers) == 0) | F.get(F.sort_array(numbers), 0).isNotNull()
+    return numbers.isNotNull() & has_no_null
 
 
 def evaluated_once(expression: Column) -> Column:

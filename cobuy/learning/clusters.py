@@ -12,6 +12,9 @@ from cobuy.operators.baskets import VISIT_KEYS, build_baskets
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage
 
+# No category may fall out of the vocabulary.
+_ALL_CATEGORIES = 2**31 - 1
+
 
 def cluster_baskets(
     purchases: DataFrame, articles: DataFrame, clusters: int, *, seed: int = 0
@@ -37,7 +40,7 @@ def _assign(mixes: Staged, clusters: int, seed: int) -> DataFrame:
         return mixes.frame.withColumn("cluster", F.lit(0))
     words = mixes.frame.withColumn("words", F.col("items").cast("array<string>"))
     steps = [
-        CountVectorizer(inputCol="words", outputCol="counts"),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_ALL_CATEGORIES),
         Normalizer(inputCol="counts", outputCol="features", p=1.0),
         KMeans(k=clusters, seed=seed, weightCol="copies", predictionCol="cluster", maxIter=50),
     ]
@@ -46,7 +49,10 @@ def _assign(mixes: Staged, clusters: int, seed: int) -> DataFrame:
 
 
 def _with_distance(mixes: DataFrame) -> DataFrame:
-    """Measure against the exact means of the final clusters, visiting only non-zero shares."""
+    """Measure against the exact means of the final clusters, visiting only non-zero shares.
+
+    The two frames that are broadcast have one row per cluster.
+    """
     shares = (
         mixes.withColumn("category_id", F.explode("items"))
         .groupBy("items", "copies", "cluster", "category_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from cobuy.operators.baskets import as_item_sets
 from cobuy.operators.mining import item_supports
-from cobuy.plans.staging import materialize, stage
+from cobuy.plans.staging import stage
 
-# Online training: the number of updates, and the share of the baskets that each one looks at.
-_UPDATES = 30
-_SHARE_PER_UPDATE = 0.2
+# Online training makes one pass over the baskets in this many updates, or more passes if an update
+# would otherwise see too few baskets.
+_UPDATES = 20
+_MIN_BASKETS_PER_UPDATE = 10_000
 
 # A basket is short and serves few purposes, so the prior on its themes is sparse.
 _THEME_PRIOR = 0.1
@@ -58,24 +60,20 @@ def learn_themes(
     vocabulary = CountVectorizer(
         inputCol="words", outputCol="features", vocabSize=max_vocabulary
     ).fit(documents)
-    counted = materialize(
-        vocabulary.transform(documents).repartition(spark.sparkContext.defaultParallelism)
-    )
+    counted = stage(vocabulary.transform(documents.hint("rebalance")).drop("words"))
     model = LDA(
         k=themes,
         seed=seed,
         maxIter=_UPDATES,
-        subsamplingRate=_SHARE_PER_UPDATE,
+        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_BASKETS_PER_UPDATE / counted.rows)),
         learningOffset=1.0,
         docConcentration=[_THEME_PRIOR],
         optimizeDocConcentration=False,
-    ).fit(counted)
+    ).fit(counted.frame)
 
     matrix = model.topicsMatrix().toArray()
-    words = spark.createDataFrame(
-        list(zip(vocabulary.vocabulary, (matrix / matrix.sum(axis=0)).tolist())),
-        "word STRING, weights ARRAY<DOUBLE>",
-    )
+    probabilities = (matrix / matrix.sum(axis=0)).tolist()
+    words = spark.createDataFrame(pa.table({"word": vocabulary.vocabulary, "weights": probabilities}))
     item_weights = (
         items.frame.selectExpr("*", f"string({word}) AS word")
         .withColumn("part", F.col("support") / F.sum("support").over(Window.partitionBy("word")))
@@ -83,5 +81,5 @@ def learn_themes(
         .selectExpr("item", "transform(weights, weight -> weight * part) AS weights")
     )
     mix = F.when(F.size("items") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(even)
-    mixes = model.transform(counted).select(*baskets.columns, mix.alias("weights"))
+    mixes = model.transform(counted.frame).select(*baskets.columns, mix.alias("weights"))
     return Themes(item_weights, mixes)

@@ -35,7 +35,7 @@ def generate_candidates(frequent: DataFrame, size: int | None = None) -> DataFra
         .agg(F.collect_list("last").alias("lasts"))
         .where("size(lasts) > 1")
     )
-    candidates = _joined(explode_pairs(stage(siblings).frame, "lasts", "first", "second"))
+    candidates = _joined(explode_pairs(siblings, "lasts", "first", "second"))
     for subset in _unchecked_subsets(known):
         candidates = join_lookup(
             candidates.withColumn("subset", subset), known, "subset", "left_semi"

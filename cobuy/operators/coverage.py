@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import as_item_sets
+from cobuy.plans.ranking import frame_of_leaders
 from cobuy.plans.staging import materialize
 
 
@@ -29,13 +30,13 @@ def covering_items(baskets: DataFrame, picks: int, shortlist: int = 128) -> Data
         while best and (rival is None or _place(best[0]) < _place(rival)):
             chosen += best
             best = _best_gains(narrowed, chosen, 1) if len(chosen) < picks else []
-    rows = [
-        (rank, pick.item, pick.gained, sum(earlier.gained for earlier in chosen[:rank]))
-        for rank, pick in enumerate(chosen, start=1)
-    ]
-    item_type = different.schema["items"].dataType.elementType.simpleString()
-    schema = f"rank INT, item {item_type}, gained BIGINT, covered BIGINT"
-    return baskets.sparkSession.createDataFrame(rows, schema)
+    in_turn = Window.orderBy(F.desc("gained"), "item")
+    return frame_of_leaders(_gains(different), chosen).select(
+        F.row_number().over(in_turn).alias("rank"),
+        "item",
+        "gained",
+        F.sum("gained").over(in_turn).alias("covered"),
+    )
 
 
 def _merged(baskets: DataFrame) -> DataFrame:
@@ -47,15 +48,13 @@ def _uncovered(baskets: DataFrame, chosen: list[Row]) -> DataFrame:
     return baskets.where(~F.arrays_overlap("items", F.lit(picked))) if picked else baskets
 
 
+def _gains(baskets: DataFrame) -> DataFrame:
+    holdings = baskets.selectExpr("explode(items) AS item", "copies")
+    return holdings.groupBy("item").agg(F.sum("copies").alias("gained"))
+
+
 def _best_gains(baskets: DataFrame, chosen: list[Row], count: int) -> list[Row]:
-    return (
-        _uncovered(baskets, chosen)
-        .selectExpr("explode(items) AS item", "copies")
-        .groupBy("item")
-        .agg(F.expr("sum(copies) AS gained"))
-        .orderBy(F.desc("gained"), "item")
-        .take(count)
-    )
+    return _gains(_uncovered(baskets, chosen)).orderBy(F.desc("gained"), "item").take(count)
 
 
 def _place(gain: Row) -> tuple:

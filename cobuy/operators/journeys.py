@@ -43,6 +43,29 @@ def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) ->
     )
 
 
+def repeat_purchases(purchases: DataFrame, min_count: int, max_size: int) -> DataFrame:
+    """For each frequent set: its ``customers``, and the ``repeat_customers`` who bought it again.
+
+    ``mean_gap_days`` is the mean time from one such purchase to the customer's next, or null.
+    """
+    visits = materialize(build_baskets(purchases, dedupe=True))
+    return (
+        match_itemsets(visits, mine(visits, min_count, max_size).itemsets)
+        .groupBy("k", "itemset", "customer_id")
+        .agg(
+            F.count("*").alias("times"),
+            F.datediff(F.max("purchase_date"), F.min("purchase_date")).alias("span"),
+        )
+        .groupBy("k", "itemset")
+        .agg(
+            F.sum("times").alias("support"),
+            F.count("*").alias("customers"),
+            F.expr("count_if(times > 1) AS repeat_customers"),
+            F.expr("try_divide(sum(span), sum(times - 1)) AS mean_gap_days"),
+        )
+    )
+
+
 def trip_baskets(purchases: DataFrame, max_gap_days: int) -> DataFrame:
     """One basket per customer and ``trip``: a run of dates at most ``max_gap_days`` apart."""
     bought = complete_purchases(purchases)

@@ -11,6 +11,7 @@ from cobuy.functions.itemsets import one_item_fewer
 from cobuy.operators.candidates import generate_candidates, with_subset_supports
 from cobuy.operators.matching import count_support
 from cobuy.operators.mining import frequent_itemsets, item_supports
+from cobuy.plans.staging import materialize
 
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -28,6 +29,27 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return extended.where("_extension_support IS NULL").select(*itemsets.columns)
 
 
+def minimal_generators(itemsets: DataFrame, basket_count: int) -> DataFrame:
+    """The smallest sets that always come with further items, which ``implies`` lists.
+
+    A generator has no subset of equal support. These are the rules of confidence 1 among the
+    frequent sets, each stated once: all others follow by adding items to the left side.
+    """
+    steps = materialize(
+        with_subset_supports(itemsets, itemsets).where(
+            f"support = if(k = 1, {basket_count}, subset_support)"
+        )
+    )
+    return (
+        steps.where("k > 1")
+        .groupBy(F.col("subset").alias("generator"), "support")
+        .agg(F.expr("sort_array(flatten(collect_list(array_except(itemset, subset)))) AS implies"))
+        .selectExpr("size(generator) AS k", "generator AS itemset", "implies", "support")
+        .join(steps, "itemset", "left_anti")
+        .select("k", "itemset", "implies", "support")
+    )
+
+
 def negative_border(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Infrequent sets of three or more items whose subsets are all frequent, with true supports."""
     near_misses = generate_candidates(itemsets).join(itemsets, "itemset", "left_anti")

@@ -51,8 +51,7 @@ class ItemsetIndex:
         baskets = as_item_sets(baskets)
         narrow, wide = split_by_width(baskets, "items")
         numbered = stage_with_ids(wide, "_holder", held=F.expr("ifnull(sum(size(items)), 0)"))
-        most_steps = numbered.metrics["held"] * self._prefixes.metrics["forks"]
-        if most_steps <= EXPANSION_ROWS.get(baskets.sparkSession):
+        if self._can_walk(numbered):
             return self._walk_prefixes(baskets, others)
         return self._walk_prefixes(narrow, others).union(self._probe_holders(numbered, others))
 
@@ -65,6 +64,12 @@ class ItemsetIndex:
             .select(*by, F.size("itemset").alias("k"), "itemset", "support")
         )
 
+    def _can_walk(self, wide: Staged) -> bool:
+        """Whether the wide baskets are so few that even one task could walk them all in place."""
+        most_steps = wide.metrics["held"] * self._prefixes.metrics["forks"]
+        budget = EXPANSION_ROWS.get(wide.frame.sparkSession)
+        return not wide.rows or (most_steps <= budget and self._prefixes.fits_broadcast)
+
     def _walk_prefixes(self, baskets: DataFrame, others: list[str]) -> DataFrame:
         steps = baskets.select("*", F.posexplode("items").alias("_position", "_item"))
         roots = steps.withColumn("itemset", F.array("_item"))

@@ -50,11 +50,12 @@ def connected_families(links: DataFrame) -> DataFrame:
 
 
 def _star_step(edges: Staged) -> Staged:
-    lowest = stage(edges.frame.groupBy("high").agg(F.min("low").alias("lowest")))
-    large = join_lookup(edges.frame, lowest.select("high AS low", "lowest"), "low", "left").selectExpr(
+    """Point every link, then every item's lower neighbours, at the lowest item in reach."""
+    onward = _lowest_neighbours(edges.frame).select("high AS low", "lowest")
+    large = join_lookup(edges.frame, onward, "low", "left").selectExpr(
         "high", "ifnull(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
-    small = large.join(large.groupBy("high").agg(F.min("low").alias("lowest")), "high").selectExpr(
+    small = join_lookup(large, _lowest_neighbours(large), "high", load="links").selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
     )
     return stage(
@@ -63,6 +64,10 @@ def _star_step(edges: Staged) -> Staged:
     )
 
 
+def _lowest_neighbours(edges: DataFrame) -> Staged:
+    return stage(edges.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("links")))
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each linked ``item`` with its ``strength`` and weighted PageRank ``score``.
 

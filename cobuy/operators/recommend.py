@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.functions import measures
-from cobuy.operators.affinity import both_directions
+from cobuy.operators.affinity import both_directions, pair_statistics
 from cobuy.operators.baskets import as_item_sets
+from cobuy.plans.expansion import explode_pairs
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import materialize, stage, stage_with_ids
@@ -24,6 +25,45 @@ def companion_lists(pairs: DataFrame, length: int) -> DataFrame:
     return ranked.select("item", "rank", "partner", "support", "similarity")
 
 
+def substitute_lists(
+    baskets: DataFrame, articles: DataFrame, min_count: int, min_confidence: float, length: int
+) -> DataFrame:
+    """For each article, the best others of its category to offer when it is out of stock.
+
+    A *companion* of an article is one whose baskets hold it with ``min_confidence`` and more often
+    than by chance. Two articles stand in for each other if they share ``companions`` and yet are no
+    frequent pair (Tan et al., *Indirect Association*, 2000). ``score`` adds up the weaker of the
+    two confidences per companion.
+
+    A companion's confidences sum to its baskets' mean size, so ``min_confidence`` bounds how many
+    articles meet through it, even if it is a best seller.
+    """
+    pairs = materialize(both_directions(pair_statistics(baskets, min_count)))
+    leads = pairs.selectExpr("*", "support / item_support AS confidence").where(
+        f"confidence >= {min_confidence} AND confidence > partner_support / baskets"
+    )
+    categories = stage(articles.selectExpr("article_id AS partner", "category_id").dropna())
+    choices = (
+        join_lookup(leads, categories, "partner")
+        .groupBy("item", "category_id")
+        .agg(F.collect_list(F.struct("partner", "confidence")).alias("choices"))
+    )
+    scored = (
+        explode_pairs(materialize(choices.select("choices")), "choices", "one", "other")
+        .selectExpr(
+            "stack(2, one.partner, other.partner, other.partner, one.partner) AS (item, partner)",
+            "CAST(least(one.confidence, other.confidence) AS DECIMAL(13, 12)) AS confidence",
+        )
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("companions"), F.expr("double(sum(confidence)) AS score"))
+        .join(pairs, ["item", "partner"], "left_anti")
+    )
+    ranked = top_per_group(scored, "item", [F.desc("score"), "partner"], length)
+    return ranked.selectExpr(
+        "item AS article_id", "rank", "partner AS substitute_id", "companions", "score"
+    )
+
+
 def backtest_lists(lists: DataFrame, baskets: DataFrame, max_length: int) -> DataFrame:
     """How well the lists, cut to each ``list_length``, name the rest of held-out baskets.
 

@@ -1,14 +1,16 @@
 """A small collection of frequent sets that describes the baskets compactly.
 
 Think of writing the baskets down in a code where common symbols are short. Giving a set its own
-symbol saves bits in every basket that holds it, at the one-off price of defining the symbol (Vreeken
-et al., *Krimp*, 2011). Sets are chosen greedily by the bits that they save. An item of a basket can
-be covered only once, so a set that overlaps an earlier choice is worth less.
+symbol saves bits in every basket that holds it, at the one-off price of defining the symbol
+(Vreeken et al., *Krimp*, 2011). Sets are chosen greedily by the bits that they save. An item of a
+basket can be covered only once, so a set that overlaps an earlier choice is worth less.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
@@ -17,77 +19,118 @@ from cobuy.operators.catalogue import with_members
 from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup
+from cobuy.plans.ranking import frame_of_leaders
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
-_BEST_FIRST = "struct(-bits_saved, itemset)"
-
 
-def summarize_baskets(baskets: DataFrame, min_count: int, max_sets: int) -> DataFrame:
+def summarize_baskets(
+    baskets: DataFrame, min_count: int, max_sets: int, shortlist: int = 4096
+) -> DataFrame:
     """The greedy choice of up to ``max_sets`` sets, as ``rank, k, itemset, support``.
 
     ``usage`` counts the baskets in which a set covers items that no earlier one did, and
-    ``bits_saved`` is what that saves. Savings only ever fall, so a set that beats all sets sharing
-    an item with it is sure to be chosen. All such sets are taken in the same pass.
+    ``bits_saved`` is what that saves.
+
+    Savings only ever fall, which allows two shortcuts that leave the result unchanged. A set that
+    beats all sets sharing an item with it is sure to be chosen, so all such sets are taken at once.
+    And only the ``shortlist`` best sets are rescored, for as long as they beat the best other one.
     """
-    require_at_least(1, min_count=min_count, max_sets=max_sets)
+    require_at_least(1, min_count=min_count, max_sets=max_sets, shortlist=shortlist)
     different = stage_with_ids(
         as_item_sets(baskets).groupBy("items").agg(F.count("*").alias("copies")),
         "basket",
         symbols=F.expr("ifnull(sum(copies * size(items)), 1)"),
     )
-    symbols = different.metrics["symbols"]
-    frequent = mine(different.frame, min_count, weight="copies").itemsets
-    singles = stage(frequent.where("k = 1").selectExpr("itemset[0] AS item", "support"))
-    spelled_out = f"aggregate(members.support, 0D, (bits, n) -> bits + log2({symbols} / n))"
-    saving = F.expr(f"(usage - 1) * (plain_bits - log2({symbols} / usage))")
-    contenders = stage(
-        with_members(frequent.where("k > 1"), singles, "item")
-        .selectExpr("k", "itemset", "support", "support AS usage", f"{spelled_out} AS plain_bits")
-        .withColumn("bits_saved", saving)
-        .where("bits_saved > 0")
+    contenders = _contenders(different, min_count)
+    scored, chosen = _scored(contenders.frame.withColumn("usage", F.col("support"))), []
+    while True:
+        listed = stage(scored.orderBy(F.desc("bits_saved"), "itemset").limit(shortlist + 1))
+        leaders = sorted(listed.frame.collect(), key=_place)
+        rival = leaders[shortlist] if len(leaders) > shortlist else None
+        options = _options(_uncovered(different.frame, chosen), listed.frame)
+        chosen += _choose(options, listed, leaders, rival, max_sets - len(chosen))
+        if rival is None or len(chosen) == max_sets:
+            break
+        uses = match_itemsets(_uncovered(different.frame, chosen), contenders.frame)
+        scored = _rescored(uses, contenders)
+    rank = F.row_number().over(Window.orderBy(F.desc("bits_saved"), "itemset")).alias("rank")
+    summary = frame_of_leaders(scored, chosen)
+    return summary.select(rank, "k", "itemset", "support", "usage", "bits_saved")
+
+
+def _contenders(baskets: Staged, min_count: int) -> Staged:
+    """The frequent sets of two or more items, with the bits needed to spell each out."""
+    mined = mine(baskets.frame, min_count, weight="copies")
+    singles = mined.singles.select("itemset[0] AS item", "support")
+    spelled_out = "aggregate(members.support, 0D, (bits, n) -> bits + log2(symbols / n))"
+    return stage(
+        with_members(mined.itemsets.where("k > 1"), singles, "item")
+        .withColumn("symbols", F.lit(baskets.metrics["symbols"]))
+        .selectExpr("k", "itemset", "support", "symbols", f"{spelled_out} AS plain_bits")
     )
-    chosen, uses = contenders.frame.limit(0), None
-    while contenders.rows:
-        best = stage(
-            chosen.unionByName(_locally_best(contenders.frame))
-            .orderBy(F.expr(_BEST_FIRST))
-            .limit(max_sets),
-            least=F.min("bits_saved"),
+
+
+def _choose(
+    options: DataFrame, listed: Staged, leaders: list[Row], rival: Row | None, wanted: int
+) -> list[Row]:
+    """Pick from the listed sets until ``wanted`` are certain, or the rest fall behind the rival."""
+    picks: list[Row] = []
+    while True:
+        last = picks[-1] if len(picks) == wanted else rival
+        leaders = [row for row in leaders if last is None or _place(row) <= _place(last)]
+        if not leaders:
+            return picks
+        claimed: set = set()
+        for row in leaders:
+            if claimed.isdisjoint(row.itemset):
+                picks.append(row)
+            claimed.update(row.itemset)
+        picks = sorted(picks, key=_place)[:wanted]
+        still_open = F.expr(
+            "explode(aggregate(picked, held, (open, pick) -> if(array_contains(open, pick),"
+            " filter(open, other -> NOT arrays_overlap(other, pick)), open))) AS itemset"
         )
-        chosen = best.frame
-        in_reach = F.col("bits_saved") >= (best.metrics["least"] if best.rows == max_sets else 0)
-        rivals = contenders.frame.where(in_reach)
-        uses = materialize(match_itemsets(different.frame, rivals) if uses is None else uses)
-        uses = _unaffected(uses, best)
-        usages = uses.groupBy("itemset").agg(F.sum("copies").alias("usage"))
-        rescored = rivals.drop("usage").join(usages, "itemset").withColumn("bits_saved", saving)
-        contenders = stage(rescored.where(in_reach).where("bits_saved > 0"))
-    rank = F.row_number().over(Window.orderBy(F.expr(_BEST_FIRST)))
-    return chosen.select(rank.alias("rank"), "k", "itemset", "support", "usage", "bits_saved")
-
-
-def _locally_best(contenders: DataFrame) -> DataFrame:
-    """The sets that are the best one for each of their items."""
-    return (
-        contenders.withColumn("item", F.explode("itemset"))
-        .groupBy("item")
-        .agg(F.min_by(F.struct(*contenders.columns), F.expr(_BEST_FIRST)).alias("best"))
-        .groupBy("best")
-        .count()
-        .where("count = best.k")
-        .select("best.*")
-    )
+        uses = options.withColumn("picked", _literal(picks, listed.frame, "itemset"))
+        leaders = sorted(_rescored(uses.select("copies", still_open), listed).collect(), key=_place)
 
 
-def _unaffected(uses: DataFrame, chosen: Staged) -> DataFrame:
-    """The possible uses of sets in baskets whose items no chosen set has covered there."""
-    covered = (
-        join_lookup(uses, chosen, "itemset", "left_semi")
-        .groupBy("basket")
-        .agg(F.flatten(F.collect_list("itemset")).alias("covered"))
+def _options(baskets: DataFrame, listed: DataFrame) -> DataFrame:
+    """The different combinations of listed sets that baskets hold, with their ``copies``."""
+    return materialize(
+        match_itemsets(baskets, listed)
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("itemset")).alias("held"))
+        .groupBy("held")
+        .agg(F.sum("copies").alias("copies"))
     )
-    return (
-        uses.join(covered, "basket", "left")
-        .where("covered IS NULL OR NOT arrays_overlap(covered, itemset)")
-        .drop("covered")
+
+
+def _uncovered(baskets: DataFrame, chosen: list[Row]) -> DataFrame:
+    if not chosen:
+        return baskets
+    remaining = F.expr(
+        "aggregate(picked, items, (rest, pick) ->"
+        " if(size(array_except(pick, rest)) = 0, array_except(rest, pick), rest)) AS items"
     )
+    picked = baskets.withColumn("picked", _literal(chosen, baskets, "items"))
+    return materialize(picked.select("basket", "copies", remaining))
+
+
+def _rescored(uses: DataFrame, sets: Staged) -> DataFrame:
+    usages = uses.groupBy("itemset").agg(F.sum("copies").alias("usage"))
+    return _scored(join_lookup(usages, sets.drop("usage", "bits_saved"), "itemset"))
+
+
+def _scored(sets: DataFrame) -> DataFrame:
+    saving = F.expr("(usage - 1) * (plain_bits - log2(symbols / usage))")
+    return sets.withColumn("bits_saved", saving).where("bits_saved > 0")
+
+
+def _literal(rows: list[Row], frame: DataFrame, column: str) -> Column:
+    """The rows' sets as one constant: an array of values typed like ``column``."""
+    itemset_type = frame.schema[column].dataType.simpleString()
+    return F.from_json(F.lit(json.dumps([row.itemset for row in rows])), f"array<{itemset_type}>")
+
+
+def _place(row: Row) -> tuple:
+    return -row.bits_saved, row.itemset

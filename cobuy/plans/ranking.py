@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cobuy.plans.joins import join_lookup
@@ -38,3 +39,9 @@ def with_global_rank(frame: DataFrame, order: Sequence[Column | str], name: str)
     return join_lookup(ranges, offsets, "_range").select(
         *frame.columns, (F.col("_number") + F.col("_offset")).alias(name)
     )
+
+
+def frame_of_leaders(like: DataFrame, leaders: Sequence[Row]) -> DataFrame:
+    """Turn a few rows that were picked from ``like`` back into a frame of the same schema."""
+    columns = {name: [row[name] for row in leaders] for name in like.columns}
+    return like.sparkSession.createDataFrame(pa.table(columns), like.schema)

@@ -50,6 +50,12 @@ def customer_history_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(journeys.history_itemsets(purchases, min_customers=20, max_size=3))
 
 
+def repeat_purchase_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which frequent sets the same customers come back for, and after how long."""
+    purchases = table(spark, data_dir, "purchases")
+    return as_text(journeys.repeat_purchases(purchases, min_count=20, max_size=3))
+
+
 def shopping_trip_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of shopping trips: purchases at most three days apart."""
     trips = journeys.trip_baskets(table(spark, data_dir, "purchases"), max_gap_days=3)

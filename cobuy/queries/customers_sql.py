@@ -70,6 +70,18 @@ owned AS (SELECT DISTINCT customer_id AS basket, article_id AS item FROM bought)
 SELECT k, {ITEMSET}, support AS customers, count(DISTINCT customer_id) AS same_day_customers
 FROM frequent LEFT JOIN matches USING (itemset) LEFT JOIN visits USING (basket) GROUP BY ALL"""
 
+REPEAT_PURCHASE_ITEMSETS_SQL = f"""
+WITH RECURSIVE {VISITS}, {mined(20, 3)},
+gaps AS (
+    SELECT itemset, customer_id, purchase_date - lag(purchase_date) OVER w AS gap
+    FROM held JOIN visits USING (basket)
+    WINDOW w AS (PARTITION BY itemset, customer_id ORDER BY purchase_date)
+)
+SELECT len(itemset)::INT AS k, {ITEMSET}, count(*) AS support,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (gap > 0) AS repeat_customers, avg(gap) AS mean_gap_days
+FROM gaps GROUP BY ALL"""
+
 SHOPPING_TRIP_ITEMSETS_SQL = f"""
 WITH RECURSIVE {VISITS},
 starts AS (

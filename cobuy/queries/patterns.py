@@ -28,6 +28,13 @@ def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(lattice.maximal_itemsets(itemsets))
 
 
+def minimal_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets that no checkout holds without certain further items."""
+    checkouts = table(spark, data_dir, "checkouts")
+    itemsets = frequent_itemsets(checkouts, min_count=20)
+    return as_text(lattice.minimal_generators(itemsets, checkouts.count()))
+
+
 def negative_border(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near misses: candidates that pass pruning but fail the threshold."""
     checkouts = table(spark, data_dir, "checkouts")

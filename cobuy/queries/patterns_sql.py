@@ -18,6 +18,23 @@ MAXIMAL_ITEMSETS_SQL = f"""
 WITH RECURSIVE {VISITS}, {mined(20)}, {_SUBSETS}
 SELECT k, {ITEMSET}, support FROM frequent f ANTI JOIN subsets s ON s.subset = f.itemset"""
 
+MINIMAL_GENERATORS_SQL = f"""
+WITH RECURSIVE {CHECKOUTS}, {mined(20)}, {_SUBSETS},
+generators AS (
+    FROM frequent ANTI JOIN (
+        SELECT s.itemset FROM subsets s
+        JOIN frequent f ON f.itemset = s.subset AND f.support = s.support
+    ) USING (itemset)
+    WHERE support < (SELECT count(*) FROM checkouts)
+),
+always AS (
+    SELECT k, itemset, support, item
+    FROM generators JOIN held USING (itemset) JOIN holdings USING (basket)
+    WHERE item NOT IN itemset GROUP BY ALL HAVING count(*) = support
+)
+SELECT k, {ITEMSET}, string_agg(item, ',' ORDER BY item) AS implies, support
+FROM always GROUP BY ALL"""
+
 NEGATIVE_BORDER_SQL = f"""
 WITH RECURSIVE {CHECKOUTS}, {mined(20)},
 overlapping AS (

@@ -59,6 +59,12 @@ def bought_together_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumnsRenamed({"item": "article_id", "partner": "partner_id"})
 
 
+def substitute_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer instead of each article: others with its companions that it rarely meets."""
+    baskets, articles = visit_baskets(spark, data_dir), table(spark, data_dir, "articles")
+    return recommend.substitute_lists(baskets, articles, min_count=5, min_confidence=0.02, length=5)
+
+
 def backtest_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often lists from the earlier baskets name something bought in a later one."""
     baskets = visit_baskets(spark, data_dir)

@@ -80,6 +80,24 @@ WHERE confidence >= 0.5"""
 
 BOUGHT_TOGETHER_LISTS_SQL = f"WITH {VISITS}, {PAIRS} {_LISTS}"
 
+SUBSTITUTE_ARTICLES_SQL = f"""
+WITH {VISITS}, {PAIRS},
+leads AS (
+    SELECT item AS companion, category_id, partner, (support / own)::DECIMAL(13, 12) AS confidence
+    FROM pairs JOIN articles ON article_id = partner, total
+    WHERE support >= 5 AND support * 50 >= own AND support * n > own * other
+),
+scored AS (
+    SELECT x.partner AS item, y.partner, count(*) AS companions,
+           sum(least(x.confidence, y.confidence))::DOUBLE AS score
+    FROM leads x JOIN leads y USING (companion, category_id)
+    WHERE x.partner <> y.partner GROUP BY ALL
+)
+SELECT item AS article_id,
+       (row_number() OVER (PARTITION BY item ORDER BY score DESC, partner))::INT AS rank,
+       partner AS substitute_id, companions, score
+FROM scored ANTI JOIN (FROM pairs WHERE support >= 5) USING (item, partner) QUALIFY rank <= 5"""
+
 BACKTEST_BOUGHT_TOGETHER_SQL = f"""
 WITH dated AS (WITH {VISITS} FROM holdings JOIN visits USING (basket)),
 holdings AS (FROM dated WHERE purchase_date < DATE '2024-10-01'), {PAIRS},

@@ -19,7 +19,6 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 # Applied unless the cluster or the caller has set them.
@@ -28,8 +27,6 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Few bytes of baskets expand to many rows, so even small partitions deserve their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Baskets are many and tiny, so far more than the default 128 fit in a hash table.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072",
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.itemsets import sorted_units
-from cobuy.functions.parsing import evaluated_once, integer_list
+from cobuy.functions.parsing import all_parsed, evaluated_once, first_field, integer_fields
 from cobuy.sources.lines import OK, fail_on_rejects, read_lines, write_lines
 
 BASKET_REJECTS = ("bad_item",)
@@ -18,20 +18,16 @@ def classify_basket_lines(lines: DataFrame, *, has_id: bool = True) -> DataFrame
     Empty fields are skipped, so the id is the first non-empty one. Items keep their order and
     repeats. Every line is a basket of its own, even if its id was seen before.
     """
-    if has_id:
-        content = F.ltrim("line", F.lit(","))
-        basket_id = F.substring_index(content, ",", 1)
-        item_text = F.substr(content, F.length(basket_id) + 1)
-    else:
-        basket_id, item_text = F.lit(None).cast("string"), F.col("line")
+    line = F.col("line")
+    basket_id = first_field(line) if has_id else F.lit(None).cast("string")
     status = (
-        F.when(F.ltrim("line", F.lit(", ")) == "", "blank")
-        .when(F.col("_items").isNull(), "bad_item")
-        .otherwise(OK)
+        F.when(~line.rlike("[^, ]"), "blank")
+        .when(all_parsed(F.col("_items")), OK)
+        .otherwise("bad_item")
     )
     is_ok = F.col("status") == OK
     return (
-        lines.withColumn("_items", evaluated_once(integer_list(item_text)))
+        lines.withColumn("_items", evaluated_once(integer_fields(line, skip_first=has_id)))
         .withColumn("status", status)
         .select(
             *lines.columns,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.itemsets import comma_joined
-from cobuy.functions.parsing import evaluated_once, integer_list
+from cobuy.functions.parsing import all_parsed, evaluated_once, integer_fields
 from cobuy.plans.joins import union_all
 from cobuy.sources.filesystem import Location
 from cobuy.sources.lines import read_lines, write_lines
@@ -54,9 +54,10 @@ def read_run_lines(spark: SparkSession, run: str) -> DataFrame:
 
     ``itemset`` is null where the line is not valid for its folder.
     """
-    nothing = spark.createDataFrame([], "kind STRING, k INT, file_name STRING, line STRING")
     folders = [_level_lines(spark, level.path(run), level) for level in saved_levels(spark, run)]
-    return _parse(union_all(folders or [nothing]))
+    if not folders:
+        return _parse(spark.createDataFrame([], "kind STRING, k INT, file_name STRING, line STRING"))
+    return _parse(union_all(folders))
 
 
 def read_itemsets(spark: SparkSession, path: str, size: int) -> DataFrame:
@@ -110,10 +111,11 @@ def _parse(lines: DataFrame) -> DataFrame:
     size, numbers = F.col("k"), F.col("_numbers")
     has_support = F.col("kind") == FREQUENT
     itemset = F.sort_array(F.array_distinct(F.slice(numbers, 1, size)))
-    is_valid = (F.size(numbers) == size + has_support.cast("int")) & (F.size(itemset) == size)
+    has_all_fields = F.size(numbers) == size + has_support.cast("int")
+    is_valid = all_parsed(numbers) & has_all_fields & (F.size(itemset) == size)
     return (
         lines.where(F.col("file_name").startswith(_DATA_FILE_PREFIX))
-        .withColumn("_numbers", evaluated_once(integer_list(F.col("line"))))
+        .withColumn("_numbers", evaluated_once(integer_fields(F.col("line"))))
         .select(
             "kind",
             "k",

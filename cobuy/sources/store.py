@@ -29,7 +29,6 @@ class Update:
     def __init__(self, root: Location, manifest: dict[str, Any]) -> None:
         self.manifest = copy.deepcopy(manifest)
         self.notes: dict[str, Any] = self.manifest["notes"]
-        self.folders: list[str] = []
         self._root = root
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -39,7 +38,7 @@ class Update:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table without rewriting it."""
-        folder = self._new_folder(table)
+        folder = f"{table}/{uuid.uuid4().hex}"
         rows.write.parquet((self._root / folder).path)
         self._parts(table, rows)[folder] = folder
 
@@ -47,7 +46,7 @@ class Update:
         self, table: str, rows: DataFrame, label: Column, labels: Iterable[str]
     ) -> None:
         """Swap the partitions named ``labels`` for ``rows``, filed by the expression ``label``."""
-        folder = self._new_folder(table)
+        folder = f"{table}/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_PARTITION, label).hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet((self._root / folder).path)
         parts = self._parts(table, rows)
@@ -62,10 +61,6 @@ class Update:
         self.notes[name] = max(known, default=None)
         return self.notes[name]
 
-    def _new_folder(self, table: str) -> str:
-        self.folders.append(f"{table}/{uuid.uuid4().hex}")
-        return self.folders[-1]
-
     def _parts(self, table: str, rows: DataFrame) -> dict[str, str]:
         entry = {"schema": rows.schema.jsonValue(), "parts": {}}
         return self.manifest["tables"].setdefault(table, entry)["parts"]
@@ -128,20 +123,27 @@ class TableStore:
         draft = self._commits / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(update.manifest))
         draft.rename_to(published)
-        previous, self._manifest = self._manifest, update.manifest
-        self._own_folders.update(update.folders)
-        self._expire(_folders_in(previous) | _folders_in(self._manifest))
-
-    def _expire(self, still_read: set[str]) -> None:
-        """Free the folders that this object wrote and that the last two commits no longer use."""
-        for folder in self._own_folders - still_read:
+        before, now = _folders_in(self._manifest), _folders_in(update.manifest)
+        self._manifest = update.manifest
+        # Only folders written by this object are freed, and only after readers had a commit's time.
+        for folder in self._own_folders - before - now:
             (self._root / folder).remove()
-        self._own_folders &= still_read
+        self._own_folders = (self._own_folders & (before | now)) | (now - before)
+
+    def superseded(self) -> list[str]:
+        """The paths of data that no table uses any more, for a retention job to dispose of."""
+        in_use = _folders_in(self._manifest)
+        written = [
+            f"{table}/{name}"
+            for table in self._manifest["tables"]
+            for name in (self._root / table).names()
+        ]
+        unused = []
+        for folder in written:
+            parts = [f"{folder}/{name}" for name in (self._root / folder).names(f"{_PARTITION}=*")]
+            unused += [part for part in parts or [folder] if part not in in_use]
+        return [(self._root / folder).path for folder in unused]
 
 
 def _folders_in(manifest: dict[str, Any]) -> set[str]:
-    return {
-        part.split(f"/{_PARTITION}=")[0]
-        for table in manifest["tables"].values()
-        for part in table["parts"].values()
-    }
+    return {part for table in manifest["tables"].values() for part in table["parts"].values()}

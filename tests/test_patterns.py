@@ -42,6 +42,18 @@ def test_closed_and_maximal_sets(spark):
     assert by_itemset(lattice.maximal_itemsets(itemsets)) == maximal
 
 
+def test_generators_are_minimal_and_imply_their_closure(spark):
+    baskets = [[0, 1, 2, 3], [0, 1, 2, 3], [0, 2, 4], [0, 3, 4], [0]]
+    frequent = itemsets_frame(spark, brute_force_itemsets(baskets, 2, 4))
+    assert by_itemset(lattice.minimal_generators(frequent, len(baskets)), "implies") == {
+        (1,): [0, 2, 3],
+        (2,): [0],
+        (3,): [0],
+        (4,): [0],
+        (2, 3): [0, 1],
+    }
+
+
 def test_the_negative_border_includes_sets_that_never_sold(spark):
     baskets = [[1, 2], [1, 3], [2, 3], [4, 5], [4, 6], [5, 6]] * 2 + [[4, 5, 6]]
     frequent = itemsets_frame(spark, brute_force_itemsets(baskets, 2, 3))
@@ -194,8 +206,8 @@ def test_covering_items_equal_the_plain_greedy_choice(spark, shortlist):
     assert rows_of(covering_items(baskets_frame(spark, BASKETS), 20, shortlist)) == expected
 
 
-@pytest.mark.parametrize("max_sets", [3, 100])
-def test_the_summary_equals_choosing_sets_one_at_a_time(spark, max_sets):
+@pytest.mark.parametrize(("max_sets", "shortlist"), [(3, 1000), (100, 1000), (100, 5)])
+def test_the_summary_equals_choosing_sets_one_at_a_time(spark, max_sets, shortlist):
     symbols = count_subsets(BASKETS, 1).total()
     uncovered, expected = [set(items or ()) for items in BASKETS], {}
 
@@ -211,5 +223,5 @@ def test_the_summary_equals_choosing_sets_one_at_a_time(spark, max_sets):
             break
         expected[itemset] = (len(expected) + 1, usage, pytest.approx(-loss))
         uncovered = [items - set(itemset) if set(itemset) <= items else items for items in uncovered]
-    summary = summarize_baskets(baskets_frame(spark, BASKETS), 7, max_sets)
+    summary = summarize_baskets(baskets_frame(spark, BASKETS), 7, max_sets, shortlist)
     assert by_itemset(summary, "rank", "usage", "bits_saved") == expected

@@ -111,6 +111,15 @@ def test_a_best_seller_does_not_crowd_out_a_true_companion(spark):
     assert rows_of(lists) == [(0, 1, 1, 3, 3 / 12), (1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)]
 
 
+def test_substitutes_share_a_category_and_a_companion_but_no_baskets(spark, either_plan):
+    baskets = [[1, 10]] * 3 + [[1, 11, 12]] * 2 + [[1, 13, 14]] * 2 + [[1]] + [[2], None] * 5
+    filed = [(10, 7), (11, 7), (12, 7), (13, 8), (14, None)]
+    articles = spark.createDataFrame(filed, "article_id BIGINT, category_id BIGINT")
+    found = recommend.substitute_lists(baskets_frame(spark, baskets), articles, 2, 0.1, length=5)
+    places = [(10, 1, 11), (10, 2, 12), (11, 1, 10), (12, 1, 10)]
+    assert rows_of(found) == [(*place, 1, 0.25) for place in places]
+
+
 def test_a_backtest_counts_trials_without_a_list_too(spark, either_plan):
     lists = spark.createDataFrame([(1, 1, 9), (1, 2, 2), (1, 3, 3)], ["item", "rank", "partner"])
     later = baskets_frame(spark, [[1, 2, 3], [1, 9], [1], None])

@@ -182,6 +182,7 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     assert rows_of(store.read("numbers")) == [(0,), (3,), (13,)]
     assert rows_of(store.read("numbers", ["1", "2"])) == [(13,)]
     assert store.parts("numbers")["0"] == untouched
+    assert rows_of(spark.read.schema("id BIGINT").parquet(*store.superseded())) == [(10,)]
 
 
 def test_superseded_versions_do_not_pile_up(spark, tmp_path):
