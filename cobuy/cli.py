@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _session, *parameters = inspect.signature(function, eval_str=True).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cobuy.operators.baskets import as_item_sets
@@ -51,8 +51,9 @@ def _pair_months(baskets: DataFrame, min_count: int) -> DataFrame:
             "trunc(purchase_date, 'month') AS month_start", "day(purchase_date) AS days", "items"
         )
     )
+    monthly = mine(dated, min_count, 2, by=["month_start"], sums=["days"])
     history = materialize(
-        mine(dated, min_count, 2, by=["month_start"], sums=["days"]).itemsets.select(
+        monthly.itemsets.select(
             "*",
             F.expr("days / support AS lateness"),
             _support_after(-1).alias("previous_support"),
@@ -89,8 +90,9 @@ def _forecast(training: Staged, wanted: DataFrame) -> DataFrame:
     return wanted.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
-def _timeline():
-    return Window.partitionBy("itemset").orderBy(F.expr("year(month_start) * 12 + month(month_start)"))
+def _timeline() -> WindowSpec:
+    month_number = F.expr("year(month_start) * 12 + month(month_start)")
+    return Window.partitionBy("itemset").orderBy(month_number)
 
 
 def _support_after(months: int) -> Column:

@@ -72,8 +72,8 @@ def learn_themes(
     ).fit(counted.frame)
 
     matrix = model.topicsMatrix().toArray()
-    probabilities = (matrix / matrix.sum(axis=0)).tolist()
-    words = spark.createDataFrame(pa.table({"word": vocabulary.vocabulary, "weights": probabilities}))
+    weights = (matrix / matrix.sum(axis=0)).tolist()
+    words = spark.createDataFrame(pa.table({"word": vocabulary.vocabulary, "weights": weights}))
     item_weights = (
         items.frame.selectExpr("*", f"string({word}) AS word")
         .withColumn("part", F.col("support") / F.sum("support").over(Window.partitionBy("word")))

@@ -30,12 +30,15 @@ def pair_statistics(baskets: DataFrame, min_count: int) -> DataFrame:
 def describe_pairs(mined: Mined) -> DataFrame:
     """The rows of :func:`pair_statistics` for a finished mining run."""
     pairs = mined.itemsets.where("k = 2").selectExpr(
-        "get(itemset, 0) AS item", "get(itemset, 1) AS partner", "support"
+        "get(itemset, 0) AS item",
+        "get(itemset, 1) AS partner",
+        "support",
+        f"{mined.total}L AS baskets",
     )
     for side in ("item", "partner"):
         own = mined.singles.select(f"itemset[0] AS {side}", f"support AS {side}_support")
         pairs = join_lookup(pairs, own, side, load=f"{side}_support")
-    return pairs.selectExpr("*", f"{mined.total}L AS baskets").select("item", "partner", *PAIR_COUNTS)
+    return pairs.select("item", "partner", *PAIR_COUNTS)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -101,8 +104,9 @@ def _pairs_with_product(supports: DataFrame, min_product: int) -> DataFrame:
         top_band=F.expr("ifnull(max(band), 0)"),
     )
     top_band = leaders.metrics["top_band"]
+    least_partner = f"greatest(support, {min_product} DIV support)"
     visits = (
-        items.selectExpr("*", f"length(bin(greatest(support, {min_product} DIV support))) AS lowest")
+        items.selectExpr("*", f"length(bin({least_partner})) AS lowest")
         .where(F.col("lowest") <= top_band)
         .selectExpr("item", "support", f"explode(sequence(lowest, {top_band})) AS band")
     )

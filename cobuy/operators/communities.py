@@ -82,9 +82,10 @@ def _sweep(edges: DataFrame, labels: Staged, volume: float, downwards: bool) ->
         f"weight - loop - strength / {volume}D * (volume - if(stays, strength, 0)) AS gain",
         f"target {'<=' if downwards else '>='} community AS allowed",
     )
+    best_move = F.expr("min(struct(-gain, NOT stays, target)) FILTER (WHERE allowed)")
     return stage(
         options.groupBy("item", "strength").agg(
-            F.expr("min(struct(-gain, NOT stays, target)) FILTER (WHERE allowed).target AS community"),
+            best_move["target"].alias("community"),
             F.expr("max(gain) > max(gain) FILTER (WHERE stays) AS restless"),
             F.expr(f"max(weight - strength / {volume}D * volume) FILTER (WHERE stays) AS surplus"),
         ),

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
@@ -191,5 +191,5 @@ def _marked(items: str, later: bool) -> Column:
     return F.expr(f"transform({items}, article -> struct({later} AS later, article))")
 
 
-def _by_date():
+def _by_date() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("purchase_date")

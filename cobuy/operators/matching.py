@@ -91,7 +91,7 @@ class ItemsetIndex:
         anchored = (
             join_lookup(members, holders, "_item")
             .groupBy("itemset")
-            .agg(F.expr("min(struct(_holders, _item))._item AS _item"), F.expr("count(*) AS _found"))
+            .agg(F.min_by("_item", "_holders").alias("_item"), F.count("*").alias("_found"))
             .where("_found = size(itemset)")
         )
         needed = join_lookup(anchored, held, "_item").selectExpr(

@@ -26,7 +26,7 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     """Per ``item``: its ``occurrences``, repeats included, and its ``support`` in baskets."""
     return (
         baskets.select("items", item_set("items").alias("different"))
-        .selectExpr("size(different) AS width", "posexplode(concat(different, items)) AS (at, item)")
+        .selectExpr("size(different) AS width", "posexplode(different || items) AS (at, item)")
         .where("item IS NOT NULL")
         .groupBy("item")
         .agg(

@@ -32,7 +32,9 @@ def connected_families(links: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., 2014), which never add links and need a number
     of steps that grows only with the logarithm of a chain's length.
     """
-    original = stage(links.selectExpr("greatest(item, partner) AS high", "least(item, partner) AS low"))
+    original = stage(
+        links.selectExpr("greatest(item, partner) AS high", "least(item, partner) AS low")
+    )
     stars = _star_step(original)
     while stars.metrics["moved"]:
         stars, spent = _star_step(stars), stars
@@ -42,7 +44,7 @@ def connected_families(links: DataFrame) -> DataFrame:
         "high AS item", "ifnull(low, high) AS family_id", "count AS links"
     )
     sizes = stage(
-        stars.frame.groupBy(F.col("low").alias("family_id")).agg(F.expr("count(*) + 1 AS family_size"))
+        stars.frame.groupBy(F.expr("low AS family_id")).agg(F.expr("count(*) + 1 AS family_size"))
     )
     return join_lookup(members, sizes, "family_id", load="family_size").select(
         "item", "family_id", "family_size", "links"
@@ -65,7 +67,8 @@ def _star_step(edges: Staged) -> Staged:
 
 
 def _lowest_neighbours(edges: DataFrame) -> Staged:
-    return stage(edges.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("links")))
+    lowest, links = F.min("low").alias("lowest"), F.count("*").alias("links")
+    return stage(edges.groupBy("high").agg(lowest, links))
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -78,12 +81,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     edges = materialize(directed(links))
-    links_per_shard = EXPANSION_ROWS.get(links.sparkSession)
-    items = stage(
-        edges.groupBy("item").agg(
-            F.sum("weight").alias("strength"), F.ceil(F.count("*") / links_per_shard).alias("shards")
-        )
-    )
+    shards = F.ceil(F.count("*") / EXPANSION_ROWS.get(links.sparkSession)).alias("shards")
+    items = stage(edges.groupBy("item").agg(F.sum("weight").alias("strength"), shards))
     # A hub's links are split into shards. A link to itself carries each item's own state along.
     routes = stage(
         join_lookup(edges, items, "item", load="strength")

@@ -76,7 +76,9 @@ def backtest_lists(lists: DataFrame, baskets: DataFrame, max_length: int) -> Dat
         trials=F.expr("ifnull(sum(size(items)), 0)"),
     )
     trial_count = tested.metrics["trials"]
-    trials = tested.frame.selectExpr("basket", "size(items) - 1 AS others", "explode(items) AS item")
+    trials = tested.frame.selectExpr(
+        "basket", "size(items) - 1 AS others", "explode(items) AS item"
+    )
     bought = tested.select("basket", "explode(items) AS partner", rows=trial_count)
     named = join_lookup(trials, stage(lists.select("item", "rank", "partner")), "item")
     gains = (

@@ -24,7 +24,7 @@ def age_band(age: Column) -> Column:
 
 
 def segment_affinity(baskets: DataFrame, segment: str, min_count: int, max_size: int) -> DataFrame:
-    """Each segment's frequent sets with ``affinity``: their share there over their overall share."""
+    """Each segment's frequent sets with ``affinity``: their share there over that overall."""
     compared, total = _against_all(baskets, segment, min_count, max_size)
     return compared.selectExpr(
         segment,
@@ -61,10 +61,9 @@ def monthly_trends(baskets: DataFrame, min_count: int, max_size: int) -> DataFra
     by_month = baskets.withColumn("month_start", F.trunc("purchase_date", "month"))
     supports, months = _supports_everywhere(by_month, "month_start", min_count, max_size)
     now, before = F.col("support") >= min_count, F.col("previous_support") >= min_count
+    in_both_months = "stack(2, month_start, support, 0L, add_months(month_start, 1), 0L, support)"
     paired = (
-        supports.selectExpr(
-            "k", "itemset", "stack(2, month_start, support, 0L, add_months(month_start, 1), 0L, support)"
-        )
+        supports.selectExpr("k", "itemset", in_both_months)
         .toDF("k", "itemset", "month_start", "support", "previous_support")
         .groupBy("month_start", "k", "itemset")
         .agg(F.sum("support").alias("support"), F.sum("previous_support").alias("previous_support"))

@@ -1,9 +1,9 @@
 """The most frequent sets of each size, exactly and without a threshold.
 
 Sets are ranked by descending support, then by their items. In that order a set never precedes its
-own prefixes, so a search that uses only the best items and extends only the best prefixes is exact as
-soon as the last ones it kept rank behind the winners. If that is not yet so, the winners found still
-bound the true ones, and a wider search skips everything that ranks behind them.
+own prefixes. So a search that uses only the best items and extends only the best prefixes is exact
+as soon as the last ones it kept rank behind the winners. If that is not yet so, the winners found
+still bound the true ones, and a wider search skips everything that ranks behind them.
 """
 
 from __future__ import annotations

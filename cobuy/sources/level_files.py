@@ -56,7 +56,7 @@ def read_run_lines(spark: SparkSession, run: str) -> DataFrame:
     """
     folders = [_level_lines(spark, level.path(run), level) for level in saved_levels(spark, run)]
     if not folders:
-        return _parse(spark.createDataFrame([], "kind STRING, k INT, file_name STRING, line STRING"))
+        folders = [spark.createDataFrame([], "kind STRING, k INT, file_name STRING, line STRING")]
     return _parse(union_all(folders))
 
 

@@ -96,8 +96,9 @@ def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update)
 
     Returns ``purchase_date, first, second, completed_at``, one row per basket and pair.
     """
+    bought = complete_purchases(batch)
     arrived = stage(
-        complete_purchases(batch).selectExpr(*VISIT_KEYS, "article_id", "received_at AS entered_at"),
+        bought.selectExpr(*VISIT_KEYS, "article_id", "received_at AS entered_at"),
         labels=MONTHS.touched,
         latest_day=F.max(F.unix_date("purchase_date")),
     )

@@ -37,8 +37,8 @@ def track_window_items(
         complete_purchases(purchases)
         .select(*VISIT_KEYS, "article_id")
         .dropDuplicates()
-        .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS weeks_back")
-        .withColumn("window_start", F.expr("date_sub(trunc(purchase_date, 'week'), 7 * weeks_back)"))
+        .selectExpr("*", f"explode(sequence(0, {7 * (weeks - 1)}, 7)) AS days_back")
+        .withColumn("window_start", F.expr("date_sub(trunc(purchase_date, 'week'), days_back)"))
         .groupBy(*keys)
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_count)

@@ -169,7 +169,8 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> int
     assert len(actual_rows) == len(expected_rows)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         if actual_row != expected_row:
-            assert actual_row == tuple(map(_approximately, expected_row)), (actual_row, expected_row)
+            close_enough = tuple(map(_approximately, expected_row))
+            assert actual_row == close_enough, f"{actual_row} is not {expected_row}"
     return len(actual_rows)
 
 

@@ -14,7 +14,14 @@ from cobuy.operators.baskets import (
     size_profile,
     trim_baskets,
 )
-from tests.support import baskets_frame, count_subsets, day, purchases_frame, random_baskets, rows_of
+from tests.support import (
+    baskets_frame,
+    count_subsets,
+    day,
+    purchases_frame,
+    random_baskets,
+    rows_of,
+)
 
 
 def test_baskets_sort_numerically_keep_repeats_and_ignore_incomplete_rows(spark):

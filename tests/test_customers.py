@@ -76,8 +76,8 @@ def test_trends_skip_months_without_baskets(spark, either_plan):
 
 
 def test_a_weak_week_ends_a_season(spark):
-    weekly_counts = [2, 3, 3, 1, 2, 2, 0, 5]
-    visits = [(7 * week + at, "a", [1, 2]) for week, n in enumerate(weekly_counts) for at in range(n)]
+    per_week = [2, 3, 3, 1, 2, 2, 0, 5]
+    visits = [(7 * week + at, "a", [1, 2]) for week, n in enumerate(per_week) for at in range(n)]
     seasons = segments.selling_seasons(build_baskets(purchases_frame(spark, visits)), 2)
     assert rows_of(seasons) == [([1, 2], day(0), 3, 8, day(7)), ([1, 2], day(28), 2, 4, day(28))]
 

@@ -70,7 +70,7 @@ def test_a_run_writes_a_folder_per_level_and_overwrites_only_on_request(spark, b
 
 
 @pytest.mark.parametrize(("max_size", "min_count"), [(0, 1), (1, 0)])
-def test_a_run_rejects_sizes_and_thresholds_below_one(spark, baskets, tmp_path, max_size, min_count):
+def test_a_run_rejects_limits_below_one(spark, baskets, tmp_path, max_size, min_count):
     with pytest.raises(ValueError, match="at least 1"):
         runs.mine_basket_files(spark, baskets, tmp_path / "run", max_size, min_count)
 
@@ -107,7 +107,7 @@ def test_the_single_steps_add_up_to_a_run(spark, baskets, tmp_path):
     assert levels.derive_candidates(spark, run / "K1", run, 2).count() == 6
 
 
-def test_nothing_is_counted_if_the_candidates_were_not_written(spark, baskets, tmp_path, monkeypatch):
+def test_nothing_is_counted_without_written_candidates(spark, baskets, tmp_path, monkeypatch):
     saved = write_files(tmp_path / "K2", {"part-0": LEVELS["K2"]})
     monkeypatch.setattr(levels, "write_candidates", fail)
     with pytest.raises(RuntimeError):
@@ -137,7 +137,8 @@ def test_loading_baskets_sets_bad_lines_aside(spark, baskets, tmp_path):
 def test_export_quarantines_ids_that_cannot_be_written(spark, tmp_path):
     ids = [" ok ", " ok ", None, "", "  ", "a,b", "a\nb", "a\r"]
     checkouts = spark.createDataFrame([(name, [2, 1]) for name in ids], CHECKOUTS_SCHEMA)
-    assert rows_of(loading.export_baskets(checkouts, tmp_path / "ids"), "line") == [(" ok ,1,2",)] * 2
+    with_ids = loading.export_baskets(checkouts, tmp_path / "ids")
+    assert rows_of(with_ids, "line") == [(" ok ,1,2",)] * 2
     assert spark.read.parquet(f"{tmp_path}/ids/quarantine").count() == 6
     bare = loading.export_baskets(checkouts, tmp_path / "bare", has_id=False)
     assert rows_of(bare, "line") == [("1,2",)] * 8

@@ -66,7 +66,8 @@ def test_a_sweep_equals_separate_runs(spark):
     expected = []
     for threshold, size in product([3, 6, 999], [1, 2, 3, 4]):
         frequent = {(), *brute_force_itemsets(BASKETS, threshold, size)}
-        possible = [s for s in combinations(items, size) if {*combinations(s, size - 1)} <= frequent]
+        every_set = combinations(items, size)
+        possible = [s for s in every_set if frequent.issuperset(combinations(s, size - 1))]
         expected.append((threshold, size, len(possible), len(frequent.intersection(possible))))
     sweep = lattice.sweep_thresholds(baskets_frame(spark, BASKETS), [6, 3, 999], 4)
     assert rows_of(sweep) == expected
@@ -116,7 +117,8 @@ def test_multi_buy_patterns(spark, either_plan):
 
 
 def test_a_set_can_earn_enough_although_its_subsets_do_not(spark, either_plan):
-    purchases = purchases_frame(spark, [(0, "a", [1, 2, 2, 3, 4]), (1, "a", [1, 2, 3]), (1, "b", [5])])
+    visits = [(0, "a", [1, 2, 2, 3, 4]), (1, "a", [1, 2, 3]), (1, "b", [5])]
+    purchases = purchases_frame(spark, visits)
     price = F.expr("CASE article_id WHEN 1 THEN 2.75 WHEN 2 THEN 1.50 WHEN 3 THEN -9 END")
     rich = variants.revenue_itemsets(purchases.withColumn("price", price), Decimal(10), 3)
     assert by_itemset(rich, "support", "revenue") == {(1, 2): (2, 10), (1, 2, 3): (2, 10)}
@@ -175,7 +177,8 @@ def test_the_hierarchy_tolerates_cycles_lost_parents_and_clashing_ids(spark, eit
 
 
 def test_an_audit_names_each_kind_of_fault(spark):
-    lines = [([1], 9), ([2], 3), ([2], 4), ([3], 9), ([3], 9), ([1, 2], 5), ([1, 3], 9), ([1, 4], 2)]
+    lines = [([1], 9), ([2], 3), ([2], 4), ([3], 9), ([3], 9)]
+    lines += [([1, 2], 5), ([1, 3], 9), ([1, 4], 2)]
     rows = [(len(itemset), itemset, support) for itemset, support in lines]
     findings = audit_itemsets(spark.createDataFrame(rows, ["k", "itemset", "support"]))
     assert by_itemset(findings, "support", "missing_subsets", "weaker_subsets", "conflicting") == {
@@ -222,6 +225,7 @@ def test_the_summary_equals_choosing_sets_one_at_a_time(spark, max_sets, shortli
         if loss >= 0:
             break
         expected[itemset] = (len(expected) + 1, usage, pytest.approx(-loss))
-        uncovered = [items - set(itemset) if set(itemset) <= items else items for items in uncovered]
+        pick = set(itemset)
+        uncovered = [items - pick if pick <= items else items for items in uncovered]
     summary = summarize_baskets(baskets_frame(spark, BASKETS), 7, max_sets, shortlist)
     assert by_itemset(summary, "rank", "usage", "bits_saved") == expected

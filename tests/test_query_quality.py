@@ -31,7 +31,7 @@ def test_sampled_supports_are_close_and_the_common_sets_are_found(spark, tables)
     truth = dict(fetch(tables, sql))
     found = {r.itemset: r.estimate for r in estimates.sampled_itemsets(spark, tables).collect()}
     assert np.mean([itemset in found for itemset in truth if truth[itemset] >= 300]) >= 0.99
-    errors = [abs(found[itemset] - truth[itemset]) / max(truth[itemset], 100) ** 0.5 for itemset in found]
+    errors = [abs(found[s] - truth[s]) / max(truth[s], 100) ** 0.5 for s in found]
     assert np.mean(np.array(errors) <= 10) >= 0.99
 
 

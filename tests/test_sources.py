@@ -90,7 +90,8 @@ def test_every_basket_line_gets_its_status(spark, either_cast_mode):
 
 def test_a_very_long_basket_line_is_read_whole(spark, tmp_path):
     folder = write_files(tmp_path, {"wide.txt": [",".join(map(str, range(300_000)))]})
-    assert rows_of(read_baskets(spark, folder, has_id=False).select(F.size("items"))) == [(300_000,)]
+    baskets = read_baskets(spark, folder, has_id=False)
+    assert rows_of(baskets.select(F.size("items"))) == [(300_000,)]
 
 
 def test_strict_reading_fails_on_faults_but_not_on_blanks_or_headers(spark, tmp_path):
