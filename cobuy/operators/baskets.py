@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import item_set
-from cobuy.plans.expansion import explode_pairs, explode_subsets
+from cobuy.plans.expansion import explode_pairs, explode_subsets, pair_volume
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import stage, stage_with_ids
 
@@ -59,6 +59,11 @@ def as_item_sets(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("items", item_set("items"))
 
 
+def merge_copies(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per different set of ``items``, with the number of its ``copies``."""
+    return as_item_sets(baskets).groupBy(*by, "items").agg(F.count("*").alias("copies"))
+
+
 def basket_subsets(baskets: DataFrame, size: int) -> DataFrame:
     """One row per basket and ``itemset`` of ``size`` different items in it."""
     require_at_least(1, size=size)
@@ -70,13 +75,8 @@ def count_all_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     This is for results that have no threshold; with one, ``frequent_pairs`` does far less work.
     """
-    different = (
-        as_item_sets(baskets)
-        .groupBy(*by, "items")
-        .agg(F.count("*").alias("copies"))
-        .where("size(items) > 1")
-    )
-    pairs = explode_pairs(stage(different).frame, "items", "first", "second")
+    different = stage(merge_copies(baskets, by), pairs=pair_volume("items"))
+    pairs = explode_pairs(different.frame, "items", "first", "second", different.metrics["pairs"])
     return pairs.groupBy(*by, "first", "second").agg(F.sum("copies").alias("support"))
 
 

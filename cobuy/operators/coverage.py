@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.baskets import merge_copies
 from cobuy.plans.ranking import frame_of_leaders
 from cobuy.plans.staging import materialize
 
@@ -19,13 +19,11 @@ def covering_items(baskets: DataFrame, picks: int, shortlist: int = 128) -> Data
     last had. Only then are all baskets read again. The result is that of the plain greedy method.
     """
     require_at_least(1, picks=picks, shortlist=shortlist)
-    different = _merged(as_item_sets(baskets).selectExpr("items", "1L AS copies"))
+    different = materialize(merge_copies(baskets))
     chosen: list[Row] = []
     while len(chosen) < picks and (leaders := _best_gains(different, chosen, shortlist + 1)):
         rival = leaders.pop() if len(leaders) > shortlist else None
-        listed = [leader.item for leader in leaders]
-        shortlisted = F.filter("items", lambda item: item.isin(listed))
-        narrowed = _merged(_uncovered(different, chosen).withColumn("items", shortlisted))
+        narrowed = _cut_down(_uncovered(different, chosen), [leader.item for leader in leaders])
         best = leaders[:1]
         while best and (rival is None or _place(best[0]) < _place(rival)):
             chosen += best
@@ -39,8 +37,9 @@ def covering_items(baskets: DataFrame, picks: int, shortlist: int = 128) -> Data
     )
 
 
-def _merged(baskets: DataFrame) -> DataFrame:
-    return materialize(baskets.groupBy("items").agg(F.sum("copies").alias("copies")))
+def _cut_down(baskets: DataFrame, items: list) -> DataFrame:
+    kept = F.filter("items", lambda item: item.isin(items)).alias("items")
+    return materialize(baskets.groupBy(kept).agg(F.sum("copies").alias("copies")))
 
 
 def _uncovered(baskets: DataFrame, chosen: list[Row]) -> DataFrame:

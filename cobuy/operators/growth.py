@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import as_column, collect_in_order, full_mask, items_at_bits
-from cobuy.plans.expansion import pairs_in_place, pairs_in_tiles, split_by_width
+from cobuy.plans.expansion import pair_volume, pairs_in_place, pairs_in_tiles, split_by_width
 from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.limits import EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
@@ -163,13 +163,11 @@ class _Growth:
             .agg(collect_in_order(last, "support").alias("_tail"))
             .where("size(_tail) > 1")
         )
-        wide = WIDE_BASKET_ITEMS.get(tails.sparkSession)
-        pairs = "size(_tail) * (size(_tail) - 1D) / 2"
         return stage(
             tails,
             longest=F.expr("ifnull(max(size(_tail)), 2)"),
-            pairs=F.expr(f"ifnull(sum({pairs}), 0)"),
-            wide_pairs=F.expr(f"ifnull(sum(if(size(_tail) > {wide}, {pairs}, 0)), 0)"),
+            pairs=pair_volume("_tail"),
+            wide_pairs=pair_volume("_tail", WIDE_BASKET_ITEMS.get(tails.sparkSession)),
             subsets=F.expr("ifnull(sum(pow(2, size(_tail))), 0)"),
         )
 
@@ -226,7 +224,7 @@ class _Growth:
             .where(F.col("_load") >= self.min_count)
             .groupBy(*basket)
             .agg(collect_in_order("_item", "_position").alias("_tail")),
-            pairs=F.expr("ifnull(sum(pow(size(_tail), 2) / 2), 0)"),
+            pairs=pair_volume("_tail"),
         )
         heavy = pairs_in_tiles(
             heavy_tails.frame, "_tail", first, second, heavy_tails.metrics["pairs"]

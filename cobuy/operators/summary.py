@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.baskets import merge_copies
 from cobuy.operators.catalogue import with_members
 from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
@@ -37,7 +37,7 @@ def summarize_baskets(
     """
     require_at_least(1, min_count=min_count, max_sets=max_sets, shortlist=shortlist)
     different = stage_with_ids(
-        as_item_sets(baskets).groupBy("items").agg(F.count("*").alias("copies")),
+        merge_copies(baskets),
         "basket",
         symbols=F.expr("ifnull(sum(copies * size(items)), 1)"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import items_after
-from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.baskets import merge_copies
 from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
@@ -34,13 +34,7 @@ def top_itemsets(
     the running time only.
     """
     require_at_least(1, limit=limit, size=min(sizes))
-    different = stage_with_ids(
-        as_item_sets(baskets)
-        .groupBy("items")
-        .agg(F.count("*").alias("copies"))
-        .where(F.size("items") >= min(sizes)),
-        "basket",
-    )
+    different = stage_with_ids(merge_copies(baskets).where(F.size("items") >= min(sizes)), "basket")
     holdings = different.frame.selectExpr("basket", "copies", "explode(items) AS item")
     bounds: dict[int, _Place | None] = dict.fromkeys(sizes)
     winners = []

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.itemsets import items_after
@@ -26,6 +26,12 @@ def split_by_width(frame: DataFrame, column: str) -> tuple[DataFrame, DataFrame]
     return frame.where(~is_wide), frame.where(is_wide)
 
 
+def pair_volume(column: str, wider_than: int = 0) -> Column:
+    """An aggregate: the number of pairs within all arrays of more than ``wider_than`` items."""
+    width = f"size({column})"
+    return F.expr(f"ifnull(sum(if({width} > {wider_than}, {width} * ({width} - 1D) / 2, 0)), 0)")
+
+
 def pairs_in_place(frame: DataFrame, column: str, first: str, second: str) -> DataFrame:
     """Replace each array by its pairs, in array order and without a shuffle."""
     return (
@@ -59,11 +65,13 @@ def pairs_in_tiles(
     )
 
 
-def explode_pairs(frame: DataFrame, column: str, first: str, second: str) -> DataFrame:
+def explode_pairs(
+    frame: DataFrame, column: str, first: str, second: str, expected_pairs: float = 0
+) -> DataFrame:
     """Replace each array by its pairs: narrow arrays in place, wide ones in tiles."""
     narrow, wide = split_by_width(frame, column)
     return pairs_in_place(narrow, column, first, second).unionByName(
-        pairs_in_tiles(wide, column, first, second)
+        pairs_in_tiles(wide, column, first, second, expected_pairs)
     )
 
 

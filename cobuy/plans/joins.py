@@ -32,10 +32,21 @@ def join_lookup(
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), keys, how)
     if load is None:
-        return facts.join(lookup.frame.hint("merge"), keys, how)
+        return _splittable_join(facts, lookup.frame, keys, how)
     return _salted_join(facts, lookup.frame, keys, how, load)
 
 
+def _splittable_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffled join whose oversized partitions Spark is always free to split.
+
+    Spark leaves a skewed join whole if a neighbouring step shares its partitioning. The redundant
+    extra key makes sure that none does.
+    """
+    digest = F.hash(*keys)
+    keyed = lookup.withColumn("_digest", digest).hint("merge")
+    return facts.withColumn("_digest", digest).join(keyed, [*keys, "_digest"], how).drop("_digest")
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, load: str
 ) -> DataFrame:

@@ -54,21 +54,27 @@ def read_run_lines(spark: SparkSession, run: str) -> DataFrame:
 
     ``itemset`` is null where the line is not valid for its folder.
     """
-    folders = [_level_lines(spark, level.path(run), level) for level in saved_levels(spark, run)]
+    folders = [
+        _level_lines(spark, level.path(run), level.kind, level.size)
+        for level in saved_levels(spark, run)
+    ]
     if not folders:
         folders = [spark.createDataFrame([], "kind STRING, k INT, file_name STRING, line STRING")]
     return _parse(union_all(folders))
 
 
-def read_itemsets(spark: SparkSession, path: str, size: int) -> DataFrame:
-    """The valid lines of a ``K`` folder as ``k, itemset, support``; repeated lines stay."""
-    parsed = _parse(_level_lines(spark, path, Level(FREQUENT, size)))
+def read_itemsets(spark: SparkSession, path: str, size: int | None = None) -> DataFrame:
+    """The valid lines of a ``K`` folder as ``k, itemset, support``; repeated lines stay.
+
+    Give the level's ``size`` to also drop lines that were cut short.
+    """
+    parsed = _parse(_level_lines(spark, path, FREQUENT, size))
     return parsed.where("itemset IS NOT NULL").select("k", "itemset", "support")
 
 
-def read_candidates(spark: SparkSession, path: str, size: int) -> DataFrame:
+def read_candidates(spark: SparkSession, path: str, size: int | None = None) -> DataFrame:
     """The valid lines of a ``C`` folder as ``k, itemset``; repeated lines stay."""
-    parsed = _parse(_level_lines(spark, path, Level(CANDIDATE, size)))
+    parsed = _parse(_level_lines(spark, path, CANDIDATE, size))
     return parsed.where("itemset IS NOT NULL").select("k", "itemset")
 
 
@@ -103,19 +109,19 @@ def blank_other_levels(spark: SparkSession, run: str, written: list[Level]) -> N
         write_lines(spark.range(0).selectExpr("'' AS line"), level.path(run), overwrite=True)
 
 
-def _level_lines(spark: SparkSession, path: str, level: Level) -> DataFrame:
-    return read_lines(spark, path).withColumns({"kind": F.lit(level.kind), "k": F.lit(level.size)})
+def _level_lines(spark: SparkSession, path: str, kind: str, size: int | None) -> DataFrame:
+    return read_lines(spark, path).withColumns({"kind": F.lit(kind), "k": F.lit(size).cast("int")})
 
 
 def _parse(lines: DataFrame) -> DataFrame:
     size, numbers = F.col("k"), F.col("_numbers")
-    has_support = F.col("kind") == FREQUENT
+    item_fields = F.size(numbers) - (F.col("kind") == FREQUENT).cast("int")
     itemset = F.sort_array(F.array_distinct(F.slice(numbers, 1, size)))
-    has_all_fields = F.size(numbers) == size + has_support.cast("int")
-    is_valid = all_parsed(numbers) & has_all_fields & (F.size(itemset) == size)
+    is_valid = all_parsed(numbers) & (item_fields == size) & (F.size(itemset) == size)
     return (
         lines.where(F.col("file_name").startswith(_DATA_FILE_PREFIX))
         .withColumn("_numbers", evaluated_once(integer_fields(F.col("line"))))
+        .withColumn("k", F.coalesce(size, F.greatest(item_fields, F.lit(1))))
         .select(
             "kind",
             "k",

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cobuy.operators.baskets import count_all_pairs
+from cobuy.functions.itemsets import one_item_fewer
+from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.growth import mine
 from cobuy.operators.matching import ItemsetIndex
+from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import materialize, stage
 from cobuy.sources.store import TableStore, Update
 from cobuy.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_store_stream
@@ -50,26 +53,42 @@ def track_heavy_pairs(
     (``min_share`` - ``error``) x N is, and an ``estimate`` is at most ``error`` x N too low.
 
     A tracked pair has a count and a ``slack``: the most it can have had before tracking began. It
-    is forgotten once both together are within the allowed error.
+    is forgotten once both together are within the allowed error. A new pair that would be forgotten
+    at once is not even counted, so a batch is mined rather than expanded into all its pairs.
     """
     if not 0 < error < min_share <= 1:
         raise ValueError("error must be above 0 and below min_share, which is at most 1")
+    schema = f"itemset {baskets.schema['items'].dataType.simpleString()}, estimate LONG, slack LONG"
 
     def apply_batch(batch: DataFrame, store: TableStore, update: Update) -> None:
-        arrived = stage(batch.select("items"))
         before = store.note("baskets", 0)
-        seen = update.notes["baskets"] = before + arrived.rows
-        gains = count_all_pairs(arrived.frame).selectExpr(
-            "first", "second", "support AS estimate", f"{math.floor(error * before)}L AS slack"
-        )
+        seen = update.notes["baskets"] = before + batch.count()
+        old_slack, allowed = math.floor(error * before), math.floor(error * seen)
+        known = store.read(TRACKED_PAIRS, empty=schema)
+        gains = _count_contenders(batch, known, newcomers_above=allowed - old_slack)
         tracked = materialize(
-            gains.unionByName(store.read(TRACKED_PAIRS, empty=gains.schema))
-            .groupBy("first", "second")
+            known.union(gains.selectExpr("itemset", "support", f"{old_slack}"))
+            .groupBy("itemset")
             .agg(F.sum("estimate").alias("estimate"), F.min("slack").alias("slack"))
-            .where(F.expr("estimate + slack") > math.floor(error * seen))
+            .where(F.expr("estimate + slack") > allowed)
         )
         heavy = tracked.where(F.col("estimate") >= math.ceil((min_share - error) * seen))
         update.replace(TRACKED_PAIRS, tracked)
-        update.replace(HEAVY_PAIRS, heavy.selectExpr("array(first, second) AS itemset", "estimate"))
+        update.replace(HEAVY_PAIRS, heavy.drop("slack"))
 
     return start_store_stream(baskets, output, apply_batch, trigger)
+
+
+def _count_contenders(batch: DataFrame, tracked: DataFrame, newcomers_above: int) -> DataFrame:
+    """The batch's supports of the tracked pairs, and of other pairs that are common in it."""
+    wanted = stage(
+        tracked.select(F.explode(F.array_append(one_item_fewer("itemset"), F.col("itemset"))))
+        .distinct()
+        .selectExpr("col AS itemset", "true AS is_wanted")
+    )
+
+    def contending(level: DataFrame) -> DataFrame:
+        marked = join_lookup(level, wanted, "itemset", "left")
+        return marked.where(f"is_wanted OR support > {newcomers_above}")
+
+    return mine(as_item_sets(batch), 1, 2, prune=contending).itemsets.where("k = 2")

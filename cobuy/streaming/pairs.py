@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cobuy.errors import require_at_least
 from cobuy.jobs.basket_table import MONTHS
 from cobuy.operators.baskets import VISIT_KEYS, complete_purchases
-from cobuy.plans.expansion import explode_pairs
+from cobuy.plans.expansion import explode_pairs, pair_volume
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import materialize, stage
@@ -106,25 +106,27 @@ def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update)
     update.raise_note("latest_day", arrived.metrics["latest_day"])
     stored = store.read(_ENTRIES, labels, empty=arrived.frame.schema)
     entries = materialize(
-        arrived.frame.withColumn("is_new", F.lit(True))
-        .unionByName(stored.withColumn("is_new", F.lit(False)))
+        arrived.frame.withColumn("is_old", F.lit(False))
+        .unionByName(stored.withColumn("is_old", F.lit(True)))
         .groupBy(*VISIT_KEYS, "article_id")
-        .agg(F.min("entered_at").alias("entered_at"), F.bool_and("is_new").alias("is_new"))
+        .agg(F.min("entered_at").alias("entered_at"), F.bool_or("is_old").alias("is_old"))
     )
-    update.replace_partitions(_ENTRIES, entries.drop("is_new"), MONTHS.label, labels)
-    grown = materialize(
+    update.replace_partitions(_ENTRIES, entries.drop("is_old"), MONTHS.label, labels)
+    # New articles sort first, so only they need to be paired with what follows them.
+    grown = stage(
         entries.groupBy(*VISIT_KEYS)
-        .agg(F.expr("sort_array(collect_list(struct(article_id, entered_at, is_new))) AS held"))
-        .where("size(held) > 1 AND array_contains(held.is_new, true)")
-        .drop("customer_id")
+        .agg(F.expr("sort_array(collect_list(struct(is_old, article_id, entered_at))) AS held"))
+        .where("size(held) > 1 AND NOT held[0].is_old")
+        .drop("customer_id"),
+        pairs=pair_volume("held"),
     )
     return (
-        explode_pairs(grown, "held", "one", "other")
-        .where("one.is_new OR other.is_new")
+        explode_pairs(grown.frame, "held", "one", "other", grown.metrics["pairs"])
+        .where("NOT one.is_old")
         .selectExpr(
             "purchase_date",
-            "one.article_id AS first",
-            "other.article_id AS second",
+            "least(one.article_id, other.article_id) AS first",
+            "greatest(one.article_id, other.article_id) AS second",
             "greatest(one.entered_at, other.entered_at) AS completed_at",
         )
     )

@@ -11,8 +11,11 @@ from itertools import combinations
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cobuy.operators.baskets import PURCHASES_SCHEMA
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
@@ -51,14 +54,14 @@ def day(number: int) -> date:
 def baskets_frame(spark: SparkSession, baskets: Iterable, item_type: str = "BIGINT") -> DataFrame:
     """Baskets that all share one id, since ids must never matter."""
     rows = [("same", None if items is None else list(items)) for items in baskets]
-    return spark.createDataFrame(rows, f"basket_id STRING, items ARRAY<{item_type}>")
+    return _frame(spark, rows, f"basket_id STRING, items ARRAY<{item_type}>")
 
 
 def itemsets_frame(spark: SparkSession, supports: Mapping | Iterable) -> DataFrame:
     """Sets as ``k, itemset, support``; a plain list of sets gets a support of 1 each."""
     entries = supports.items() if isinstance(supports, Mapping) else ((s, 1) for s in supports)
     rows = [(len(itemset), list(itemset), support) for itemset, support in entries]
-    return spark.createDataFrame(rows, "k INT, itemset ARRAY<BIGINT>, support BIGINT")
+    return _frame(spark, rows, "k INT, itemset ARRAY<BIGINT>, support BIGINT")
 
 
 def purchases_frame(spark: SparkSession, visits: Iterable[tuple]) -> DataFrame:
@@ -69,7 +72,7 @@ def purchases_frame(spark: SparkSession, visits: Iterable[tuple]) -> DataFrame:
         for received in late or [bought]
         for article in articles
     ]
-    return spark.createDataFrame(rows, PURCHASES_SCHEMA)
+    return _frame(spark, rows, PURCHASES_SCHEMA)
 
 
 def random_baskets(seed: int, count: int = 60, items: int = 14) -> list[list | None]:
@@ -174,6 +177,13 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> int
     return len(actual_rows)
 
 
+def _frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Hand the rows over through Arrow, which spares every later job a Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def _approximately(value: object) -> object:
     return pytest.approx(value, rel=1e-7) if isinstance(value, float) else value
 

@@ -88,13 +88,15 @@ def test_a_hot_key_of_unknown_load_is_split_at_run_time(spark, skewed, capsys):
     lookup = stage(skewed.groupBy("key").count())
     tiny_partitions = {
         BROADCAST_ROWS.key: "0",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, tiny_partitions):
         joined = join_lookup(skewed, lookup, "key")
-        joined.collect()
-        assert "skew=true" in plan_of(joined, capsys)
+        for result in (joined, joined.groupBy("key").sum("id")):
+            result.collect()
+            assert "skew=true" in plan_of(result, capsys)
 
 
 def test_the_pairs_of_one_array_are_made_by_many_tasks(spark):

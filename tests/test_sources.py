@@ -134,8 +134,10 @@ def test_levels_read_back_and_are_not_overwritten_unasked(spark, tmp_path):
     write_itemsets(itemsets_frame(spark, supports), frequent)
     write_candidates(itemsets_frame(spark, supports), candidates)
     assert "9,10,3" in lines_in(frequent) and "9,10" in lines_in(candidates)
-    assert by_itemset(read_itemsets(spark, frequent, 2)) == supports
-    assert by_itemset(read_candidates(spark, candidates, 2), "k") == dict.fromkeys(supports, 2)
+    for size in (2, None):
+        assert by_itemset(read_itemsets(spark, frequent, size)) == supports
+        sizes = by_itemset(read_candidates(spark, candidates, size), "k")
+        assert sizes == dict.fromkeys(supports, 2)
     with pytest.raises(OutputExistsError):
         write_itemsets(itemsets_frame(spark, []), frequent)
     write_itemsets(itemsets_frame(spark, []), frequent, overwrite=True)
