@@ -77,10 +77,14 @@ def _search(
 ) -> dict[int, Staged]:
     """Per length, the best ``beam`` sets that can still lead to a winner."""
     levels = {}
-    holders = baskets.withColumn("itemset", F.slice("items", 1, 0))
+    holders = baskets.selectExpr("*", "slice(items, 1, 0) AS itemset", "-1 AS position")
+    onward = F.posexplode(items_after("items", "position")).alias("skipped", "item")
     for length in range(1, max(bounds) + 1):
-        steps = holders.select("*", F.posexplode("items").alias("position", "item")).withColumn(
-            "itemset", F.expr("concat(itemset, array(item))")
+        steps = holders.select("*", onward).selectExpr(
+            "items",
+            "copies",
+            "itemset || array(item) AS itemset",
+            "position + skipped + 1 AS position",
         )
         counted = (
             steps.groupBy("itemset")
@@ -90,9 +94,7 @@ def _search(
         if beam:
             counted = counted.orderBy(F.desc("support"), "itemset").limit(beam)
         levels[length] = stage(counted, last=F.expr(f"max({_PLACE})"))
-        holders = join_lookup(steps, levels[length], "itemset", "left_semi", load="support").select(
-            items_after("items", "position").alias("items"), "copies", "itemset"
-        )
+        holders = join_lookup(steps, levels[length], "itemset", "left_semi", load="support")
     return levels
 
 
