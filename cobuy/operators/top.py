@@ -1,14 +1,17 @@
 """The most frequent sets of each size, exactly and without a threshold.
 
-Sets are ranked by descending support, then by their items. In that order a set never precedes its
-own prefixes. So a search that uses only the best items and extends only the best prefixes is exact
-as soon as the last ones it kept rank behind the winners. If that is not yet so, the winners found
-still bound the true ones, and a wider search skips everything that ranks behind them.
+Sets are ranked by descending support, then by their items. A search keeps only a *beam* of the best
+sets per level, and is exact if all that it cut off ranks behind the winners. If not, the winners
+found still bound the true ones, and the next search skips everything that ranks behind them.
+
+Ordinary mining is tried first. It fails where more sets tie with the last winner than a beam holds,
+as when a few baskets share hundreds of items. Ties are then broken by extending prefixes in item
+order, at last without any beam.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,35 +19,39 @@ from pyspark.sql import functions as F
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import items_after
 from cobuy.operators.baskets import merge_copies
+from cobuy.operators.growth import mine
 from cobuy.plans.joins import join_lookup, union_all
-from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
+from cobuy.plans.staging import Staged, materialize, stage
 
 # A set's place in the ranking: its negated support and its items. Smaller is better.
 _Place = tuple[int, list]
 
-_PLACE = "struct(-support AS shortfall, itemset)"
+# Behind every set that a basket holds; the bound of a size that has too few sets so far.
+_LAST_PLACE: _Place = (0, [])
+
+# The sets that a search found, and a test of whether it missed none of a size up to a place.
+_Outcome = tuple[DataFrame, Callable[[int, _Place], bool]]
 
 
 def top_itemsets(
-    baskets: DataFrame, sizes: Sequence[int], limit: int, beams: Sequence[int] = (2048, 65536)
+    baskets: DataFrame, sizes: Sequence[int], limit: int, beams: Sequence[int] = (2048, 262144)
 ) -> DataFrame:
     """The first ``limit`` sets of each of ``sizes``, as ``k, rank, itemset, support``.
 
-    ``beams`` are the numbers of prefixes to try before a last search without any cap. They affect
-    the running time only.
+    ``beams`` are the widths to try. They affect the running time only.
     """
     require_at_least(1, limit=limit, size=min(sizes))
-    different = stage_with_ids(merge_copies(baskets).where(F.size("items") >= min(sizes)), "basket")
-    holdings = different.frame.selectExpr("basket", "copies", "explode(items) AS item")
-    bounds: dict[int, _Place | None] = dict.fromkeys(sizes)
-    winners = []
-    for beam in (*(max(width, limit) for width in beams), None):
-        items = _best_items(holdings, bounds, beam)
-        levels = _search(_trimmed(holdings, items), bounds, beam)
-        ranked = _first_rows([levels[size] for size in bounds], limit)
-        found = ranked.where(F.col("rank") == limit).collect()
-        bounds.update({row.k: (-row.support, row.itemset) for row in found})
-        settled = [size for size in bounds if _is_exact(items, levels, size, bounds[size], beam)]
+    different = materialize(merge_copies(baskets).where(F.size("items") >= min(sizes)))
+    widths = [max(beam, limit) for beam in beams]
+    searches = [(_mine_best, beam) for beam in widths]
+    searches += [(_extend_prefixes, beam) for beam in (*widths[:1], None)]
+    bounds, winners = dict.fromkeys(sizes, _LAST_PLACE), []
+    for search, beam in searches:
+        found, is_complete = search(different, bounds, beam)
+        ranked = _first_rows(found, list(bounds), limit)
+        for row in ranked.where(F.col("rank") == limit).collect():
+            bounds[row.k] = min(bounds[row.k], (-row.support, row.itemset))
+        settled = [size for size, bound in bounds.items() if is_complete(size, bound)]
         winners.append(ranked.where(F.col("k").isin(settled)))
         bounds = {size: bound for size, bound in bounds.items() if size not in settled}
         if not bounds:
@@ -52,33 +59,26 @@ def top_itemsets(
     return union_all(winners)
 
 
-def _best_items(holdings: DataFrame, bounds: dict[int, _Place | None], beam: int | None) -> Staged:
-    """The best ``beam`` items that sell well enough to be in a winner."""
-    needed = min(-bound[0] if bound else 1 for bound in bounds.values())
-    items = holdings.groupBy("item").agg(F.sum("copies").alias("support"))
-    items = items.where(F.col("support") >= needed)
-    if beam:
-        items = items.orderBy(F.desc("support"), "item").limit(beam)
-    return stage(items, least=F.min("support"))
+def _mine_best(baskets: DataFrame, bounds: dict[int, _Place], beam: int) -> _Outcome:
+    """Mine with a beam. A set is found if it has more support than any that was cut off."""
+    cut_supports = []
 
+    def keep_best(level: DataFrame) -> DataFrame:
+        best, cut = _best(level, beam)
+        if cut:
+            cut_supports.append(-cut[0])
+        return best.frame
 
-def _trimmed(holdings: DataFrame, items: Staged) -> DataFrame:
-    return materialize(
-        join_lookup(holdings, items, "item", "left_semi", load="support")
-        .groupBy("basket", "copies")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .groupBy("items")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    min_count = max(1, -max(bounds.values())[0])
+    found = mine(baskets, min_count, max(bounds), weight="copies", prune=keep_best).itemsets
+    return found, lambda _, bound: all(support < -bound[0] for support in cut_supports)
 
 
-def _search(
-    baskets: DataFrame, bounds: dict[int, _Place | None], beam: int | None
-) -> dict[int, Staged]:
-    """Per length, the best ``beam`` sets that can still lead to a winner."""
-    levels = {}
+def _extend_prefixes(baskets: DataFrame, bounds: dict[int, _Place], beam: int | None) -> _Outcome:
+    """Extend sets by larger items only. A set never precedes its own prefixes, even in a tie."""
     holders = baskets.selectExpr("*", "slice(items, 1, 0) AS itemset", "-1 AS position")
     onward = F.posexplode(items_after("items", "position")).alias("skipped", "item")
+    levels, cuts = [], {}
     for length in range(1, max(bounds) + 1):
         steps = holders.select("*", onward).selectExpr(
             "items",
@@ -86,45 +86,38 @@ def _search(
             "itemset || array(item) AS itemset",
             "position + skipped + 1 AS position",
         )
-        counted = (
-            steps.groupBy("itemset")
-            .agg(F.sum("copies").alias("support"))
-            .where(_can_win(bounds, length))
-        )
-        if beam:
-            counted = counted.orderBy(F.desc("support"), "itemset").limit(beam)
-        levels[length] = stage(counted, last=F.expr(f"max({_PLACE})"))
-        holders = join_lookup(steps, levels[length], "itemset", "left_semi", load="support")
-    return levels
+        reach = max(_shortened(bound, length) for size, bound in bounds.items() if size >= length)
+        counted = steps.groupBy("itemset").agg(F.sum("copies").alias("support"))
+        level, cuts[length] = _best(counted.where(_at_or_before(reach)), beam)
+        levels.append(level.frame.withColumn("k", F.lit(length)))
+        holders = join_lookup(steps, level, "itemset", "left_semi", load="support")
 
+    def is_complete(size: int, bound: _Place) -> bool:
+        shorter = ((length, cut) for length, cut in cuts.items() if cut and length < size)
+        return all(cut >= _shortened(bound, length) for length, cut in shorter)
 
-def _can_win(bounds: dict[int, _Place | None], length: int) -> Column:
-    ahead = [bound for size, bound in bounds.items() if size >= length]
-    if None in ahead:
-        return F.lit(True)
-    shortfall, itemset = max(_shortened(bound, length) for bound in ahead)
-    support = F.col("support")
-    return (support > -shortfall) | ((support == -shortfall) & (F.col("itemset") <= F.lit(itemset)))
+    return union_all(levels), is_complete
 
 
-def _is_exact(
-    items: Staged, levels: dict[int, Staged], size: int, bound: _Place | None, beam: int | None
-) -> bool:
-    """Whether every item and prefix that the beam cut off ranks behind the last winner."""
-    cut_lengths = [length for length in range(1, size) if levels[length].rows == beam]
-    if bound is None:
-        return items.rows != beam and not cut_lengths
-    return (items.rows != beam or items.metrics["least"] < -bound[0]) and all(
-        tuple(levels[length].metrics["last"]) >= _shortened(bound, length) for length in cut_lengths
-    )
+def _best(level: DataFrame, beam: int | None) -> tuple[Staged, _Place | None]:
+    """The first ``beam`` sets, and the place of the last one if others may have been cut off."""
+    kept = level.orderBy(F.desc("support"), "itemset").limit(beam) if beam else level
+    best = stage(kept, last=F.expr("max(struct(-support AS shortfall, itemset))"))
+    return best, tuple(best.metrics["last"]) if best.rows == beam else None
 
 
-def _first_rows(levels: list[Staged], limit: int) -> DataFrame:
+def _first_rows(found: DataFrame, sizes: list[int], limit: int) -> DataFrame:
     order = F.desc("support"), F.col("itemset")
-    firsts = union_all(level.frame.orderBy(*order).limit(limit) for level in levels)
+    firsts = union_all(found.where(f"k = {size}").orderBy(*order).limit(limit) for size in sizes)
     rank = F.row_number().over(Window.partitionBy("k").orderBy(*order))
-    sized = firsts.withColumn("k", F.size("itemset"))
-    return materialize(sized.select("k", rank.alias("rank"), "itemset", "support"))
+    return materialize(firsts.select("k", rank.alias("rank"), "itemset", "support"))
+
+
+def _at_or_before(place: _Place) -> Column:
+    if place == _LAST_PLACE:
+        return F.lit(True)
+    support, needed = F.col("support"), -place[0]
+    return (support > needed) | ((support == needed) & (F.col("itemset") <= F.lit(place[1])))
 
 
 def _shortened(place: _Place, length: int) -> _Place:
