@@ -9,6 +9,7 @@ from cobuy.operators.growth import mine
 from cobuy.operators.matching import count_support, match_itemsets
 from cobuy.operators.mining import frequent_items, frequent_itemsets, frequent_pairs
 from cobuy.operators.rules import association_rules
+from cobuy.plans.staging import staging_scope
 from cobuy.session import build_session
 from cobuy.sources.basket_files import read_baskets, write_baskets
 from cobuy.sources.level_files import (
@@ -36,6 +37,7 @@ __all__ = [
     "read_candidates",
     "read_itemsets",
     "read_purchases",
+    "staging_scope",
     "trim_baskets",
     "write_baskets",
     "write_candidates",

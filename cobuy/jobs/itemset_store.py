@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.errors import RunMismatchError, require_at_least
+from cobuy.errors import require_at_least
 from cobuy.jobs.basket_table import BASKETS, MONTHS
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets
 from cobuy.operators.growth import mine
@@ -22,11 +22,8 @@ class ItemsetStore:
 
     def __init__(self, spark: SparkSession, path: str, min_count: int, max_size: int) -> None:
         require_at_least(1, min_count=min_count, max_size=max_size)
-        self._tables = TableStore(spark, path)
         self._settings = {"min_count": min_count, "max_size": max_size}
-        stored = self._tables.note("settings", self._settings)
-        if stored != self._settings:
-            raise RunMismatchError(f"{path} was mined with {stored}")
+        self._tables = TableStore(spark, path, **self._settings)
 
     @property
     def baskets(self) -> DataFrame:
@@ -53,7 +50,7 @@ class ItemsetStore:
         with self._tables.commit() as update:
             update.replace_partitions(BASKETS, baskets, MONTHS.label, labels)
             update.replace(ITEMSETS, itemsets)
-            update.notes.update(settings=self._settings, loads=[*loads, load])
+            update.notes["loads"] = [*loads, load]
         return True
 
     def erase_customers(self, customers: DataFrame) -> DataFrame:

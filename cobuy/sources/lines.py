@@ -46,22 +46,25 @@ def write_lines(lines: DataFrame, path: str, *, overwrite: bool = False) -> None
 
 
 def restore_files(archive: DataFrame, path: str) -> None:
-    """Add the files archived as rows of ``file_name`` and ``line`` to a folder, as split files."""
-    encoded = archive.select(F.url_encode("file_name").alias("file_name"), "line")
-    encoded.write.mode("append").partitionBy("file_name").text(str(path))
+    """Write the files archived as rows of ``file_name`` and ``line`` as split files."""
+    _write_split_files(archive, path, "file_name")
 
 
 def restore_folders(archive: DataFrame, path: str) -> None:
-    """Like :func:`restore_files` for a new ``path``, with a subfolder per value of ``folder``."""
-    encoded = archive.selectExpr(
-        "url_encode(folder) AS folder", "url_encode(file_name) AS file_name", "line"
-    )
-    encoded.write.partitionBy("folder", "file_name").text(str(path))
+    """Like :func:`restore_files`, with a subfolder per value of ``folder``."""
+    _write_split_files(archive, path, "folder", "file_name")
     root = Location(archive.sparkSession, path)
     for name in root.names("folder=*"):
         (root / name).rename_to(root / name.removeprefix("folder="))
 
 
+def _write_split_files(archive: DataFrame, path: str, *names: str) -> None:
+    # Dots are encoded too, so that no archived name can point outside the folder.
+    encoded = (f"replace(url_encode({name}), '.', '%2E') AS {name}" for name in names)
+    lines = archive.selectExpr(*encoded, "line").hint("rebalance", *names)
+    lines.write.partitionBy(*names).text(str(path))
+
+
 def fail_on_rejects(classified: DataFrame, rejects: Sequence[str]) -> None:
     """Raise if any line's ``status`` is among ``rejects``, quoting one such line."""
     bad = classified.where(F.col("status").isin(*rejects)).first()

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cobuy.errors import ConcurrentCommitError
+from cobuy.errors import ConcurrentCommitError, RunMismatchError
 from cobuy.sources.filesystem import Location
 
 _PARTITION = "partition"
@@ -67,9 +67,13 @@ class Update:
 
 
 class TableStore:
-    """The tables under one folder, as of the latest commit. One job may write at a time."""
+    """The tables under one folder, as of the latest commit. One job may write at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A writer may name the ``settings`` that its tables depend on. They are saved with the first
+    commit, and a later writer with other settings is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **settings: Any) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._commits = self._root / "_commits"
@@ -78,8 +82,10 @@ class TableStore:
         self._manifest = (
             json.loads((self._commits / latest).read_text())
             if latest
-            else {"version": 0, "tables": {}, "notes": {}}
+            else {"version": 0, "tables": {}, "notes": {}, "settings": settings}
         )
+        if settings and settings != self._manifest["settings"]:
+            raise RunMismatchError(f"{path} was started with {self._manifest['settings']}")
 
     @property
     def version(self) -> int:

@@ -76,7 +76,7 @@ def track_heavy_pairs(
         update.replace(TRACKED_PAIRS, tracked)
         update.replace(HEAVY_PAIRS, heavy.drop("slack"))
 
-    return start_store_stream(baskets, output, apply_batch, trigger)
+    return start_store_stream(baskets, output, apply_batch, trigger, error=str(error))
 
 
 def _count_contenders(batch: DataFrame, tracked: DataFrame, newcomers_above: int) -> DataFrame:

@@ -49,4 +49,5 @@ def assemble_baskets(
         upsert_baskets(store, update, batch.where(~is_late), WEEKS)
         update.append(TOO_LATE, batch.where(is_late))
 
-    return start_store_stream(complete_purchases(purchases), output, apply_batch, trigger)
+    bought = complete_purchases(purchases)
+    return start_store_stream(bought, output, apply_batch, trigger, grace_days=grace_days)

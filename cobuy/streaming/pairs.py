@@ -52,7 +52,7 @@ def alert_on_frequent_pairs(
         update.append(ALERTS, earliest.where("rank = needed").select("itemset", "reached_at"))
         add_to_totals(store, update, _PAIR_TOTALS, gains.frame, _fold_counts)
 
-    return start_store_stream(purchases, output, apply_batch, trigger)
+    return start_store_stream(purchases, output, apply_batch, trigger, min_count=min_count)
 
 
 def track_trending_pairs(
@@ -68,6 +68,8 @@ def track_trending_pairs(
     time passing rewrites nothing. Without a new basket a score only falls; hence a batch looks only
     at its own pairs and at those already listed.
     """
+    if half_life_days <= 0:
+        raise ValueError(f"half_life_days must be positive, not {half_life_days}")
 
     def apply_batch(batch: DataFrame, store: TableStore, update: Update) -> None:
         completed = _newly_completed_pairs(batch, store, update)
@@ -88,7 +90,9 @@ def track_trending_pairs(
         update.replace(TRENDING, fold(contenders).where(F.col("score") >= min_score))
         add_to_totals(store, update, _PAIR_TOTALS, gains.frame, fold)
 
-    return start_store_stream(purchases, output, apply_batch, trigger)
+    return start_store_stream(
+        purchases, output, apply_batch, trigger, half_life_days=half_life_days, min_score=min_score
+    )
 
 
 def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update) -> DataFrame:

@@ -28,13 +28,15 @@ def start_store_stream(
     apply_batch: ApplyBatch,
     trigger: Trigger,
     output_mode: str = "append",
+    **settings: Any,
 ) -> StreamingQuery:
     """Feed each micro-batch to ``apply_batch``, within one commit of the store at ``output``.
 
     The batch's number is saved in the same commit as its changes. A batch that Spark replays after
-    a stop is thus recognized and skipped, and one that failed has left no trace.
+    a stop is thus recognized and skipped, and one that failed has left no trace. A restart
+    with other ``settings`` is refused, since the stored state would not fit them.
     """
-    store = TableStore(stream.sparkSession, output)
+    store = TableStore(stream.sparkSession, output, **settings)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.note("last_batch", -1):

@@ -55,7 +55,9 @@ def track_window_items(
         )
         update.replace_partitions(WINDOW_ITEMS, upserted, label, labels)
 
-    return start_store_stream(changed_counts, output, apply_batch, trigger, "update")
+    return start_store_stream(
+        changed_counts, output, apply_batch, trigger, "update", weeks=weeks, min_count=min_count
+    )
 
 
 def track_latest_itemsets(
@@ -85,4 +87,4 @@ def track_latest_itemsets(
         update.replace(WINDOW_BASKETS, window)
         update.replace(WINDOW_ITEMSETS, mine(window, min_count, max_size).itemsets)
 
-    return start_store_stream(purchases, output, apply_batch, trigger)
+    return start_store_stream(purchases, output, apply_batch, trigger, days=days)

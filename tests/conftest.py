@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from cobuy.session import build_session
 from tests.support import LARGE_DATA_SETTINGS, settings
 
+JVM_OPTIONS = "-Xms2g -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -22,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Xms2g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,8 @@ from cobuy.commands import COMMANDS
 from cobuy.errors import MalformedLineError, OutputExistsError, RunMismatchError
 from cobuy.jobs import levels, loading, runs
 from cobuy.operators.baskets import CHECKOUTS_SCHEMA
-from tests.support import by_itemset, file_stamps, lines_in, rows_of, write_files
+from cobuy.sources.store import TableStore
+from tests.support import by_itemset, file_stamps, lines_in, purchases_frame, rows_of, write_files
 
 LEVELS = {
     "K1": ["1,2", "2,4", "3,3", "5,3"],
@@ -175,6 +176,15 @@ def test_the_command_line_runs_an_analysis_by_name(spark, data_root, tmp_path):
     assert spark.read.parquet(output).columns == ["item", "occurrences", "support", "frequent"]
 
 
+@pytest.mark.parametrize("command", [["merge-purchases", "first"], ["stream-baskets", "7"]])
+def test_the_command_line_applies_purchases_to_a_store_once(spark, tmp_path, command):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    purchases_frame(spark, [(0, "a", [2, 1, None])]).write.parquet(inbox)
+    for _ in range(2):
+        assert cli.main([command[0], inbox, store, command[1]]) == 0
+    assert rows_of(TableStore(spark, store).read("baskets"), "items") == [([1, 2],)]
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

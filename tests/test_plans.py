@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,13 +11,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobuy import count_support, frequent_itemsets, generate_candidates
 from cobuy.errors import SharedFolderError
 from cobuy.plans.expansion import pairs_in_groups, pairs_in_tiles
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS, EXPANSION_ROWS
 from cobuy.plans.ranking import top_per_group, with_global_rank
 from cobuy.plans.staging import SHARED_FOLDER_SETTING, shared_folder, stage, staging_scope
-from tests.support import rows_of, settings
+from tests.support import baskets_frame, random_baskets, rows_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -115,6 +117,21 @@ def test_the_pairs_of_one_group_are_made_by_many_tasks(spark):
         assert largest_task_share(pairs) < 0.2
 
 
+def test_mining_uses_neither_python_nor_a_cross_join(spark, either_plan, capsys, monkeypatch):
+    baskets = baskets_frame(spark, random_baskets(seed=1))
+    observe = type(baskets).observe
+
+    def explain_and_observe(frame, *arguments):
+        frame.explain()
+        return observe(frame, *arguments)
+
+    monkeypatch.setattr(type(baskets), "observe", explain_and_observe)
+    candidates = generate_candidates(frequent_itemsets(baskets, 3, 3))
+    plans = plan_of(count_support(baskets, candidates), capsys)
+    assert plans.count("Physical Plan") > 8
+    assert not re.search("Python|CartesianProduct|NestedLoop", plans)
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed, capsys):
     top = top_per_group(skewed, "key", [F.desc("id")], 2)
     assert "Partial" in plan_of(top, capsys)

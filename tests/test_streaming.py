@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cobuy.errors import RunMismatchError
 from cobuy.jobs.basket_table import BASKETS
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.sources.lines import stream_lines
@@ -125,6 +126,12 @@ def test_only_the_latest_window_is_mined_and_kept(replay_visits):
     assert store.read(windows.WINDOW_BASKETS).count() == len(window)
 
 
+def test_a_restart_with_other_settings_is_refused(replay_visits):
+    replay_visits(ingest.assemble_baskets, deliveries=1, grace_days=6)
+    with pytest.raises(RunMismatchError, match="grace_days"):
+        replay_visits(ingest.assemble_baskets, deliveries=1, grace_days=7)
+
+
 def test_an_alert_carries_the_time_when_the_threshold_was_reached(replay_visits, either_plan):
     entered, completed = defaultdict(dict), defaultdict(list)
     for bought, customer, articles, received in sorted(VISITS, key=lambda visit: visit[3]):
