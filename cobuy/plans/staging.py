@@ -45,13 +45,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder, which is cleared when the application ends."""
+def application_folder(spark: SparkSession) -> Location:
+    """This application's own part of the shared folder, which is cleared when it ends."""
     root = Location(spark, shared_folder(spark)) / _APPLICATION_FOLDER
     if root.path not in _created_roots:
         root.create_temporary_folder()
         _created_roots.add(root.path)
-    location = root / f"{label}-{uuid.uuid4().hex}"
+    return root
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the application's folder."""
+    location = application_folder(spark) / f"{label}-{uuid.uuid4().hex}"
     if (scope := _scope.get()) is not None:
         scope.append(location)
     return location.path
