@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from cobuy.errors import OutputExistsError
+from cobuy.errors import ConcurrentCommitError, OutputExistsError
 
 
 class Location:
@@ -17,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        filesystem, path = self._resolve()
+        return filesystem.makeQualified(path).toString()
+
     def exists(self) -> bool:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
@@ -54,6 +61,14 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        if self.exists():
+            raise ConcurrentCommitError(f"another writer has published {self.path}")
+        draft = Location(self._spark, self.path.rpartition("/")[0]) / f"{uuid.uuid4().hex}.draft"
+        draft.write_text(text)
+        draft.rename_to(self)
+
     def rename_to(self, target: Location) -> None:
         filesystem, path = self._resolve()
         if not filesystem.rename(path, target._resolve()[1]):

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cobuy.errors import ConcurrentCommitError, RunMismatchError
+from cobuy.errors import RunMismatchError
 from cobuy.sources.filesystem import Location
 
 _PARTITION = "partition"
@@ -124,11 +124,7 @@ class TableStore:
         yield update
         update.manifest["version"] += 1
         published = self._commits / f"{update.manifest['version']:012d}.json"
-        if published.exists():
-            raise ConcurrentCommitError(f"{self._root.path} was changed by another writer")
-        draft = self._commits / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(update.manifest))
-        draft.rename_to(published)
+        published.publish_text(json.dumps(update.manifest))
         before, now = _folders_in(self._manifest), _folders_in(update.manifest)
         self._manifest = update.manifest
         # Only folders written by this object are freed, and only after readers had a commit's time.
