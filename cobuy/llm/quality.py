@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,23 @@ from pyspark.sql import functions as F
 from cobuy.errors import require_at_least
 from cobuy.llm.workers import quoted
 from cobuy.plans.ranking import top_per_group
+from cobuy.plans.staging import materialize
 
-# Each pattern removes its class from what the earlier ones left; what remains are symbols.
-_CHARACTER_CLASSES = {
-    "small_letters": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
-    "spaces": r"[\x20\x09-\x0D]+",
+# These are removed from a text in turn; what remains are symbols. The first pattern is only there
+# for speed: it takes most of an ordinary text away in a few long matches.
+_REMOVALS = {
+    "plain": r"[a-z ]+",
+    "small": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\x09-\x0D]+",
     "capitals": r"[\p{Lu}\p{Lt}]+",
     "punctuation": r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]+",
     "digits": r"\p{N}+",
 }
+CHARACTER_CLASSES = ("spaces", "small letters", "capitals", "punctuation", "digits", "symbols")
+
+# A language's common words are its commonest runs of at most this many letters, as written.
+_COMMON_WORD_LETTERS = 6
 _WORD = r"[^\x20\x09-\x0D]+"
+_BREAK = r"[\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 8
 
@@ -58,57 +66,56 @@ class LanguageProfile:
 class QualityRules:
     """The limits of a document that is kept.
 
-    A histogram of few items strays by chance alone. So each distance limit is widened by ``noise``
-    times the divergence expected of a sample of that size, and a histogram below ``guard_chars`` or
-    ``guard_words`` items is not judged at all.
+    The histograms of a short text stray by chance alone. So each distance limit is widened by
+    ``noise`` times the divergence expected of so few words, and a histogram below ``guard_chars``
+    or ``guard_words`` items is not judged at all.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.25
-    noise: float = 2.0
+    max_char_distance: float = 0.14
+    max_word_distance: float = 0.18
+    noise: float = 3.0
     guard_chars: int = 80
     guard_words: int = 30
 
 
 def fit_language_profiles(
-    docs: DataFrame, *, common_words: int = 24, min_words: int = 20, max_languages: int = 256
+    docs: DataFrame, *, common_words: int = 16, min_words: int = 20, max_languages: int = 256
 ) -> list[LanguageProfile]:
-    """Measure each ``lang`` over all its texts of at least ``min_words`` words.
+    """Measure each ``lang`` over all its texts.
 
-    Character shares are medians over documents, which junk does not move. Rows without a label are
-    a language of their own only if no row has one. Beyond the ``max_languages`` largest, a language
-    gets no profile, so its documents are judged by the nearest.
+    Character shares are medians over the texts of about ``min_words`` words or more, which junk
+    does not move. Rows without a label are a language of their own only if no row has one. Beyond
+    the ``max_languages`` largest, a language gets no profile, and is judged by the nearest.
     """
     require_at_least(1, common_words=common_words, min_words=min_words, max_languages=max_languages)
-    texts = _derive(docs.select("lang", "text"), words=_words("lower(text)"))
-    texts = texts.where(F.size("words") >= min_words)
-    medians = [
-        f"median(round(classes[{i}] / length(text), 3))" for i in range(len(_CHARACTER_CLASSES) + 1)
-    ]
+    texts = _with_classes(docs.select("lang", "text").where("text != ''"))
+    medians = [f"median(round(classes[{i}] / chars, 3))" for i in range(len(CHARACTER_CLASSES))]
     languages = (
-        _with_classes(texts)
+        texts.where(f"classes[0] + 1 >= {min_words}")
         .groupBy("lang")
-        .agg(F.expr("sum(size(words)) AS words"), F.expr(f"array({', '.join(medians)}) AS shares"))
-        .orderBy(F.desc("words"), "lang")
+        .agg(F.expr("sum(chars) AS chars"), F.expr(f"array({', '.join(medians)}) AS shares"))
+        .orderBy(F.desc("chars"), "lang")
         .limit(max_languages)
         .collect()
     )
     languages = [row for row in languages if row.lang is not None] or languages
     names = [row.lang for row in languages]
-    counts = (
-        texts.where(F.col("lang").isNull() if names == [None] else F.col("lang").isin(names))
-        .select("lang", F.explode("words").alias("word"))
-        .groupBy("lang", "word")
+    counts = materialize(
+        docs.where(F.col("lang").isNull() if names == [None] else F.col("lang").isin(names))
+        .selectExpr("lang", f"explode({_words('text')}) AS word")
+        .groupBy("lang", F.expr(f"if(length(word) > {_COMMON_WORD_LETTERS}, '', word) AS word"))
         .agg(F.count("*").alias("uses"))
     )
-    leaders = top_per_group(counts, "lang", [F.desc("uses"), "word"], common_words).collect()
+    totals = dict(counts.groupBy("lang").sum("uses").collect())
+    lettered = counts.where(F.col("word").rlike(r"\A\p{L}+\z"))
+    leaders = top_per_group(lettered, "lang", [F.desc("uses"), "word"], common_words).collect()
 
     profiles = []
-    for lang, words, shares in languages:
+    for lang, _, shares in languages:
         own = sorted((row for row in leaders if row.lang == lang), key=lambda row: row.rank)
-        uses = [row.uses for row in own]
+        uses, words = [row.uses for row in own], totals.get(lang, 1)
         profiles.append(
             LanguageProfile(
                 lang,
@@ -146,7 +153,6 @@ def judge_quality(
         "'array<struct<lang: string, char_shares: array<double>, "
         "common_words: array<string>, word_shares: array<double>>>')"
     )
-    frame = _derive(frame, folded=f"if(base_failed, array(), {_words('lower(text)')})")
     own = _nearest(f"filter({known}, p -> p.lang = lang)", rules)
     frame = _derive(frame, own=f"if(base_failed, NULL, {own})")
     frame = _derive(frame, fit=f"if(base_failed OR own.excess <= 1, own, {_nearest(known, rules)})")
@@ -175,19 +181,28 @@ def _literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def _spaced(text: str) -> str:
+    """The text with all ASCII white space as spaces; this is faster than a pattern."""
+    return reduce(lambda inner, code: f"replace({inner}, chr({code}), ' ')", range(9, 14), text)
+
+
 def _words(text: str) -> str:
-    return f"regexp_extract_all({text}, {_literal(_WORD)}, 0)"
+    return f"array_remove(split({_spaced(text)}, ' '), '')"
 
 
 def _with_classes(frame: DataFrame) -> DataFrame:
-    """Add ``classes``, the characters of ``text`` per class, and ``symbols``, the last class."""
+    """Add the ``chars`` of ``text``, their counts by ``classes``, and the ``symbols`` among them."""
     rests = ["text"]
-    for name, pattern in _CHARACTER_CLASSES.items():
+    for name, pattern in _REMOVALS.items():
         removal = f"regexp_replace({rests[-1]}, {_literal(pattern)}, '')"
         rests.append(f"without_{name}")
         frame = _derive(frame, **{rests[-1]: removal})
-    counts = [f"length({more}) - length({less})" for more, less in zip(rests, [*rests[1:], "''"])]
-    return _derive(frame, classes=f"array({', '.join(counts)})", symbols=rests[-1]).drop(*rests[1:])
+    blanks = "octet_length(text) - octet_length(replace(text, ' '))"
+    breaks = f"regexp_count(without_plain, {_literal(_BREAK)})"
+    frame = _derive(frame, chars="length(text)", spaces=f"{blanks} + {breaks}")
+    lengths = ["chars", "chars - spaces", *(f"length({rest})" for rest in rests[2:]), "0"]
+    counts = [f"{more} - ({less})" for more, less in zip(lengths, lengths[1:])]
+    return _derive(frame, classes=f"array({', '.join(counts)})", symbols=rests[-1])
 
 
 def _with_base_measures(frame: DataFrame, rules: QualityRules) -> DataFrame:
@@ -197,9 +212,11 @@ def _with_base_measures(frame: DataFrame, rules: QualityRules) -> DataFrame:
         words=_words("text"),
         lines=f"filter(split(text, chr(10)), line -> line RLIKE {_literal(_WORD)})",
     )
-    # Hashes rule out most texts cheaply; only the others have their windows sorted as text.
+    # A hash of some words of each window rules out most texts cheaply. Only the others have their
+    # windows sorted as text.
     starts = f"if(size(words) < {size}, array(), sequence(1, size(words) - {size - 1}))"
-    frame = _derive(frame, hashes=f"transform({starts}, i -> xxhash64(slice(words, i, {size})))")
+    probed = ", ".join(f"words[i + {place - 1}]" for place in (0, 2, size - 3, size - 1))
+    frame = _derive(frame, hashes=f"transform({starts}, i -> xxhash64({probed}))")
     frame = _derive(
         frame,
         windows=f"""if(size(array_distinct(hashes)) = size(hashes), array(), sort_array(transform(
@@ -215,7 +232,7 @@ def _with_base_measures(frame: DataFrame, rules: QualityRules) -> DataFrame:
     frame = _derive(
         frame,
         n_words="bigint(size(words))",
-        word_chars=f"bigint(length(text) - classes[{list(_CHARACTER_CLASSES).index('spaces')}])",
+        word_chars="bigint(chars - spaces)",
         n_symbols=f"bigint(regexp_count(symbols, {_literal(_SYMBOL)}))",
         n_dup_lines="""bigint(size(
             filter(ordered_lines, (line, i) -> line = get(ordered_lines, i - 1))))""",
@@ -231,24 +248,21 @@ def _with_base_measures(frame: DataFrame, rules: QualityRules) -> DataFrame:
 def _nearest(profiles: str, rules: QualityRules) -> str:
     """The best fit among ``profiles``; its ``excess`` is above 1 if a distance breaks its limit."""
     counted = f"""transform({profiles}, p -> struct(p, transform(
-        p.common_words, word -> size(folded) - size(array_remove(folded, word))) AS uses))"""
+        p.common_words, word -> size(words) - size(array_remove(words, word))) AS uses))"""
     histogram = f"array_append(c.uses, int(n_words - {_sum('c.uses')}))"
     measured = f"""transform({counted}, c -> struct(
         c.p.lang AS lang,
         size(c.uses) + 1 AS bins,
-        {_distance("classes", "length(text)", "c.p.char_shares")} AS char_distance,
+        {_distance("classes", "chars", "c.p.char_shares")} AS char_distance,
         {_distance(histogram, "n_words", "c.p.word_shares")} AS word_distance))"""
 
-    def excess(distance: str, limit: float, items: str, guard: int, bins: str) -> str:
-        chance = f"{rules.noise}D * ({bins} - 1) / (8 * ln(2) * {items})"
-        return f"if({items} < {max(1, guard)}, 0D, {distance} / sqrt({limit**2}D + {chance}))"
+    def excess(distance: str, limit: float, too_short: str, bins: str) -> str:
+        chance = f"{rules.noise}D * ({bins} - 1) / (8 * ln(2) * greatest(n_words, 1))"
+        return f"if({too_short}, 0D, m.{distance} / sqrt({limit**2}D + {chance}))"
 
-    chars = excess(
-        "m.char_distance", rules.max_char_distance, "length(text)", rules.guard_chars, "size(classes)"
-    )
-    words = excess(
-        "m.word_distance", rules.max_word_distance, "n_words", rules.guard_words, "m.bins"
-    )
+    few_chars, few_words = f"chars < {rules.guard_chars}", f"n_words < {rules.guard_words}"
+    chars = excess("char_distance", rules.max_char_distance, few_chars, "size(classes)")
+    words = excess("word_distance", rules.max_word_distance, few_words, "m.bins")
     return f"""array_min(transform({measured}, m -> struct(
         greatest({chars}, {words}) AS excess, m.lang, m.char_distance, m.word_distance)))"""
 

@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm import language, packing, quality, sharding, token_files
+from cobuy.llm import (
+    language,
+    likelihood,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    segmentation,
+    sharding,
+    similarity,
+    token_files,
+)
+from cobuy.llm.pii_patterns import PATTERNS
 from cobuy.llm.workers import vocabulary_file
-from cobuy.plans.staging import materialize, scratch_path
+from cobuy.plans.staging import materialize, scratch_path, stage
 from cobuy.queries.tables import table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SHARDS = 40
+NEIGHBOURS = 10
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +75,61 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of the patterns' share."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    certain = "filter(spans, s -> NOT s.learned)"
+    return pii.find_pii(docs, pii.fit_pii_tagger(docs), keep_text=False).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({certain}, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERNS),
+        f"sha2({listed(certain)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different segmentations of each document, each described and decoded again."""
+    model_file = vocabulary_file(PIECE_MODEL)
+    samples = segmentation.sample_segmentations(table(spark, data_dir, "documents"), model_file)
+    described = samples.withColumns(
+        {"n_pieces": F.expr("length(ids) div 4"), "ids_crc32": F.crc32("ids")}
+    )
+    decoded = segmentation.decode_pieces(described, model_file)
+    return decoded.withColumn("decoded_crc32", F.crc32("text")).drop("text")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity in four-word shingles."""
+    return similarity.similarity_groups(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability, under models that never saw a fifth of them."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", in_fold(1, of=5))
+    model = likelihood.fit_corpus_model(docs, vocabulary_file(PIECE_MODEL))
+    return likelihood.score_documents(docs, model)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and verdict, against profiles of the corpus's own languages."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return quality.judge_quality(docs, quality.fit_language_profiles(docs)).drop("text", "lang")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows to every hundredth embedding, and the recall measured for them."""
+    index = neighbours.build_index(table(spark, data_dir, "embeddings"))
+    queries = stage(index.vectors.frame.where(F.col("vec_id") % 100 == 0))
+    reach = neighbours.tune_reach(index, index.vectors, NEIGHBOURS)
+    found = materialize(neighbours.search(index, queries, NEIGHBOURS, reach))
+    recall = neighbours.measure_recall(index, queries, found, NEIGHBOURS)
+    return found.withColumn("measured_recall", F.lit(recall))
+
+
 def in_fold(fold: int, *, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -76,25 +76,30 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def with_text_columns(
     frame: DataFrame,
-    text: Column | str,
+    text: str,
     compute: Callable[[pa.Array], Iterable[pa.Array]],
     added: str,
+    *,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add the columns ``added`` (DDL), which ``compute`` derives from each chunk of texts.
 
-    All other columns pass through; those named like an added one are replaced.
+    All other columns pass through; those named like an added one are replaced. Without
+    ``keep_text``, the texts are not sent back from Python.
     """
     fields = StructType.fromDDL(added)
-    kept = frame.drop(*fields.names)
+    kept = frame.drop(*fields.names, *(() if keep_text else (text,)))
     schema = StructType(kept.schema.fields + fields.fields)
+    sent = [text, *(name for name in kept.columns if name != text)]
+    places = [sent.index(name) for name in kept.columns]
 
     def work(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
-            columns = [*chunk.columns[1:], *compute(chunk.column(0))]
+            columns = [*map(chunk.column, places), *compute(chunk.column(0))]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    inputs = frame.select(text, *map(quoted, kept.columns))
-    return map_batches(inputs.toDF(*(f"_{i}" for i in range(len(inputs.columns)))), work, schema)
+    inputs = frame.select(text, *map(quoted, sent[1:]))
+    return map_batches(inputs.toDF(*(f"_{i}" for i in range(len(sent)))), work, schema)
 
 
 def quoted(name: str) -> Column:
