@@ -139,25 +139,29 @@ def _deal_slots(
     loads: list[float], earlier: list[int], n_shards: int, tolerance: float
 ) -> list[int]:
     heaviest_first = sorted(range(len(loads)), key=lambda slot: -loads[slot])
+    shards = {slot: shard for slot, shard in enumerate(earlier) if shard < n_shards}
     mean = sum(loads) / n_shards
-    before = [0.0] * max([n_shards, *(shard + 1 for shard in earlier)])
-    for slot, shard in enumerate(earlier):
-        before[shard] += loads[slot]
-
-    shards: dict[int, int] = {}
-    held = [[0.0, 0, shard] for shard in range(n_shards)]
-    for slot in heaviest_first if earlier else ():
-        shard = earlier[slot]
-        if shard >= n_shards:
-            continue
-        load, count, _ = held[shard]
-        if before[shard] <= mean * (1 + tolerance) or load + loads[slot] <= mean or not count:
-            shards[slot] = shard
-            held[shard] = [load + loads[slot], count + 1, shard]
-
-    heapq.heapify(held)
+    excess = [
+        load - mean if load > mean * (1 + tolerance) else 0
+        for load, _, _ in _holdings(shards, loads, n_shards)
+    ]
+    for slot in heaviest_first:
+        if slot in shards and 0 < loads[slot] <= excess[shards[slot]]:
+            excess[shards.pop(slot)] -= loads[slot]
+
+    lightest = sorted(_holdings(shards, loads, n_shards))
     for slot in heaviest_first:
         if slot not in shards:
-            load, count, shards[slot] = held[0]
-            heapq.heapreplace(held, [load + loads[slot], count + 1, shards[slot]])
+            load, count, shards[slot] = lightest[0]
+            heapq.heapreplace(lightest, (load + loads[slot], count + 1, shards[slot]))
     return [shards[slot] for slot in range(len(loads))]
+
+
+def _holdings(
+    shards: dict[int, int], loads: list[float], n_shards: int
+) -> list[tuple[float, int, int]]:
+    """The bytes, the number of slots and the number of each shard."""
+    held: list[list[float]] = [[] for _ in range(n_shards)]
+    for slot, shard in shards.items():
+        held[shard].append(loads[slot])
+    return [(sum(own), len(own), shard) for shard, own in enumerate(held)]
