@@ -17,7 +17,8 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -58,19 +59,20 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     batch_sequences: int = 512,
-    file_batches: int = 128,
+    file_tokens: int = 1 << 27,
 ) -> DataFrame:
     """Encode every ``text``, append ``end_id``, write the dataset and return its manifest.
 
     A null or empty text is just the end id. Null ids come first, and rows of one id are ordered by
     a hash of their text; repeated rows are all written. No rows give a manifest without files.
-    Other columns are ignored. ``folder`` must not exist, and PyArrow must be able to reach it.
+    Other columns are ignored. ``folder`` must not exist, and PyArrow must be able to reach it. A
+    file ends with the document that brings it to ``file_tokens`` ids.
     """
     require_at_least(
         1,
         sequence_length=sequence_length,
         batch_sequences=batch_sequences,
-        file_batches=file_batches,
+        file_tokens=file_tokens,
     )
     spark = docs.sparkSession
     refuse_existing(spark, folder, overwrite=False)
@@ -78,11 +80,11 @@ def write_token_files(
 
     def write(batches: Batches) -> Batches:
         part = TaskContext.get().partitionId()
-        encoded = _encode(batches, tokenizer_file, end_id)
-        sequences = _sequence_batches(encoded, sequence_length, batch_sequences)
-        for number, first in enumerate(sequences):
+        stretches = _numbered_by_file(_encode(batches, tokenizer_file, end_id), file_tokens)
+        for number, own in groupby(stretches, itemgetter(0)):
             name = f"data/{part:06d}-{number:04d}-{uuid.uuid4().hex}.arrows"
-            sizes = _write_file(f"{root}/{name}", first, islice(sequences, file_batches - 1))
+            sequences = _sequence_batches(map(itemgetter(1), own), sequence_length, batch_sequences)
+            sizes = _write_file(f"{root}/{name}", next(sequences), sequences)
             entry = dict(zip(_FILE_SCHEMA.names, (part, number, name, *sizes)))
             yield pa.RecordBatch.from_pylist([entry], _FILE_SCHEMA)
 
@@ -207,6 +209,18 @@ def _encode(batches: Batches, tokenizer_file: str, end_id: int) -> Iterator[_Str
         yield _Stretch(ids, bounds[:-1], chunk.column(1))
 
 
+def _numbered_by_file(stretches: Iterable[_Stretch], limit: int) -> Iterator[tuple[int, _Stretch]]:
+    """A new file begins with the first document after ``limit`` ids, so none spans two files."""
+    number = written = 0
+    for stretch in stretches:
+        while (late := np.searchsorted(stretch.starts, limit - written)) < len(stretch.starts):
+            head, stretch = stretch.split(stretch.starts[late])
+            yield number, head
+            number, written = number + 1, 0
+        written += len(stretch.ids)
+        yield number, stretch
+
+
 def _sequence_batches(stretches: Iterable[_Stretch], length: int, rows: int) -> Batches:
     """Batches of ``rows`` sequences; only the last one can be shorter, and padded."""
     pending = None
