@@ -20,7 +20,7 @@ class Limit:
 
 # A lookup table is broadcast only if it was measured to be within both of these.
 BROADCAST_ROWS = Limit("spark.cobuy.broadcastRows", 2_000_000)
-BROADCAST_BYTES = Limit("spark.cobuy.broadcastFileBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.cobuy.broadcastBytes", 32 << 20)
 
 # A basket with more different items is wide: its work is split up or driven from the other side.
 WIDE_BASKET_ITEMS = Limit("spark.cobuy.wideBasketItems", 64)

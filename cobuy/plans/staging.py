@@ -19,6 +19,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cobuy.errors import SharedFolderError
 from cobuy.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS
@@ -27,6 +28,11 @@ from cobuy.sources.filesystem import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _APPLICATION_FOLDER = f"cobuy-{uuid.uuid4().hex}"
+
+# What a row costs in a hash table beyond its fields, and a guess for a text or array in an array.
+_ROW_OVERHEAD_BYTES = 48
+_NESTED_VALUE_BYTES = 64
+
 _created_roots: set[str] = set()
 _scope: ContextVar[list[Location] | None] = ContextVar("staging_scope", default=None)
 
@@ -83,13 +89,18 @@ class Staged:
     rows: int
     metrics: dict[str, Any]
     _location: Location
+    _bytes: int
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether both the row count and the file size are within the session's limits."""
+        """Whether the rows, their size in memory and the files are within the session's limits."""
         spark = self.frame.sparkSession
-        few_rows = self.rows <= BROADCAST_ROWS.get(spark)
-        return few_rows and self._location.size() <= BROADCAST_BYTES.get(spark)
+        limit = BROADCAST_BYTES.get(spark)
+        return (
+            self.rows <= BROADCAST_ROWS.get(spark)
+            and self._bytes + self.rows * _ROW_OVERHEAD_BYTES <= limit
+            and self._location.size() <= limit
+        )
 
     def select(self, *expressions: str, rows: int | None = None) -> Staged:
         """Other columns of the same table; ``rows`` gives the new count if they add rows."""
@@ -111,6 +122,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     path = scratch_path(spark, "stage")
     observation = Observation()
     measures = [metric.alias(name) for name, metric in metrics.items()]
+    measures.append(F.expr(f"ifnull(sum({_size_in_memory('', frame.schema)}), 0) AS _bytes"))
     (
         frame.observe(observation, F.expr("count(*) AS rows"), *measures)
         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -118,7 +130,26 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     )
     measured = observation.get
     written = spark.read.schema(frame.schema).parquet(path)
-    return Staged(written, measured.pop("rows"), measured, Location(spark, path))
+    rows, size = measured.pop("rows"), measured.pop("_bytes")
+    return Staged(written, rows, measured, Location(spark, path), size)
+
+
+def _size_in_memory(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes uncompressed; the empty name is the whole row."""
+    if isinstance(kind, StructType):
+        names = (f"{value}.`{name.replace('`', '``')}`".lstrip(".") for name in kind.names)
+        return " + ".join(["0L", *map(_size_in_memory, names, (field.dataType for field in kind))])
+    if isinstance(kind, ArrayType):
+        return f"16 + {_element_bytes(kind.elementType)}L * greatest(size({value}), 0)"
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + ifnull(octet_length({value}), 0)"
+    return "8"
+
+
+def _element_bytes(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return 16 + sum(_element_bytes(field.dataType) for field in kind)
+    return _NESTED_VALUE_BYTES if isinstance(kind, ArrayType | StringType | BinaryType) else 8
 
 
 def materialize(frame: DataFrame) -> DataFrame:

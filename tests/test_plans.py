@@ -142,3 +142,10 @@ def test_global_ranks_run_on_across_partitions(spark):
     with settings(spark, NO_COALESCING):
         ranked = with_global_rank(spark.range(1000).repartition(5), [F.desc("id")], "place")
         assert rows_of(ranked) == [(number, 1000 - number) for number in range(1000)]
+
+
+def test_arrays_that_compress_well_are_not_broadcast(spark):
+    rows = spark.range(10).selectExpr("id AS `a.b`", "struct(array_repeat(0, 100000)) AS nested")
+    with settings(spark, {"spark.cobuy.broadcastBytes": "1000000"}):
+        assert not stage(rows).fits_broadcast
+        assert stage(rows.drop("nested")).fits_broadcast
