@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from cobuy.errors import require_at_least
 from cobuy.llm.arrays import list_array, row_sums, split_words
 from cobuy.llm.lattice import Lattice, load_vocabulary
-from cobuy.llm.workers import Batches, map_batches, text_chunks, with_text_columns
+from cobuy.llm.workers import text_chunks, with_text_columns
+from cobuy.plans.arrow_tasks import Batches, map_batches
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, stage, stage_with_ids
 

@@ -27,7 +27,8 @@ from cobuy.llm.centroids import (
     nearest_centroids,
     squared_distances,
 )
-from cobuy.llm.workers import Batches, map_batches, task_count
+from cobuy.llm.workers import task_count
+from cobuy.plans.arrow_tasks import Batches, map_batches
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import Staged, stage, stage_with_ids

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from cobuy.errors import require_at_least
 from cobuy.llm.arrays import binary_array, bounds_of, flat_bytes, mix, ranges
 from cobuy.llm.lattice import Lattice, Vocabulary, load_vocabulary
-from cobuy.llm.workers import Batches, map_batches, quoted, text_chunks, with_text_columns
+from cobuy.llm.workers import quoted, text_chunks, with_text_columns
+from cobuy.plans.arrow_tasks import Batches, map_batches
 
 _SAMPLE_FIELDS = "rank int, ids binary, log_prob double, log_inclusion double"
 _CHUNK_BYTES = 1 << 20

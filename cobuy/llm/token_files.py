@@ -33,7 +33,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cobuy.errors import require_at_least
 from cobuy.llm.arrays import list_array
 from cobuy.llm.tokens import text_encoder
-from cobuy.llm.workers import Batches, map_batches, task_count, text_chunks
+from cobuy.llm.workers import task_count, text_chunks
+from cobuy.plans.arrow_tasks import Batches, map_batches
 from cobuy.plans.staging import materialize
 from cobuy.sources.filesystem import Location, refuse_existing
 

@@ -2,58 +2,21 @@
 
 from __future__ import annotations
 
-import io
 import os
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib import resources
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cobuy.plans.staging import application_folder
+from cobuy.plans.arrow_tasks import Batches, map_batches
 
 # Texts are worked on in chunks of about this many bytes; a longer text is a chunk of its own.
 CHUNK_BYTES = 2 << 20
 
-Batches = Iterator[pa.RecordBatch]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        folders = [("cobuy", resources.files("cobuy"))]
-        for prefix, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    location = application_folder(spark) / f"cobuy-{context.applicationId}.zip"
-    location.write_bytes(content.getvalue())
-    context.addPyFile(location.path)
-    _supplied.add(context)
-
-
-def map_batches(
-    frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """``mapInArrow`` for functions that use this library."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
-
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batches:
     """Slice batches whose first column is text into runs of whole rows of about ``limit`` bytes."""
