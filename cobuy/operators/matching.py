@@ -1,8 +1,10 @@
 """The containment join: which baskets hold which of a given list of sets.
 
-A narrow basket walks the prefix tree of the list, one equi-join per depth, so that only subsets
-leading to a listed set are extended. A wide basket would have too many even of those; there each
-listed set looks for its own holders instead, starting from its rarest item.
+A narrow basket is trimmed to the listed items and merged with its copies. It then walks the prefix
+tree of the list, one equi-join per depth, so that only subsets leading to a listed set are
+extended. The tree puts the items of few sets first, so a best seller ends paths instead of starting
+them. A wide basket would have too many subsets even so; there each listed set looks for its own
+holders instead, starting from its rarest item.
 """
 
 from __future__ import annotations
@@ -13,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.functions.itemsets import item_set, items_after
+from cobuy.functions.itemsets import collect_in_order, item_set, items_after
 from cobuy.operators.baskets import as_item_sets
 from cobuy.plans.expansion import split_by_width
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.limits import EXPANSION_ROWS
 from cobuy.plans.staging import Staged, stage, stage_with_ids
 
+_COPIES_PER_STEP = 1 << 16
+
 
 class ItemsetIndex:
     """A list of sets of any sizes, prepared once for matching against many batches of baskets.
@@ -28,61 +32,120 @@ class ItemsetIndex:
     """
 
     def __init__(self, itemsets: DataFrame) -> None:
+        members = itemsets.select(item_set("itemset").alias("whole")).distinct()
+        members = members.withColumn("_item", F.explode("whole"))
+        self._items = stage(members.groupBy("_item").agg(F.count("*").alias("_sets")))
         self._prefixes = stage(
-            itemsets.select(item_set("itemset").alias("whole"))
-            .selectExpr("whole", "posexplode(whole) AS (at, item)")
-            .groupBy(F.expr("slice(whole, 1, at + 1) AS itemset"))
+            join_lookup(members, self._items, "_item", load="_sets")
+            .groupBy("whole")
+            .agg(collect_in_order("_item", "_sets").alias("path"))
+            .selectExpr("path", "explode(sequence(1, size(path))) AS depth")
+            .groupBy(F.expr("slice(path, 1, depth) AS _path"))
             .agg(
-                F.expr("bool_or(at + 1 = size(whole)) AS _listed"),
-                F.expr("bool_or(at + 1 < size(whole)) AS _extended"),
+                F.expr("bool_or(depth = size(path)) AS _listed"),
+                F.expr("bool_or(depth < size(path)) AS _extended"),
+                F.expr("count(*) AS _sets"),
             ),
-            depth=F.expr("ifnull(max(size(itemset)), 1)"),
+            depth=F.expr("ifnull(max(size(_path)), 1)"),
+            shortest=F.expr("ifnull(min(if(_listed, size(_path), NULL)), 1)"),
             forks=F.count_if("_extended"),
+            fingerprint=F.expr("bit_xor(if(_listed, xxhash64(_path), 0))"),
         )
 
     @property
     def itemsets(self) -> DataFrame:
         """The different listed sets."""
-        return self._prefixes.frame.where("_listed").select("itemset")
+        return self._prefixes.frame.where("_listed").selectExpr("sort_array(_path) AS itemset")
+
+    @property
+    def roots(self) -> DataFrame:
+        """Each ``item`` with which some path of the tree starts."""
+        return self._prefixes.frame.where("size(_path) = 1").selectExpr("_path[0] AS item")
+
+    @property
+    def fingerprint(self) -> int | None:
+        """A number that tells this list from others."""
+        return self._prefixes.metrics["fingerprint"]
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row per basket and listed ``itemset`` in it, with the basket's other columns."""
-        others = [name for name in baskets.columns if name != "items"]
-        baskets = as_item_sets(baskets)
-        narrow, wide = split_by_width(baskets, "items")
-        numbered = stage_with_ids(wide, "_holder", held=F.expr("ifnull(sum(size(items)), 0)"))
-        if self._can_walk(numbered):
-            return self._walk_prefixes(baskets, others)
-        return self._walk_prefixes(narrow, others).union(self._probe_holders(numbered, others))
+        # Two steps, so that no array is as long as the number of a basket's copies.
+        return (
+            self._merged_matches(baskets)
+            .withColumn("_left", F.expr(f"explode(sequence(_copies, 1, -{_COPIES_PER_STEP}))"))
+            .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_STEP})))"))
+            .drop("_copies", "_left", "_copy")
+        )
 
     def count(self, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The ``k, itemset, support`` of each listed set that some basket holds, per ``by``."""
         return (
-            self.match(baskets.select(*by, "items"))
+            self._merged_matches(baskets.select(*by, "items"))
             .groupBy(*by, "itemset")
-            .agg(F.count("*").alias("support"))
+            .agg(F.sum("_copies").alias("support"))
             .select(*by, F.size("itemset").alias("k"), "itemset", "support")
         )
 
+    def _merged_matches(self, baskets: DataFrame) -> DataFrame:
+        """The other columns, ``itemset``, and for how many ``_copies`` of a basket the row stands."""
+        others = [name for name in baskets.columns if name != "items"]
+        long_enough = baskets.where(F.size("items") >= self._prefixes.metrics["shortest"])
+        narrow, wide = split_by_width(long_enough, "items")
+        numbered = stage_with_ids(
+            as_item_sets(wide), "_holder", held=F.expr("ifnull(sum(size(items)), 0)")
+        )
+        if self._can_walk(numbered):
+            return self._walk_prefixes(self._trimmed(long_enough, others), others)
+        walked = self._walk_prefixes(self._trimmed(narrow, others), others)
+        return walked.union(self._probe_holders(numbered, others).withColumn("_copies", F.lit(1)))
+
     def _can_walk(self, wide: Staged) -> bool:
         """Whether the wide baskets are so few that even one task could walk them all in place."""
         most_steps = wide.metrics["held"] * self._prefixes.metrics["forks"]
         budget = EXPANSION_ROWS.get(wide.frame.sparkSession)
         return not wide.rows or (most_steps <= budget and self._prefixes.fits_broadcast)
 
-    def _walk_prefixes(self, baskets: DataFrame, others: list[str]) -> DataFrame:
-        steps = baskets.select("*", F.posexplode("items").alias("_position", "_item"))
-        roots = steps.withColumn("itemset", F.array("_item"))
-        reached = join_lookup(roots, self._prefixes, "itemset")
-        # A step to a null item carries a finished match through the remaining joins.
-        goes_on = F.expr("_extended AND _item IS NOT NULL")
-        onward = F.when(goes_on, items_after("items", "_position")).otherwise(F.array())
-        step = F.expr("posexplode(if(_listed, items || array(NULL), items)) AS (_position, _item)")
-        longer = F.expr("if(_item IS NULL, itemset, itemset || array(_item))")
-        for _ in range(1, self._prefixes.metrics["depth"]):
-            steps = reached.withColumn("items", onward).select(*others, "items", "itemset", step)
-            reached = join_lookup(steps.withColumn("itemset", longer), self._prefixes, "itemset")
-        return reached.where("_listed").select(*others, "itemset")
+    def _trimmed(self, baskets: DataFrame, others: list[str]) -> DataFrame:
+        """Each different basket's listed items as ``_rest``, in the order of the tree.
+
+        A 128-bit digest stands in for the basket while its items are looked up, so one shuffle of
+        narrow rows both regroups them and merges the copies.
+        """
+        digest = ["xxhash64(items) AS _high", "xxhash64(1, items) AS _low"]
+        held = as_item_sets(baskets).selectExpr("*", *digest)
+        held = held.select(*others, "_high", "_low", F.explode("items").alias("_item"))
+        return (
+            join_lookup(held, self._items, "_item", load="_sets")
+            .groupBy(*others, "_high", "_low")
+            .agg(
+                F.expr("sort_array(collect_set(struct(_sets, _item)))._item AS _rest"),
+                F.expr("count(*) AS _rows"),
+            )
+            .where(F.size("_rest") >= self._prefixes.metrics["shortest"])
+            .selectExpr(*others, "_rows DIV size(_rest) AS _copies", "_rest")
+        )
+
+    def _walk_prefixes(self, trimmed: DataFrame, others: list[str]) -> DataFrame:
+        shortest = self._prefixes.metrics["shortest"]
+        reached = trimmed.selectExpr("*", "slice(_rest, 1, 0) AS _path", "true AS _extended")
+        for depth in range(self._prefixes.metrics["depth"]):
+            # Below the shortest set, enough items must remain. From there on, a step to a null item
+            # carries a finished match through the remaining joins.
+            choices = f"slice(_rest, 1, size(_rest) - {max(0, shortest - depth - 1)})"
+            if depth >= shortest:
+                choices = "if(_extended, _rest, array()) || if(_listed, array(NULL), array())"
+            steps = reached.selectExpr("*", f"posexplode({choices}) AS (_position, _item)").select(
+                *others,
+                "_copies",
+                F.expr("if(_item IS NULL, _path, _path || array(_item)) AS _path"),
+                F.when(F.col("_item").isNull(), F.array())
+                .otherwise(items_after("_rest", "_position"))
+                .alias("_rest"),
+            )
+            reached = join_lookup(steps, self._prefixes, "_path", load="_sets")
+        return reached.where("_listed").selectExpr(
+            *others, "sort_array(_path) AS itemset", "_copies"
+        )
 
     def _probe_holders(self, baskets: Staged, others: list[str]) -> DataFrame:
         held = baskets.select("_holder", "explode(items) AS _item", rows=baskets.metrics["held"])

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from cobuy import count_support, generate_candidates, join_candidates, match_itemsets
-from tests.support import baskets_frame, by_itemset, count_subsets, itemsets_frame, random_baskets
+from cobuy.operators.matching import ItemsetIndex
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    baskets_frame,
+    by_itemset,
+    count_subsets,
+    itemsets_frame,
+    random_baskets,
+    settings,
+)
 
 
 def random_sets(size: int, share: float, items: int = 11) -> list[tuple]:
@@ -88,3 +98,12 @@ def test_an_empty_list_matches_nothing(spark, either_plan):
     baskets = baskets_frame(spark, random_baskets(seed=1))
     assert count_support(baskets, itemsets_frame(spark, []), 0).isEmpty()
     assert generate_candidates(itemsets_frame(spark, []), 3).isEmpty()
+
+
+def test_the_walk_shuffles_no_whole_basket_and_never_starts_at_a_best_seller(spark, capsys):
+    with settings(spark, LARGE_DATA_SETTINGS):
+        index = ItemsetIndex(itemsets_frame(spark, [(0, item, item + 1) for item in range(1, 9)]))
+        index.count(baskets_frame(spark, random_baskets(seed=1))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("items#" in columns for columns in shuffled)
+    assert 0 not in {row.item for row in index.roots.collect()}
