@@ -9,6 +9,9 @@ Each level is one aggregation and one regrouping:
 Tails are ordered from rare to common. A best seller therefore ends sets instead of leading them,
 and a basket of a thousand items shrinks to a few short tails after the second level. No candidate
 list is built, and the work of a level follows the matches of the level before.
+
+Baskets without a natural bound, such as a customer's whole history, are given as one row per item.
+A wide one then stays in rows until its frequent pairs are known.
 """
 
 from __future__ import annotations
@@ -22,7 +25,13 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import as_column, collect_in_order, full_mask, items_at_bits
-from cobuy.plans.expansion import pair_volume, pairs_in_place, pairs_in_tiles, split_by_width
+from cobuy.plans.expansion import (
+    pair_volume,
+    pairs_in_groups,
+    pairs_in_place,
+    pairs_in_tiles,
+    split_by_width,
+)
 from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.limits import EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
@@ -88,17 +97,35 @@ def mine(
     return Mined(itemsets, levels[0], different.metrics["total"])
 
 
+def mine_holdings(
+    holdings: DataFrame, min_count: int, max_size: int | None = None, *, sums: Sequence[str] = ()
+) -> DataFrame:
+    """The ``itemsets`` of :func:`mine`, from different rows of ``holder`` and ``item``.
+
+    The ``sums`` must be equal on all rows of a holder. No holder's items are gathered in one row,
+    unless they are few.
+    """
+    levels = _Growth(min_count, max_size, sums=tuple(sums)).levels(_as_rows(holdings), combine=True)
+    return union_all(level.frame.drop(*_members(size)) for size, _, level in levels)
+
+
 def holders_by_size(
-    baskets: DataFrame, key: str, min_count: int, max_size: int
+    holdings: DataFrame, min_count: int, max_size: int
 ) -> Iterator[tuple[int, DataFrame]]:
-    """For each size in turn, the rows ``key, itemset`` of the baskets that hold a frequent set.
+    """For each size in turn, the ``holder`` and ``itemset`` wherever a frequent set is held.
 
-    ``key`` must be unique. Each frame must be used up before the next one is asked for.
+    The input is that of :func:`mine_holdings`. Each frame must be used up before the next one is
+    asked for.
     """
-    source = stage(baskets.selectExpr(f"`{key}` AS _basket", "1L AS _weight", "items"))
-    for size, occurrences, level in _Growth(min_count, max_size).levels(source, combine=False):
+    levels = _Growth(min_count, max_size).levels(_as_rows(holdings), combine=False)
+    for size, occurrences, level in levels:
         held = join_lookup(occurrences, level, _members(size), load="support")
-        yield size, held.selectExpr(f"_basket AS `{key}`", "itemset")
+        yield size, held.selectExpr("_basket AS holder", "itemset")
+
+
+def _as_rows(holdings: DataFrame) -> Staged:
+    renamed = holdings.withColumnsRenamed({"holder": "_basket", "item": _member(1)})
+    return stage(renamed.withColumn("_weight", F.lit(1).cast("bigint")))
 
 
 @dataclass(frozen=True)
@@ -117,9 +144,12 @@ class _Growth:
     def levels(self, source: Staged, combine: bool) -> Iterator[tuple[int, DataFrame, Staged]]:
         """Yield each size with its occurrences and its frequent sets, freeing spent tables.
 
-        With ``combine``, the last step may cover several sizes and yields the largest.
+        ``source`` has a row per basket with its ``items``, or a row per basket and item. With
+        ``combine``, the last step may cover several sizes and yields the largest.
         """
-        occurrences = source.frame.withColumn(_member(1), F.explode("items")).drop("items")
+        occurrences, in_rows = source.frame, "items" not in source.frame.columns
+        if not in_rows:
+            occurrences = occurrences.withColumn(_member(1), F.explode("items")).drop("items")
         size, is_last = 1, False
         while True:
             level = self._count(occurrences, size)
@@ -127,6 +157,9 @@ class _Growth:
             if is_last or size == self.max_size or level.rows <= size:
                 source.release()
                 return
+            if in_rows and size == 1:
+                occurrences, size = self._pairs_from_rows(occurrences, level), 2
+                continue
             tails = self._project(occurrences, level, size)
             source.release()
             source = tails
@@ -205,29 +238,49 @@ class _Growth:
         from_narrow = pairs_in_place(narrow, "_tail", *pair)
         if wide_pairs <= (tails.metrics["pairs"] - wide_pairs) * _COST_FACTOR:
             return from_narrow.unionByName(pairs_in_tiles(wide, "_tail", *pair, wide_pairs))
-        return from_narrow.unionByName(self._promising_wide_pairs(wide, from_narrow, size))
-
-    def _promising_wide_pairs(self, wide: DataFrame, narrow: DataFrame, size: int) -> DataFrame:
+        held = wide.select("*", F.posexplode("_tail").alias("_position", "_item")).drop("_tail")
+        return from_narrow.unionByName(self._promising_wide_pairs(held, from_narrow, size))
+
+    def _pairs_from_rows(self, rows: DataFrame, singles: Staged) -> DataFrame:
+        widths = rows.groupBy("_basket").count()
+        wide = stage(widths.where(F.col("count") > WIDE_BASKET_ITEMS.get(rows.sparkSession)))
+        tails = self._project(join_lookup(rows, wide, "_basket", "left_anti"), singles, 1)
+        from_narrow = pairs_in_place(tails.frame, "_tail", *_members(2))
+        if not wide.rows:
+            return from_narrow
+        held = join_lookup(
+            join_lookup(rows, wide, "_basket", "left_semi", load="count"),
+            singles.select(_member(1), "support"),
+            _member(1),
+            load="support",
+        ).withColumnRenamed(_member(1), "_item")
+        held = materialize(held.withColumn("_position", F.struct("support", "_item")))
+        return from_narrow.unionByName(self._promising_wide_pairs(held, from_narrow, 1))
+
+    def _promising_wide_pairs(self, held: DataFrame, narrow: DataFrame, size: int) -> DataFrame:
         """The pairs of wide tails that can still be frequent, found without listing the rest.
 
+        ``held`` has a row for each ``_item`` of a wide tail, with a ``_position`` to order it by.
         Wide tails add at most the smaller of its items' *wide weights* to a pair. So either both
         items reach the threshold in wide tails alone, or the narrow tails must supply the
         remainder; then the pair is known from there and is only looked up.
         """
         *prefix, first, second = [*self.by, *_members(size + 1)]
-        basket = ["_basket", "_weight", *self.sums, *prefix]
-        held = wide.select(*basket, F.posexplode("_tail").alias("_position", "_item"))
+        amounts = ["_weight", *self.sums]
+        basket = ["_basket", *amounts, *prefix]
         loads = stage(held.groupBy(*prefix, "_item").agg(F.sum("_weight").alias("_load")))
 
-        heavy_tails = stage(
+        heavy_entries = (
             join_lookup(held, loads, [*prefix, "_item"], load="_load")
             .where(F.col("_load") >= self.min_count)
-            .groupBy(*basket)
-            .agg(collect_in_order("_item", "_position").alias("_tail")),
-            pairs=pair_volume("_tail"),
+            .withColumn("_entry", F.struct("_position", "_item", *amounts))
         )
-        heavy = pairs_in_tiles(
-            heavy_tails.frame, "_tail", first, second, heavy_tails.metrics["pairs"]
+        heavy = pairs_in_groups(heavy_entries, ["_basket", *prefix], "_entry", "a", "b").selectExpr(
+            "_basket",
+            *(f"a.{name}" for name in amounts),
+            *prefix,
+            f"a._item AS {first}",
+            f"b._item AS {second}",
         )
 
         seen = narrow.groupBy(*prefix, first, second).agg(F.sum("_weight").alias("_seen"))

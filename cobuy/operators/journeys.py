@@ -1,7 +1,8 @@
 """Patterns across a customer's visits: histories, trips, sequences and next visits.
 
 Windows run over a customer's different dates only, never over their purchases, so the calendar
-bounds them even for an account with a third of all rows.
+bounds them even for an account with a third of all rows. Histories and trips have no such bound, so
+they are mined from one row per article.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets, complete_purchases
-from cobuy.operators.growth import mine, holders_by_size
+from cobuy.operators.growth import holders_by_size, mine, mine_holdings
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.staging import Staged, materialize, stage
@@ -27,9 +28,8 @@ _Shape = tuple[tuple[int, ...], ...]
 def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) -> DataFrame:
     """Sets that many ``customers`` own, and how many of them bought the set on a single day."""
     visits = materialize(build_baskets(purchases, dedupe=True).drop("purchase_date"))
-    owned = visits.selectExpr("customer_id", "explode(items) AS article_id")
-    histories = build_baskets(owned, ["customer_id"], dedupe=True)
-    itemsets = mine(histories, min_customers, max_size).itemsets
+    owned = visits.selectExpr("customer_id AS holder", "explode(items) AS item").distinct()
+    itemsets = mine_holdings(owned, min_customers, max_size)
     same_day = (
         match_itemsets(visits, itemsets.where("k > 1"))
         .groupBy("itemset")
@@ -68,6 +68,20 @@ def repeat_purchases(purchases: DataFrame, min_count: int, max_size: int) -> Dat
 
 def trip_baskets(purchases: DataFrame, max_gap_days: int) -> DataFrame:
     """One basket per customer and ``trip``: a run of dates at most ``max_gap_days`` apart."""
+    return build_baskets(_with_trips(purchases, max_gap_days), ["customer_id", "trip"], dedupe=True)
+
+
+def trip_itemsets(
+    purchases: DataFrame, max_gap_days: int, min_count: int, max_size: int
+) -> DataFrame:
+    """The frequent sets of :func:`trip_baskets`, even if some customer's trip never ends."""
+    held = _with_trips(purchases, max_gap_days).selectExpr(
+        "concat(trip, ' ', customer_id) AS holder", "article_id AS item"
+    )
+    return mine_holdings(held.distinct(), min_count, max_size)
+
+
+def _with_trips(purchases: DataFrame, max_gap_days: int) -> DataFrame:
     bought = complete_purchases(purchases)
     gap = F.datediff("purchase_date", F.lag("purchase_date").over(_by_date()))
     trips = stage(
@@ -76,8 +90,7 @@ def trip_baskets(purchases: DataFrame, max_gap_days: int) -> DataFrame:
         .withColumn("starts_trip", gap > max_gap_days)
         .select(*VISIT_KEYS, F.count_if("starts_trip").over(_by_date()).alias("trip"))
     )
-    on_trips = join_lookup(bought, trips, VISIT_KEYS)
-    return build_baskets(on_trips, ["customer_id", "trip"], dedupe=True)
+    return join_lookup(bought, trips, VISIT_KEYS)
 
 
 def next_visit_rules(purchases: DataFrame, min_count: int) -> DataFrame:
@@ -132,10 +145,10 @@ def sequential_patterns(purchases: DataFrame, min_customers: int, max_items: int
         .groupBy("customer_id", "article_id")
         .agg(F.collect_set("purchase_date").alias("dates"))
     )
-    histories = build_baskets(dates.frame, ["customer_id"])
+    owned = dates.frame.selectExpr("customer_id AS holder", "article_id AS item")
     return union_all(
         materialize(_count_orders(owners, dates, size, max_items, min_customers))
-        for size, owners in holders_by_size(histories, "customer_id", min_customers, max_items)
+        for size, owners in holders_by_size(owned, min_customers, max_items)
     )
 
 
@@ -145,8 +158,8 @@ def _count_orders(
     for position in range(size):
         owners = join_lookup(
             owners.withColumn("article_id", F.get("itemset", position)),
-            dates.select("customer_id", "article_id", f"dates AS dates_{position}"),
-            ["customer_id", "article_id"],
+            dates.select("customer_id AS holder", "article_id", f"dates AS dates_{position}"),
+            ["holder", "article_id"],
         )
     orders = [
         F.struct(_pattern(shape).alias("pattern"), F.count_if(_follows(shape)).alias("customers"))
