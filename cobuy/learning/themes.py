@@ -1,27 +1,31 @@
-"""Overlapping shopping themes, by latent Dirichlet allocation with baskets as documents."""
+"""Overlapping shopping themes, by latent Dirichlet allocation with baskets as documents.
+
+The model is a table with one row per item: its expected number of uses in each theme. A training
+pass joins it to all baskets, infers each basket's themes by collapsed variational updates
+(Asuncion et al., 2009), and adds the outcome up per item. Only the themes' totals leave the cluster.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.errors import require_at_least
 from cobuy.operators.baskets import as_item_sets
-from cobuy.operators.mining import item_supports
-from cobuy.plans.staging import stage
-
-# Online training makes one pass over the baskets in this many updates, or more passes if an update
-# would otherwise see too few baskets.
-_UPDATES = 20
-_MIN_BASKETS_PER_UPDATE = 10_000
+from cobuy.plans.arrow_tasks import Batches, map_batches
+from cobuy.plans.joins import join_lookup
+from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 # A basket is short and serves few purposes, so the prior on its themes is sparse.
 _THEME_PRIOR = 0.1
+_ITEM_PRIOR = 0.01
+
+_UPDATES_PER_BASKET = 6
 
 
 @dataclass(frozen=True)
@@ -37,49 +41,90 @@ class Themes:
     baskets: DataFrame
 
 
-def learn_themes(
-    baskets: DataFrame, themes: int, *, max_vocabulary: int = 1 << 18, seed: int = 0
-) -> Themes:
+def learn_themes(baskets: DataFrame, themes: int, *, passes: int = 10, seed: int = 0) -> Themes:
     """Learn ``themes`` weighted lists of items, and every basket's mix of them.
 
-    The model has at most ``max_vocabulary`` words. In a larger catalogue, items share hashed words
-    and divide each word's weight by their supports, so that none is dropped.
+    Each of the ``passes`` trains on every basket and every item.
     """
-    spark = baskets.sparkSession
-    even = F.array_repeat(F.lit(1 / themes), themes)
-    items = stage(item_supports(baskets))
-    if not items.rows:
-        return Themes(
-            items.frame.select("item", even.alias("weights")),
-            as_item_sets(baskets).withColumn("weights", even),
-        )
-    word = "item" if items.rows <= max_vocabulary else f"pmod(xxhash64(item), {max_vocabulary})"
-    documents = as_item_sets(baskets).selectExpr(
-        "*", f"transform(items, item -> string({word})) AS words"
-    )
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=max_vocabulary
-    ).fit(documents)
-    counted = stage(vocabulary.transform(documents.hint("rebalance")).drop("words"))
-    model = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_BASKETS_PER_UPDATE / counted.rows)),
-        learningOffset=1.0,
-        docConcentration=[_THEME_PRIOR],
-        optimizeDocConcentration=False,
-    ).fit(counted.frame)
-
-    matrix = model.topicsMatrix().toArray()
-    weights = (matrix / matrix.sum(axis=0)).tolist()
-    words = spark.createDataFrame(pa.table({"word": vocabulary.vocabulary, "weights": weights}))
-    item_weights = (
-        items.frame.selectExpr("*", f"string({word}) AS word")
-        .withColumn("part", F.col("support") / F.sum("support").over(Window.partitionBy("word")))
-        .join(F.broadcast(words), "word")
-        .selectExpr("item", "transform(weights, weight -> weight * part) AS weights")
+    require_at_least(1, themes=themes, passes=passes)
+    numbered = stage_with_ids(as_item_sets(baskets), "_basket").frame
+    held = numbered.select("_basket", F.explode("items").alias("item"))
+    draws = (f"pmod(xxhash64({seed}, {theme}, item), 1000) / 1000" for theme in range(themes))
+    noise = F.array(*(F.expr(f"count(*) * pow({draw}, 3)") for draw in draws))
+    model = _stage_model(held, noise, themes, F.count("*"))
+
+    item_type = held.schema["item"].dataType.simpleString()
+    totals = F.array(*(F.sum(F.col("uses")[theme]) for theme in range(themes)))
+    for _ in range(passes):
+        uses = _infer(held, model, _uses_per_item, f"item {item_type}, n long, uses array<double>")
+        spent, model = model, _stage_model(uses, totals, themes, F.sum("n"))
+        spent.release()
+
+    mixes = _infer(held, model, _mix_per_basket, "_basket long, weights array<double>")
+    mix = F.coalesce("weights", F.array_repeat(F.lit(1 / themes), themes)).alias("weights")
+    mass = F.lit(_theme_mass(model).tolist())
+    weights = F.zip_with("uses", mass, lambda used, total: (used + _ITEM_PRIOR) / total)
+    return Themes(
+        model.frame.select("item", weights.alias("weights")),
+        numbered.join(mixes, "_basket", "left").select(*baskets.columns, mix),
     )
-    mix = F.when(F.size("items") > 0, vector_to_array(F.col("topicDistribution"))).otherwise(even)
-    mixes = model.transform(counted.frame).select(*baskets.columns, mix.alias("weights"))
-    return Themes(item_weights, mixes)
+
+
+def _stage_model(rows: DataFrame, uses: Column, themes: int, support: Column) -> Staged:
+    model = rows.groupBy("item").agg(support.alias("support"), uses.alias("uses"))
+    return stage(model, **{f"theme_{i}": F.sum(F.col("uses")[i]) for i in range(themes)})
+
+
+def _theme_mass(model: Staged) -> np.ndarray:
+    used = [model.metrics[f"theme_{theme}"] or 0 for theme in range(len(model.metrics))]
+    return np.array(used) + _ITEM_PRIOR * model.rows
+
+
+def _infer(
+    held: DataFrame,
+    model: Staged,
+    report: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Share out every item of every basket among the themes, and ``report`` on each batch."""
+    mass = _theme_mass(model)
+
+    def infer(batches: Batches) -> Batches:
+        for batch in batches:
+            entries = batch["entries"]
+            uses = entries.flatten().field("uses").flatten().to_numpy().reshape(-1, len(mass))
+            likelihoods = (uses + _ITEM_PRIOR) / mass
+            basket = entries.value_parent_indices().to_numpy()
+            shares = _normalized(likelihoods)
+            for _ in range(_UPDATES_PER_BASKET):
+                others = _basket_totals(entries, shares)[basket] - shares
+                shares = _normalized(likelihoods * (others + _THEME_PRIOR))
+            yield report(batch, shares)
+
+    entries = F.collect_list(F.struct("item", "uses")).alias("entries")
+    gathered = join_lookup(held, model, "item", load="support").groupBy("_basket").agg(entries)
+    return map_batches(gathered, infer, schema)
+
+
+def _uses_per_item(batch: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
+    items = batch["entries"].flatten().field("item").dictionary_encode()
+    codes = items.indices.to_numpy()
+    uses = np.stack([np.bincount(codes, theme) for theme in shares.T], 1)
+    return pa.record_batch({"item": items.dictionary, "n": np.bincount(codes), "uses": _lists(uses)})
+
+
+def _mix_per_basket(batch: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
+    mixes = _normalized(_basket_totals(batch["entries"], shares) + _THEME_PRIOR)
+    return pa.record_batch({"_basket": batch["_basket"], "weights": _lists(mixes)})
+
+
+def _basket_totals(entries: pa.ListArray, shares: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(shares, entries.offsets.to_numpy()[:-1])
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(1, keepdims=True)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

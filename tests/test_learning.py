@@ -44,6 +44,17 @@ def test_recommendations_follow_taste_and_ignore_the_future(spark, either_plan):
     assert sorted(with_future.score) == pytest.approx(sorted(offers.score))
 
 
+def test_recommendations_do_not_depend_on_the_first_floor(spark):
+    rng = random.Random(7)
+    visits = [(n % 9, f"c{n}", rng.sample(range(n % 30, n % 30 + 9), n % 7)) for n in range(300)]
+    purchases = purchases_frame(spark, [*visits, (0, "all", range(40)), (0, "most", range(36))])
+    every_step, searched = (
+        rows_of(recommend_by_taste(purchases, day(9), 3, best_sellers_left_out=1, first_floor=floor))
+        for floor in (0, 0.05)
+    )
+    assert searched == every_step and len(every_step) > 700
+
+
 def test_vectors_separate_the_two_worlds(spark, either_plan):
     baskets = baskets_frame(spark, [*TWO_WORLDS, *ODD_BASKETS, *[[77]] * 5, [10, 88]])
     rows = learn_item_vectors(baskets, min_count=5, dimensions=16).collect()
@@ -104,8 +115,16 @@ def test_themes_recover_the_two_worlds(spark):
         assert np.argmax(row.weights) == expected and sum(row.weights) == pytest.approx(1)
 
 
-def test_items_beyond_the_vocabulary_limit_keep_their_weight(spark):
-    themes = learn_themes(baskets_frame(spark, TWO_WORLDS), 2, max_vocabulary=5)
-    weights = np.array([row.weights for row in themes.items.collect()])
-    assert weights.shape == (12, 2)
-    assert weights.sum(axis=0) == pytest.approx([1, 1])
+def test_themes_learn_from_items_that_a_single_basket_holds(spark, either_plan):
+    baskets = [[*items, 1000 + number] for number, items in enumerate(TWO_WORLDS)]
+    rows = learn_themes(baskets_frame(spark, baskets), 2).items.collect()
+    main = {row.item: np.argmax(row.weights) for row in rows}
+    assert len(rows) == 12 + len(baskets) and main[10] != main[20]
+    assert all(main[items[-1]] == main[items[0]] for items in baskets)
+    assert np.sum([row.weights for row in rows], axis=0) == pytest.approx([1, 1])
+
+
+def test_themes_of_empty_baskets_are_even(spark):
+    themes = learn_themes(baskets_frame(spark, [None, []]), 2, passes=1)
+    assert themes.items.isEmpty()
+    assert rows_of(themes.baskets, "weights") == [([0.5, 0.5],)] * 2
