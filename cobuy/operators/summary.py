@@ -8,9 +8,7 @@ basket can be covered only once, so a set that overlaps an earlier choice is wor
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
@@ -18,44 +16,45 @@ from cobuy.operators.baskets import merge_copies
 from cobuy.operators.catalogue import with_members
 from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
-from cobuy.plans.joins import join_lookup
-from cobuy.plans.ranking import frame_of_leaders
-from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
+from cobuy.plans.joins import join_lookup, union_all
+from cobuy.plans.ranking import with_global_rank
+from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 
-def summarize_baskets(
-    baskets: DataFrame, min_count: int, max_sets: int, shortlist: int = 4096
-) -> DataFrame:
-    """The greedy choice of up to ``max_sets`` sets, as ``rank, k, itemset, support``.
+def summarize_baskets(baskets: DataFrame, min_count: int, min_bits: float = 0) -> DataFrame:
+    """The greedy choice of sets, for as long as the best one saves more than ``min_bits``.
 
-    ``usage`` counts the baskets in which a set covers items that no earlier one did, and
-    ``bits_saved`` is what that saves.
+    Returns ``rank, k, itemset, support``; ``usage``, the baskets in which a set covers items that no
+    earlier one did; and ``bits_saved`` by that.
 
-    Savings only ever fall, which allows two shortcuts that leave the result unchanged. A set that
-    beats all sets sharing an item with it is sure to be chosen, so all such sets are taken at once.
-    And only the ``shortlist`` best sets are rescored, for as long as they beat the best other one.
+    Savings only ever fall. So a set that beats every set competing with it for an item of some
+    basket is sure to be chosen with its present saving, and all such sets are taken at once.
     """
-    require_at_least(1, min_count=min_count, max_sets=max_sets, shortlist=shortlist)
+    require_at_least(1, min_count=min_count)
+    require_at_least(0, min_bits=min_bits)
     different = stage_with_ids(
         merge_copies(baskets),
         "basket",
         symbols=F.expr("ifnull(sum(copies * size(items)), 1)"),
     )
-    contenders = _contenders(different, min_count)
-    scored, chosen = _scored(contenders.frame.withColumn("usage", F.col("support"))), []
-    while True:
-        listed = stage(scored.orderBy(F.desc("bits_saved"), "itemset").limit(shortlist + 1))
-        leaders = sorted(listed.frame.collect(), key=_place)
-        rival = leaders[shortlist] if len(leaders) > shortlist else None
-        options = _options(_uncovered(different.frame, chosen), listed.frame)
-        chosen += _choose(options, listed, leaders, rival, max_sets - len(chosen))
-        if rival is None or len(chosen) == max_sets:
-            break
-        uses = match_itemsets(_uncovered(different.frame, chosen), contenders.frame)
-        scored = _rescored(uses, contenders)
-    rank = F.row_number().over(Window.orderBy(F.desc("bits_saved"), "itemset")).alias("rank")
-    summary = frame_of_leaders(scored, chosen)
-    return summary.select(rank, "k", "itemset", "support", "usage", "bits_saved")
+    sets = _contenders(different, min_count)
+    saving = F.expr("(usage - 1) * (plain_bits - log2(symbols / usage))")
+    promising = sets.frame.withColumn("usage", F.col("support")).where(saving > min_bits)
+    uses, picks = stage(match_itemsets(different.frame, promising).drop("k")), []
+    while uses.rows or not picks:
+        usages = uses.frame.groupBy("itemset").agg(F.sum("copies").alias("usage"))
+        scored = join_lookup(usages, sets, "itemset").withColumn("bits_saved", saving)
+        scored = stage(scored.where(F.col("bits_saved") > min_bits))
+        claims = join_lookup(uses.frame, scored, "itemset", load="usage").select(
+            *uses.frame.columns, "bits_saved", F.explode("itemset").alias("item")
+        )
+        picks.append(stage(scored.frame.join(_outbid(claims), "itemset", "left_anti")))
+        spent, uses = uses, stage(_still_open(claims, picks[-1]))
+        spent.release()
+    chosen = union_all(pick.frame for pick in picks)
+    return with_global_rank(chosen, [F.desc("bits_saved"), "itemset"], "rank").selectExpr(
+        "int(rank) AS rank", "k", "itemset", "support", "usage", "bits_saved"
+    )
 
 
 def _contenders(baskets: Staged, min_count: int) -> Staged:
@@ -70,67 +69,23 @@ def _contenders(baskets: Staged, min_count: int) -> Staged:
     )
 
 
-def _choose(
-    options: DataFrame, listed: Staged, leaders: list[Row], rival: Row | None, wanted: int
-) -> list[Row]:
-    """Pick from the listed sets until ``wanted`` are certain, or the rest fall behind the rival."""
-    picks: list[Row] = []
-    while True:
-        last = picks[-1] if len(picks) == wanted else rival
-        leaders = [row for row in leaders if last is None or _place(row) <= _place(last)]
-        if not leaders:
-            return picks
-        claimed: set = set()
-        for row in leaders:
-            if claimed.isdisjoint(row.itemset):
-                picks.append(row)
-            claimed.update(row.itemset)
-        picks = sorted(picks, key=_place)[:wanted]
-        still_open = F.expr(
-            "explode(aggregate(picked, held, (open, pick) -> if(array_contains(open, pick),"
-            " filter(open, other -> NOT arrays_overlap(other, pick)), open))) AS itemset"
-        )
-        uses = options.withColumn("picked", _literal(picks, listed.frame, "itemset"))
-        leaders = sorted(_rescored(uses.select("copies", still_open), listed).collect(), key=_place)
-
-
-def _options(baskets: DataFrame, listed: DataFrame) -> DataFrame:
-    """The different combinations of listed sets that baskets hold, with their ``copies``."""
-    return materialize(
-        match_itemsets(baskets, listed)
-        .groupBy("basket", "copies")
-        .agg(F.sort_array(F.collect_list("itemset")).alias("held"))
-        .groupBy("held")
-        .agg(F.sum("copies").alias("copies"))
-    )
+def _outbid(claims: DataFrame) -> DataFrame:
+    """The sets that lose an item of some basket to a better one."""
+    place = F.row_number().over(_rivals().orderBy(F.desc("bits_saved"), "itemset"))
+    return claims.withColumn("place", place).where("place > 1").select("itemset").distinct()
 
 
-def _uncovered(baskets: DataFrame, chosen: list[Row]) -> DataFrame:
-    if not chosen:
-        return baskets
-    remaining = F.expr(
-        "aggregate(picked, items, (rest, pick) ->"
-        " if(size(array_except(pick, rest)) = 0, array_except(rest, pick), rest)) AS items"
+def _still_open(claims: DataFrame, chosen: Staged) -> DataFrame:
+    """The uses that share no item of their basket with a chosen set."""
+    marked = join_lookup(claims, chosen.select("itemset", "true AS is_chosen"), "itemset", "left")
+    return (
+        marked.withColumn("is_covered", F.bool_or("is_chosen").over(_rivals()))
+        .groupBy("basket", "copies", "itemset")
+        .agg(F.count_if("is_covered").alias("covered"))
+        .where("covered = 0")
+        .drop("covered")
     )
-    picked = baskets.withColumn("picked", _literal(chosen, baskets, "items"))
-    return materialize(picked.select("basket", "copies", remaining))
-
-
-def _rescored(uses: DataFrame, sets: Staged) -> DataFrame:
-    usages = uses.groupBy("itemset").agg(F.sum("copies").alias("usage"))
-    return _scored(join_lookup(usages, sets.drop("usage", "bits_saved"), "itemset"))
-
-
-def _scored(sets: DataFrame) -> DataFrame:
-    saving = F.expr("(usage - 1) * (plain_bits - log2(symbols / usage))")
-    return sets.withColumn("bits_saved", saving).where("bits_saved > 0")
-
-
-def _literal(rows: list[Row], frame: DataFrame, column: str) -> Column:
-    """The rows' sets as one constant: an array of values typed like ``column``."""
-    itemset_type = frame.schema[column].dataType.simpleString()
-    return F.from_json(F.lit(json.dumps([row.itemset for row in rows])), f"array<{itemset_type}>")
 
 
-def _place(row: Row) -> tuple:
-    return -row.bits_saved, row.itemset
+def _rivals() -> WindowSpec:
+    return Window.partitionBy("basket", "item")

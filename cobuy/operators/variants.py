@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from cobuy.functions.itemsets import sorted_units
 from cobuy.operators.baskets import VISIT_KEYS, as_item_sets, complete_purchases
 from cobuy.operators.catalogue import MONEY, with_members
 from cobuy.operators.growth import mine
-from cobuy.operators.matching import match_itemsets
 from cobuy.operators.mining import item_supports
-from cobuy.plans.staging import materialize, stage, stage_with_ids
+from cobuy.plans.expansion import explode_pairs, pair_volume
+from cobuy.plans.joins import join_lookup, union_all
+from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 
 def cohesive_itemsets(
@@ -70,32 +72,62 @@ def multi_buy_patterns(baskets: DataFrame, min_count: int, max_size: int) -> Dat
 def revenue_itemsets(purchases: DataFrame, min_revenue: Decimal, max_size: int) -> DataFrame:
     """Sets whose articles bring in at least ``min_revenue`` in the baskets that hold them all.
 
-    A null or negative price counts as 0. Revenue can rise as a set grows, so the search runs on an
-    upper bound that cannot: a basket adds at most what its ``max_size`` best articles earned. Only
-    the sets that pass it have their exact revenue added up.
+    A null or negative price counts as 0. Revenue can rise as a set grows, so a set is extended for
+    as long as a bound reaches the threshold: in each basket, what its own articles earned plus the
+    best amounts that could still join them. At ``max_size`` the bound is the revenue itself.
     """
     require_at_least(1, max_size=max_size)
-    takings = (
+    lines = (
         complete_purchases(purchases)
-        .groupBy(*VISIT_KEYS, "article_id")
-        .agg(F.expr("sum(greatest(price, 0)) AS amount"))
-        .groupBy(*VISIT_KEYS)
-        .agg(F.expr("sort_array(collect_list(struct(article_id, amount))) AS lines"))
-        .selectExpr("lines.article_id AS items", "lines.amount AS amounts")
+        .groupBy(F.struct(*VISIT_KEYS).alias("basket"), F.col("article_id").alias("item"))
+        .agg(F.expr(f"CAST(sum(greatest(price, 0)) AS {MONEY}) AS amount"))
+        .selectExpr("basket", "0 AS spent", "struct(item, amount) AS last")
     )
-    baskets = stage_with_ids(takings, "basket").frame
-    ceiling = F.aggregate(
-        F.slice(F.sort_array("amounts", asc=False), 1, max_size),
-        F.lit(0).cast("bigint"),
-        lambda total, amount: total + F.ceil(amount).cast("bigint"),
-    )
-    possible = mine(baskets, min_revenue, max_size, weight=ceiling).itemsets
-    lines = materialize(baskets.selectExpr("basket", "inline(arrays_zip(items, amounts))"))
-    return (
-        match_itemsets(baskets.select("basket", "items"), possible)
-        .withColumn("article_id", F.explode("itemset"))
-        .join(lines.toDF("basket", "article_id", "amount").hint("merge"), ["basket", "article_id"])
-        .groupBy("k", "itemset")
-        .agg(F.expr("count(*) DIV k AS support"), F.sum("amount").cast(MONEY).alias("revenue"))
-        .where(F.col("revenue") >= min_revenue)
+    tails = _priced_tails(lines, [], max_size)
+    held, levels = tails.frame.withColumn("last", F.explode("tail")), []
+    for size in range(1, max_size + 1):
+        *prefix, newest = members = [f"item_{position}" for position in range(size)]
+        held = held.withColumn(newest, F.col("last.item"))
+        earned = F.col("spent") + F.col("last.amount")
+        bound = F.least(earned + F.col("best")[max_size - size], "ceiling")
+        level = stage(
+            held.groupBy(*members)
+            .agg(
+                F.count("*").alias("support"),
+                F.sum(earned).cast(MONEY).alias("revenue"),
+                F.sum(bound).alias("bound"),
+            )
+            .where(F.col("bound") >= min_revenue)
+        )
+        itemset = f"array({', '.join(members)}) AS itemset"
+        levels.append(level.frame.selectExpr(f"{size} AS k", itemset, "support", "revenue"))
+        if size == max_size or not level.rows:
+            break
+        promising = join_lookup(
+            held.select("basket", "spent", "last", *members), level, members, load="support"
+        )
+        spent_tails, tails = tails, _priced_tails(promising, prefix, max_size - len(prefix))
+        spent_tails.release()
+        pairs = explode_pairs(tails.frame, "tail", "first", "last", tails.metrics["pairs"])
+        spent = F.col("spent") + F.col("first.amount")
+        held = pairs.withColumns({newest: F.col("first.item"), "spent": spent})
+    tails.release()
+    return union_all(levels).where(F.col("revenue") >= min_revenue)
+
+
+def _priced_tails(held: DataFrame, prefix: list[str], room: int) -> Staged:
+    """Per basket and prefix, the ``tail`` of articles that may extend it, with their amounts.
+
+    ``best[n]`` is the sum of the tail's ``n`` greatest amounts, and ``ceiling`` the most that the
+    prefix can earn with ``room`` further articles.
+    """
+    totals = accumulate([F.lit(0), *(F.expr(f"ifnull(get(top, {i}), 0)") for i in range(room))])
+    return stage(
+        held.groupBy("basket", "spent", *prefix)
+        .agg(F.sort_array(F.collect_list("last")).alias("tail"))
+        .withColumn("top", F.sort_array("tail.amount", asc=False))
+        .withColumn("best", F.array(*totals))
+        .withColumn("ceiling", F.col("spent") + F.col("best")[room])
+        .drop("top"),
+        pairs=pair_volume("tail"),
     )

@@ -124,6 +124,25 @@ def test_a_set_can_earn_enough_although_its_subsets_do_not(spark, either_plan):
     assert by_itemset(rich, "support", "revenue") == {(1, 2): (2, 10), (1, 2, 3): (2, 10)}
 
 
+def test_revenues_equal_brute_force(spark, either_plan):
+    visits = [(number, "a", items or ()) for number, items in enumerate(BASKETS)]
+    revenues = Counter()
+    for _, _, items in visits:
+        for itemset in count_subsets([items], 4):
+            revenues[itemset] += sum(max(0, item) ** 2 * items.count(item) for item in itemset)
+    price = F.expr("CAST(article_id * abs(article_id) AS DECIMAL(9, 2))")
+    purchases = purchases_frame(spark, visits).withColumn("price", price)
+    rich = variants.revenue_itemsets(purchases, Decimal(1200), 4)
+    assert by_itemset(rich, "revenue") == {s: total for s, total in revenues.items() if total >= 1200}
+
+
+def test_cheap_articles_of_a_rich_wide_basket_are_not_combined(spark):
+    purchases = purchases_frame(spark, [(0, "a", range(5000))])
+    price = F.expr("if(article_id IN (7, 2500, 4999), 700.00, 1.00)")
+    rich = variants.revenue_itemsets(purchases.withColumn("price", price), Decimal(2000), 3)
+    assert by_itemset(rich, "revenue") == {(7, 2500, 4999): 2100}
+
+
 def test_bundles_span_categories_within_the_price_limit(spark, either_plan):
     prices = [(1, 7, 40), (2, 7, 30), (3, 8, 30), (4, 8, 71), (5, None, 1), (6, 9, 0), (7, 9, None)]
     rows = [(a, c, "", None if price is None else Decimal(price)) for a, c, price in prices]
@@ -209,8 +228,8 @@ def test_covering_items_equal_the_plain_greedy_choice(spark, shortlist):
     assert rows_of(covering_items(baskets_frame(spark, BASKETS), 20, shortlist)) == expected
 
 
-@pytest.mark.parametrize(("max_sets", "shortlist"), [(3, 1000), (100, 1000), (100, 5)])
-def test_the_summary_equals_choosing_sets_one_at_a_time(spark, max_sets, shortlist):
+@pytest.mark.parametrize("min_bits", [0, 10, 1000])
+def test_the_summary_equals_choosing_sets_one_at_a_time(spark, min_bits):
     symbols = count_subsets(BASKETS, 1).total()
     uncovered, expected = [set(items or ()) for items in BASKETS], {}
 
@@ -220,12 +239,18 @@ def test_the_summary_equals_choosing_sets_one_at_a_time(spark, max_sets, shortli
         saving = usage and (usage - 1) * (spelled_out - math.log2(symbols / usage))
         return -saving, itemset, usage
 
-    while len(expected) < max_sets:
+    while True:
         loss, itemset, usage = min(offer(s) for s, n in FREQUENT.items() if len(s) > 1 and n >= 7)
-        if loss >= 0:
+        if -loss <= min_bits:
             break
         expected[itemset] = (len(expected) + 1, usage, pytest.approx(-loss))
         pick = set(itemset)
         uncovered = [items - pick if pick <= items else items for items in uncovered]
-    summary = summarize_baskets(baskets_frame(spark, BASKETS), 7, max_sets, shortlist)
+    summary = summarize_baskets(baskets_frame(spark, BASKETS), 7, min_bits)
     assert by_itemset(summary, "rank", "usage", "bits_saved") == expected
+
+
+def test_the_summary_recovers_every_planted_bundle(spark):
+    bundles = [(start, start + 1, start + 2) for start in range(0, 360, 3)]
+    summary = summarize_baskets(baskets_frame(spark, bundles * 10), 5, min_bits=50)
+    assert by_itemset(summary, "usage") == dict.fromkeys(bundles, 10)
