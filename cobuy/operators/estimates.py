@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.operators.baskets import VISIT_KEYS, as_item_sets, build_baskets, count_all_pairs
+from cobuy.operators.baskets import VISIT_KEYS, as_item_sets, build_baskets, merge_copies
 from cobuy.operators.growth import mine
 from cobuy.operators.matching import match_itemsets
+from cobuy.plans.expansion import explode_pairs, pair_volume
 from cobuy.plans.staging import stage
 from cobuy.sources.filesystem import refuse_existing, save_mode
 
@@ -53,11 +54,12 @@ class PairSketch:
         if not (0 < error < 1 and 0 < confidence < 1):
             raise ValueError("error and confidence must lie between 0 and 1")
         depth, width = math.ceil(-math.log(1 - confidence)), math.ceil(math.e / error)
+        different = stage(merge_copies(baskets), pairs=pair_volume("items"))
         cells = (
-            count_all_pairs(baskets)
+            explode_pairs(different.frame, "items", "first", "second", different.metrics["pairs"])
             .withColumn("cell", _cells(F.array("first", "second"), depth, width))
             .groupBy("cell")
-            .agg(F.sum("support").alias("total"))
+            .agg(F.sum("copies").alias("total"))
         )
         return cls(cells, depth, width)
 
