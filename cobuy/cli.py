@@ -27,6 +27,8 @@ _HELP = {
     "size": "number of items per set",
     "max_size": "largest number of items per set",
     "min_count": "least support of a frequent set",
+    "share": "least support of a frequent set, as a share of all baskets",
+    "end_early": "write no folders beyond the first empty level",
     "count": "what the support of a single item counts",
     "has_id": "whether a basket line starts with an id",
     "strict": "fail on a faulty line instead of setting it aside",

@@ -170,6 +170,7 @@ def _trigger(every: str) -> Trigger:
 COMMANDS = {
     "prepare": runs.prepare_basket_files,
     "mine": runs.mine_basket_files,
+    "mine-share": runs.mine_by_share,
     "mine-log": runs.mine_purchase_files,
     "count-items": levels.count_items,
     "count-pairs": levels.count_pairs,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.plans.staging import stage
+from cobuy.plans.staging import materialize, stage
 from cobuy.sources import basket_files, level_files, purchase_log
 from cobuy.sources.filesystem import refuse_existing, save_mode
 from cobuy.sources.lines import fail_on_rejects, read_lines
@@ -20,7 +20,7 @@ def load_purchase_files(
 ) -> DataFrame:
     """Load purchase export files into the table ``purchases``; return every line's status."""
     refuse_existing(spark, output, overwrite)
-    lines = purchase_log.classify_purchase_lines(read_lines(spark, log))
+    lines = materialize(purchase_log.classify_purchase_lines(read_lines(spark, log)))
     if strict:
         fail_on_rejects(lines, purchase_log.PURCHASE_REJECTS)
     _write_table(purchase_log.accepted_purchases(lines), f"{output}/purchases", overwrite)
@@ -39,7 +39,8 @@ def load_basket_files(
 ) -> DataFrame:
     """Load basket files into the table ``baskets``; return every line's status."""
     refuse_existing(spark, output, overwrite)
-    lines = basket_files.classify_basket_lines(read_lines(spark, baskets), has_id=has_id)
+    text = read_lines(spark, baskets)
+    lines = materialize(basket_files.classify_basket_lines(text, has_id=has_id))
     if strict:
         fail_on_rejects(lines, basket_files.BASKET_REJECTS)
     _write_table(basket_files.accepted_baskets(lines), f"{output}/baskets", overwrite)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from cobuy.operators.candidates import generate_candidates
 from cobuy.operators.matching import count_support
 from cobuy.operators.mining import ItemCount, frequent_items, frequent_pairs
 from cobuy.plans.joins import union_all
-from cobuy.plans.staging import stage
+from cobuy.plans.staging import Staged, materialize, stage
 from cobuy.sources.basket_files import read_baskets, write_baskets
 from cobuy.sources.filesystem import Location, refuse_existing
 from cobuy.sources.level_files import (
@@ -43,7 +45,7 @@ def prepare_basket_files(
     Returns the baskets as ``day, customer, items``.
     """
     refuse_existing(spark, output, overwrite)
-    baskets = build_baskets(read_purchases(spark, log, strict=strict), ["day", "customer"], "item")
+    baskets = materialize(_visit_baskets(spark, log, strict))
     write_baskets(baskets, output, id_column=None, overwrite=overwrite)
     return baskets
 
@@ -60,39 +62,48 @@ def mine_basket_files(
     strict: bool = False,
     overwrite: bool = False,
     resume: bool = False,
+    end_early: bool = False,
 ) -> DataFrame:
     """Mine basket files into the folders ``K1``, ``K2``, ``C3``, ``K3`` and so on.
 
-    The run ends at ``max_size`` or at the first empty level. With ``resume``, it keeps the levels
-    that an earlier run with the same settings and baskets finished, and redoes the rest.
+    After an empty level, the folders up to ``max_size`` are written empty without counting, unless
+    the run is told to ``end_early``. With ``resume``, it keeps the levels that an earlier run with
+    the same settings and baskets finished, and redoes the rest.
 
     Returns all frequent sets as ``k, itemset, support, reused``.
     """
     require_at_least(1, max_size=max_size, min_count=min_count)
     refuse_existing(spark, output, overwrite or resume)
-    typed = stage(
-        read_baskets(spark, baskets, has_id=has_id, strict=strict).select("items"),
-        fingerprint=F.expr("string(sum(CAST(xxhash64(sort_array(items)) AS DECIMAL(28, 0))))"),
-    )
-    signature = {"min_count": min_count, "count": count, "baskets": typed.rows, **typed.metrics}
-    run = _Run(spark, output, json.dumps(signature), resume)
-
-    level = run.step(Level(FREQUENT, 1), partial(frequent_items, typed.frame, min_count, count))
-    levels = [level]
-    for size in range(2, max_size + 1):
-        if level.isEmpty():
-            break
-        if size == 2:
-            compute = partial(frequent_pairs, typed.frame, min_count)
-        else:
-            candidates = run.step(Level(CANDIDATE, size), partial(generate_candidates, level, size))
-            compute = partial(count_support, typed.frame, candidates, min_count)
-        level = run.step(Level(FREQUENT, size), compute)
-        levels.append(level)
-    if overwrite:
-        blank_other_levels(spark, output, run.levels)
-    typed.release()
-    return union_all(levels)
+    run = _Run(_typed_baskets(spark, baskets, has_id, strict), output, min_count, count, resume)
+    return run.mine(max_size, end_early, overwrite)
+
+
+def mine_by_share(
+    spark: SparkSession,
+    baskets: str,
+    output: str,
+    max_size: int,
+    share: Fraction,
+    *,
+    count: ItemCount = "occurrences",
+    has_id: bool = True,
+    strict: bool = False,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Mine basket files with the threshold as a share of the baskets, which suits any data size.
+
+    Returns all frequent sets as ``k, itemset, support``, and the ``threshold``: the exact product
+    of the share and the number of baskets, rounded up.
+    """
+    require_at_least(1, max_size=max_size)
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, not {share}")
+    refuse_existing(spark, output, overwrite)
+    typed = _typed_baskets(spark, baskets, has_id, strict)
+    threshold = max(1, math.ceil(Fraction(str(share)) * typed.rows))
+    run = _Run(typed, output, threshold, count, resume=False)
+    itemsets = run.mine(max_size, end_early=False, overwrite=overwrite)
+    return itemsets.drop("reused").withColumn("threshold", F.lit(threshold).cast("bigint"))
 
 
 def mine_purchase_files(
@@ -110,27 +121,65 @@ def mine_purchase_files(
     require_at_least(1, max_size=max_size, min_count=min_count)
     refuse_existing(spark, output, overwrite)
     baskets, levels = f"{output}/baskets", f"{output}/levels"
-    prepare_basket_files(spark, log, baskets, strict=strict, overwrite=overwrite)
+    write_baskets(_visit_baskets(spark, log, strict), baskets, id_column=None, overwrite=overwrite)
     return mine_basket_files(
         spark, baskets, levels, max_size, min_count, count=count, has_id=False, overwrite=overwrite
     ).drop("reused")
 
 
-class _Run:
-    """The output folder of a run, which knows its finished levels from partly written ones."""
+def _visit_baskets(spark: SparkSession, log: str, strict: bool) -> DataFrame:
+    return build_baskets(read_purchases(spark, log, strict=strict), ["day", "customer"], "item")
+
 
-    def __init__(self, spark: SparkSession, output: str, signature: str, resume: bool) -> None:
-        self.levels: list[Level] = []
-        self._spark = spark
-        self._root = Location(spark, output)
-        self._signature = signature
+def _typed_baskets(spark: SparkSession, baskets: str, has_id: bool, strict: bool) -> Staged:
+    return stage(
+        read_baskets(spark, baskets, has_id=has_id, strict=strict).select("items"),
+        fingerprint=F.expr("string(sum(CAST(xxhash64(sort_array(items)) AS DECIMAL(28, 0))))"),
+    )
+
+
+class _Run:
+    """A run and its output folder, which knows its finished levels from partly written ones."""
+
+    def __init__(
+        self, typed: Staged, output: str, min_count: int, count: ItemCount, resume: bool
+    ) -> None:
+        self._typed, self._min_count, self._count = typed, min_count, count
+        self._written: list[Level] = []
+        self._spark = typed.frame.sparkSession
+        self._root = Location(self._spark, output)
+        self._signature = signature = json.dumps(
+            {"min_count": min_count, "count": count, "baskets": typed.rows, **typed.metrics}
+        )
         self._reusing = resume and bool(self._root.names())
         if not self._reusing:
             (self._root / SIGNATURE_FILE).write_text(signature)
         elif not self._is_signed(self._root):
             raise RunMismatchError(f"{output} was not started with these settings and baskets")
 
-    def step(self, level: Level, compute: Callable[[], DataFrame]) -> DataFrame:
+    def mine(self, max_size: int, end_early: bool, overwrite: bool) -> DataFrame:
+        """Write or reuse every level, and return the frequent sets."""
+        baskets, min_count = self._typed.frame, self._min_count
+        items = partial(frequent_items, baskets, min_count, self._count)
+        levels = [self._step(Level(FREQUENT, 1), items)]
+        for size in range(2, max_size + 1):
+            below = levels[-1]
+            is_over = below.isEmpty()
+            if is_over and end_early:
+                break
+            nothing = partial(below.limit, 0)
+            frequent = partial(frequent_pairs, baskets, min_count)
+            if size > 2:
+                derive = nothing if is_over else partial(generate_candidates, below, size)
+                candidates = self._step(Level(CANDIDATE, size), derive)
+                frequent = partial(count_support, baskets, candidates, min_count)
+            levels.append(self._step(Level(FREQUENT, size), nothing if is_over else frequent))
+        if overwrite:
+            blank_other_levels(self._spark, self._root.path, self._written)
+        self._typed.release()
+        return union_all(levels)
+
+    def _step(self, level: Level, compute: Callable[[], DataFrame]) -> DataFrame:
         """Read a level, computing it first unless it and all before it are finished."""
         is_frequent = level.kind == FREQUENT
         write = write_itemsets if is_frequent else write_candidates
@@ -140,7 +189,7 @@ class _Run:
         if not self._reusing:
             write(compute(), folder.path, overwrite=True)
             (folder / SIGNATURE_FILE).write_text(self._signature)
-        self.levels.append(level)
+        self._written.append(level)
         return read(self._spark, folder.path, level.size).withColumn("reused", F.lit(self._reusing))
 
     def _is_signed(self, folder: Location) -> bool:

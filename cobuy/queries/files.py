@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def mine_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(itemsets.drop("reused"))
 
 
+def mine_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine basket files for the sets that one basket in five thousand holds."""
+    baskets = text_folder(spark, data_dir, "basket_lines")
+    return as_text(runs.mine_by_share(spark, baskets, _output(spark), 3, Fraction("0.0002")))
+
+
 def purchase_log_to_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from purchase export files, through basket files, to the frequent sets."""
     log = text_folder(spark, data_dir, "purchase_log")

@@ -31,6 +31,16 @@ SELECT day, customer, string_agg(item, ',' ORDER BY item) AS items FROM logged G
 
 MINE_FREQUENT_ITEMSETS_SQL = f"WITH RECURSIVE {BASKET_FILES}, {mined(100, 3)} {RUN_LEVELS}"
 
+MINE_BY_SHARE_SQL = f"""
+WITH RECURSIVE {BASKET_FILES},
+needed AS (SELECT (count(*) + 4999) // 5000 AS threshold FROM parsed WHERE status = 'ok'),
+{mined("(FROM needed)", 3)}
+SELECT * FROM (
+    SELECT 1 AS k, item::VARCHAR AS itemset, count(*) AS support FROM units GROUP BY item
+    UNION ALL
+    SELECT k, {ITEMSET}, support FROM frequent WHERE k > 1
+) JOIN needed ON support >= threshold"""
+
 PURCHASE_LOG_TO_ITEMSETS_SQL = f"""
 WITH RECURSIVE {LOG},
 units AS (SELECT day || ',' || customer AS basket, item FROM logged),

@@ -42,7 +42,7 @@ def integer(field: str) -> str:
     return f"CASE WHEN {is_integer} THEN TRY_CAST(trim({field}) AS BIGINT) END"
 
 
-def mined(min_count: int, max_size: int = 1000, source: str = "holdings") -> str:
+def mined(min_count: int | str, max_size: int = 1000, source: str = "holdings") -> str:
     """`held` pairs each basket with the frequent sets in it; `frequent` counts them."""
     return f"""
 held(basket, itemset) AS (

@@ -1,14 +1,16 @@
 """Text files as rows of ``file_name`` and ``line``, and such rows as text files.
 
 A folder may hold plain files, or *split files*: a subfolder ``file_name=<URL-encoded name>`` per
-file, whose parts were written by many tasks. Both read the same.
+file, whose parts were written by many tasks. Both read the same. Each line of a split file starts
+with a tab, which shields a leading U+FEFF from being taken for a byte-order mark. A name too long
+for a folder stands before that tab instead, and its folder is named by a digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.errors import MalformedLineError
@@ -16,6 +18,11 @@ from cobuy.sources.filesystem import Location, refuse_existing, save_mode
 
 OK = "ok"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Spark escapes an encoded name once more, and a folder's name must stay within 255 bytes.
+_LONGEST_ENCODED_NAME = 128
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path``, with the name of its file."""
@@ -32,17 +39,33 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
 
 def _load(spark: SparkSession, reader, path: str) -> DataFrame:
     if Location(spark, path).last_name("file_name=*"):
-        schema, file_name = "value STRING, file_name STRING", "url_decode(ifnull(file_name, ''))"
+        schema, line = "value STRING, file_name STRING", "substring(value, instr(value, chr(9)) + 1)"
+        name = "coalesce(nullif(substring_index(value, chr(9), 1), ''), file_name, '')"
     else:
-        schema, file_name = "value STRING", "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        schema, line = "value STRING", "value"
+        name = "replace(_metadata.file_name, '+', '%2B')"
     text = reader.schema(schema).text(str(path))
-    return text.selectExpr(f"{file_name} AS file_name", "value AS line")
+    return text.selectExpr(f"url_decode({name}) AS file_name", f"{line} AS line")
 
 
 def write_lines(lines: DataFrame, path: str, *, overwrite: bool = False) -> None:
     """Write the ``line`` column as text files, one per task."""
     refuse_existing(lines.sparkSession, path, overwrite)
-    lines.select("line").write.mode(save_mode(overwrite)).text(str(path))
+    _text_writer(lines).mode(save_mode(overwrite)).text(str(path))
+
+
+def append_lines(lines: DataFrame, path: str) -> None:
+    """Like :func:`write_lines`, beside the files that the folder already has."""
+    _text_writer(lines).mode("append").text(str(path))
+
+
+def _text_writer(lines: DataFrame) -> DataFrameWriter:
+    """Readers drop one byte-order mark from a file, so add one where the text starts with U+FEFF."""
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+    shielded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
+    return lines.select(shielded).write.option("maxRecordsPerFile", 0)
 
 
 def restore_files(archive: DataFrame, path: str) -> None:
@@ -61,8 +84,14 @@ def restore_folders(archive: DataFrame, path: str) -> None:
 def _write_split_files(archive: DataFrame, path: str, *names: str) -> None:
     # Dots are encoded too, so that no archived name can point outside the folder.
     encoded = (f"replace(url_encode({name}), '.', '%2E') AS {name}" for name in names)
-    lines = archive.selectExpr(*encoded, "line").hint("rebalance", *names)
-    lines.write.partitionBy(*names).text(str(path))
+    long_name = F.when(F.length("file_name") > _LONGEST_ENCODED_NAME, F.col("file_name"))
+    lines = archive.selectExpr(*encoded, "line").withColumns(
+        {
+            "file_name": F.coalesce(F.md5(long_name), "file_name"),
+            "line": F.concat_ws("", long_name, F.lit("\t"), "line"),
+        }
+    )
+    lines.hint("rebalance", *names).write.partitionBy(*names).text(str(path))
 
 
 def fail_on_rejects(classified: DataFrame, rejects: Sequence[str]) -> None:

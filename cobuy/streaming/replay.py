@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cobuy.plans.staging import scratch_path
-from cobuy.sources.lines import stream_lines
+from cobuy.sources.lines import append_lines, stream_lines
 
 StartStream = Callable[[DataFrame], StreamingQuery]
 
@@ -46,5 +46,5 @@ def replay_lines(deliveries: Iterable[DataFrame], start: StartStream) -> None:
     for delivery in deliveries:
         spark = delivery.sparkSession
         inbox = inbox or scratch_path(spark, "inbox")
-        delivery.select("line").write.mode("append").text(inbox)
+        append_lines(delivery, inbox)
         start(stream_lines(spark, inbox)).awaitTermination()

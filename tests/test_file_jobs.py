@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import pytest
 
 from cobuy import cli
@@ -9,6 +11,7 @@ from cobuy.commands import COMMANDS
 from cobuy.errors import MalformedLineError, OutputExistsError, RunMismatchError
 from cobuy.jobs import levels, loading, runs
 from cobuy.operators.baskets import CHECKOUTS_SCHEMA
+from cobuy.sources.lines import append_lines, read_lines, restore_files, write_lines
 from cobuy.sources.store import TableStore
 from tests.support import by_itemset, file_stamps, lines_in, purchases_frame, rows_of, write_files
 
@@ -61,7 +64,7 @@ def test_the_smallest_item_of_a_prepared_basket_is_not_taken_for_an_id(spark, lo
 
 def test_a_run_writes_a_folder_per_level_and_overwrites_only_on_request(spark, baskets, tmp_path):
     run = tmp_path / "run"
-    runs.mine_basket_files(spark, baskets, run, 9, 2)
+    runs.mine_basket_files(spark, baskets, run, 9, 2, end_early=True)
     assert written_levels(run) == LEVELS
     assert not (run / "C5").exists()
     with pytest.raises(OutputExistsError):
@@ -70,6 +73,38 @@ def test_a_run_writes_a_folder_per_level_and_overwrites_only_on_request(spark, b
     assert written_levels(run) == {"K1": ["2,4"]}
 
 
+def test_every_folder_is_written_even_after_an_empty_level(spark, baskets, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "count_support", fail)
+    run = tmp_path / "run"
+    assert by_itemset(runs.mine_basket_files(spark, baskets, run, 4, 4)) == {(2,): 4}
+    folders = {folder.name for folder in run.iterdir() if folder.is_dir()}
+    assert folders == {"K1", "K2", "C3", "K3", "C4", "K4"}
+
+
+def test_a_share_of_the_baskets_is_rounded_up(spark, baskets, tmp_path):
+    itemsets = runs.mine_by_share(spark, baskets, tmp_path / "run", 3, Fraction("0.26"))
+    assert written_levels(tmp_path / "run") == LEVELS
+    assert set(rows_of(itemsets, "threshold")) == {(2,)}
+    for share in (0, 1.5):
+        with pytest.raises(ValueError, match="share"):
+            runs.mine_by_share(spark, baskets, tmp_path / "other", 3, share)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+@pytest.mark.parametrize("write", [write_lines, append_lines, restore_files])
+def test_a_line_keeps_its_leading_byte_order_mark(spark, tmp_path, write, partitions):
+    lines = ["\ufeffd,c,1", "\ufeffd,c,2", "\ufeff", "\ufeff\ufeff", "\ta\tb", ""]
+    archive = spark.createDataFrame([("a.csv", line) for line in lines], ["file_name", "line"])
+    write(archive.coalesce(partitions), tmp_path / "out")
+    assert rows_of(read_lines(spark, tmp_path / "out"), "line") == sorted(zip(lines))
+
+
+def test_a_long_file_name_is_restored(spark, tmp_path):
+    rows = [("выгрузка покупок за неделю 2024-01.csv", "d,c,1"), ("x" * 900, "\t"), ("я" * 21, "")]
+    restore_files(spark.createDataFrame(rows, ["file_name", "line"]), tmp_path / "out")
+    assert rows_of(read_lines(spark, tmp_path / "out")) == sorted(rows)
+
+
 @pytest.mark.parametrize(("max_size", "min_count"), [(0, 1), (1, 0)])
 def test_a_run_rejects_limits_below_one(spark, baskets, tmp_path, max_size, min_count):
     with pytest.raises(ValueError, match="at least 1"):
