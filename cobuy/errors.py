@@ -27,6 +27,17 @@ class ConcurrentCommitError(CobuyError):
     """Another writer committed to a table store in the meantime."""
 
 
+class IncompleteErasureError(CobuyError):
+    """The tables are corrected, but erased rows may remain in the superseded folders ``paths``."""
+
+    def __init__(self, paths: list[str]) -> None:
+        self.paths = paths
+        super().__init__(
+            "remove these superseded folders of earlier runs, then repeat the erasure:\n"
+            + "\n".join(paths)
+        )
+
+
 def require_at_least(minimum: int, **arguments: float | None) -> None:
     """Reject any of the named arguments that is set and lies below ``minimum``."""
     for name, value in arguments.items():

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.errors import require_at_least
+from cobuy.errors import IncompleteErasureError, require_at_least
 from cobuy.jobs.basket_table import BASKETS, MONTHS
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets
 from cobuy.operators.growth import mine
 from cobuy.operators.matching import count_support
-from cobuy.plans.joins import join_lookup, union_all
+from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import materialize, stage
 from cobuy.sources.store import TableStore
 
@@ -57,7 +57,12 @@ class ItemsetStore:
         """Delete these customers' baskets, correct the sets and delete those no longer frequent.
 
         Only the erased baskets are counted. Returns the sets stored before, with ``support_after``
-        and whether they were ``kept``. Erasing the same customers again changes nothing.
+        and whether they were ``kept``. Erasing the same customers again changes no table, and
+        finishes a removal that was interrupted.
+
+        Superseded basket files that this application wrote are removed. The library never removes
+        those of other runs; while any remain, this raises ``IncompleteErasureError`` with their
+        paths, after the tables are corrected.
         """
         leaving = stage(customers.select("customer_id").distinct())
         erased = stage(
@@ -79,6 +84,8 @@ class ItemsetStore:
             with self._tables.commit() as update:
                 update.replace_partitions(BASKETS, remaining, MONTHS.label, labels)
                 update.replace(ITEMSETS, corrected)
+        if leftovers := self._tables.purge(BASKETS):
+            raise IncompleteErasureError(leftovers)
         return report
 
     def _extend(self, arrived: DataFrame, labels: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -97,24 +104,24 @@ class ItemsetStore:
     def _recount(self, changed: DataFrame) -> DataFrame:
         """The frequent sets that some changed basket holds; no other support can have changed.
 
-        The search is confined to these sets, so after one pass over the stored baskets its work
-        follows the size of the load. A changed basket takes part twice: as it was, for
-        ``old_support``, and as it is now.
+        Only the changed baskets are mined, each twice: as it is now, and as it was, for the sets'
+        ``gain``. A stored set adds that to its support. The stored baskets are read only for the
+        sets that gained and are not stored yet.
         """
-        keys = list(VISIT_KEYS)
-        unchanged = self.baskets.join(changed.select(keys), keys, "left_anti")
-        versions = union_all(
-            frame.toDF("items", "current", "old_support", "changed")
-            for frame in (
-                unchanged.selectExpr("items", "1", "1", "0"),
-                changed.selectExpr("before", "0", "1", "0"),
-                changed.selectExpr("items", "1", "0", "1"),
+        stored = stage(self.itemsets.selectExpr("itemset", "support AS old_support"))
+
+        def frequent(level: DataFrame) -> DataFrame:
+            known = stage(
+                join_lookup(level, stored, "itemset", "left").where("old_support > 0 OR gain > 0"),
+                unknown=F.expr("count_if(old_support IS NULL)"),
             )
-        )
-        return mine(
-            versions,
-            **self._settings,
-            weight="current",
-            sums=["old_support", "changed"],
-            prune=lambda level: level.where("changed > 0"),
-        ).itemsets.drop("changed")
+            level = known.frame
+            if known.metrics["unknown"]:
+                counted = count_support(self.baskets, level.where("old_support IS NULL"))
+                level = level.join(counted.selectExpr("itemset", "support AS n"), "itemset", "left")
+                level = level.withColumn("old_support", F.expr("coalesce(old_support, n, 0)"))
+            return level.where(F.expr("old_support + gain") >= self._settings["min_count"]).drop("n")
+
+        versions = changed.selectExpr("items", "1 AS gain").union(changed.selectExpr("before", "-1"))
+        mined = mine(versions, 1, self._settings["max_size"], sums=["gain"], prune=frequent)
+        return mined.itemsets.selectExpr("k", "itemset", "old_support + gain AS support", "old_support")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -22,6 +22,12 @@ from cobuy.sources.filesystem import Location
 
 _PARTITION = "partition"
 
+# This many appended folders of one generation are merged into one of the next.
+_MERGED_FOLDERS = 16
+
+# The only data that the store ever removes: folders that this application wrote itself.
+_own_folders: set[str] = set()
+
 
 class Update:
     """The pending changes of one commit. ``notes`` holds small JSON values saved with them."""
@@ -36,17 +42,34 @@ class Update:
         self.manifest["tables"].pop(table, None)
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without rewriting it."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+    def append(
+        self, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows`` to a table.
+
+        Folders merge as the digits of a counter carry. So a table of n batches has about log n
+        folders, and no row is rewritten more often than that. ``fold`` may condense or order the
+        rows that are merged.
+        """
+        parts = self._parts(table, rows)
+        entry = self.manifest["tables"][table]
+        batches = entry["batches"] = entry.get("batches", len(parts)) + 1
+        merged = []
+        while batches % _MERGED_FOLDERS == 0:
+            merged += [(self._root / parts.popitem()[1]).path for _ in range(_MERGED_FOLDERS - 1)]
+            batches //= _MERGED_FOLDERS
+        if merged:
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(*merged).union(rows)
+            rows = fold(rows) if fold else rows.hint("rebalance")
+        folder = self._new_folder(table)
         rows.write.parquet((self._root / folder).path)
-        self._parts(table, rows)[folder] = folder
+        parts[folder] = folder
 
     def replace_partitions(
         self, table: str, rows: DataFrame, label: Column, labels: Iterable[str]
     ) -> None:
         """Swap the partitions named ``labels`` for ``rows``, filed by the expression ``label``."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = self._new_folder(table)
         labelled = rows.withColumn(_PARTITION, label).hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet((self._root / folder).path)
         parts = self._parts(table, rows)
@@ -61,6 +84,11 @@ class Update:
         self.notes[name] = max(known, default=None)
         return self.notes[name]
 
+    def _new_folder(self, table: str) -> str:
+        folder = f"{table}/{uuid.uuid4().hex}"
+        _own_folders.add(folder)
+        return folder
+
     def _parts(self, table: str, rows: DataFrame) -> dict[str, str]:
         entry = {"schema": rows.schema.jsonValue(), "parts": {}}
         return self.manifest["tables"].setdefault(table, entry)["parts"]
@@ -77,7 +105,7 @@ class TableStore:
         self._spark = spark
         self._root = Location(spark, path)
         self._commits = self._root / "_commits"
-        self._own_folders: set[str] = set()
+        self._retired: set[str] = set()
         latest = self._commits.last_name("*.json")
         self._manifest = (
             json.loads((self._commits / latest).read_text())
@@ -125,27 +153,38 @@ class TableStore:
         update.manifest["version"] += 1
         published = self._commits / f"{update.manifest['version']:012d}.json"
         published.publish_text(json.dumps(update.manifest))
-        before, now = _folders_in(self._manifest), _folders_in(update.manifest)
+        # What the commit before this one retired is freed now, when readers have had their time.
+        self._remove_own(self._retired)
+        self._retired = _folders_in(self._manifest) - _folders_in(update.manifest)
         self._manifest = update.manifest
-        # Only folders written by this object are freed, and only after readers had a commit's time.
-        for folder in self._own_folders - before - now:
-            (self._root / folder).remove()
-        self._own_folders = (self._own_folders & (before | now)) | (now - before)
 
     def superseded(self) -> list[str]:
         """The paths of data that no table uses any more, for a retention job to dispose of."""
-        in_use = _folders_in(self._manifest)
-        written = [
-            f"{table}/{name}"
-            for table in self._manifest["tables"]
-            for name in (self._root / table).names()
-        ]
-        unused = []
-        for folder in written:
-            parts = [f"{folder}/{name}" for name in (self._root / folder).names(f"{_PARTITION}=*")]
-            unused += [part for part in parts or [folder] if part not in in_use]
+        unused = (folder for table in self._manifest["tables"] for folder in self._unused(table))
         return [(self._root / folder).path for folder in unused]
 
+    def purge(self, table: str) -> list[str]:
+        """Remove at once the superseded data of a table that this application wrote.
+
+        Returns the superseded paths that other runs wrote, which are their owner's to remove.
+        """
+        self._remove_own(self._unused(table))
+        return [(self._root / folder).path for folder in self._unused(table)]
+
+    def _unused(self, table: str) -> list[str]:
+        in_use, unused = _folders_in(self._manifest), []
+        for name in (self._root / table).names():
+            folder = self._root / table / name
+            parts = [f"/{part}" for part in folder.names(f"{_PARTITION}=*")]
+            whole = [""] if folder.names("{part-*,_temporary}") else []
+            unused += [f"{table}/{name}{part}" for part in parts or whole]
+        return [folder for folder in unused if folder not in in_use]
+
+    def _remove_own(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            if folder.partition(f"/{_PARTITION}=")[0] in _own_folders:
+                (self._root / folder).remove()
+
 
 def _folders_in(manifest: dict[str, Any]) -> set[str]:
     return {part for table in manifest["tables"].values() for part in table["parts"].values()}

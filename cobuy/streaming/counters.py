@@ -26,7 +26,10 @@ TRACKED_PAIRS = "tracked_pairs"
 def track_watch_list(
     baskets: DataFrame, output: str, watched: ItemsetIndex, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep ``supports``: the running support of each watched set that some basket has held."""
+    """Keep ``supports``: the running support of each watched set that some basket has held.
+
+    A restart with another list is refused, since its new sets would lack their earlier baskets.
+    """
 
     def apply_batch(batch: DataFrame, store: TableStore, update: Update) -> None:
         gains = watched.count(batch)
@@ -37,7 +40,7 @@ def track_watch_list(
         )
         update.replace(SUPPORTS, supports)
 
-    return start_store_stream(baskets, output, apply_batch, trigger)
+    return start_store_stream(baskets, output, apply_batch, trigger, watched=watched.fingerprint)
 
 
 def track_heavy_pairs(

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cobuy.errors import require_at_least
-from cobuy.jobs.basket_table import MONTHS
 from cobuy.operators.baskets import VISIT_KEYS, complete_purchases
 from cobuy.plans.expansion import explode_pairs, pair_volume
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
-from cobuy.plans.staging import materialize, stage
+from cobuy.plans.staging import Staged, stage
 from cobuy.sources.store import TableStore, Update
-from cobuy.streaming.sink import UNTIL_CAUGHT_UP, Trigger, add_to_totals, start_store_stream
+from cobuy.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_store_stream
 
 ALERTS = "alerts"
 TRENDING = "trending"
@@ -34,7 +35,7 @@ def alert_on_frequent_pairs(
     require_at_least(1, min_count=min_count)
 
     def apply_batch(batch: DataFrame, store: TableStore, update: Update) -> None:
-        completed = _newly_completed_pairs(batch, store, update)
+        completed = stage(_newly_completed_pairs(batch, store, update)).frame
         gains = stage(completed.groupBy(*_PAIR).agg(F.count("*").alias("support")))
         totals = store.read(_PAIR_TOTALS, empty=gains.frame.schema)
         earlier = join_lookup(totals, gains, _PAIR, "left_semi")
@@ -50,7 +51,7 @@ def alert_on_frequent_pairs(
         )
         earliest = top_per_group(times, "itemset", ["reached_at"], min_count)
         update.append(ALERTS, earliest.where("rank = needed").select("itemset", "reached_at"))
-        add_to_totals(store, update, _PAIR_TOTALS, gains.frame, _fold_counts)
+        update.append(_PAIR_TOTALS, gains.frame, _fold_counts)
 
     return start_store_stream(purchases, output, apply_batch, trigger, min_count=min_count)
 
@@ -88,7 +89,7 @@ def track_trending_pairs(
             join_lookup(totals, gains, _PAIR, "left_semi")
         ).unionByName(join_lookup(listed, gains, _PAIR, "left_anti"))
         update.replace(TRENDING, fold(contenders).where(F.col("score") >= min_score))
-        add_to_totals(store, update, _PAIR_TOTALS, gains.frame, fold)
+        update.append(_PAIR_TOTALS, gains.frame, fold)
 
     return start_store_stream(
         purchases, output, apply_batch, trigger, half_life_days=half_life_days, min_score=min_score
@@ -98,24 +99,25 @@ def track_trending_pairs(
 def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update) -> DataFrame:
     """Record which articles entered which basket, and list the pairs that this batch completed.
 
+    Only the baskets that the batch touches are looked up, and only their new entries are written.
     Returns ``purchase_date, first, second, completed_at``, one row per basket and pair.
     """
-    bought = complete_purchases(batch)
     arrived = stage(
-        bought.selectExpr(*VISIT_KEYS, "article_id", "received_at AS entered_at"),
-        labels=MONTHS.touched,
-        latest_day=F.max(F.unix_date("purchase_date")),
+        complete_purchases(batch)
+        .groupBy(*VISIT_KEYS, "article_id")
+        .agg(F.min("received_at").alias("entered_at")),
+        days=F.collect_set(F.unix_date("purchase_date")),
     )
-    labels = arrived.metrics["labels"]
-    update.raise_note("latest_day", arrived.metrics["latest_day"])
-    stored = store.read(_ENTRIES, labels, empty=arrived.frame.schema)
-    entries = materialize(
+    update.raise_note("latest_day", max(arrived.metrics["days"], default=None))
+    entries = stage(
         arrived.frame.withColumn("is_old", F.lit(False))
-        .unionByName(stored.withColumn("is_old", F.lit(True)))
+        .unionByName(_stored_entries(store, arrived).withColumn("is_old", F.lit(True)))
         .groupBy(*VISIT_KEYS, "article_id")
         .agg(F.min("entered_at").alias("entered_at"), F.bool_or("is_old").alias("is_old"))
-    )
-    update.replace_partitions(_ENTRIES, entries.drop("is_old"), MONTHS.label, labels)
+    ).frame
+    # Merged folders are sorted by date, so that Parquet's statistics skip the days not asked for.
+    new_entries = entries.where("NOT is_old").drop("is_old")
+    update.append(_ENTRIES, new_entries, lambda merged: merged.orderBy(*VISIT_KEYS))
     # New articles sort first, so only they need to be paired with what follows them.
     grown = stage(
         entries.groupBy(*VISIT_KEYS)
@@ -136,5 +138,12 @@ def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update)
     )
 
 
+def _stored_entries(store: TableStore, arrived: Staged) -> DataFrame:
+    days = [date(1970, 1, 1) + timedelta(number) for number in arrived.metrics["days"]]
+    stored = store.read(_ENTRIES, empty=arrived.frame.schema)
+    of_these_days = stored.where(F.col("purchase_date").isin(days))
+    return join_lookup(of_these_days, arrived.select(*VISIT_KEYS), VISIT_KEYS, "left_semi")
+
+
 def _fold_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_PAIR).agg(F.sum("support").alias("support"))

@@ -18,9 +18,6 @@ Trigger = Mapping[str, Any]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# A table of running totals is folded into one folder after this many appended batches.
-_MAX_APPENDED_BATCHES = 16
-
 
 def start_store_stream(
     stream: DataFrame,
@@ -54,20 +51,3 @@ def start_store_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def add_to_totals(
-    store: TableStore,
-    update: Update,
-    table: str,
-    increments: DataFrame,
-    fold: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Append ``increments`` to a table whose rows add up, and now and then ``fold`` it.
-
-    Most batches then write only their own rows, however large the totals have grown.
-    """
-    if len(store.parts(table)) < _MAX_APPENDED_BATCHES:
-        update.append(table, increments)
-    else:
-        update.replace(table, fold(store.read(table).unionByName(increments)))

@@ -10,6 +10,7 @@ from cobuy.errors import require_at_least
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets, complete_purchases
 from cobuy.operators.growth import mine
 from cobuy.plans.staging import materialize, stage
+from cobuy.session import session_defaults
 from cobuy.sources.store import TableStore, Update
 from cobuy.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_store_stream
 
@@ -17,6 +18,13 @@ WINDOW_ITEMS = "window_items"
 WINDOW_BASKETS = "window_baskets"
 WINDOW_ITEMSETS = "window_itemsets"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def track_window_items(
     purchases: DataFrame,
@@ -28,7 +36,8 @@ def track_window_items(
     """Keep ``window_items``: the frequent articles of the ``weeks`` weeks from every Monday.
 
     Spark's state store drops an article that its basket already holds and keeps the running counts.
-    There is no watermark, since a row counts however late it is; use the RocksDB state store.
+    There is no watermark, since a row counts however late it is. That state grows with history, so
+    it is kept in RocksDB, on disk, unless the session names another provider.
     """
     require_at_least(1, weeks=weeks, min_count=min_count)
     keys = ["window_start", "article_id"]
@@ -55,9 +64,10 @@ def track_window_items(
         )
         update.replace_partitions(WINDOW_ITEMS, upserted, label, labels)
 
-    return start_store_stream(
-        changed_counts, output, apply_batch, trigger, "update", weeks=weeks, min_count=min_count
-    )
+    with session_defaults(purchases.sparkSession, _STATE_ON_DISK):
+        return start_store_stream(
+            changed_counts, output, apply_batch, trigger, "update", weeks=weeks, min_count=min_count
+        )
 
 
 def track_latest_itemsets(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from cobuy.errors import RunMismatchError
+from cobuy.errors import IncompleteErasureError, RunMismatchError
 from cobuy.jobs.basket_table import BASKETS, merge_purchases
 from cobuy.jobs.daily_pairs import backfill_daily_pairs, build_daily_pairs, read_daily_pairs
 from cobuy.jobs.itemset_store import ItemsetStore
@@ -75,6 +77,57 @@ def test_erasing_customers_equals_never_having_seen_them(spark, tmp_path):
     assert file_stamps(tmp_path) == files
 
 
+def customers_on_disk(folder) -> set[str]:
+    tables = (pq.read_table(path, partitioning=None) for path in folder.rglob("*.parquet"))
+    return {row.get("customer_id") for table in tables for row in table.to_pylist()}
+
+
+@pytest.fixture
+def erase(spark, tmp_path):
+    """A store that was loaded twice, and a way to erase one customer from it, newly opened."""
+    for seed in (3, 4):
+        load = purchases_frame(spark, random_visits(seed))
+        ItemsetStore(spark, tmp_path, min_count=9, max_size=2).add_purchases(load, str(seed))
+    leaving = spark.createDataFrame([("c0",)], ["customer_id"])
+    return lambda: ItemsetStore(spark, tmp_path, min_count=9, max_size=2).erase_customers(leaving)
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_file_behind(erase, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("the cluster went away")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(TableStore, "purge", stop)
+        erase()
+    assert "c0" in customers_on_disk(tmp_path)
+    erase()
+    assert customers_on_disk(tmp_path) & {"c0", "c1"} == {"c1"}
+    files = file_stamps(tmp_path)
+    erase()
+    assert file_stamps(tmp_path) == files
+
+
+def test_files_of_earlier_runs_are_named_until_they_are_gone(erase, tmp_path, monkeypatch):
+    monkeypatch.setattr("cobuy.sources.store._own_folders", set())
+    with pytest.raises(IncompleteErasureError) as failure:
+        erase()
+    for path in failure.value.paths:
+        shutil.rmtree(path)
+    erase()
+    assert customers_on_disk(tmp_path) & {"c0", "c1"} == {"c1"}
+
+
+def test_appended_batches_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cobuy.sources.store._MERGED_FOLDERS", 3)
+    store, folders = TableStore(spark, tmp_path), []
+    for number in range(10):
+        with store.commit() as update:
+            update.append("log", spark.range(number, number + 1))
+        folders.append(len(store.parts("log")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(store.read("log")) == [(number,) for number in range(10)]
+
+
 def test_a_backfill_replaces_only_the_days_that_received_rows(spark, tmp_path):
     table = tmp_path / "pairs"
     early = [(0, "a", [1, 2]), (0, "b", [2, 1, 1]), (1, "a", [1, 2]), (2, "a", [4])]

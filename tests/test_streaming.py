@@ -16,7 +16,7 @@ from cobuy.jobs.basket_table import BASKETS
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.sources.lines import stream_lines
 from cobuy.sources.store import TableStore, Update
-from cobuy.streaming import counters, ingest, pairs, sink, windows
+from cobuy.streaming import counters, ingest, pairs, windows
 from cobuy.streaming.replay import replay_rows, split_by_hash, split_by_time
 from tests.support import (
     baskets_frame,
@@ -25,6 +25,7 @@ from tests.support import (
     by_itemset,
     count_subsets,
     day,
+    file_stamps,
     itemsets_frame,
     purchases_frame,
     random_baskets,
@@ -41,8 +42,8 @@ VISITS = [
 
 
 @pytest.fixture(autouse=True)
-def fold_totals_early(monkeypatch):
-    monkeypatch.setattr(sink, "_MAX_APPENDED_BATCHES", 2)
+def merge_folders_early(monkeypatch):
+    monkeypatch.setattr("cobuy.sources.store._MERGED_FOLDERS", 3)
 
 
 @pytest.fixture
@@ -105,7 +106,7 @@ def test_baskets_take_rows_within_the_grace_and_set_the_rest_aside(replay_visits
     assert store.read(ingest.TOO_LATE).count() == too_late > 0
 
 
-def test_window_supports_count_a_basket_once_across_batches(replay_visits):
+def test_window_supports_count_a_basket_once_across_batches(replay_visits, tmp_path):
     store = replay_visits(windows.track_window_items, weeks=2, min_count=5)
     counts = Counter(
         (day(bought // 7 * 7 - back), article)
@@ -115,6 +116,7 @@ def test_window_supports_count_a_basket_once_across_batches(replay_visits):
     )
     expected = sorted((*key, count) for key, count in counts.items() if count >= 5)
     assert rows_of(store.read(windows.WINDOW_ITEMS)) == expected
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoint/offsets/0").read_text()
 
 
 def test_only_the_latest_window_is_mined_and_kept(replay_visits):
@@ -146,6 +148,20 @@ def test_an_alert_carries_the_time_when_the_threshold_was_reached(replay_visits,
     }
 
 
+def test_a_small_batch_writes_only_its_own_entries(spark, tmp_path):
+    def start(feed):
+        stamps.append(file_stamps(tmp_path / "entries"))
+        return pairs.alert_on_frequent_pairs(feed, str(tmp_path), min_count=9)
+
+    stamps, late = [], (0, "late", [1, 2, 3], 99)
+    deliveries = [[*VISITS, (0, "late", [1, 2])], [late]]
+    replay_rows([purchases_frame(spark, visits) for visits in deliveries], start)
+    files = file_stamps(tmp_path / "entries")
+    assert stamps[1].items() <= files.items()
+    added = [str(path) for path in files.keys() - stamps[1].keys() if path.suffix == ".parquet"]
+    assert rows_of(spark.read.parquet(*added), "customer_id", "article_id") == [("late", 3)]
+
+
 @pytest.mark.parametrize("deliveries", [1, 5])
 def test_trending_scores_do_not_depend_on_batches(replay_visits, deliveries):
     baskets, scores = baskets_of(VISITS), Counter()
@@ -168,6 +184,9 @@ def test_watched_supports_add_up_over_batches(spark, tmp_path):
     truth = count_subsets(baskets, 3)
     supports = TableStore(spark, tmp_path).read(counters.SUPPORTS)
     assert by_itemset(supports) == {(0, 1): truth[0, 1], (0, 1, 3): truth[0, 1, 3]}
+    other = ItemsetIndex(itemsets_frame(spark, [*listed, (1, 3)]))
+    with pytest.raises(RunMismatchError):
+        replay_rows(deliveries, partial(counters.track_watch_list, output=tmp_path, watched=other))
 
 
 def test_heavy_pairs_forget_rare_ones_and_still_catch_a_late_riser(spark, tmp_path):
