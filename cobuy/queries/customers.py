@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.functions.itemsets import comma_joined
 from cobuy.operators import journeys, segments
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets
-from cobuy.operators.mining import frequent_itemsets
+from cobuy.operators.lookalikes import lookalike_customers
+from cobuy.operators.promotions import promotion_lift
 from cobuy.queries.tables import as_text, table, visit_baskets
 
 STORE, ONLINE = 1, 2
@@ -44,6 +47,18 @@ def pair_selling_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(segments.selling_seasons(visit_baskets(spark, data_dir), min_weekly_count=3))
 
 
+def promotion_lift_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets that sell together more often while one of their articles has a planned discount."""
+    baskets, promotions = visit_baskets(spark, data_dir), table(spark, data_dir, "promotions")
+    return as_text(promotion_lift(baskets, promotions, min_count=20, max_size=3))
+
+
+def lookalike_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customers who share at least five articles, and half of all that either bought."""
+    purchases = table(spark, data_dir, "purchases")
+    return lookalike_customers(purchases, min_shared=5, min_similarity=Fraction(1, 2))
+
+
 def customer_history_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that the same people own, even if bought on different days."""
     purchases = table(spark, data_dir, "purchases")
@@ -58,8 +73,8 @@ def repeat_purchase_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopping_trip_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of shopping trips: purchases at most three days apart."""
-    trips = journeys.trip_baskets(table(spark, data_dir, "purchases"), max_gap_days=3)
-    return as_text(frequent_itemsets(trips, min_count=20, max_size=3))
+    purchases = table(spark, data_dir, "purchases")
+    return as_text(journeys.trip_itemsets(purchases, max_gap_days=3, min_count=20, max_size=3))
 
 
 def sequential_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,39 @@ SELECT s.item AS from_article, h.item AS to_article, count(*) AS support,
        count(*) / n AS confidence, avg(gap) AS mean_gap_days
 FROM starts s JOIN holdings h ON h.basket = s.next
 GROUP BY s.item, h.item, n HAVING support >= 20"""
+
+PROMOTION_LIFT_ITEMSETS_SQL = f"""
+WITH RECURSIVE {VISITS}, {mined(20, 3)},
+traffic AS (SELECT purchase_date, count(*) AS baskets FROM visits GROUP BY ALL),
+promoted AS (
+    SELECT DISTINCT itemset, purchase_date, baskets
+    FROM (SELECT itemset, unnest(itemset) AS article_id FROM frequent WHERE k > 1)
+    JOIN promotions USING (article_id)
+    JOIN traffic ON purchase_date BETWEEN first_day AND coalesce(last_day, purchase_date)
+    WHERE discount > 0
+),
+compared AS (
+    SELECT itemset, count(baskets) AS promoted_support, count(*) - count(baskets) AS regular_support
+    FROM held JOIN visits USING (basket) LEFT JOIN promoted USING (itemset, purchase_date)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, promoted_support / n AS on_offer,
+           regular_support / nullif((SELECT count(*) FROM visits) - n, 0) AS otherwise
+    FROM compared JOIN (SELECT itemset, sum(baskets) AS n FROM promoted GROUP BY ALL) USING (itemset)
+)
+SELECT len(itemset)::INT AS k, {ITEMSET}, promoted_support, regular_support,
+       on_offer / nullif(otherwise, 0) AS lift
+FROM shares WHERE on_offer > otherwise"""
+
+LOOKALIKE_SHOPPERS_SQL = f"""
+WITH {VISITS},
+owned AS (
+    SELECT *, count(*) OVER (PARTITION BY customer_id) AS width
+    FROM (SELECT DISTINCT customer_id, article_id FROM bought)
+)
+SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, count(*) AS shared,
+       shared / (a.width + b.width - shared) AS similarity
+FROM owned a JOIN owned b ON a.article_id = b.article_id AND a.customer_id < b.customer_id
+GROUP BY a.customer_id, b.customer_id, a.width, b.width
+HAVING shared >= 5 AND similarity >= 0.5"""

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
+from fractions import Fraction
 from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from cobuy.learning.tastes import recommend_by_taste
 from cobuy.operators import journeys, segments
 from cobuy.operators.baskets import build_baskets
+from cobuy.operators.lookalikes import lookalike_customers
+from cobuy.operators.promotions import promotion_lift
+from cobuy.plans.staging import stage
 from tests.support import (
     baskets_of,
     brute_force_itemsets,
@@ -123,3 +129,59 @@ def test_next_visit_rules_equal_brute_force(spark, either_plan):
         if len(days) >= 4
     ]
     assert rows_of(journeys.next_visit_rules(purchases_frame(spark, VISITS), 4)) == expected
+
+
+def test_repeat_purchases_equal_brute_force(spark):
+    expected = {}
+    for itemset, support in brute_force_itemsets(baskets_of(VISITS).values(), 3, 3).items():
+        days = [[d for d, held in own if set(itemset) <= held] for own in HISTORIES.values()]
+        gaps = [later - earlier for own in days for earlier, later in pairwise(own)]
+        mean_gap = pytest.approx(sum(gaps) / len(gaps)) if gaps else None
+        expected[itemset] = support, sum(map(bool, days)), sum(len(d) > 1 for d in days), mean_gap
+    repeats = journeys.repeat_purchases(purchases_frame(spark, VISITS), 3, 3)
+    assert by_itemset(repeats, *repeats.columns[2:]) == expected
+
+
+def test_a_customer_who_owns_the_whole_catalogue_is_never_one_row(spark, monkeypatch):
+    def measuring(frame, **metrics):
+        staged = stage(frame, **metrics)
+        tails.append(staged.metrics.get("longest", 0))
+        return staged
+
+    tails = []
+    monkeypatch.setattr("cobuy.operators.growth.stage", measuring)
+    endless_trip = [(number, "trade", range(50 * number, 50 * number + 50)) for number in range(100)]
+    purchases = purchases_frame(spark, VISITS + endless_trip)
+    histories = [set().union(*(held for _, held in own)) for own in HISTORIES.values()]
+    owned = journeys.history_itemsets(purchases, 4, 3)
+    assert by_itemset(owned, "customers") == brute_force_itemsets([*histories, range(9)], 4, 3)
+    trips = [*baskets_of(VISITS).values(), range(9)]
+    assert by_itemset(journeys.trip_itemsets(purchases, 1, 4, 3)) == brute_force_itemsets(trips, 4, 3)
+    assert rows_of(journeys.sequential_patterns(purchases, 4)) == rows_of(
+        journeys.sequential_patterns(purchases_frame(spark, VISITS), 4)
+    )
+    assert recommend_by_taste(purchases, day(200), 2, best_sellers_left_out=0).count() == 24
+    assert 0 < max(tails) <= 8
+
+
+def test_lookalikes_equal_comparing_all_customers(spark, either_plan):
+    rng = random.Random(4)
+    owned = {f"c{n}": {0, *rng.sample(range(n % 5, n % 5 + 14), n % 13)} for n in range(120)}
+    expected = [
+        (a, b, len(owned[a] & owned[b]), len(owned[a] & owned[b]) / len(owned[a] | owned[b]))
+        for a, b in combinations(sorted(owned), 2)
+    ]
+    purchases = purchases_frame(spark, [(number, *own) for own in owned.items() for number in (0, 1)])
+    found = lookalike_customers(purchases, 3, Fraction(1, 2))
+    assert rows_of(found) == [row for row in expected if row[2] >= 3 and row[3] >= 0.5]
+
+
+def test_overlapping_promotions_count_once_and_void_ones_never(spark):
+    visits = [(0, "a", [1, 2]), (0, "b", [1, 2]), (1, "a", [1, 2]), (1, "b", [9])]
+    visits += [(2, "a", [1, 2, 5, 6]), (2, "b", [3, 4, 5, 6]), (3, "a", [3, 4]), (3, "b", [9])]
+    offers = [(1, day(0), day(1), 10), (2, day(-5), day(0), 10), (3, day(2), None, 150)]
+    offers += [(1, day(3), day(2), 10), (1, None, day(3), 10), (2, day(2), day(3), 0)]
+    offers += [(5, day(-1), None, 10)]
+    promotions = spark.createDataFrame(offers, ["article_id", "first_day", "last_day", "discount"])
+    lifted = promotion_lift(build_baskets(purchases_frame(spark, visits)), promotions, 2, 3)
+    assert rows_of(lifted) == [(2, [1, 2], 3, 1, 3.0), (2, [3, 4], 2, 0, None)]
