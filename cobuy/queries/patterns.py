@@ -89,9 +89,9 @@ def labelled_itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets that describe the checkouts compactly, each saving over 500 bits."""
+    """The frequent sets that describe the checkouts compactly, each saving over 200 bits."""
     checkouts = table(spark, data_dir, "checkouts")
-    return as_text(summarize_baskets(checkouts, min_count=20, min_bits=500))
+    return as_text(summarize_baskets(checkouts, min_count=20, min_bits=200))
 
 
 def style_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,7 +179,7 @@ def test_summary_is_small_and_its_sets_barely_overlap(spark, tables):
     sql = f"WITH RECURSIVE {CHECKOUTS}, {mined(20)} SELECT {ITEMSET}, support FROM frequent"
     assert {(row.itemset, row.support) for row in rows} <= set(fetch(tables, sql))
     assert [row.rank for row in rows] == list(range(1, len(rows) + 1))
-    assert len(rows) >= 20 and rows[-1].bits_saved > 500
+    assert len(rows) >= 20 and rows[-1].bits_saved > 200
     assert [row.bits_saved for row in rows] == sorted((r.bits_saved for r in rows), reverse=True)
     items = [item for row in rows for item in row.itemset.split(",")]
     assert len(set(items)) >= 0.5 * len(items)
