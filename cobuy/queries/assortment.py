@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cobuy.operators.affinity import pair_statistics, strong_pairs
@@ -9,6 +11,7 @@ from cobuy.operators.communities import find_communities
 from cobuy.operators.coverage import covering_items
 from cobuy.operators.mining import frequent_pairs
 from cobuy.operators.network import connected_families, page_rank
+from cobuy.operators.warehouses import assign_warehouses
 from cobuy.queries.tables import visit_baskets
 
 MIN_SHARED_BASKETS = 20
@@ -35,6 +38,12 @@ def covering_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_article(covering_items(visit_baskets(spark, data_dir), picks=20))
 
 
+def assign_articles_to_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock each article in one of four warehouses, so that baskets ship in few parcels."""
+    baskets = visit_baskets(spark, data_dir)
+    return _by_article(assign_warehouses(baskets, warehouses=4, max_share=Fraction("0.275")))
+
+
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = frequent_pairs(visit_baskets(spark, data_dir), MIN_SHARED_BASKETS)
     return pairs.selectExpr("get(itemset, 0) AS item", "get(itemset, 1) AS partner", "support")
