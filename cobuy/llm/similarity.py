@@ -5,8 +5,9 @@
    and each keeps its rarest ones, which still include one of every partner.
 3. Each node is verified against one central node of its signatures. That joins a group of near
    copies, however large, with one comparison per member.
-4. Nodes that share a signature but are not joined yet are verified too, unless too few of their
-   shingles occur outside their own star. No link that would connect two groups is lost.
+4. Nodes that share a signature but are not joined yet are compared exactly, in tiles of bounded
+   size, unless too few of their shingles occur outside their own star. A tile reports one link per
+   merger, so pairs are never listed and no link that would connect two groups is lost.
 """
 
 from __future__ import annotations
@@ -19,15 +20,10 @@ from pyspark.sql import functions as F
 from cobuy.errors import require_at_least
 from cobuy.llm.arrays import binary_array, flat_bytes, list_array, mix, ranges, run_bounds
 from cobuy.llm.components import connected_components
+from cobuy.llm.overlaps import links_in_circles
 from cobuy.llm.signatures import PartEnum, shingle_sets
-from cobuy.llm.workers import (
-    Batches,
-    map_batches,
-    quoted,
-    task_count,
-    text_chunks,
-    with_text_columns,
-)
+from cobuy.llm.workers import quoted, task_count, text_chunks, with_text_columns
+from cobuy.plans.arrow_tasks import Batches, map_batches
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import Staged, stage, stage_with_ids
@@ -104,8 +100,8 @@ def _grouped_rows(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     sets = _sets_of(postings.frame, nodes, texts, width)
 
     stars = stage(_verified(_central_pairs(postings.frame), sets, scheme.percent))
-    others = _pairs_across_stars(postings.frame, stars, sets, scheme.percent)
-    roots = connected_components(stars.frame.union(_verified(others, sets, scheme.percent)))
+    circles = _open_circles(postings.frame, stars, sets, scheme.percent)
+    roots = connected_components(stars.frame.union(links_in_circles(circles, sets, scheme.percent)))
     for used in (postings, sets, stars):
         used.release()
 
@@ -286,8 +282,8 @@ def _verified(pairs: DataFrame, sets: Staged, percent: int) -> DataFrame:
     )
 
 
-def _pairs_across_stars(postings: DataFrame, stars: Staged, sets: Staged, percent: int) -> DataFrame:
-    """The pairs with a common signature that could link two different stars.
+def _open_circles(postings: DataFrame, stars: Staged, sets: Staged, percent: int) -> Staged:
+    """The nodes that could link two stars, by ``circle``: the main star of a signature of theirs.
 
     Such a link can only consist of shingles that occur in both stars. Their number bounds the size
     of a node's partners, which rules out nodes that merely quote a common passage, and near copies
@@ -316,12 +312,10 @@ def _pairs_across_stars(postings: DataFrame, stars: Staged, sets: Staged, percen
         .withColumn("largest", F.expr(f"count * {100 + percent} div {percent} - size"))
     ).frame
 
-    groups = in_several_stars(entries, "signature", "min(size) AS smallest", "mode(star) AS main")
-    entries = stage(join_lookup(entries, groups, "signature").where("largest >= smallest")).frame
-    mine, theirs = entries.where("star != main").alias("a"), entries.alias("b")
-    fits = "(b.star = b.main OR b.star < a.star) AND a.size <= b.largest AND b.size <= a.largest"
-    return (
-        mine.join(theirs.hint("merge"), F.expr(f"a.signature = b.signature AND {fits}"))
-        .selectExpr("least(a.node, b.node) AS node", "greatest(a.node, b.node) AS other")
-        .distinct()
+    by_star = entries.groupBy("signature", "star").agg(
+        F.count("*").alias("nodes"), F.min("size").alias("size")
     )
+    main_star = "max(struct(nodes, star)).star AS circle"
+    signatures = in_several_stars(by_star, "signature", "min(size) AS smallest", main_star)
+    members = join_lookup(entries, signatures, "signature").where("largest >= smallest")
+    return stage(members.select("circle", "node", "star", "size").distinct())
