@@ -119,9 +119,13 @@ class ItemsetStore:
             if known.metrics["unknown"]:
                 counted = count_support(self.baskets, level.where("old_support IS NULL"))
                 level = level.join(counted.selectExpr("itemset", "support AS n"), "itemset", "left")
-                level = level.withColumn("old_support", F.expr("coalesce(old_support, n, 0)"))
-            return level.where(F.expr("old_support + gain") >= self._settings["min_count"]).drop("n")
+                old_support = F.expr("coalesce(old_support, n, 0)")
+                level = level.withColumn("old_support", old_support).drop("n")
+            return level.where(F.expr("old_support + gain") >= self._settings["min_count"])
 
-        versions = changed.selectExpr("items", "1 AS gain").union(changed.selectExpr("before", "-1"))
+        now = changed.selectExpr("items", "1 AS gain")
+        versions = now.union(changed.selectExpr("before", "-1"))
         mined = mine(versions, 1, self._settings["max_size"], sums=["gain"], prune=frequent)
-        return mined.itemsets.selectExpr("k", "itemset", "old_support + gain AS support", "old_support")
+        return mined.itemsets.selectExpr(
+            "k", "itemset", "old_support + gain AS support", "old_support"
+        )

@@ -2,7 +2,7 @@
 
 The model is a table with one row per item: its expected number of uses in each theme. A training
 pass joins it to all baskets, infers each basket's themes by collapsed variational updates
-(Asuncion et al., 2009), and adds the outcome up per item. Only the themes' totals leave the cluster.
+(Asuncion et al., 2009), and adds the outcome up per item. Only each theme's total is collected.
 """
 
 from __future__ import annotations
@@ -109,8 +109,8 @@ def _infer(
 def _uses_per_item(batch: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
     items = batch["entries"].flatten().field("item").dictionary_encode()
     codes = items.indices.to_numpy()
-    uses = np.stack([np.bincount(codes, theme) for theme in shares.T], 1)
-    return pa.record_batch({"item": items.dictionary, "n": np.bincount(codes), "uses": _lists(uses)})
+    uses = _lists(np.stack([np.bincount(codes, theme) for theme in shares.T], 1))
+    return pa.record_batch({"item": items.dictionary, "n": np.bincount(codes), "uses": uses})
 
 
 def _mix_per_basket(batch: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:

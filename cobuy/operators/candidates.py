@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import collect_in_order, one_item_fewer
-from cobuy.plans.expansion import explode_pairs, pairs_in_groups
+from cobuy.plans.expansion import explode_pairs, pair_volume, pairs_in_groups
 from cobuy.plans.joins import join_lookup
+from cobuy.plans.limits import EXPANSION_ROWS
 from cobuy.plans.staging import Staged, stage
 
 
@@ -35,7 +36,12 @@ def generate_candidates(frequent: DataFrame, size: int | None = None) -> DataFra
         .agg(F.collect_list("last").alias("lasts"))
         .where("size(lasts) > 1")
     )
-    candidates = _joined(explode_pairs(siblings, "lasts", "first", "second"))
+    # Few sets make few pairs. Many are measured first, to deal their pairs over enough tasks.
+    expected_pairs = known.rows**1.5
+    if expected_pairs > EXPANSION_ROWS.get(frequent.sparkSession):
+        measured = stage(siblings, pairs=pair_volume("lasts"))
+        siblings, expected_pairs = measured.frame, measured.metrics["pairs"]
+    candidates = _joined(explode_pairs(siblings, "lasts", "first", "second", expected_pairs))
     for subset in _unchecked_subsets(known):
         candidates = join_lookup(
             candidates.withColumn("subset", subset), known, "subset", "left_semi"

@@ -18,7 +18,9 @@ from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import materialize, stage
 
 
-def lookalike_customers(purchases: DataFrame, min_shared: int, min_similarity: Fraction) -> DataFrame:
+def lookalike_customers(
+    purchases: DataFrame, min_shared: int, min_similarity: Fraction
+) -> DataFrame:
     """``customer_a < customer_b`` with the articles ``shared`` and their Jaccard ``similarity``."""
     require_at_least(2, min_shared=min_shared)
     if not 0 < min_similarity <= 1:

@@ -87,7 +87,7 @@ class ItemsetIndex:
         )
 
     def _merged_matches(self, baskets: DataFrame) -> DataFrame:
-        """The other columns, ``itemset``, and for how many ``_copies`` of a basket the row stands."""
+        """The other columns, ``itemset``, and the ``_copies`` of a basket that a row stands for."""
         others = [name for name in baskets.columns if name != "items"]
         long_enough = baskets.where(F.size("items") >= self._prefixes.metrics["shortest"])
         narrow, wide = split_by_width(long_enough, "items")

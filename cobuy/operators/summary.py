@@ -24,8 +24,8 @@ from cobuy.plans.staging import Staged, stage, stage_with_ids
 def summarize_baskets(baskets: DataFrame, min_count: int, min_bits: float = 0) -> DataFrame:
     """The greedy choice of sets, for as long as the best one saves more than ``min_bits``.
 
-    Returns ``rank, k, itemset, support``; ``usage``, the baskets in which a set covers items that no
-    earlier one did; and ``bits_saved`` by that.
+    Returns ``rank, k, itemset, support``; ``usage``, the baskets in which a set covers items that
+    no earlier one did; and ``bits_saved`` by that.
 
     Savings only ever fall. So a set that beats every set competing with it for an item of some
     basket is sure to be chosen with its present saving, and all such sets are taken at once.

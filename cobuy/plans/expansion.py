@@ -82,11 +82,15 @@ def explode_subsets(frame: DataFrame, column: str, size: int, output: str) -> Da
         return singles.withColumn(output, F.array("_item")).drop("_item")
     picks = [f"_pick_{index}" for index in range(size)]
     narrow, wide = split_by_width(frame.where(F.size(column) >= size), column)
+    volume = f"ifnull(sum(pow(size({column}), {size})), 0) / {math.factorial(size)}D"
+    measured = stage(wide, subsets=F.expr(volume))
+    wide, expected = measured.frame, measured.metrics["subsets"]
+    tasks = _expansion_tasks(frame.sparkSession, expected)
     for pick in picks[:-2]:
         narrow = _pick_one(narrow, column, pick)
-        wide = _pick_one(wide.repartition(_expansion_tasks(frame.sparkSession)), column, pick)
+        wide = _pick_one(wide.repartition(tasks), column, pick)
     subsets = pairs_in_place(narrow, column, *picks[-2:]).unionByName(
-        pairs_in_tiles(wide, column, *picks[-2:])
+        pairs_in_tiles(wide, column, *picks[-2:], expected)
     )
     return subsets.withColumn(output, F.array(*picks)).drop(*picks)
 

@@ -151,7 +151,8 @@ compared AS (
 shares AS (
     SELECT *, promoted_support / n AS on_offer,
            regular_support / nullif((SELECT count(*) FROM visits) - n, 0) AS otherwise
-    FROM compared JOIN (SELECT itemset, sum(baskets) AS n FROM promoted GROUP BY ALL) USING (itemset)
+    FROM compared
+    JOIN (SELECT itemset, sum(baskets) AS n FROM promoted GROUP BY ALL) USING (itemset)
 )
 SELECT len(itemset)::INT AS k, {ITEMSET}, promoted_support, regular_support,
        on_offer / nullif(otherwise, 0) AS lift

@@ -39,7 +39,7 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None) -
 
 def _load(spark: SparkSession, reader, path: str) -> DataFrame:
     if Location(spark, path).last_name("file_name=*"):
-        schema, line = "value STRING, file_name STRING", "substring(value, instr(value, chr(9)) + 1)"
+        schema, line = "value STRING, file_name STRING", "substr(value, instr(value, chr(9)) + 1)"
         name = "coalesce(nullif(substring_index(value, chr(9), 1), ''), file_name, '')"
     else:
         schema, line = "value STRING", "value"
@@ -60,7 +60,7 @@ def append_lines(lines: DataFrame, path: str) -> None:
 
 
 def _text_writer(lines: DataFrame) -> DataFrameWriter:
-    """Readers drop one byte-order mark from a file, so add one where the text starts with U+FEFF."""
+    """Readers drop a file's byte-order mark, so add one where the text starts with U+FEFF."""
     line = F.col("line")
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)

@@ -150,13 +150,13 @@ def test_a_customer_who_owns_the_whole_catalogue_is_never_one_row(spark, monkeyp
 
     tails = []
     monkeypatch.setattr("cobuy.operators.growth.stage", measuring)
-    endless_trip = [(number, "trade", range(50 * number, 50 * number + 50)) for number in range(100)]
+    endless_trip = [(n, "trade", range(50 * n, 50 * n + 50)) for n in range(100)]
     purchases = purchases_frame(spark, VISITS + endless_trip)
     histories = [set().union(*(held for _, held in own)) for own in HISTORIES.values()]
     owned = journeys.history_itemsets(purchases, 4, 3)
     assert by_itemset(owned, "customers") == brute_force_itemsets([*histories, range(9)], 4, 3)
-    trips = [*baskets_of(VISITS).values(), range(9)]
-    assert by_itemset(journeys.trip_itemsets(purchases, 1, 4, 3)) == brute_force_itemsets(trips, 4, 3)
+    on_trips = brute_force_itemsets([*baskets_of(VISITS).values(), range(9)], 4, 3)
+    assert by_itemset(journeys.trip_itemsets(purchases, 1, 4, 3)) == on_trips
     assert rows_of(journeys.sequential_patterns(purchases, 4)) == rows_of(
         journeys.sequential_patterns(purchases_frame(spark, VISITS), 4)
     )
@@ -171,7 +171,7 @@ def test_lookalikes_equal_comparing_all_customers(spark, either_plan):
         (a, b, len(owned[a] & owned[b]), len(owned[a] & owned[b]) / len(owned[a] | owned[b]))
         for a, b in combinations(sorted(owned), 2)
     ]
-    purchases = purchases_frame(spark, [(number, *own) for own in owned.items() for number in (0, 1)])
+    purchases = purchases_frame(spark, [(n, *own) for own in owned.items() for n in (0, 1)])
     found = lookalike_customers(purchases, 3, Fraction(1, 2))
     assert rows_of(found) == [row for row in expected if row[2] >= 3 and row[3] >= 0.5]
 

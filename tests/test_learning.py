@@ -49,10 +49,10 @@ def test_recommendations_do_not_depend_on_the_first_floor(spark):
     visits = [(n % 9, f"c{n}", rng.sample(range(n % 30, n % 30 + 9), n % 7)) for n in range(300)]
     purchases = purchases_frame(spark, [*visits, (0, "all", range(40)), (0, "most", range(36))])
     every_step, searched = (
-        rows_of(recommend_by_taste(purchases, day(9), 3, best_sellers_left_out=1, first_floor=floor))
+        recommend_by_taste(purchases, day(9), 3, best_sellers_left_out=1, first_floor=floor)
         for floor in (0, 0.05)
     )
-    assert searched == every_step and len(every_step) > 700
+    assert rows_of(searched) == rows_of(every_step) and every_step.count() > 700
 
 
 def test_vectors_separate_the_two_worlds(spark, either_plan):

@@ -133,7 +133,7 @@ def test_revenues_equal_brute_force(spark, either_plan):
     price = F.expr("CAST(article_id * abs(article_id) AS DECIMAL(9, 2))")
     purchases = purchases_frame(spark, visits).withColumn("price", price)
     rich = variants.revenue_itemsets(purchases, Decimal(1200), 4)
-    assert by_itemset(rich, "revenue") == {s: total for s, total in revenues.items() if total >= 1200}
+    assert by_itemset(rich, "revenue") == {s: n for s, n in revenues.items() if n >= 1200}
 
 
 def test_cheap_articles_of_a_rich_wide_basket_are_not_combined(spark):
