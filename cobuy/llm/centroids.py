@@ -58,8 +58,8 @@ def _balanced_split(members: np.ndarray, ways: int, random: np.random.Generator)
         squares = squared_distances(members, centres)
         labels = (squares + prices).argmin(1)
         sizes = np.bincount(labels, minlength=ways)
+        farthest = members[squares.min(1).argmax()]
         for label in range(ways):
-            farthest = members[squares.min(1).argmax()] if not sizes[label] else None
             centres[label] = members[labels == label].mean(0) if sizes[label] else farthest
         gap = np.median(np.diff(np.partition(squares, 1)[:, :2]))
         prices += 0.5 * gap * np.clip(sizes * ways / len(members) - 1, -1, 1)
@@ -85,7 +85,7 @@ class CentroidGraph:
         return cls(centroids, [np.array(sorted(row), np.int32) for row in links])
 
     def search(self, query: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: the ``width`` nearest centroids found and their distances, in order."""
+        """The ``width`` nearest centroids that best-first search finds, and their distances."""
         unseen = np.ones(len(self.centroids), bool)
         frontier: list[tuple[float, int]] = [(0.0, 0)]
         best: list[tuple[float, int]] = []
@@ -95,7 +95,7 @@ class CentroidGraph:
                 break
             fresh = self.links[node][unseen[self.links[node]]]
             unseen[fresh] = False
-            distances = np.linalg.norm(self.centroids[fresh] - query, axis=1) if len(fresh) else fresh
+            distances = np.linalg.norm(self.centroids[fresh] - query, axis=1)
             for distance, other in zip(distances.tolist(), fresh.tolist()):
                 if len(best) < width or distance < -best[0][0]:
                     heapq.heappush(frontier, (distance, other))

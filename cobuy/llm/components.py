@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> Staged:
     """
     links = _descending(edges)
     while True:
-        ends = links.frame.selectExpr("inline(array(struct(node, root), struct(root AS node, root)))")
+        ends = links.frame.selectExpr("explode(array(node, root)) AS node", "root")
         parents = stage(
             ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("degree")),
             unsettled=F.expr("count_if(parent < node AND degree > 1)"),

@@ -175,7 +175,9 @@ def _backward_trie(pieces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     return children, piece_at
 
 
-def _split_units(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _split_units(
+    vocabulary: Vocabulary, texts: pa.Array
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     content, bounds = flat_bytes(texts)
     cuts = np.ones(len(content) + 1, bool)
     cuts[1:-1] = ~vocabulary.joinable.take(content[:-1].astype(np.uint16) << 8 | content[1:])

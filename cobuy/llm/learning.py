@@ -6,6 +6,13 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DRAWS = 1 << 52
+
+
+def draw(seed: int, *columns: str) -> Column:
+    """A number from 0 up to 1 that these values decide, so that a retry draws the same sample."""
+    return F.pmod(F.xxhash64(*columns, F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
+
 
 def excerpt(text: Column, length: int) -> Column:
     """A training example: ``length`` characters from a place that the text itself decides."""

@@ -93,7 +93,9 @@ def fit_corpus_model(docs: DataFrame, model_file: str, *, adapt_steps: int = 1)
     return CorpusModel(scored, tokens, end_token, log_probs)
 
 
-def score_documents(docs: DataFrame, model: CorpusModel, *, head_bytes: int = 12 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: CorpusModel, *, head_bytes: int = 12 << 20
+) -> DataFrame:
     """Score rows of the corpus that ``model`` was fitted on, held out or not.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, and the log10

@@ -27,6 +27,7 @@ from cobuy.llm.centroids import (
     nearest_centroids,
     squared_distances,
 )
+from cobuy.llm.learning import draw
 from cobuy.llm.workers import task_count
 from cobuy.plans.arrow_tasks import Batches, map_batches
 from cobuy.plans.joins import join_lookup
@@ -114,7 +115,8 @@ def search(index: VectorIndex, queries: Staged, k: int, reach: Reach) -> DataFra
     Euclidean distance in double precision; ties go to the smaller id, and a null id comes last.
     A query visits lists until they hold ``k`` other rows, or all there are.
     """
-    return _ranked(_matches(index, queries, k, reach), k).select("query_id", "rank", "vec_id", "score")
+    ranked = _ranked(_matches(index, queries, k, reach), k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def tune_reach(
@@ -131,8 +133,8 @@ def tune_reach(
     if not len(pairs):
         return Reach(1, 1.0)
     lists = _file(_matrix(pairs["vector"], index.dimensions), graph.centroids, index.settings)
-    distances = squared_distances(_matrix(sample["vector"], index.dimensions), graph.centroids) ** 0.5
-    distances = dict(zip(sample["row"].to_pylist(), distances))
+    squares = squared_distances(_matrix(sample["vector"], index.dimensions), graph.centroids)
+    distances = dict(zip(sample["row"].to_pylist(), np.sqrt(squares)))
     needs = []
     for query, homes in zip(pairs["query"].to_pylist(), lists.to_pylist()):
         own = distances[query]
@@ -158,9 +160,8 @@ def measure_recall(
 
 def _sample(rows: Staged, size: int, seed: int) -> pa.Table:
     """At most ``size`` rows drawn by hash; a filter keeps the others from being sorted."""
-    draw = F.pmod(F.xxhash64("vec_id", "vector", F.lit(seed)), F.lit(1 << 40))
-    likely = rows.frame.where(draw < (2 * size << 40) / max(1, rows.rows))
-    return likely.orderBy(draw).limit(size).toArrow()
+    luck = draw(seed, "vec_id", "vector")
+    return rows.frame.where(luck * rows.rows < 2 * size).orderBy(luck).limit(size).toArrow()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -237,11 +238,9 @@ def _matches(index: VectorIndex, queries: Staged, k: int, reach: Reach) -> DataF
     volume = (index.vectors.rows + (probes.metrics["visits"] or 0)) * dimensions
     tasks = task_count(askers.sparkSession, volume, _NUMBERS_PER_TASK)
     tile = ["list", "turn", "block"]
-    tiles = (
-        join_lookup(askers, blocks, "list")
-        .repartition(tasks, *tile)
-        .join(join_lookup(index.postings, turns, "list").repartition(tasks, *tile).hint("merge"), tile)
-    )
+    asking = join_lookup(askers, blocks, "list").repartition(tasks, *tile)
+    asked = join_lookup(index.postings, turns, "list").repartition(tasks, *tile)
+    tiles = asking.join(asked.hint("merge"), tile)
     return map_batches(tiles.select("askers", "members"), compare, _MATCH_SCHEMA).distinct()
 
 

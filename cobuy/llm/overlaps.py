@@ -6,10 +6,12 @@ main star; only the circle's other sets have to be compared with anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.workers import task_count
@@ -30,11 +32,46 @@ def links_in_circles(members: Staged, sets: Staged, percent: int) -> DataFrame:
     each ``node``. A large circle becomes a grid of tiles, which are dealt out over the cluster.
     """
 
+    def merge(askers: pa.Table, others: pa.Table, linked: np.ndarray) -> pa.Table:
+        return _mergers(linked, askers["star"].to_numpy(), others["star"].to_numpy())
+
+    return _compare_in_tiles(members, sets, percent, merge, "star long, other long")
+
+
+def degrees_in_circles(members: DataFrame, sets: Staged, percent: int) -> DataFrame:
+    """For each ``node``, the ``partners``: the ``copies`` of all nodes that it links with.
+
+    Every member must be a star of its own. Two nodes may meet in several circles; their link counts
+    in the first.
+    """
+
+    def count(askers: pa.Table, others: pa.Table, linked: np.ndarray) -> pa.Table:
+        linked &= _intersections(askers, others, "earlier") == 0
+        return pa.table({"node": askers["star"], "partners": linked @ others["copies"].to_numpy()})
+
+    # Under a name that is no star's, a circle compares all its members.
+    members = members.withColumn("circle", -1 - F.col("circle"))
+    before = Window.partitionBy("node").orderBy("circle").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = stage(members.withColumn("earlier", F.collect_list("circle").over(before)))
+    counted = _compare_in_tiles(numbered, sets, percent, count, "node long, partners long")
+    return counted.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
+def _compare_in_tiles(
+    members: Staged,
+    sets: Staged,
+    percent: int,
+    report: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Let ``report`` see each tile's two sides, and which of their sets link different stars."""
+
     def compare(tile: pa.Table) -> pa.Table:
         askers, others = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
         sizes = askers["size"].to_numpy()[:, None] + others["size"].to_numpy()
-        linked = (100 + percent) * _intersections(askers, others) >= percent * sizes
-        return _mergers(linked, askers["star"].to_numpy(), others["star"].to_numpy())
+        linked = (100 + percent) * _intersections(askers, others, "shingles") >= percent * sizes
+        linked &= askers["star"].to_numpy()[:, None] != others["star"].to_numpy()
+        return report(askers, others, linked)
 
     sides = f"(size + {_SET_WEIGHT}) / {_SIDE_WEIGHT}"
     grids = stage(
@@ -56,16 +93,16 @@ def links_in_circles(members: Staged, sets: Staged, percent: int) -> DataFrame:
     volume = 2 * (grids.metrics["tiles"] or 0) + members.rows * 2 * _SET_WEIGHT / _SIDE_WEIGHT
     tile = ["circle", "row", "column"]
     return (
-        placed.selectExpr("circle", "star", "size", "shingles", places)
+        placed.selectExpr(*members.frame.columns, "shingles", places)
         .repartition(task_count(placed.sparkSession, volume, _SIDES_PER_TASK), *tile)
         .groupBy(*tile)
-        .applyInArrow(compare, "star long, other long")
+        .applyInArrow(compare, schema)
     )
 
 
-def _intersections(askers: pa.Table, others: pa.Table) -> np.ndarray:
-    """The number of shingles in common, for every two sets of different stars."""
-    lists = pa.concat_tables([askers, others])["shingles"].combine_chunks()
+def _intersections(askers: pa.Table, others: pa.Table, name: str) -> np.ndarray:
+    """How many values their lists ``name`` have in common, for any two rows of different stars."""
+    lists = pa.concat_tables([askers, others])[name].combine_chunks()
     holder = lists.value_parent_indices().to_numpy()
     star = np.concatenate([askers["star"].to_numpy(), others["star"].to_numpy()])[holder]
     code = lists.flatten().dictionary_encode().indices.to_numpy()
@@ -92,7 +129,6 @@ def _mergers(linked: np.ndarray, row_stars: np.ndarray, column_stars: np.ndarray
     stars, codes = np.unique(np.concatenate([row_stars, column_stars]), return_inverse=True)
     rows, columns = np.split(codes, [len(row_stars)])
     roots = stars.copy()
-    linked &= rows[:, None] != columns
     for row in np.flatnonzero(linked.any(1)):
         joined = roots[np.append(columns[linked[row]], rows[row])]
         roots[np.isin(roots, joined)] = joined.min()

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.llm.arrays import binary_array, bounds_of, ranges
+from cobuy.llm.arrays import binary_array, ranges
+from cobuy.llm.columns import unused_name
 from cobuy.llm.tokens import text_encoder
-from cobuy.llm.workers import text_chunks, unused_name
+from cobuy.llm.workers import text_chunks
 from cobuy.plans.arrow_tasks import Batches, map_batches, ship_library
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, stage, stage_with_ids

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.llm.learning import excerpt
+from cobuy.llm.learning import draw, excerpt
 from cobuy.llm.pii_labels import KINDS, label_excerpts
 from cobuy.llm.pii_patterns import is_plausible, pattern_spans
 from cobuy.llm.tagger import Span, Tagger, symbols_of, tags_of
@@ -58,12 +58,14 @@ def fit_pii_tagger(docs: DataFrame, *, max_examples: int = 2000, seed: int = 0)
     """
     require_at_least(1, max_examples=max_examples)
     sample = (
-        docs.select(excerpt(F.col("text"), _EXCERPT_CHARS).alias("text"))
+        docs.where(draw(seed, "text") * docs.count() < max_examples)
+        .select(excerpt(F.col("text"), _EXCERPT_CHARS).alias("text"))
         .where(F.col("text") != "")
-        .orderBy(F.xxhash64("text", F.lit(seed)))
+        .distinct()
+        .orderBy(draw(seed + 1, "text"))
         .limit(max_examples)
     )
-    excerpts = list(dict.fromkeys(row.text for row in sample.collect())) or ["and so on " * 40]
+    excerpts = [row.text for row in sample.collect()] or ["and so on " * 40]
     return train_tagger(label_excerpts(excerpts * (max_examples // len(excerpts)), seed), seed=seed)
 
 
@@ -102,7 +104,9 @@ def mask_spans(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.expr(f"if(size(spans) > 0, {masked}, text)")).drop("spans")
 
 
-def _combine(text: str, certain: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
+def _combine(
+    text: str, certain: list[Span], tagged: list[Span]
+) -> list[tuple[str, int, int, bool]]:
     taken = np.zeros(max((end for _, _, end in certain), default=0), bool)
     for _, start, end in certain:
         taken[start:end] = True

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.llm.workers import quoted
+from cobuy.llm.columns import quoted
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import materialize
 
@@ -191,7 +191,7 @@ def _words(text: str) -> str:
 
 
 def _with_classes(frame: DataFrame) -> DataFrame:
-    """Add the ``chars`` of ``text``, their counts by ``classes``, and the ``symbols`` among them."""
+    """Add the ``chars`` of ``text``, their counts by ``classes``, and its ``symbols``."""
     rests = ["text"]
     for name, pattern in _REMOVALS.items():
         removal = f"regexp_replace({rests[-1]}, {_literal(pattern)}, '')"
@@ -219,8 +219,9 @@ def _with_base_measures(frame: DataFrame, rules: QualityRules) -> DataFrame:
     frame = _derive(frame, hashes=f"transform({starts}, i -> xxhash64({probed}))")
     frame = _derive(
         frame,
-        windows=f"""if(size(array_distinct(hashes)) = size(hashes), array(), sort_array(transform(
-            {starts}, i -> struct(array_join(slice(words, i, {size}), ' ') AS run, i AS start))))""",
+        windows=f"""if(size(array_distinct(hashes)) = size(hashes), array(),
+            sort_array(transform({starts}, i ->
+                struct(array_join(slice(words, i, {size}), ' ') AS run, i AS start))))""",
         ordered_lines="sort_array(lines)",
     )
     frame = _derive(

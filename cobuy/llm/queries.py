@@ -92,14 +92,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three different segmentations of each document, each described and decoded again."""
-    model_file = vocabulary_file(PIECE_MODEL)
-    samples = segmentation.sample_segmentations(table(spark, data_dir, "documents"), model_file)
-    described = samples.withColumns(
-        {"n_pieces": F.expr("length(ids) div 4"), "ids_crc32": F.crc32("ids")}
-    )
-    decoded = segmentation.decode_pieces(described, model_file)
-    return decoded.withColumn("decoded_crc32", F.crc32("text")).drop("text")
+    """Three different segmentations of each document, each checked by decoding it again."""
+    docs = table(spark, data_dir, "documents")
+    samples = segmentation.sample_segmentations(docs, vocabulary_file(PIECE_MODEL), verify=True)
+    return samples.withColumn("n_pieces", F.expr("length(ids) div 4"))
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,37 +19,49 @@ from pyspark.sql.types import StructType
 
 from cobuy.errors import require_at_least
 from cobuy.llm.arrays import binary_array, bounds_of, flat_bytes, mix, ranges
+from cobuy.llm.columns import quoted
 from cobuy.llm.lattice import Lattice, Vocabulary, load_vocabulary
-from cobuy.llm.workers import quoted, text_chunks, with_text_columns
+from cobuy.llm.workers import text_chunks, with_text_columns
 from cobuy.plans.arrow_tasks import Batches, map_batches
 
 _SAMPLE_FIELDS = "rank int, ids binary, log_prob double, log_inclusion double"
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 
 
 def sample_segmentations(
-    docs: DataFrame, model_file: str, samples: int = 3, *, key: str = "doc_id", seed: int = 0
+    docs: DataFrame,
+    model_file: str,
+    samples: int = 3,
+    *,
+    key: str = "doc_id",
+    seed: int = 0,
+    verify: bool = False,
 ) -> DataFrame:
     """Draw ``samples`` different segmentations of each whole ``text``, or all if it has fewer.
 
     Returns ``key``, ``rank`` (from 1, in the order drawn), ``ids`` (little-endian unsigned 32-bit
     piece ids), ``log_prob`` (given the text) and ``log_inclusion``, the log probability of being in
     the sample. Weighting samples by ``exp(log_prob - log_inclusion)`` gives unbiased estimates.
+    With ``verify``, every sample is decoded again, and ``round_trips`` tells if that gave the text.
 
     The draws depend only on ``seed``, the key and the text, so repeated rows get equal samples; a
     null key is a key like any other. An empty text has one empty segmentation, and a null text one
     whose ids are null. Texts are not normalized. Other columns are ignored.
     """
     require_at_least(1, samples=samples)
-    schema = StructType([docs.schema[key], *StructType.fromDDL(_SAMPLE_FIELDS)])
+    fields = _SAMPLE_FIELDS + ", round_trips boolean" * verify
+    schema = StructType([docs.schema[key], *StructType.fromDDL(fields)])
 
     def sample(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             texts, keys, seeds = chunk.columns
             search = _Search(load_vocabulary(model_file), texts, seeds.to_numpy().view(np.uint64))
-            rows, *columns = search.top(samples)
-            columns[1] = pc.if_else(texts.is_valid().take(rows), columns[1], None)
-            yield pa.RecordBatch.from_arrays([keys.take(rows), *columns], schema.names)
+            rows, rank, ids, *scores = search.top(samples)
+            ids = pc.if_else(texts.is_valid().take(rows), ids, None)
+            columns = [keys.take(rows), rank, ids, *scores]
+            if verify:
+                columns.append(pc.equal(_decode(model_file, ids), texts.take(rows)).fill_null(True))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     keyed = docs.select("text", quoted(key), F.xxhash64(F.lit(seed), quoted(key)))
     return map_batches(keyed.toDF("text", "key", "seed"), sample, schema)
@@ -61,14 +73,16 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ids give a null text. Control pieces spell nothing, and fallback bytes that form no
     character become U+FFFD. Other columns pass through; an existing ``text`` is replaced.
     """
+    return with_text_columns(
+        encoded, "ids", lambda ids: [_decode(model_file, ids)], "text string", keep_text=False
+    )
 
-    def decode(ids: pa.Array) -> list[pa.Array]:
-        content, bounds = flat_bytes(ids)
-        spelled = load_vocabulary(model_file).spell(content.view("<u4").astype(int), bounds // 4)
-        texts = [row.removeprefix(b" ").decode(errors="replace") for row in spelled.to_pylist()]
-        return [pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)]
 
-    return with_text_columns(encoded, "ids", decode, "text string", keep_text=False)
+def _decode(model_file: str, ids: pa.Array) -> pa.Array:
+    content, bounds = flat_bytes(ids)
+    spelled = load_vocabulary(model_file).spell(content.view("<u4").astype(int), bounds // 4)
+    texts = [row.removeprefix(b" ").decode(errors="replace") for row in spelled.to_pylist()]
+    return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
 
 class _Hypothesis(NamedTuple):
@@ -190,7 +204,8 @@ class _Search:
         shares = self._log_share[path]
         rests = self._log_rest[path[fixed:]]
         if start.banned:
-            others = self._open_edges(self._lattice.target[path[fixed]], (*start.banned, path[fixed]))
+            taken = path[fixed]
+            others = self._open_edges(self._lattice.target[taken], (*start.banned, taken))
             rests[0] = np.logaddexp.reduce(self._log_share[others])
         masses = (np.cumsum(shares) - shares)[fixed:] + rests
         noisy = masses - np.log(self._random[row].standard_exponential(len(masses)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.errors import RunMismatchError, require_at_least
-from cobuy.llm.workers import quoted, unused_name
+from cobuy.llm.columns import quoted, unused_name
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import with_global_rank
 from cobuy.plans.staging import stage, stage_with_ids

@@ -1,49 +1,45 @@
 """An exact Jaccard self-join on word shingles, reported as groups of linked documents.
 
-1. Documents with equal sets become one node.
-2. PartEnum signatures are shuffled as packed arrays. Only nodes that share enough of theirs remain,
-   and each keeps its rarest ones, which still include one of every partner.
-3. Each node is verified against one central node of its signatures. That joins a group of near
-   copies, however large, with one comparison per member.
-4. Nodes that share a signature but are not joined yet are compared exactly, in tiles of bounded
-   size, unless too few of their shingles occur outside their own star. A tile reports one link per
-   merger, so pairs are never listed and no link that would connect two groups is lost.
+Signatures narrow the search (see ``candidates``). Each remaining node is then verified against one
+central node of its signatures, which joins a group of near copies, however large, into a *star*
+with one comparison per member. Nodes that share a signature but no star are compared in tiles of
+bounded size, unless too few of their shingles occur outside their own star. A tile reports one link
+per merger, so pairs are never listed, and no link that would connect two groups is lost.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.errors import require_at_least
-from cobuy.llm.arrays import binary_array, flat_bytes, list_array, mix, ranges, run_bounds
+from cobuy.llm.candidates import DIGEST, Candidates, find_candidates, with_digests
+from cobuy.llm.columns import quoted
 from cobuy.llm.components import connected_components
-from cobuy.llm.overlaps import links_in_circles
-from cobuy.llm.signatures import PartEnum, shingle_sets
-from cobuy.llm.workers import quoted, task_count, text_chunks, with_text_columns
-from cobuy.plans.arrow_tasks import Batches, map_batches
-from cobuy.plans.joins import join_lookup
+from cobuy.llm.overlaps import degrees_in_circles, links_in_circles
+from cobuy.plans.joins import join_lookup, union_all
 from cobuy.plans.ranking import top_per_group
-from cobuy.plans.staging import Staged, stage, stage_with_ids
+from cobuy.plans.staging import Staged, stage
 
-_DIGEST = ["key", "check"]
-_SIGNATURES_PER_BUCKET = 1 << 20
-_SIGNATURES_PER_FLUSH = 1 << 20
 
-
-def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, width: int = 5, percent: int = 80, *, count_links: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``percent``; shingles are compared by 64-bit hashes. A null or blank text has an empty set
     and links with nothing. Every row gets a row of its own, even if its id repeats, and a null id
     names a group only if the group has no other. Other columns are ignored.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with directly. For
+    that, all different texts of a group must be compared, which the groups alone do not need.
     """
-    return _grouped_rows(docs, width, PartEnum(percent)).select(
-        "doc_id", "n_shingles", "component_id"
-    )
+    candidates = find_candidates(docs, width, percent)
+    rows, columns = _grouped_rows(candidates, percent), ["doc_id", "n_shingles", "component_id"]
+    if count_links:
+        rows = join_lookup(rows, _link_counts(candidates, percent), DIGEST, "left")
+        columns.append("ifnull(n_links, 0) AS n_links")
+    return rows.selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -52,10 +48,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     That is the row with the smallest ``doc_id``; of several such rows, exactly one stays. Rows
     without words all stay.
     """
-    rows = _grouped_rows(docs, width, PartEnum(percent))
+    rows = _grouped_rows(find_candidates(docs, width, percent), percent)
     leads = F.col("n_shingles") == 0
     leads |= F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("in_first_set")
-    rows = stage(rows.select(F.struct("doc_id").alias("id"), *_DIGEST, leads.alias("leads")))
+    rows = stage(rows.select(F.struct("doc_id").alias("id"), *DIGEST, leads.alias("leads")))
     exceptions = stage(
         rows.frame.groupBy("id")
         .agg(F.bool_or("leads").alias("contested"), F.count("*").alias("rows"))
@@ -73,195 +69,40 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     # Where an id does not name one row, the digest of the text has to tell which row leads.
     namesakes = join_lookup(whole, contested, "id", "left_semi")
-    namesakes = _with_digests(namesakes, "row.text", width)
+    namesakes = with_digests(namesakes, "row.text", width)
     leaders = stage(join_lookup(rows.frame.where("leads"), contested, "id", "left_semi").distinct())
-    leading = join_lookup(namesakes, leaders, ["id", *_DIGEST], "left_semi")
-    worded = leading.where("n_shingles > 0").withColumn("digest", F.struct(*_DIGEST))
+    leading = join_lookup(namesakes, leaders, ["id", *DIGEST], "left_semi")
+    worded = leading.where("n_shingles > 0").withColumn("digest", F.struct(*DIGEST))
     chosen = top_per_group(worded, "digest", [F.col("row.text")], 1)
-    return plain.union(chosen.select("row.*")).union(leading.where("n_shingles = 0").select("row.*"))
+    wordless = leading.where("n_shingles = 0")
+    return plain.union(union_all(kept.select("row") for kept in (chosen, wordless)).select("row.*"))
 
 
-def _grouped_rows(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    require_at_least(1, width=width)
-    texts = docs.select("text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("print"))
-    rows = stage(_with_digests(texts, "text", width, keep_text=False))
-    first_row = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "print"))
-    nodes = stage_with_ids(
-        rows.frame.where("n_shingles > 0")
-        .groupBy(*_DIGEST, F.col("n_shingles").alias("size"))
-        .agg(first_row["doc_id"].alias("doc_id"), first_row["print"].alias("print")),
-        "node",
-        shingles=F.sum("size"),
-    )
-    buckets = task_count(docs.sparkSession, nodes.metrics["shingles"] or 0, _SIGNATURES_PER_BUCKET)
-    candidates = _candidates(_shared_signatures(texts, width, scheme, buckets), nodes, scheme)
-    postings = _rarest_postings(candidates.frame)
-    candidates.release()
-    sets = _sets_of(postings.frame, nodes, texts, width)
-
-    stars = stage(_verified(_central_pairs(postings.frame), sets, scheme.percent))
-    circles = _open_circles(postings.frame, stars, sets, scheme.percent)
-    roots = connected_components(stars.frame.union(links_in_circles(circles, sets, scheme.percent)))
-    for used in (postings, sets, stars):
-        used.release()
+def _grouped_rows(candidates: Candidates, percent: int) -> DataFrame:
+    """The rows with their ``component_id``, and whether they are ``in_first_set`` of the group."""
+    stars = stage(_verified(_central_pairs(candidates.postings.frame), candidates.sets, percent))
+    circles = _open_circles(candidates, connected_components(stars.frame), percent)
+    mergers = links_in_circles(circles, candidates.sets, percent)
+    roots = connected_components(stars.frame.union(mergers))
 
-    members = join_lookup(nodes.frame, roots, "node", "left")
+    members = join_lookup(candidates.nodes.frame, roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *_DIGEST, "node"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *DIGEST, "node"))
     firsts = stage(members.groupBy("root").agg(first.alias("first")))
     labels = join_lookup(members, firsts, "root").selectExpr(
-        *_DIGEST, "first.doc_id AS component_id", "first.node = node AS in_first_set"
+        *DIGEST, "first.doc_id AS component_id", "first.node = node AS in_first_set"
     )
-    return join_lookup(rows.frame, stage(labels), _DIGEST, "left").withColumn(
+    return join_lookup(candidates.rows.frame, stage(labels), DIGEST, "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
 
 
-def _with_digests(frame: DataFrame, text: str, width: int, keep_text: bool = True) -> DataFrame:
-    def digests(texts: pa.Array) -> list[pa.Array]:
-        sets = shingle_sets(texts, width)
-        return [pa.array(column) for column in (sets.sizes, sets.keys, sets.checks)]
-
-    added = "n_shingles long, key long, check long"
-    return with_text_columns(frame, text, digests, added, keep_text=keep_text)
-
-
-def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, buckets: int) -> DataFrame:
-    """``owner`` (a set's key plus its band's bit) and ``signature``, if another set has it too.
-
-    A signature travels as its bucket and 32 further bits. Buckets are of bounded size, so that adds
-    the same few false matches at any scale.
-    """
-
-    def sign(batches: Batches) -> Batches:
-        signatures, owners = [], []
-        for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk.column(0), width)
-            sets = sets.take(np.flatnonzero(sets.sizes))
-            for upper in (0, 1):
-                signed, counts = scheme.sign(sets, upper)
-                signatures.append(signed)
-                owners.append(np.repeat(sets.keys + upper, counts))
-            if sum(map(len, owners)) >= _SIGNATURES_PER_FLUSH:
-                yield from _blocks(np.concatenate(signatures), np.concatenate(owners), buckets)
-                signatures, owners = [], []
-        if owners:
-            yield from _blocks(np.concatenate(signatures), np.concatenate(owners), buckets)
-
-    def shared(blocks: pa.Table) -> pa.Table:
-        low, bounds = flat_bytes(blocks["signatures"].combine_chunks())
-        high = np.repeat(blocks["home"].to_numpy() << 32, np.diff(bounds) // 4)
-        signatures = high + low.view(np.uint32)
-        owners = flat_bytes(blocks["owners"].combine_chunks())[0].view(np.int64)
-        entries, runs = _one_per_owner(_repeats(signatures), signatures, owners)
-        entries = entries[np.repeat(np.diff(runs) > 1, np.diff(runs))]
-        return pa.table({"owner": owners[entries], "signature": signatures[entries]})
-
-    schema = "bucket long, home long, signatures binary, owners binary"
-    blocks = map_batches(texts.select("text"), sign, schema).repartition(buckets, "bucket")
-    return blocks.groupBy("bucket").applyInArrow(shared, "owner long, signature long")
-
-
-def _repeats(signatures: np.ndarray) -> np.ndarray:
-    """The indexes of the signatures that occur twice or more."""
-    order = np.argsort(signatures)
-    counts = np.diff(run_bounds(signatures[order]))
-    return order[np.repeat(counts > 1, counts)]
-
-
-def _one_per_owner(
-    entries: np.ndarray, signatures: np.ndarray, owners: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of these entries in runs of one signature, and the bounds of the runs."""
-    entries = entries[np.lexsort((owners[entries], signatures[entries]))]
-    is_new = np.ones(len(entries), bool)
-    is_new[1:] = (np.diff(signatures[entries]) != 0) | (np.diff(owners[entries]) != 0)
-    return entries[is_new], run_bounds(signatures[entries[is_new]])
-
-
-def _blocks(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> Batches:
-    """Pack entries by bucket, splitting hot signatures.
-
-    Two owners prove a signature shared, so only two go to its home bucket. If there are more, they
-    all go together to a bucket that depends on this particular batch.
-    """
-    signatures = (signatures % np.uint64(buckets << 32)).view(np.int64)
-    homeward = np.ones(len(signatures), bool)
-    homeward[repeated := _repeats(signatures)] = False
-    repeated, runs = _one_per_owner(repeated, signatures, owners)
-    counts = np.diff(runs)
-    homeward[repeated[ranges(np.zeros_like(counts), counts) < 2]] = True
-    crowd = repeated[np.repeat(counts > 2, counts)]
-    elsewhere = mix((signatures[crowd] ^ owners.sum()).view(np.uint64)) % np.uint64(buckets)
-    for chosen, targets in ((homeward, signatures[homeward] >> 32), (crowd, elsewhere.astype(int))):
-        routes = targets * buckets + (signatures[chosen] >> 32)
-        order = np.argsort(routes.astype(np.min_scalar_type(buckets**2)), kind="stable")
-        bounds = run_bounds(routes[order])
-        bucket, home = np.divmod(routes[order[bounds[:-1]]], buckets)
-        yield pa.record_batch(
-            {
-                "bucket": bucket,
-                "home": home,
-                "signatures": binary_array(signatures[chosen][order].astype(np.uint32), bounds),
-                "owners": binary_array(owners[chosen][order], bounds),
-            }
-        )
-
-
-def _candidates(shared: DataFrame, nodes: Staged, scheme: PartEnum) -> Staged:
-    """Each node and band with enough shared ``signatures``, and how many it has ``spare``."""
-    owners = shared.groupBy("owner").agg(F.collect_set("signature").alias("signatures"))
-    keyed = owners.selectExpr("owner & -2 AS key", "owner & 1 AS upper", "signatures")
-    return stage(
-        join_lookup(keyed, nodes.select("key", "node", "size"), "key")
-        .withColumn("spare", F.size("signatures") - scheme.min_shared("size"))
-        .where("spare >= 0")
-        .drop("key")
-    )
-
-
-def _rarest_postings(candidates: DataFrame) -> Staged:
-    """Each candidate's ``spare + 1`` rarest signatures, with the most central node of each.
-
-    In one global order, the first signature that two partners have in common is among these for
-    both. Signatures of passages that many documents quote come last and drop out.
-    """
-    entries = candidates.selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature")
-    # Centrality is the share of a node's signatures that others have; a hash breaks ties.
-    centrality = "bigint(1000 * spare / size) << 40 | xxhash64(node) >>> 24"
-    signatures = stage(
-        entries.groupBy("signature").agg(
-            F.expr("count(*) AS uses"), F.expr(f"max_by(node, {centrality}) AS centre")
-        )
-    )
-    postings = stage(
-        join_lookup(entries, signatures, "signature")
-        .groupBy("node", "upper", "size", "spare")
-        .agg(F.expr("sort_array(collect_list(struct(uses, signature, centre))) AS ranked"))
-        .selectExpr("node", "size", "inline(slice(ranked, 1, int(spare) + 1))")
-        .where("uses > 1")
-        .drop("uses")
-    )
-    signatures.release()
-    return postings
-
-
-def _sets_of(postings: DataFrame, nodes: Staged, texts: DataFrame, width: int) -> Staged:
-    """The ``shingles`` of the nodes that have postings, read again from one text of each."""
-
-    def shingles(chunk: pa.Array) -> list[pa.Array]:
-        sets = shingle_sets(chunk, width)
-        return [list_array(sets.hashes.view(np.int64), sets.bounds)]
-
-    source = F.xxhash64("doc_id").alias("source")
-    wanted = nodes.frame.join(postings.select("node").distinct(), "node")
-    chosen = join_lookup(
-        texts.select("text", "print", source),
-        stage(wanted.select("node", "print", source)),
-        ["print", "source"],
-    )
-    once = top_per_group(chosen, "node", ["print"], 1).select("text", "node")
-    return stage(with_text_columns(once, "text", shingles, "shingles array<long>", keep_text=False))
+def _link_counts(candidates: Candidates, percent: int) -> Staged:
+    members = _open_circles(candidates, None, percent).frame
+    members = join_lookup(members, candidates.nodes.select("node", "copies"), "node")
+    degrees = stage(degrees_in_circles(members, candidates.sets, percent))
+    counted = join_lookup(candidates.nodes.frame, degrees, "node", "left")
+    return stage(counted.selectExpr(*DIGEST, "copies - 1 + ifnull(partners, 0) AS n_links"))
 
 
 def _central_pairs(postings: DataFrame) -> DataFrame:
@@ -282,16 +123,18 @@ def _verified(pairs: DataFrame, sets: Staged, percent: int) -> DataFrame:
     )
 
 
-def _open_circles(postings: DataFrame, stars: Staged, sets: Staged, percent: int) -> Staged:
+def _open_circles(candidates: Candidates, roots: Staged | None, percent: int) -> Staged:
     """The nodes that could link two stars, by ``circle``: the main star of a signature of theirs.
 
     Such a link can only consist of shingles that occur in both stars. Their number bounds the size
     of a node's partners, which rules out nodes that merely quote a common passage, and near copies
-    that are too far from their original to be close to one another.
+    that are too far from their original to be close to one another. Without ``roots``, every node
+    is a star of its own.
     """
-    roots = connected_components(stars.frame)
 
     def with_star(frame: DataFrame) -> DataFrame:
+        if roots is None:
+            return frame.withColumn("star", F.col("node"))
         joined = join_lookup(frame, roots, "node", "left")
         return joined.withColumn("star", F.coalesce("root", "node")).drop("root")
 
@@ -299,11 +142,11 @@ def _open_circles(postings: DataFrame, stars: Staged, sets: Staged, percent: int
         mixed = F.expr("min(star) < max(star) AS mixed")
         return stage(frame.groupBy(key).agg(mixed, *map(F.expr, measures)).where("mixed"))
 
-    entries = with_star(postings)
+    entries = with_star(candidates.postings.frame)
     entries = join_lookup(entries, in_several_stars(entries, "signature"), "signature", "left_semi")
     entries = stage(entries).frame
     involved = stage(entries.select("node", "star").distinct())
-    shingles = join_lookup(sets.frame, involved, "node")
+    shingles = join_lookup(candidates.sets.frame, involved, "node")
     shingles = shingles.select("node", "star", F.explode("shingles").alias("shingle"))
     foreign = join_lookup(shingles, in_several_stars(shingles, "shingle"), "shingle", "left_semi")
     entries = stage(

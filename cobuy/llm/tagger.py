@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -64,7 +65,7 @@ def spans_of(tags: np.ndarray) -> list[Span]:
     """The inverse of :func:`tags_of`."""
     kinds = (tags.astype(int) - 1) // 2
     bounds = np.union1d(run_bounds(kinds), np.flatnonzero(tags % 2)).tolist()
-    return [(int(kinds[start]), start, end) for start, end in zip(bounds, bounds[1:]) if tags[start]]
+    return [(int(kinds[start]), start, end) for start, end in pairwise(bounds) if tags[start]]
 
 
 @dataclass(frozen=True)
@@ -149,9 +150,9 @@ class Tagger:
     def tag(self, texts: list[str], stride: int = 192, margin: int = 32) -> Iterator[list[Span]]:
         """The spans of each whole text.
 
-        The network reads windows that overlap by ``margin`` on both sides, and every character takes
-        its scores from the window in whose middle it lies. One best path through the CRF over the
-        whole text then reconciles the windows, so a span may cross any number of them.
+        The network reads windows that overlap by ``margin`` on both sides, and every character
+        takes its scores from the window in whose middle it lies. One best path through the CRF over
+        the whole text then reconciles the windows, so a span may cross any number of them.
         """
         counts = [-(-len(text) // stride) for text in texts]
         rows = [
@@ -183,7 +184,7 @@ class Tagger:
         contested = highest_after[1:] >= np.minimum.accumulate(totals)[:-1]
         tags = np.zeros(len(scores), np.uint8)
         bounds = run_bounds(contested)
-        for start, stop in zip(bounds, bounds[1:]):
+        for start, stop in pairwise(bounds):
             if contested[start]:
                 tags[start:stop] = viterbi(scores[start:stop], self.transitions)
         return tags

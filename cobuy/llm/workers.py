@@ -8,10 +8,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cobuy.llm.columns import quoted
 from cobuy.plans.arrow_tasks import Batches, map_batches
 
 # Texts are worked on in chunks of about this many bytes; a longer text is a chunk of its own.
@@ -65,19 +65,6 @@ def with_text_columns(
     return map_batches(inputs.toDF(*(f"_{i}" for i in range(len(sent)))), work, schema)
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the frame's own."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """How many tasks to deal ``work`` over: enough to bound each, and to keep all cores busy."""
     return max(spark.sparkContext.defaultParallelism, int(np.ceil(work / work_per_task)))

@@ -78,7 +78,8 @@ def test_leftovers_of_many_groups_are_merged(spark, either_plan):
 
 def test_items_that_cannot_share_a_sequence_end_the_merging(spark):
     pieces = spark.createDataFrame(pa.table({"length": [6] * 30}))
-    assert sequence_lengths(packing.pack_pieces(pieces, 10, group_items=4).collect(), 10) == [6] * 30
+    rows = packing.pack_pieces(pieces, 10, group_items=4).collect()
+    assert sequence_lengths(rows, 10) == [6] * 30
 
 
 def test_impossible_lengths_are_refused(spark):

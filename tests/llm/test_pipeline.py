@@ -10,7 +10,7 @@ import corpus_pipeline
 from cobuy.plans.staging import materialize
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, token_ids
 
-CLEAN = [(3 * n + i, prose(n, 150, lang), lang) for n in range(20) for i, lang in enumerate(SYLLABLES)]
+CLEAN = [(n, prose(n // 3, 150, lang), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
 
 # The address is made up.
 PERSONAL = f"{prose(70, 80)} jo.doe@mail.example.org {prose(71, 80)}"
@@ -44,7 +44,8 @@ def test_each_stage_takes_effect(spark):
     assert all(rows[doc_id][:3] == (doc_id, text, lang) for doc_id, text, lang in CLEAN)
     assert rows[103].text == PERSONAL.replace("jo.doe@mail.example.org", "[EMAIL]")
     assert rows[104].lang == "bb"
-    assert all(row.n_chars == len(row.text) and row[3:9] == ("theirs",) * 6 for row in rows.values())
+    assert all(row.n_chars == len(row.text) for row in rows.values())
+    assert all(row[3:9] == ("theirs",) * 6 for row in rows.values())
 
     ids = defaultdict(list)
     for piece in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("piece").collect():

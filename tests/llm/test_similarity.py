@@ -39,6 +39,11 @@ def corpus() -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS, (901, ""), (None, prose(53, 120))]
 
 
+def links(a: set, b: set, percent: int) -> bool:
+    common = len(a & b)
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def brute_force(rows: list[tuple], width: int, percent: int) -> tuple[list[set], list[int]]:
     """Each row's set, and a label of its group."""
     sets = [
@@ -47,7 +52,7 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> tuple[list[set],
     ]
     labels = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
+        if links(a, b, percent):
             labels = [labels[i] if label == labels[j] else label for label in labels]
     return sets, labels
 
@@ -96,6 +101,18 @@ def test_groups_equal_brute_force(spark, either_plan):
     )
 
 
+def test_links_are_counted_once_across_circles_and_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr("cobuy.llm.overlaps._SIDE_WEIGHT", 3000)
+    rows = corpus()
+    sets, labels = brute_force(rows, 4, 85)
+    firsts = first_ids(rows, labels)
+    found = similarity.similarity_groups(documents(spark, rows), 4, 85, count_links=True).collect()
+    assert Counter((row.doc_id, row.component_id, row.n_links) for row in found) == Counter(
+        (doc_id, firsts[label], sum(links(own, other, 85) for other in sets if other is not own))
+        for (doc_id, _), own, label in zip(rows, sets, labels)
+    )
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = corpus()
     sets, labels = brute_force(rows, 5, 80)

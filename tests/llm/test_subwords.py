@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from functools import cache
 
@@ -97,7 +96,8 @@ def test_samples_are_distinct_repeatable_and_decode_exactly(spark, model_file):
     docs = documents(spark, rows, "rank", "ids", "seed")
     samples = segmentation.sample_segmentations(docs, model_file)
     found = samples.collect()
-    assert set(found) == set(segmentation.sample_segmentations(docs.coalesce(1), model_file).collect())
+    again = segmentation.sample_segmentations(docs.coalesce(1), model_file)
+    assert set(found) == set(again.collect())
     assert len({row.ids for row in found if row.doc_id in (1, 2)}) == 6
     assert {processor().decode(ids_of(row)) for row in found if row.doc_id == 1} == {rows[-1][1]}
     decoded = segmentation.decode_pieces(samples, model_file).collect()
@@ -108,8 +108,9 @@ def test_samples_are_distinct_repeatable_and_decode_exactly(spark, model_file):
 def test_the_report_of_samples_matches_the_texts(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.sampled_segmentations(spark, str(tmp_path)).collect()
-    expected = Counter((i, None if text is None else zlib.crc32(text.encode())) for i, text in rows)
-    assert Counter((row.doc_id, row.decoded_crc32) for row in found if row.rank == 1) == expected
+    assert Counter(row.doc_id for row in found if row.rank == 1) == Counter(i for i, _ in rows)
+    assert all(row.round_trips for row in found)
+    assert all(row.n_pieces == len(ids_of(row)) for row in found if row.ids is not None)
 
 
 @pytest.mark.parametrize("head_bytes", [0, 300, 1 << 20])
