@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm import language, packing, pii, quality, similarity
+from cobuy.llm.columns import quoted
 from cobuy.llm.queries import SEQUENCE_TOKENS, WORD_TOKENIZER
-from cobuy.llm.workers import quoted, vocabulary_file
+from cobuy.llm.workers import vocabulary_file
 from cobuy.plans.staging import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those unlike ordinary text of any language."""
-    judged = quality.judge_quality(_boxed(docs, "text", "lang"), quality.fit_language_profiles(docs))
+    profiles = quality.fit_language_profiles(docs)
+    judged = quality.judge_quality(_boxed(docs, "text", "lang"), profiles)
     return _unboxed(judged.where("kept"), docs)
 
 
@@ -49,9 +51,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its place in a training sequence."""
     pieces = packing.cut_pieces(docs, vocabulary_file(WORD_TOKENIZER), SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).select(
-        *pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
-    )
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
