@@ -32,11 +32,11 @@ def join_lookup(
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), keys, how)
     if load is None:
-        return _splittable_join(facts, lookup.frame, keys, how)
+        return splittable_join(facts, lookup.frame, keys, how)
     return _salted_join(facts, lookup.frame, keys, how, load)
 
 
-def _splittable_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def splittable_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffled join whose oversized partitions Spark is always free to split.
 
     Spark leaves a skewed join whole if a neighbouring step shares its partitioning. The redundant
