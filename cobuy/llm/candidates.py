@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.llm.arrays import binary_array, flat_bytes, list_array, mix, ranges, run_bounds
+from cobuy.llm.arrays import binary_array, flat_bytes, list_array, mix, ranges, row_sums, run_bounds
 from cobuy.llm.signatures import PartEnum, shingle_sets
-from cobuy.llm.workers import task_count, text_chunks, with_text_columns
+from cobuy.llm.workers import text_chunks, with_text_columns
 from cobuy.plans.arrow_tasks import Batches, map_batches
-from cobuy.plans.joins import join_lookup
+from cobuy.plans.joins import join_lookup, splittable_join
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 # The two halves of a shingle set's digest.
 DIGEST = ["key", "check"]
 
+# Even a small corpus gets many buckets, or hashing would deal them unevenly over the tasks.
+_MIN_BUCKETS = 128
 _SIGNATURES_PER_BUCKET = 1 << 20
 _SIGNATURES_PER_FLUSH = 1 << 20
 
@@ -40,7 +42,8 @@ class Candidates:
             ``copies`` and smallest ``doc_id``.
         postings: ``node``, ``size``, ``signature`` and the signature's ``centre``. Any two nodes
             that link have a signature in common here.
-        sets: the ``shingles`` of each ``node`` that has postings.
+        sets: the ``shingles`` of each ``node`` that has postings, the ``centre`` that most of its
+            signatures name, and whether it ``is_centre`` of another.
     """
 
     rows: Staged
@@ -48,6 +51,11 @@ class Candidates:
     postings: Staged
     sets: Staged
 
+    def release(self) -> None:
+        """Free all tables but ``rows``."""
+        for table in (self.nodes, self.postings, self.sets):
+            table.release()
+
 
 def find_candidates(docs: DataFrame, width: int, percent: int) -> Candidates:
     """Prepare a join of ``text`` on ``width``-word shingles at a similarity of ``percent``."""
@@ -67,7 +75,7 @@ def find_candidates(docs: DataFrame, width: int, percent: int) -> Candidates:
         "node",
         shingles=F.sum("size"),
     )
-    buckets = task_count(docs.sparkSession, nodes.metrics["shingles"] or 0, _SIGNATURES_PER_BUCKET)
+    buckets = max(_MIN_BUCKETS, (nodes.metrics["shingles"] or 0) // _SIGNATURES_PER_BUCKET)
     candidates = _with_enough(_shared_signatures(texts, width, scheme, buckets), nodes, scheme)
     postings = _rarest_postings(candidates.frame)
     candidates.release()
@@ -89,7 +97,8 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, buckets:
     """``owner`` (a set's key plus its band's bit) and ``signature``, if another set has it too.
 
     A signature travels as its bucket and 32 further bits. Buckets are of bounded size, so that adds
-    the same few false matches at any scale.
+    the same few false matches at any scale. Sets that meet only in their upper band also meet in
+    their own, so a signature is dropped if its home bucket shows that it is nobody's own band.
     """
 
     def sign(batches: Batches) -> Batches:
@@ -113,11 +122,13 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, buckets:
         signatures = high + low.view(np.uint32)
         owners = flat_bytes(blocks["owners"].combine_chunks())[0].view(np.int64)
         entries, runs = _one_per_owner(_repeats(signatures), signatures, owners)
-        entries = entries[np.repeat(np.diff(runs) > 1, np.diff(runs))]
+        has_host = row_sums(~owners[entries] & 1, runs) > 0
+        is_away = signatures[entries[runs[:-1]]] >> 32 != blocks["bucket"][0].as_py()
+        entries = entries[np.repeat((np.diff(runs) > 1) & (has_host | is_away), np.diff(runs))]
         return pa.table({"owner": owners[entries], "signature": signatures[entries]})
 
     schema = "bucket long, home long, signatures binary, owners binary"
-    blocks = map_batches(texts.select("text"), sign, schema).repartition(buckets, "bucket")
+    blocks = map_batches(texts.select("text"), sign, schema)
     return blocks.groupBy("bucket").applyInArrow(shared, "owner long, signature long")
 
 
@@ -131,8 +142,8 @@ def _repeats(signatures: np.ndarray) -> np.ndarray:
 def _one_per_owner(
     entries: np.ndarray, signatures: np.ndarray, owners: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of these entries in runs of one signature, and the bounds of the runs."""
-    entries = entries[np.lexsort((owners[entries], signatures[entries]))]
+    """The distinct entries in runs of one signature, own band first, and the runs' bounds."""
+    entries = entries[np.lexsort((owners[entries], owners[entries] & 1, signatures[entries]))]
     is_new = np.ones(len(entries), bool)
     is_new[1:] = (np.diff(signatures[entries]) != 0) | (np.diff(owners[entries]) != 0)
     return entries[is_new], run_bounds(signatures[entries[is_new]])
@@ -142,7 +153,7 @@ def _blocks(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> Batches
     """Pack entries by bucket, splitting hot signatures.
 
     Two owners prove a signature shared, so only two go to its home bucket. If there are more, they
-    all go together to a bucket that depends on this particular batch.
+    all go together to another bucket, which depends on this particular batch.
     """
     signatures = (signatures % np.uint64(buckets << 32)).view(np.int64)
     homeward = np.ones(len(signatures), bool)
@@ -151,9 +162,10 @@ def _blocks(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> Batches
     counts = np.diff(runs)
     homeward[repeated[ranges(np.zeros_like(counts), counts) < 2]] = True
     crowd = repeated[np.repeat(counts > 2, counts)]
-    elsewhere = mix((signatures[crowd] ^ owners.sum()).view(np.uint64)) % np.uint64(buckets)
-    for chosen, targets in ((homeward, signatures[homeward] >> 32), (crowd, elsewhere.astype(int))):
-        routes = targets * buckets + (signatures[chosen] >> 32)
+    detours = 1 + mix((signatures[crowd] ^ owners.sum()).view(np.uint64)) % np.uint64(buckets - 1)
+    for chosen, detour in ((homeward, 0), (crowd, detours.astype(int))):
+        homes = signatures[chosen] >> 32
+        routes = (homes + detour) % buckets * buckets + homes
         order = np.argsort(routes.astype(np.min_scalar_type(buckets**2)), kind="stable")
         bounds = run_bounds(routes[order])
         bucket, home = np.divmod(routes[order[bounds[:-1]]], buckets)
@@ -188,21 +200,17 @@ def _rarest_postings(candidates: DataFrame) -> Staged:
     entries = candidates.selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature")
     # Centrality is the share of a node's signatures that others have; a hash breaks ties.
     centrality = "bigint(1000 * spare / size) << 40 | xxhash64(node) >>> 24"
-    signatures = stage(
-        entries.groupBy("signature").agg(
-            F.expr("count(*) AS uses"), F.expr(f"max_by(node, {centrality}) AS centre")
-        )
+    signatures = entries.groupBy("signature").agg(
+        F.expr("count(*) AS uses"), F.expr(f"max_by(node, {centrality}) AS centre")
     )
-    postings = stage(
-        join_lookup(entries, signatures, "signature")
+    return stage(
+        splittable_join(entries, signatures, ["signature"], "inner")
         .groupBy("node", "upper", "size", "spare")
         .agg(F.expr("sort_array(collect_list(struct(uses, signature, centre))) AS ranked"))
         .selectExpr("node", "size", "inline(slice(ranked, 1, int(spare) + 1))")
         .where("uses > 1")
         .drop("uses")
     )
-    signatures.release()
-    return postings
 
 
 def _sets_of(postings: DataFrame, nodes: Staged, texts: DataFrame, width: int) -> Staged:
@@ -212,12 +220,22 @@ def _sets_of(postings: DataFrame, nodes: Staged, texts: DataFrame, width: int) -
         sets = shingle_sets(chunk, width)
         return [list_array(sets.hashes.view(np.int64), sets.bounds)]
 
+    votes = postings.groupBy("node", F.expr("nullif(centre, node) AS centre")).count()
+    favourite = F.expr("max(struct(centre IS NOT NULL, count, centre)).centre AS centre")
+    roles = (
+        votes.groupBy("node")
+        .agg(favourite)
+        .selectExpr("stack(2, node, centre, false, centre, NULL, true) AS (node, centre, chosen)")
+        .groupBy("node")
+        .agg(F.max("centre").alias("centre"), F.bool_or("chosen").alias("is_centre"))
+    )
     id_hash = F.xxhash64("doc_id").alias("id_hash")
-    wanted = nodes.frame.join(postings.select("node").distinct(), "node")
+    wanted = stage(nodes.frame.join(roles, "node").select(*roles.columns, "text_hash", id_hash))
     chosen = join_lookup(
-        texts.select("text", "text_hash", id_hash),
-        stage(wanted.select("node", "text_hash", id_hash)),
-        ["text_hash", "id_hash"],
+        texts.select("text", "text_hash", id_hash), wanted, ["text_hash", "id_hash"]
+    ).select("text", *roles.columns)
+    sets = stage(
+        with_text_columns(chosen, "text", shingles, "shingles array<long>", keep_text=False)
     )
-    once = top_per_group(chosen, "node", ["text_hash"], 1).select("text", "node")
-    return stage(with_text_columns(once, "text", shingles, "shingles array<long>", keep_text=False))
+    has_repeated_rows = sets.rows > wanted.rows
+    return stage(top_per_group(sets.frame, "node", ["centre"], 1)) if has_repeated_rows else sets

@@ -20,8 +20,8 @@ from cobuy.plans.staging import Staged, stage
 
 # A side of a tile holds about this much weight; a set weighs its size plus a constant.
 _SIDE_WEIGHT = 1 << 18
-_SET_WEIGHT = 192
-_SIDES_PER_TASK = 16
+_SET_WEIGHT = 2048
+_SIDES_PER_TASK = 64
 _COLUMNS_PER_PRODUCT = 2048
 
 

@@ -16,7 +16,7 @@ from cobuy.llm.candidates import DIGEST, Candidates, find_candidates, with_diges
 from cobuy.llm.columns import quoted
 from cobuy.llm.components import connected_components
 from cobuy.llm.overlaps import degrees_in_circles, links_in_circles
-from cobuy.plans.joins import join_lookup, union_all
+from cobuy.plans.joins import join_lookup, splittable_join, union_all
 from cobuy.plans.ranking import top_per_group
 from cobuy.plans.staging import Staged, stage
 
@@ -39,6 +39,7 @@ def similarity_groups(
     if count_links:
         rows = join_lookup(rows, _link_counts(candidates, percent), DIGEST, "left")
         columns.append("ifnull(n_links, 0) AS n_links")
+    candidates.release()
     return rows.selectExpr(*columns)
 
 
@@ -48,7 +49,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     That is the row with the smallest ``doc_id``; of several such rows, exactly one stays. Rows
     without words all stay.
     """
-    rows = _grouped_rows(find_candidates(docs, width, percent), percent)
+    candidates = find_candidates(docs, width, percent)
+    rows = _grouped_rows(candidates, percent)
+    candidates.release()
     leads = F.col("n_shingles") == 0
     leads |= F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("in_first_set")
     rows = stage(rows.select(F.struct("doc_id").alias("id"), *DIGEST, leads.alias("leads")))
@@ -80,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _grouped_rows(candidates: Candidates, percent: int) -> DataFrame:
     """The rows with their ``component_id``, and whether they are ``in_first_set`` of the group."""
-    stars = stage(_verified(_central_pairs(candidates.postings.frame), candidates.sets, percent))
+    stars = stage(_links_to_centres(candidates.sets.frame, percent))
     circles = _open_circles(candidates, connected_components(stars.frame), percent)
     mergers = links_in_circles(circles, candidates.sets, percent)
     roots = connected_components(stars.frame.union(mergers))
@@ -105,21 +108,13 @@ def _link_counts(candidates: Candidates, percent: int) -> Staged:
     return stage(counted.selectExpr(*DIGEST, "copies - 1 + ifnull(partners, 0) AS n_links"))
 
 
-def _central_pairs(postings: DataFrame) -> DataFrame:
-    """Each node with the other node that is the centre of most of its signatures."""
-    votes = postings.where("node != centre").groupBy("node", "centre").count()
-    return votes.groupBy("node").agg(F.expr("max(struct(count, centre)).centre AS other"))
-
-
-def _verified(pairs: DataFrame, sets: Staged, percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that link."""
-    theirs = sets.frame.selectExpr("node AS other", "shingles AS theirs")
+def _links_to_centres(sets: DataFrame, percent: int) -> DataFrame:
+    centres = sets.where("is_centre").selectExpr("node AS centre", "shingles AS theirs")
     common = "bigint(size(array_intersect(shingles, theirs)))"
     return (
-        pairs.join(sets.frame.hint("merge"), "node")
-        .join(theirs.hint("merge"), "other")
+        splittable_join(sets, centres, ["centre"], "inner")
         .where(f"{100 + percent} * {common} >= {percent}L * (size(shingles) + size(theirs))")
-        .select("node", "other")
+        .select("node", "centre")
     )
 
 
@@ -138,17 +133,18 @@ def _open_circles(candidates: Candidates, roots: Staged | None, percent: int) ->
         joined = join_lookup(frame, roots, "node", "left")
         return joined.withColumn("star", F.coalesce("root", "node")).drop("root")
 
-    def in_several_stars(frame: DataFrame, key: str, *measures: str) -> Staged:
+    def in_several_stars(frame: DataFrame, key: str, *measures: str) -> DataFrame:
         mixed = F.expr("min(star) < max(star) AS mixed")
-        return stage(frame.groupBy(key).agg(mixed, *map(F.expr, measures)).where("mixed"))
+        return frame.groupBy(key).agg(mixed, *map(F.expr, measures)).where("mixed")
+
+    def only_mixed(frame: DataFrame, key: str) -> DataFrame:
+        return splittable_join(frame, in_several_stars(frame, key), [key], "left_semi")
 
-    entries = with_star(candidates.postings.frame)
-    entries = join_lookup(entries, in_several_stars(entries, "signature"), "signature", "left_semi")
-    entries = stage(entries).frame
+    entries = stage(only_mixed(with_star(candidates.postings.frame), "signature")).frame
     involved = stage(entries.select("node", "star").distinct())
     shingles = join_lookup(candidates.sets.frame, involved, "node")
     shingles = shingles.select("node", "star", F.explode("shingles").alias("shingle"))
-    foreign = join_lookup(shingles, in_several_stars(shingles, "shingle"), "shingle", "left_semi")
+    foreign = only_mixed(shingles, "shingle")
     entries = stage(
         join_lookup(entries, stage(foreign.groupBy("node").count()), "node")
         .where(f"100 * count >= {percent} * size")
@@ -159,6 +155,6 @@ def _open_circles(candidates: Candidates, roots: Staged | None, percent: int) ->
         F.count("*").alias("nodes"), F.min("size").alias("size")
     )
     main_star = "max(struct(nodes, star)).star AS circle"
-    signatures = in_several_stars(by_star, "signature", "min(size) AS smallest", main_star)
+    signatures = stage(in_several_stars(by_star, "signature", "min(size) AS smallest", main_star))
     members = join_lookup(entries, signatures, "signature").where("largest >= smallest")
     return stage(members.select("circle", "node", "star", "size").distinct())
