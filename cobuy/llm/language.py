@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.llm.arrays import flat_bytes
-from cobuy.llm.learning import Adam, excerpt, softmax
+from cobuy.llm.learning import Adam, draw, excerpt, softmax
 from cobuy.llm.workers import with_text_columns
-from cobuy.plans.ranking import top_per_group
+from cobuy.plans.joins import join_lookup
+from cobuy.plans.staging import stage
 
 UNDETERMINED = "und"
 
@@ -69,18 +70,20 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``, ignoring rows without a label or a letter.
 
     The classifiers are fitted on a bounded sample, drawn from all rows by a hash of the text: an
-    excerpt from each of at most ``per_language`` rows of a language, and ``max_examples`` in all.
+    excerpt from each of about ``per_language`` rows of a language, and ``max_examples`` at most.
     """
     require_at_least(1, per_language=per_language, max_examples=max_examples)
-    examples = (
-        labelled.where(F.col("lang").isNotNull())
-        .select("lang", excerpt(F.col("text"), _EXCERPT_CHARS).alias("text"))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    sizes = stage(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    sample = (
+        join_lookup(labelled.select("lang", "text"), sizes, "lang")
+        .select("lang", excerpt(F.col("text"), _EXCERPT_CHARS), draw(seed, "text") * F.col("size"))
+        .toDF("lang", "text", "place")
+        .where((F.col("place") < per_language) & F.col("text").rlike(r"\p{L}"))
+        .distinct()
+        .orderBy("place", "lang")
+        .limit(max_examples)
     )
-    sample = top_per_group(examples, "lang", ["draw"], per_language)
-    rows = sample.orderBy("rank", "lang").limit(max_examples).select("lang", "text").collect()
-    return _fit(list(dict.fromkeys(map(tuple, rows))), np.random.default_rng(seed))
+    return _fit([(row.lang, row.text) for row in sample.collect()], np.random.default_rng(seed))
 
 
 def identify_language(
@@ -183,7 +186,7 @@ def _snippets(text: str, random: np.random.Generator) -> list[str]:
 def _fit_bits(
     features: list[Features], labels: np.ndarray, codewords: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """Logistic regression for all bits at once, on batches in which languages are equally likely."""
+    """Logistic regression for all bits at once, drawing all languages equally often."""
     weights = np.zeros((1 << _FEATURE_BITS, codewords.shape[1]), np.float32)
     optimizer = Adam([weights])
     steps = max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH_ROWS)
