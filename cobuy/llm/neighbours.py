@@ -85,12 +85,13 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     are padded with zeros. Every row is an entry of its own, even if its id is null or repeats.
     """
     require_at_least(1, list_size=settings.list_size, replicas=settings.replicas)
+    number = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
     usable = embeddings.selectExpr(
-        "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector"
+        "bigint(vec_id) AS vec_id", f"cast(embedding AS array<{number}>) AS vector"
     ).where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     vectors = stage_with_ids(usable, "row", dimensions=F.max(F.size("vector")))
     dimensions = vectors.metrics["dimensions"] or 1
-    padded = f"concat(vector, array_repeat(0D, {dimensions} - size(vector))) AS vector"
+    padded = f"concat(vector, array_repeat({number}(0), {dimensions} - size(vector))) AS vector"
     vectors = vectors.select("row", "vec_id", padded)
 
     sample = _sample(vectors, max(1, settings.sample_numbers // dimensions), settings.seed)
@@ -165,8 +166,9 @@ def _sample(rows: Staged, size: int, seed: int) -> pa.Table:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Vectors are stored and shuffled in their own precision, and measured in double."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(-1, dimensions)
+    return whole.flatten().to_numpy().astype(float).reshape(-1, dimensions)
 
 
 def _file(vectors: np.ndarray, centroids: np.ndarray, settings: IndexSettings) -> pa.ListArray:
@@ -194,7 +196,7 @@ def _with_lists(vectors: DataFrame, choose: Callable[[np.ndarray], pa.Array]) ->
             for part in (batch.slice(start, rows) for start in range(0, len(batch), rows)):
                 yield part.append_column("lists", choose(_matrix(part["vector"], dimensions)))
 
-    schema = "row long, vec_id long, vector array<double>, lists array<int>"
+    schema = f"row long, vec_id long, vector {dict(vectors.dtypes)['vector']}, lists array<int>"
     return map_batches(vectors.select("row", "vec_id", "vector"), add, schema)
 
 
