@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
-from cobuy.functions.itemsets import items_after
 from cobuy.operators.baskets import merge_copies
 from cobuy.operators.growth import mine
+from cobuy.plans.expansion import expansion_tasks
 from cobuy.plans.joins import join_lookup, union_all
-from cobuy.plans.staging import Staged, materialize, stage
+from cobuy.plans.limits import WIDE_BASKET_ITEMS
+from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
 # A set's place in the ranking: its negated support and its items. Smaller is better.
 _Place = tuple[int, list]
@@ -76,21 +77,18 @@ def _mine_best(baskets: DataFrame, bounds: dict[int, _Place], beam: int) -> _Out
 
 def _extend_prefixes(baskets: DataFrame, bounds: dict[int, _Place], beam: int | None) -> _Outcome:
     """Extend sets by larger items only. A set never precedes its own prefixes, even in a tie."""
-    holders = baskets.selectExpr("*", "slice(items, 1, 0) AS itemset", "-1 AS position")
-    onward = F.posexplode(items_after("items", "position")).alias("skipped", "item")
+    parts = _in_parts(baskets)
+    steps = parts.withColumn("item", F.explode("items")).withColumn("itemset", F.array("item"))
     levels, cuts = [], {}
     for length in range(1, max(bounds) + 1):
-        steps = holders.select("*", onward).selectExpr(
-            "items",
-            "copies",
-            "itemset || array(item) AS itemset",
-            "position + skipped + 1 AS position",
-        )
         reach = max(_shortened(bound, length) for size, bound in bounds.items() if size >= length)
         counted = steps.groupBy("itemset").agg(F.sum("copies").alias("support"))
         level, cuts[length] = _best(counted.where(_at_or_before(reach)), beam)
         levels.append(level.frame.withColumn("k", F.lit(length)))
-        holders = join_lookup(steps, level, "itemset", "left_semi", load="support")
+        if length < max(bounds):
+            reached = steps.select("basket", "part", "last_part", "ahead", "itemset")
+            holders = join_lookup(reached, level, "itemset", "left_semi", load="support")
+            steps = _one_item_longer(holders, parts)
 
     def is_complete(size: int, bound: _Place) -> bool:
         shorter = ((length, cut) for length, cut in cuts.items() if cut and length < size)
@@ -99,6 +97,33 @@ def _extend_prefixes(baskets: DataFrame, bounds: dict[int, _Place], beam: int |
     return union_all(levels), is_complete
 
 
+def _in_parts(baskets: DataFrame) -> DataFrame:
+    """Cut baskets into narrow parts; ``ahead`` counts the items from a part to its basket's end."""
+    width = WIDE_BASKET_ITEMS.get(baskets.sparkSession)
+    return (
+        stage_with_ids(baskets, "basket")
+        .frame.withColumn("last_part", F.expr(f"int((size(items) - 1) DIV {width})"))
+        .withColumn("part", F.expr("explode(sequence(0, last_part))"))
+        .withColumn("ahead", F.size("items") - F.col("part") * width)
+        .withColumn("items", F.slice("items", F.col("part") * width + 1, width))
+    )
+
+
+def _one_item_longer(holders: DataFrame, parts: DataFrame) -> DataFrame:
+    """Extend each held set by every later item of its basket. Each part is a join key."""
+    staged = stage(holders, steps=F.expr("ifnull(sum(ahead), 0)"))
+    tasks, key = expansion_tasks(parts.sparkSession, staged.metrics["steps"]), ["basket", "part"]
+    onward = "explode(sequence(part, last_part)) AS part"
+    return (
+        staged.frame.selectExpr("basket", "itemset", onward)
+        .repartition(tasks, *key)
+        .join(parts.repartition(tasks, *key).hint("merge"), key)
+        .withColumn("item", F.explode("items"))
+        .where("item > element_at(itemset, -1)")
+        .withColumn("itemset", F.expr("itemset || array(item)"))
+    )
+
+
 def _best(level: DataFrame, beam: int | None) -> tuple[Staged, _Place | None]:
     """The first ``beam`` sets, and the place of the last one if others may have been cut off."""
     kept = level.orderBy(F.desc("support"), "itemset").limit(beam) if beam else level

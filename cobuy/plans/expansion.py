@@ -32,6 +32,12 @@ def pair_volume(column: str, wider_than: int = 0) -> Column:
     return F.expr(f"ifnull(sum(if({width} > {wider_than}, {width} * ({width} - 1D) / 2, 0)), 0)")
 
 
+def expansion_tasks(spark: SparkSession, expected_rows: float = 0) -> int:
+    """An explicit task count: adaptive execution sizes tasks by input and would merge tiles."""
+    by_volume = math.ceil(expected_rows / EXPANSION_ROWS.get(spark))
+    return max(spark.sparkContext.defaultParallelism, by_volume)
+
+
 def pairs_in_place(frame: DataFrame, column: str, first: str, second: str) -> DataFrame:
     """Replace each array by its pairs, in array order and without a shuffle."""
     return (
@@ -57,7 +63,7 @@ def pairs_in_tiles(
             F.slice(column, "_top", side).alias("_firsts"),
             F.expr(f"if(_left > _top, slice({column}, _left, {side}), NULL) AS _seconds"),
         )
-        .repartition(_expansion_tasks(spark, expected_pairs))
+        .repartition(expansion_tasks(spark, expected_pairs))
     )
     seconds = F.coalesce("_seconds", items_after("_firsts", "_position"))
     return tiles.select("*", F.posexplode("_firsts").alias("_position", first)).select(
@@ -85,7 +91,7 @@ def explode_subsets(frame: DataFrame, column: str, size: int, output: str) -> Da
     volume = f"ifnull(sum(pow(size({column}), {size})), 0) / {math.factorial(size)}D"
     measured = stage(wide, subsets=F.expr(volume))
     wide, expected = measured.frame, measured.metrics["subsets"]
-    tasks = _expansion_tasks(frame.sparkSession, expected)
+    tasks = expansion_tasks(frame.sparkSession, expected)
     for pick in picks[:-2]:
         narrow = _pick_one(narrow, column, pick)
         wide = _pick_one(wide.repartition(tasks), column, pick)
@@ -117,7 +123,7 @@ def pairs_in_groups(
         "explode(sequence(0, coalesce(_grid, 1) - 1))",
     )
     tile = [*keys, "_top", "_left"]
-    tasks = _expansion_tasks(spark, grids.metrics["pairs"] or 0)
+    tasks = expansion_tasks(spark, grids.metrics["pairs"] or 0)
     firsts = placed.toDF(*keys, first, "_top", "_left").repartition(tasks, *tile)
     seconds = placed.toDF(*keys, second, "_left", "_top").repartition(tasks, *tile)
     return (
@@ -138,9 +144,3 @@ def _pick_one(frame: DataFrame, column: str, pick: str) -> DataFrame:
 
 def _tile_side(spark: SparkSession) -> int:
     return max(2, math.isqrt(EXPANSION_ROWS.get(spark) // _TILES_PER_TASK))
-
-
-def _expansion_tasks(spark: SparkSession, expected_rows: float = 0) -> int:
-    """An explicit task count: adaptive execution sizes tasks by input and would merge tiles."""
-    by_volume = math.ceil(expected_rows / EXPANSION_ROWS.get(spark))
-    return max(spark.sparkContext.defaultParallelism, by_volume)

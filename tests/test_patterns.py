@@ -16,6 +16,7 @@ from cobuy.operators.audit import audit_itemsets, diff_pairs
 from cobuy.operators.coverage import covering_items
 from cobuy.operators.summary import summarize_baskets
 from cobuy.operators.top import top_itemsets
+from cobuy.plans.limits import WIDE_BASKET_ITEMS
 from tests.support import (
     baskets_frame,
     brute_force_itemsets,
@@ -25,6 +26,7 @@ from tests.support import (
     purchases_frame,
     random_baskets,
     rows_of,
+    settings,
 )
 
 BASKETS = random_baskets(seed=21)
@@ -73,15 +75,16 @@ def test_a_sweep_equals_separate_runs(spark):
     assert rows_of(sweep) == expected
 
 
-@pytest.mark.parametrize("beams", [(), (7, 12), (1000,)])
-def test_top_sets_are_exact_whatever_the_beams(spark, beams):
+@pytest.mark.parametrize(("beams", "part"), [((), 64), ((), 2), ((7, 12), 64), ((1000,), 64)])
+def test_top_sets_are_exact_whatever_the_beams_and_basket_parts(spark, beams, part):
     ranked = sorted(count_subsets(BASKETS, 4).items(), key=lambda entry: (-entry[1], entry[0]))
     expected = [
         (size, rank, list(itemset), support)
         for size in (2, 4)
         for rank, (itemset, support) in enumerate([e for e in ranked if len(e[0]) == size][:7], 1)
     ]
-    assert rows_of(top_itemsets(baskets_frame(spark, BASKETS), [2, 4], 7, beams)) == expected
+    with settings(spark, {WIDE_BASKET_ITEMS.key: str(part)}):
+        assert rows_of(top_itemsets(baskets_frame(spark, BASKETS), [2, 4], 7, beams)) == expected
 
 
 def test_top_sets_break_billions_of_ties_without_listing_them(spark):
