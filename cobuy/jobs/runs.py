@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.errors import RunMismatchError, require_at_least
-from cobuy.operators.baskets import build_baskets
+from cobuy.operators.baskets import as_item_sets, build_baskets
 from cobuy.operators.candidates import generate_candidates
+from cobuy.operators.growth import mine_second_level
 from cobuy.operators.matching import count_support
-from cobuy.operators.mining import ItemCount, frequent_items, frequent_pairs
+from cobuy.operators.mining import ItemCount, frequent_items
 from cobuy.plans.joins import union_all
 from cobuy.plans.staging import Staged, materialize, stage
 from cobuy.sources.basket_files import read_baskets, write_baskets
@@ -168,7 +169,7 @@ class _Run:
             if is_over and end_early:
                 break
             nothing = partial(below.limit, 0)
-            frequent = partial(frequent_pairs, baskets, min_count)
+            frequent = partial(mine_second_level, as_item_sets(baskets), below, min_count)
             if size > 2:
                 derive = nothing if is_over else partial(generate_candidates, below, size)
                 candidates = self._step(Level(CANDIDATE, size), derive)

@@ -37,6 +37,7 @@ from cobuy.plans.limits import EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
 Prune = Callable[[DataFrame], DataFrame]
+PairCondition = Callable[[Column, Column], Column]
 
 # A shortcut is taken when it saves, or costs at most, this many times the rows of a plain level.
 _COST_FACTOR = 4
@@ -70,6 +71,7 @@ def mine(
     weight: Column | str | None = None,
     sums: Sequence[str] = (),
     prune: Prune | None = None,
+    compatible: PairCondition | None = None,
 ) -> Mined:
     """Find all sets of up to ``max_size`` items whose ``support`` reaches ``min_count``.
 
@@ -80,16 +82,11 @@ def mine(
         sums: numeric basket columns to total over the baskets that hold each set.
         prune: drops further rows from a counted level, and may add columns. A set that it drops
             must have no superset that it would keep.
+        compatible: a symmetric condition that any two items of a set must meet. Other sets are
+            never counted.
     """
-    growth = _Growth(min_count, max_size, tuple(by), tuple(sums), prune)
-    # Equal baskets are merged first, so that any number of copies is expanded only once.
-    different = stage_with_ids(
-        baskets.withColumn("_weight", F.lit(1) if weight is None else as_column(weight))
-        .groupBy(*by, "items")
-        .agg(*(F.sum(name).alias(name) for name in ("_weight", *sums))),
-        "_basket",
-        total=F.expr("ifnull(sum(_weight), 0)"),
-    )
+    growth = _Growth(min_count, max_size, tuple(by), tuple(sums), prune, compatible)
+    different = growth.merged(baskets, F.lit(1) if weight is None else as_column(weight))
     levels = [
         level.drop(*_members(size)) for size, _, level in growth.levels(different, combine=True)
     ]
@@ -97,6 +94,18 @@ def mine(
     return Mined(itemsets, levels[0], different.metrics["total"])
 
 
+def mine_second_level(baskets: DataFrame, singles: DataFrame, min_count: int) -> DataFrame:
+    """The pairs of :func:`mine`, from a first level that was already counted in these baskets.
+
+    ``singles`` lists each frequent item once, as an ``itemset``, and may list others. Its
+    ``support`` only orders and spreads the work, so it may count units instead of baskets.
+    """
+    growth = _Growth(min_count, 2)
+    first = stage(singles.selectExpr(f"itemset[0] AS {_member(1)}", "support"))
+    pairs = growth.second_level(growth.merged(baskets, F.lit(1)), first)
+    return pairs.frame.drop(*_members(2))
+
+
 def mine_holdings(
     holdings: DataFrame, min_count: int, max_size: int | None = None, *, sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -135,21 +144,39 @@ class _Growth:
     by: tuple[str, ...] = ()
     sums: tuple[str, ...] = ()
     prune: Prune | None = None
+    compatible: PairCondition | None = None
 
     def __post_init__(self) -> None:
         require_at_least(1, max_size=self.max_size)
         if self.min_count <= 0:
             raise ValueError(f"min_count must be positive, not {self.min_count}")
 
+    def merged(self, baskets: DataFrame, weight: Column) -> Staged:
+        """Merge equal baskets, so that any number of copies is expanded only once."""
+        return stage_with_ids(
+            baskets.withColumn("_weight", weight)
+            .groupBy(*self.by, "items")
+            .agg(*(F.sum(name).alias(name) for name in ("_weight", *self.sums))),
+            "_basket",
+            total=F.expr("ifnull(sum(_weight), 0)"),
+        )
+
+    def second_level(self, baskets: Staged, singles: Staged) -> Staged:
+        """The frequent pairs among ``singles``, freeing the merged ``baskets``."""
+        tails = self._project(_item_rows(baskets.frame), singles, 1)
+        baskets.release()
+        pairs = self._count(self._next_occurrences(tails, 1), 2)
+        tails.release()
+        return pairs
+
     def levels(self, source: Staged, combine: bool) -> Iterator[tuple[int, DataFrame, Staged]]:
         """Yield each size with its occurrences and its frequent sets, freeing spent tables.
 
         ``source`` has a row per basket with its ``items``, or a row per basket and item. With
         ``combine``, the last step may cover several sizes and yields the largest.
         """
-        occurrences, in_rows = source.frame, "items" not in source.frame.columns
-        if not in_rows:
-            occurrences = occurrences.withColumn(_member(1), F.explode("items")).drop("items")
+        in_rows = "items" not in source.frame.columns
+        occurrences = source.frame if in_rows else _item_rows(source.frame)
         size, is_last = 1, False
         while True:
             level = self._count(occurrences, size)
@@ -212,6 +239,7 @@ class _Growth:
         )
         return (
             size + 1 != self.max_size
+            and self.compatible is None
             and tails.metrics["longest"] <= _MAX_COMBINED_TAIL
             and tails.metrics["subsets"] <= budget
         )
@@ -231,15 +259,18 @@ class _Growth:
 
     def _next_occurrences(self, tails: Staged, size: int) -> DataFrame:
         pair = _member(size), _member(size + 1)
+        allowed = self.compatible(*map(F.col, pair)) if self.compatible else F.lit(True)
         wide_pairs = tails.metrics["wide_pairs"]
         if wide_pairs <= EXPANSION_ROWS.get(tails.frame.sparkSession):
-            return pairs_in_place(tails.frame, "_tail", *pair)
+            return pairs_in_place(tails.frame, "_tail", *pair).where(allowed)
         narrow, wide = split_by_width(tails.frame, "_tail")
-        from_narrow = pairs_in_place(narrow, "_tail", *pair)
+        from_narrow = pairs_in_place(narrow, "_tail", *pair).where(allowed)
         if wide_pairs <= (tails.metrics["pairs"] - wide_pairs) * _COST_FACTOR:
-            return from_narrow.unionByName(pairs_in_tiles(wide, "_tail", *pair, wide_pairs))
-        held = wide.select("*", F.posexplode("_tail").alias("_position", "_item")).drop("_tail")
-        return from_narrow.unionByName(self._promising_wide_pairs(held, from_narrow, size))
+            from_wide = pairs_in_tiles(wide, "_tail", *pair, wide_pairs)
+        else:
+            held = wide.select("*", F.posexplode("_tail").alias("_position", "_item"))
+            from_wide = self._promising_wide_pairs(held.drop("_tail"), from_narrow, size)
+        return from_narrow.unionByName(from_wide.where(allowed))
 
     def _pairs_from_rows(self, rows: DataFrame, singles: Staged) -> DataFrame:
         widths = rows.groupBy("_basket").count()
@@ -306,6 +337,10 @@ class _Growth:
         return heavy.unionByName(materialize(looked_up))
 
 
+def _item_rows(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn(_member(1), F.explode("items")).drop("items")
+
+
 def _member(position: int) -> str:
     """Sets are counted with a plain column per item, which hashes faster than an array."""
     return f"_item_{position}"

@@ -97,7 +97,7 @@ def next_visit_rules(purchases: DataFrame, min_count: int) -> DataFrame:
     """Which article follows which on the very next visit, how reliably and how soon.
 
     A step from one visit to the next is mined as one basket, whose articles are marked as earlier
-    or later. The rules are its frequent pairs with one of each.
+    or later. Only pairs with one of each are counted, and the frequent ones are the rules.
     """
     visits = materialize(build_baskets(purchases, dedupe=True))
     following = visits.toDF("next_date", "customer_id", "next_items")
@@ -115,7 +115,7 @@ def next_visit_rules(purchases: DataFrame, min_count: int) -> DataFrame:
         min_count,
         2,
         sums=["gap_days"],
-        prune=lambda level: level.where("size(array_distinct(itemset.later)) = k"),
+        compatible=lambda one, other: one["later"] != other["later"],
     ).itemsets
     starts = stage(
         mined.where("k = 1 AND NOT itemset[0].later").selectExpr(

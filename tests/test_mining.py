@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cobuy import frequent_items, frequent_itemsets, frequent_pairs, mine
 from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.growth import mine_second_level
 from cobuy.operators.mining import item_counts
 from tests.support import (
     baskets_frame,
@@ -109,6 +110,24 @@ def test_groups_weights_and_sums(spark, either_plan):
         assert found == {s: (n, tips[s]) for s, n in supports.items() if n >= 4}
 
 
+def test_pairs_grow_from_a_first_level_that_counts_units(spark, either_plan):
+    baskets = [*random_baskets(seed=5), [77, 77, 77, 78, 78, 78]]
+    frame = baskets_frame(spark, baskets)
+    pairs = mine_second_level(as_item_sets(frame), frequent_items(frame, 3, "occurrences"), 3)
+    expected = brute_force_itemsets(baskets, 3, 2)
+    assert by_itemset(pairs) == {s: n for s, n in expected.items() if len(s) == 2}
+
+
+def test_only_compatible_items_share_a_set(spark, either_plan):
+    baskets = random_baskets(seed=6)
+    frame = as_item_sets(baskets_frame(spark, baskets))
+    mined = mine(frame, 3, compatible=lambda one, other: F.pmod(one, 3) != F.pmod(other, 3))
+    expected = brute_force_itemsets(baskets, 3, 4)
+    assert by_itemset(mined.itemsets) == {
+        s: n for s, n in expected.items() if len({item % 3 for item in s}) == len(s)
+    }
+
+
 @pytest.mark.parametrize("baskets", [[], [None, []], [[1, 2]]])
 def test_nothing_frequent_gives_no_rows_and_the_usual_schema(spark, baskets):
     mined = frequent_itemsets(baskets_frame(spark, baskets), 2)
