@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.llm import language, packing, pii, quality, similarity
-from cobuy.llm.columns import quoted
 from cobuy.llm.queries import SEQUENCE_TOKENS, WORD_TOKENIZER
 from cobuy.llm.workers import vocabulary_file
 from cobuy.plans.staging import stage
@@ -19,8 +18,8 @@ from cobuy.plans.staging import stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those unlike ordinary text of any language."""
     profiles = quality.fit_language_profiles(docs)
-    judged = quality.judge_quality(_boxed(docs, "text", "lang"), profiles)
-    return _unboxed(judged.where("kept"), docs)
+    judged = quality.judge_quality(_exposing(docs, "text", "lang"), profiles)
+    return _restored(judged.where("kept"), docs)
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +30,9 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs
-    clear = language.identify_language(_boxed(docs, "text", "lang"), model).where("NOT ambiguous")
-    return _unboxed(clear.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
+    identified = language.identify_language(_exposing(docs, "text", "lang"), model)
+    clear = identified.where("NOT ambiguous")
+    return _restored(clear.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and count the characters of changed texts anew."""
-    found = pii.find_pii(_boxed(docs, "text", "n_chars"), pii.fit_pii_tagger(docs))
+    found = pii.find_pii(_exposing(docs, "text", "n_chars"), pii.fit_pii_tagger(docs))
     masked = pii.mask_spans(found.withColumn("changed", F.size("spans") > 0))
     n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars"))
-    return _unboxed(masked.withColumn("n_chars", n_chars), docs)
+    return _restored(masked.withColumn("n_chars", n_chars), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,15 +75,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _boxed(docs: DataFrame, *open_columns: str) -> DataFrame:
-    """Put all other columns into one struct, where no column of an operator can replace them."""
-    others = docs.drop(*open_columns).columns
-    return docs.select(*open_columns, F.struct(*map(quoted, others)).alias("box"))
+def _exposing(docs: DataFrame, *open_columns: str) -> DataFrame:
+    """Name all other columns by their place, so that no column of an operator replaces them."""
+    places = enumerate(docs.columns)
+    return docs.toDF(*(name if name in open_columns else f"_{at}" for at, name in places))
 
 
-def _unboxed(frame: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like`` again, in their order."""
-    inside = frame.schema["box"].dataType.names
-    return frame.select(
-        *(F.col("box")[name].alias(name) if name in inside else name for name in like.columns)
-    )
+def _restored(frame: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again, in their order and under their own names."""
+    places = enumerate(like.columns)
+    current = [f"_{at}" if f"_{at}" in frame.columns else name for at, name in places]
+    return frame.select(*current).toDF(*like.columns)
