@@ -141,12 +141,10 @@ def judge_quality(
     the nearest decides; a tie goes to the first name. Without profiles, only the base rules apply.
     """
     others = docs.drop(*MEASURES).columns
-    frame = docs.select(
-        F.struct(*map(quoted, others)).alias("row"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        "lang",
-    )
-    frame = _with_base_measures(_with_classes(frame), rules)
+    # Not one struct: Spark fails to prune a struct's fields through a chain of generators.
+    carried = [f"carried_{number}" for number in range(len(others))]
+    frame = docs.select(*map(quoted, others), F.coalesce("text", F.lit("")), "lang")
+    frame = _with_base_measures(_with_classes(frame.toDF(*carried, "text", "lang")), rules)
 
     known = (
         f"from_json({_literal(json.dumps([asdict(profile) for profile in profiles]))}, "
@@ -157,13 +155,13 @@ def judge_quality(
     frame = _derive(frame, own=f"if(base_failed, NULL, {own})")
     frame = _derive(frame, fit=f"if(base_failed OR own.excess <= 1, own, {_nearest(known, rules)})")
     return frame.selectExpr(
-        "row.*",
+        *carried,
         *MEASURES[:6],
         "NOT base_failed AND coalesce(fit.excess <= 1, true) AS kept",
         "fit.lang AS reference_lang",
         "fit.char_distance",
         "fit.word_distance",
-    )
+    ).toDF(*others, *MEASURES)
 
 
 def _derive(frame: DataFrame, **expressions: str) -> DataFrame:

@@ -59,6 +59,12 @@ def test_texts_without_a_language_go(spark):
     assert sorted(row[:3] for row in kept) == CLEAN
 
 
+def test_some_columns_of_a_stage_can_be_read_alone(spark):
+    docs = materialize(table(spark, CLEAN).withColumn("_0", F.lit("theirs")))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "").select("doc_id", "source", "_0")
+    assert sorted(kept.collect()) == [(doc_id, "theirs", "theirs") for doc_id, _, _ in CLEAN]
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:7]])
 def test_a_corpus_with_nothing_to_keep(spark, tmp_path, rows):
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

@@ -74,6 +74,15 @@ def test_the_distance_is_jensen_shannon(spark, profiles):
     assert row.word_distance**2 == pytest.approx(entropy[0] - (entropy[1] + entropy[2]) / 2)
 
 
+@pytest.mark.parametrize("names", [["doc_id"], ["doc_id", "lang"], ["source", "lang", "a.b"]])
+def test_any_of_the_passed_columns_can_be_selected(spark, profiles, tmp_path, names):
+    documents(spark, CLEAN, "source", "a.b").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    chosen = [f"`{name}`" for name in names]
+    rows = quality.judge_quality(docs, profiles).select(*chosen, *quality.MEASURES).collect()
+    assert sorted(row[: len(names)] for row in rows) == sorted(docs.select(*chosen).collect())
+
+
 def test_judging_needs_no_python_and_no_shuffle(spark, profiles, capsys):
     quality.judge_quality(documents(spark, CLEAN), profiles).where("kept").explain()
     assert not re.search("Exchange|Python|Arrow|Pandas", capsys.readouterr().out)
