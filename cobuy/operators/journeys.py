@@ -8,7 +8,6 @@ they are mined from one row per article.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,13 +15,12 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets, complete_purchases
-from cobuy.operators.growth import holders_by_size, mine, mine_holdings
+from cobuy.operators.growth import mine, mine_holdings
+from cobuy.operators.histories import gather_histories
+from cobuy.operators.lanes import Shape
 from cobuy.operators.matching import match_itemsets
-from cobuy.plans.joins import join_lookup, union_all
-from cobuy.plans.staging import Staged, materialize, stage
-
-# A sequence of visits, each given as the positions of its articles within an itemset.
-_Shape = tuple[tuple[int, ...], ...]
+from cobuy.plans.joins import join_lookup
+from cobuy.plans.staging import materialize, stage
 
 
 def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) -> DataFrame:
@@ -66,6 +64,11 @@ def repeat_purchases(purchases: DataFrame, min_count: int, max_size: int) -> Dat
     )
 
 
+def _dated_histories(purchases: DataFrame) -> DataFrame:
+    entry = F.expr("struct(article_id AS item, unix_date(purchase_date) AS day)")
+    return gather_histories(complete_purchases(purchases), entry).parts
+
+
 def trip_baskets(purchases: DataFrame, max_gap_days: int) -> DataFrame:
     """One basket per customer and ``trip``: a run of dates at most ``max_gap_days`` apart."""
     return build_baskets(_with_trips(purchases, max_gap_days), ["customer_id", "trip"], dedupe=True)
@@ -137,43 +140,30 @@ def sequential_patterns(purchases: DataFrame, min_customers: int, max_items: int
 
     ``pattern`` is an array of itemsets with at most ``max_items`` articles in all, repeats counted.
     Whoever follows a pattern owns all its articles. So the sets that enough customers own are
-    mined first, and each owner's purchase dates then tell which orders of the set they follow.
+    mined, and each owner's purchase days, which travel with the articles, tell which orders of the
+    set they follow.
     """
     require_at_least(2, max_items=max_items)
-    dates = stage(
-        complete_purchases(purchases)
-        .groupBy("customer_id", "article_id")
-        .agg(F.collect_set("purchase_date").alias("dates"))
-    )
-    owned = dates.frame.selectExpr("customer_id AS holder", "article_id AS item")
-    return union_all(
-        materialize(_count_orders(owners, dates, size, max_items, min_customers))
-        for size, owners in holders_by_size(owned, min_customers, max_items)
+    bought = _dated_histories(purchases).select("holder", F.inline("entries"))
+    shapes = {size: list(_shapes(size, max_items)) for size in range(1, max_items + 1)}
+    orders = (F.when(F.col("k") == size, _orders(each)) for size, each in shapes.items())
+    return (
+        mine_holdings(bought, min_customers, max_items, shapes=shapes)
+        .where(F.array_max("followers") >= min_customers)
+        .select(F.inline(F.coalesce(*orders)))
+        .where(F.col("customers") >= min_customers)
     )
 
 
-def _count_orders(
-    owners: DataFrame, dates: Staged, size: int, max_items: int, min_customers: int
-) -> DataFrame:
-    for position in range(size):
-        owners = join_lookup(
-            owners.withColumn("article_id", F.get("itemset", position)),
-            dates.select("customer_id AS holder", "article_id", f"dates AS dates_{position}"),
-            ["holder", "article_id"],
-        )
-    orders = [
-        F.struct(_pattern(shape).alias("pattern"), F.count_if(_follows(shape)).alias("customers"))
-        for shape in _shapes(size, max_items)
-    ]
-    return (
-        owners.groupBy("itemset")
-        .agg(F.array(*orders).alias("orders"))
-        .select(F.inline("orders"))
-        .where(F.col("customers") >= min_customers)
+def _orders(shapes: list[Shape]) -> Column:
+    orders = (
+        F.struct(_pattern(shape).alias("pattern"), F.col("followers")[at].alias("customers"))
+        for at, shape in enumerate(shapes)
     )
+    return F.array(*orders)
 
 
-def _shapes(size: int, max_items: int) -> Iterator[_Shape]:
+def _shapes(size: int, max_items: int) -> Iterator[Shape]:
     """All ways to spread ``size`` articles, each at least once, over two or more visits."""
     visits = [visit for count in range(1, size + 1) for visit in combinations(range(size), count)]
     for length in range(2, max_items + 1):
@@ -182,22 +172,9 @@ def _shapes(size: int, max_items: int) -> Iterator[_Shape]:
                 yield shape
 
 
-def _follows(shape: _Shape) -> Column:
-    """Take each visit at the earliest date after the one before; the last must still fit."""
-    first, *middle, last = (
-        reduce(F.array_intersect, (F.col(f"dates_{position}") for position in visit))
-        for visit in shape
-    )
-    return F.array_max(last) > reduce(_earliest_after, middle, F.array_min(first))
-
-
-def _earliest_after(date: Column, dates: Column) -> Column:
-    return F.array_min(F.filter(dates, lambda later: later > date))
-
-
-def _pattern(shape: _Shape) -> Column:
-    visits = (", ".join(f"itemset[{position}]" for position in visit) for visit in shape)
-    return F.expr("array(" + ", ".join(f"array({visit})" for visit in visits) + ")")
+def _pattern(shape: Shape) -> Column:
+    visits = (", ".join(f"get(members, {position})" for position in visit) for visit in shape)
+    return F.expr("array(" + ", ".join(f"sort_array(array({visit}))" for visit in visits) + ")")
 
 
 def _marked(items: str, later: bool) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cobuy.learning.tastes import recommend_by_taste
+from cobuy.operators import journeys
 from cobuy.operators.growth import mine_holdings
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from tests.support import (
@@ -111,3 +112,12 @@ def test_long_histories_are_mined_in_parts_without_shuffling_a_pair(spark, shuff
         mined = mine_holdings(rows.selectExpr("customer_id AS holder", "article_id AS item"), 4, 3)
         assert by_itemset(mined) == brute_force_itemsets(held, 4, 3)
     assert not shuffles.carrying("_item_1", "_item_2")
+
+
+def test_sequences_need_no_join_of_owners_to_their_dates(spark, shuffles):
+    history = [(-700_000, [1]), (0, [2]), (1, [1]), (2, [1, 2]), (2_000_000, [3])]
+    visits = [(bought, customer, items) for customer in "ab" for bought, items in history]
+    with settings(spark, NO_BROADCAST):
+        found = shuffles.collect(journeys.sequential_patterns(purchases_frame(spark, visits), 2, 2))
+    assert found == [([[first], [second]], 2) for first in (1, 2) for second in (1, 2, 3)]
+    assert not shuffles.carrying("holder", "itemset")
