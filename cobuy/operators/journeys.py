@@ -25,19 +25,10 @@ from cobuy.plans.staging import materialize, stage
 
 def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) -> DataFrame:
     """Sets that many ``customers`` own, and how many of them bought the set on a single day."""
-    visits = materialize(build_baskets(purchases, dedupe=True).drop("purchase_date"))
-    owned = visits.selectExpr("customer_id AS holder", "explode(items) AS item").distinct()
-    itemsets = mine_holdings(owned, min_customers, max_size)
-    same_day = (
-        match_itemsets(visits, itemsets.where("k > 1"))
-        .groupBy("itemset")
-        .agg(F.count_distinct("customer_id").alias("same_day"))
-    )
-    return itemsets.join(same_day, "itemset", "left").selectExpr(
-        "k",
-        "itemset",
-        "support AS customers",
-        "if(k = 1, support, ifnull(same_day, 0)) AS same_day_customers",
+    bought = _dated_histories(purchases).select("holder", F.inline("entries"))
+    at_once = {size: [(tuple(range(size)),)] for size in range(1, max_size + 1)}
+    return mine_holdings(bought, min_customers, max_size, shapes=at_once).selectExpr(
+        "k", "itemset", "support AS customers", "followers[0] AS same_day_customers"
     )
 
 

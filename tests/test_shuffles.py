@@ -121,3 +121,10 @@ def test_sequences_need_no_join_of_owners_to_their_dates(spark, shuffles):
         found = shuffles.collect(journeys.sequential_patterns(purchases_frame(spark, visits), 2, 2))
     assert found == [([[first], [second]], 2) for first in (1, 2) for second in (1, 2, 3)]
     assert not shuffles.carrying("holder", "itemset")
+
+
+def test_same_day_buyers_are_counted_without_matching_the_visits_again(purchases, shuffles):
+    found = shuffles.collect(journeys.history_itemsets(purchases, 4, 3))
+    assert found and not shuffles.carrying("customer_id", "itemset")
+    for _, itemset, _, same_day in found:
+        assert same_day == len({who for (_, who), held in BASKETS.items() if held >= set(itemset)})
