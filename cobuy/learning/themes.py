@@ -1,24 +1,22 @@
 """Overlapping shopping themes, by latent Dirichlet allocation with baskets as documents.
 
 The model is a table with one row per item: its expected number of uses in each theme. A training
-pass joins it to all baskets, infers each basket's themes by collapsed variational updates
+pass brings it to the packed baskets, infers each basket's themes by collapsed variational updates
 (Asuncion et al., 2009), and adds the outcome up per item. Only each theme's total is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import as_item_sets
-from cobuy.plans.arrow_tasks import Batches, map_batches
-from cobuy.plans.joins import join_lookup
+from cobuy.plans.blocks import BasketBlocks, Contents
 from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 # A basket is short and serves few purposes, so the prior on its themes is sparse.
@@ -48,19 +46,19 @@ def learn_themes(baskets: DataFrame, themes: int, *, passes: int = 10, seed: int
     """
     require_at_least(1, themes=themes, passes=passes)
     numbered = stage_with_ids(as_item_sets(baskets), "_basket").frame
-    held = numbered.select("_basket", F.explode("items").alias("item"))
+    blocks = BasketBlocks(numbered.selectExpr("_basket AS basket", "1 AS copies", "items"))
     draws = (f"pmod(xxhash64({seed}, {theme}, item), 1000) / 1000" for theme in range(themes))
-    noise = F.array(*(F.expr(f"count(*) * pow({draw}, 3)") for draw in draws))
-    model = _stage_model(held, noise, themes, F.count("*"))
+    noise = F.array(*(F.expr(f"support * pow({draw}, 3)") for draw in draws))
+    model = _stage_model(blocks.items, noise, themes)
 
-    item_type = held.schema["item"].dataType.simpleString()
-    totals = F.array(*(F.sum(F.col("uses")[theme]) for theme in range(themes)))
     for _ in range(passes):
-        uses = _infer(held, model, _uses_per_item, f"item {item_type}, n long, uses array<double>")
-        spent, model = model, _stage_model(uses, totals, themes, F.sum("n"))
+        infer = partial(_shares, mass=_theme_mass(model))
+        counted = blocks.sum_per_item(model.frame, F.col("uses"), themes, infer)
+        spent, model = model, _stage_model(counted, F.col("sums"), themes)
         spent.release()
 
-    mixes = _infer(held, model, _mix_per_basket, "_basket long, weights array<double>")
+    infer = partial(_mixes, mass=_theme_mass(model))
+    mixes = blocks.per_basket(model.frame, F.col("uses"), infer).toDF("_basket", "weights")
     mix = F.coalesce("weights", F.array_repeat(F.lit(1 / themes), themes)).alias("weights")
     mass = F.lit(_theme_mass(model).tolist())
     weights = F.zip_with("uses", mass, lambda used, total: (used + _ITEM_PRIOR) / total)
@@ -70,8 +68,8 @@ def learn_themes(baskets: DataFrame, themes: int, *, passes: int = 10, seed: int
     )
 
 
-def _stage_model(rows: DataFrame, uses: Column, themes: int, support: Column) -> Staged:
-    model = rows.groupBy("item").agg(support.alias("support"), uses.alias("uses"))
+def _stage_model(items: DataFrame, uses: Column, themes: int) -> Staged:
+    model = items.select("item", "number", "blocks", uses.alias("uses"))
     return stage(model, **{f"theme_{i}": F.sum(F.col("uses")[i]) for i in range(themes)})
 
 
@@ -80,51 +78,19 @@ def _theme_mass(model: Staged) -> np.ndarray:
     return np.array(used) + _ITEM_PRIOR * model.rows
 
 
-def _infer(
-    held: DataFrame,
-    model: Staged,
-    report: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Share out every item of every basket among the themes, and ``report`` on each batch."""
-    mass = _theme_mass(model)
+def _shares(baskets: Contents, mass: np.ndarray) -> np.ndarray:
+    """Share out every item of every basket among the themes."""
+    likelihoods = (baskets.vectors + _ITEM_PRIOR) / mass
+    shares = _normalized(likelihoods)
+    for _ in range(_UPDATES_PER_BASKET):
+        others = baskets.per_item(baskets.totals(shares)) - shares
+        shares = _normalized(likelihoods * (others + _THEME_PRIOR))
+    return shares
 
-    def infer(batches: Batches) -> Batches:
-        for batch in batches:
-            entries = batch["entries"]
-            uses = entries.flatten().field("uses").flatten().to_numpy().reshape(-1, len(mass))
-            likelihoods = (uses + _ITEM_PRIOR) / mass
-            basket = entries.value_parent_indices().to_numpy()
-            shares = _normalized(likelihoods)
-            for _ in range(_UPDATES_PER_BASKET):
-                others = _basket_totals(entries, shares)[basket] - shares
-                shares = _normalized(likelihoods * (others + _THEME_PRIOR))
-            yield report(batch, shares)
 
-    entries = F.collect_list(F.struct("item", "uses")).alias("entries")
-    gathered = join_lookup(held, model, "item", load="support").groupBy("_basket").agg(entries)
-    return map_batches(gathered, infer, schema)
-
-
-def _uses_per_item(batch: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
-    items = batch["entries"].flatten().field("item").dictionary_encode()
-    codes = items.indices.to_numpy()
-    uses = _lists(np.stack([np.bincount(codes, theme) for theme in shares.T], 1))
-    return pa.record_batch({"item": items.dictionary, "n": np.bincount(codes), "uses": uses})
-
-
-def _mix_per_basket(batch: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
-    mixes = _normalized(_basket_totals(batch["entries"], shares) + _THEME_PRIOR)
-    return pa.record_batch({"_basket": batch["_basket"], "weights": _lists(mixes)})
-
-
-def _basket_totals(entries: pa.ListArray, shares: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(shares, entries.offsets.to_numpy()[:-1])
+def _mixes(baskets: Contents, mass: np.ndarray) -> np.ndarray:
+    return _normalized(baskets.totals(_shares(baskets, mass)) + _THEME_PRIOR)
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(1, keepdims=True)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+    return weights / np.einsum("ij->i", weights)[:, None]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cobuy.learning.tastes import recommend_by_taste
+from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
 from cobuy.operators.growth import mine_holdings
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
@@ -128,3 +129,11 @@ def test_same_day_buyers_are_counted_without_matching_the_visits_again(purchases
     assert found and not shuffles.carrying("customer_id", "itemset")
     for _, itemset, _, same_day in found:
         assert same_day == len({who for (_, who), held in BASKETS.items() if held >= set(itemset)})
+
+
+def test_themes_shuffle_no_vector_per_basket_item(spark, shuffles):
+    with settings(spark, NO_BROADCAST):
+        themes = learn_themes(baskets_frame(spark, BASKETS.values()), 3, passes=1)
+        assert len(shuffles.collect(themes.baskets)) == len(BASKETS)
+    assert not shuffles.carrying("_basket", "uses")
+    assert shuffles.carrying("_basket", "item") + shuffles.carrying("basket", "item") == 1
