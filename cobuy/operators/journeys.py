@@ -36,22 +36,29 @@ def repeat_purchases(purchases: DataFrame, min_count: int, max_size: int) -> Dat
     """For each frequent set: its ``customers``, and the ``repeat_customers`` who bought it again.
 
     ``mean_gap_days`` is the mean time from one such purchase to the customer's next, or null.
+    Whoever buys a set again buys all its articles again, so only such articles are matched. Every
+    other purchase of the set is some customer's first.
     """
-    visits = materialize(build_baskets(purchases, dedupe=True))
-    return (
-        match_itemsets(visits, mine(visits, min_count, max_size).itemsets)
-        .groupBy("k", "itemset", "customer_id")
-        .agg(
-            F.count("*").alias("times"),
-            F.datediff(F.max("purchase_date"), F.min("purchase_date")).alias("span"),
-        )
-        .groupBy("k", "itemset")
-        .agg(
-            F.sum("times").alias("support"),
-            F.count("*").alias("customers"),
-            F.expr("count_if(times > 1) AS repeat_customers"),
-            F.expr("try_divide(sum(span), sum(times - 1)) AS mean_gap_days"),
-        )
+    itemsets = mine(build_baskets(purchases, dedupe=True), min_count, max_size).itemsets
+    neighbours = "get(entries, at - 1).item, get(entries, at + 1).item"
+    again = _dated_histories(purchases).selectExpr(
+        "holder", f"inline(filter(entries, (entry, at) -> entry.item IN ({neighbours})))"
+    )
+    repeats = (
+        match_itemsets(materialize(build_baskets(again, ["holder", "day"], "item")), itemsets)
+        .groupBy("itemset", "holder")
+        .agg(F.expr("count(*) - 1 AS gaps"), F.expr("max(day) - min(day) AS span"))
+        .where("gaps > 0")
+        .groupBy("itemset")
+        .agg(F.count("*").alias("loyal"), F.sum("gaps").alias("gaps"), F.sum("span").alias("span"))
+    )
+    return itemsets.join(repeats, "itemset", "left").selectExpr(
+        "k",
+        "itemset",
+        "support",
+        "support - ifnull(gaps, 0) AS customers",
+        "ifnull(loyal, 0) AS repeat_customers",
+        "span / gaps AS mean_gap_days",
     )
 
 

@@ -5,21 +5,25 @@ tree of the list, one equi-join per depth, so that only subsets leading to a lis
 extended. The tree puts the items of few sets first, so a best seller ends paths instead of starting
 them. A wide basket would have too many subsets even so; there each listed set looks for its own
 holders instead, starting from its rarest item.
+
+A tree that is too large to broadcast is walked through a Bloom filter, still without a shuffle. The
+few strangers that this lets through are removed at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.functions.itemsets import collect_in_order, item_set, items_after
 from cobuy.operators.baskets import as_item_sets
 from cobuy.plans.expansion import split_by_width
-from cobuy.plans.joins import join_lookup
+from cobuy.plans.joins import join_lookup, splittable_join
 from cobuy.plans.limits import EXPANSION_ROWS
+from cobuy.plans.sieve import Sieve
 from cobuy.plans.staging import Staged, stage, stage_with_ids
 
 _COPIES_PER_STEP = 1 << 16
@@ -34,23 +38,31 @@ class ItemsetIndex:
     def __init__(self, itemsets: DataFrame) -> None:
         members = itemsets.select(item_set("itemset").alias("whole")).distinct()
         members = members.withColumn("_item", F.explode("whole"))
-        self._items = stage(members.groupBy("_item").agg(F.count("*").alias("_sets")))
+        items = stage(members.groupBy("_item").agg(F.count("*").alias("_sets")))
+        self._items = Sieve.of(items, ["_item"], "_sets")
+        # The fingerprint goes by the exact counts, so that no broadcast limit can change it.
+        counted = join_lookup(members, items, "_item", load="_sets")
         self._prefixes = stage(
-            join_lookup(members, self._items, "_item", load="_sets")
+            self._items.sift(counted.withColumnRenamed("_sets", "_exact"))
             .groupBy("whole")
-            .agg(collect_in_order("_item", "_sets").alias("path"))
-            .selectExpr("path", "explode(sequence(1, size(path))) AS depth")
+            .agg(
+                collect_in_order("_item", "_sets").alias("path"),
+                F.xxhash64(collect_in_order("_item", "_exact")).alias("mark"),
+            )
+            .selectExpr("path", "mark", "explode(sequence(1, size(path))) AS depth")
             .groupBy(F.expr("slice(path, 1, depth) AS _path"))
             .agg(
                 F.expr("bool_or(depth = size(path)) AS _listed"),
                 F.expr("bool_or(depth < size(path)) AS _extended"),
                 F.expr("count(*) AS _sets"),
+                F.expr("bit_xor(if(depth = size(path), mark, 0)) AS _mark"),
             ),
             depth=F.expr("ifnull(max(size(_path)), 1)"),
             shortest=F.expr("ifnull(min(if(_listed, size(_path), NULL)), 1)"),
             forks=F.count_if("_extended"),
-            fingerprint=F.expr("bit_xor(if(_listed, xxhash64(_path), 0))"),
-        )
+            fingerprint=F.expr("bit_xor(_mark)"),
+        ).drop("_mark")
+        self._tree = Sieve.of(self._prefixes, ["_path"], "_sets", ["_listed", "_extended"])
 
     @property
     def itemsets(self) -> DataFrame:
@@ -71,23 +83,41 @@ class ItemsetIndex:
         """One row per basket and listed ``itemset`` in it, with the basket's other columns."""
         # Two steps, so that no array is as long as the number of a basket's copies.
         return (
-            self._merged_matches(baskets)
+            self._only_listed(self._merged_matches(baskets))
             .withColumn("_left", F.expr(f"explode(sequence(_copies, 1, -{_COPIES_PER_STEP}))"))
             .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_STEP})))"))
             .drop("_copies", "_left", "_copy")
         )
 
-    def count(self, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The ``k, itemset, support`` of each listed set that some basket holds, per ``by``."""
-        return (
-            self._merged_matches(baskets.select(*by, "items"))
+    def count(self, baskets: DataFrame, by: Sequence[str] = (), **summaries: Column) -> DataFrame:
+        """The ``k, itemset, support`` of each listed set that some basket holds, per ``by``.
+
+        ``summaries`` are further aggregates of the baskets' columns. They must ignore repeats.
+        """
+        counted = (
+            self._merged_matches(baskets if summaries else baskets.select(*by, "items"))
             .groupBy(*by, "itemset")
-            .agg(F.sum("_copies").alias("support"))
-            .select(*by, F.size("itemset").alias("k"), "itemset", "support")
+            .agg(
+                F.sum("_copies").alias("support"),
+                *(summary.alias(name) for name, summary in summaries.items()),
+            )
+        )
+        return self._only_listed(counted).select(
+            *by, F.size("itemset").alias("k"), "itemset", "support", *summaries
         )
 
+    def _only_listed(self, found: DataFrame) -> DataFrame:
+        if self._tree.is_exact:
+            return found
+        listed = self.itemsets.toDF("_key")
+        keyed = found.withColumn("_key", F.col("itemset").try_cast(dict(listed.dtypes)["_key"]))
+        return splittable_join(keyed, listed, ["_key"], "left_semi").drop("_key")
+
     def _merged_matches(self, baskets: DataFrame) -> DataFrame:
-        """The other columns, ``itemset``, and the ``_copies`` of a basket that a row stands for."""
+        """The other columns, ``itemset``, and the ``_copies`` of a basket that a row stands for.
+
+        The basket holds every such set, but a few of the sets may not be listed.
+        """
         others = [name for name in baskets.columns if name != "items"]
         long_enough = baskets.where(F.size("items") >= self._prefixes.metrics["shortest"])
         narrow, wide = split_by_width(long_enough, "items")
@@ -115,7 +145,7 @@ class ItemsetIndex:
         held = as_item_sets(baskets).selectExpr("*", *digest)
         held = held.select(*others, "_high", "_low", F.explode("items").alias("_item"))
         return (
-            join_lookup(held, self._items, "_item", load="_sets")
+            self._items.sift(held)
             .groupBy(*others, "_high", "_low")
             .agg(
                 F.expr("sort_array(collect_set(struct(_sets, _item)))._item AS _rest"),
@@ -142,7 +172,7 @@ class ItemsetIndex:
                 .otherwise(items_after("_rest", "_position"))
                 .alias("_rest"),
             )
-            reached = join_lookup(steps, self._prefixes, "_path", load="_sets")
+            reached = self._tree.sift(steps)
         return reached.where("_listed").selectExpr(
             *others, "sort_array(_path) AS itemset", "_copies"
         )

@@ -14,6 +14,7 @@ from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
 from cobuy.operators.growth import mine_holdings
+from cobuy.operators.matching import ItemsetIndex
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from tests.support import (
     baskets_frame,
@@ -137,3 +138,19 @@ def test_themes_shuffle_no_vector_per_basket_item(spark, shuffles):
         assert len(shuffles.collect(themes.baskets)) == len(BASKETS)
     assert not shuffles.carrying("_basket", "uses")
     assert shuffles.carrying("_basket", "item") + shuffles.carrying("basket", "item") == 1
+
+
+def test_repeat_purchases_shuffle_no_step_of_the_search(spark, purchases, shuffles):
+    with settings(spark, SMALL_BROADCAST):
+        found = shuffles.collect(journeys.repeat_purchases(purchases, 5, 3))
+    assert not shuffles.carrying("_path", "_rest") + shuffles.carrying("_basket", "_item_2")
+    assert found and found == rows_of(journeys.repeat_purchases(purchases, 5, 3))
+
+
+def test_a_filtered_index_is_exact_for_other_number_types_and_keeps_its_fingerprint(spark):
+    expected = brute_force_itemsets(BASKETS.values(), 5, 3)
+    listed = itemsets_frame(spark, expected)
+    with settings(spark, SMALL_BROADCAST):
+        index = ItemsetIndex(listed)
+        assert by_itemset(index.count(baskets_frame(spark, BASKETS.values(), "INT"))) == expected
+    assert index.fingerprint == ItemsetIndex(listed).fingerprint
