@@ -1,8 +1,8 @@
 """Customers who own largely the same articles: an exact Jaccard join with a prefix filter.
 
 Order all articles from rare to common. Two histories that share many articles must share two among
-the first few of each (Wang, Li and Feng, 2012), so best sellers pair nobody up. Histories stay one
-row per article throughout.
+the first few of each (Wang, Li and Feng, 2012), so best sellers pair nobody up. Customers go by
+number until the end, and a long history is never gathered in one row.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import complete_purchases
-from cobuy.plans.joins import join_lookup
+from cobuy.operators.histories import gather_histories, with_widths
+from cobuy.plans.joins import join_lookup, splittable_join
 from cobuy.plans.staging import materialize, stage
 
 
@@ -26,13 +27,14 @@ def lookalike_customers(
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     top, bottom = min_similarity.as_integer_ratio()
-    owned = stage(complete_purchases(purchases).select("customer_id", "article_id").distinct())
-    placed = _with_places(owned.frame, min_shared)
+    histories = gather_histories(complete_purchases(purchases))
+    owned = with_widths(histories.parts).where(F.col("width") >= min_shared)
+    placed = _with_places(owned, min_shared)
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
         """The rows that can be among the first two of an overlap of this share of their history."""
         enough = f"remaining * {share.denominator} >= width * {share.numerator}"
-        rows = placed.where(enough).select("article_id", "customer_id", "width", "remaining")
+        rows = placed.where(enough).select("article_id", "holder", "width", "remaining")
         return rows.toDF("article_id", side, f"{side}_width", f"{side}_remaining")
 
     both_widths = "(small_width + large_width)"
@@ -46,36 +48,47 @@ def lookalike_customers(
         .count()
         .where("count > 1")
     )
-    smaller = join_lookup(candidates, owned.select("customer_id AS small", "article_id"), "small")
-    larger = owned.select("customer_id AS large", "article_id")
-    return (
-        join_lookup(smaller, larger, ["large", "article_id"], "left_semi")
+    for side in ("small", "large"):
+        parts = owned.selectExpr(f"holder AS {side}", f"entries AS {side}_entries")
+        candidates = splittable_join(candidates, parts, [side], "inner")
+    similar = (
+        candidates.withColumn("shared", F.size(F.array_intersect("small_entries", "large_entries")))
         .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
         .where(f"shared >= {min_shared} AND shared * {top + bottom} >= {both_widths} * {top}")
-        .selectExpr(
-            "least(small, large) AS customer_a",
-            "greatest(small, large) AS customer_b",
-            "shared",
-            f"shared / ({both_widths} - shared) AS similarity",
-        )
+    )
+    for side in ("small", "large"):
+        names = histories.customers.toDF(side, f"{side}_id")
+        similar = splittable_join(similar, names, [side], "inner")
+    return similar.selectExpr(
+        "least(small_id, large_id) AS customer_a",
+        "greatest(small_id, large_id) AS customer_b",
+        "shared",
+        f"shared / ({both_widths} - shared) AS similarity",
     )
 
 
 def _with_places(owned: DataFrame, min_shared: int) -> DataFrame:
-    """Add each history's ``width``, and the largest overlap ``remaining`` at each of its rows.
+    """One row per history and ``article_id``, with the largest overlap ``remaining`` there.
 
-    That is the row's own article, those at least as common, and one rarer one. The window runs over
-    a history's different numbers of buyers, which are few however long it is.
+    That is the row's own article, those at least as common, and one rarer one. For a split history
+    the window runs over its different numbers of buyers, which are few however long it is.
     """
-    articles = stage(owned.groupBy("article_id").agg(F.count("*").alias("buyers")))
-    rows = join_lookup(owned, articles, "article_id", load="buyers")
-    history = Window.partitionBy("customer_id")
+    held = owned.select("holder", "is_split", "width", F.explode("entries").alias("article_id"))
+    articles = stage(held.groupBy("article_id").agg(F.count("*").alias("buyers")))
+    rows = join_lookup(held, articles, "article_id", load="buyers")
+    as_common = Window.partitionBy("holder").orderBy(F.desc("buyers"))
+    whole = rows.where("NOT is_split").withColumn("remaining", F.count("*").over(as_common) + 1)
+    split = materialize(rows.where("is_split"))
     places = stage(
-        rows.groupBy("customer_id", "buyers")
+        split.groupBy("holder", "buyers")
         .count()
-        .withColumn("width", F.sum("count").over(history))
-        .withColumn("remaining", F.sum("count").over(history.orderBy(F.desc("buyers"))) + 1)
-        .where(F.least("width", "remaining") >= min_shared)
+        .withColumn("remaining", F.sum("count").over(as_common) + 1)
+    )
+    return materialize(
+        join_lookup(split, places, ["holder", "buyers"], load="count")
+        .drop("count")
+        .unionByName(whole)
+        .where(F.col("remaining") >= min_shared)
+        .select("article_id", "holder", "width", "remaining")
     )
-    return materialize(join_lookup(rows, places, ["customer_id", "buyers"], load="count"))

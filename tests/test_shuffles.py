@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import permutations
 
 import pytest
@@ -14,6 +15,7 @@ from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
 from cobuy.operators.growth import mine_holdings
+from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from tests.support import (
@@ -154,3 +156,12 @@ def test_a_filtered_index_is_exact_for_other_number_types_and_keeps_its_fingerpr
         index = ItemsetIndex(listed)
         assert by_itemset(index.count(baskets_frame(spark, BASKETS.values(), "INT"))) == expected
     assert index.fingerprint == ItemsetIndex(listed).fingerprint
+
+
+def test_lookalikes_shuffle_no_customer_id_per_article(spark, shuffles):
+    owned = {"a": range(40), "b": range(5, 45), "c": range(6), "d": range(5), "e": range(50, 90)}
+    purchases = purchases_frame(spark, [(0, *entry) for entry in owned.items()])
+    with settings(spark, SMALL_TASKS):
+        found = shuffles.collect(lookalike_customers(purchases, 5, Fraction(1, 2)))
+    assert found == [("a", "b", 35, 35 / 45), ("c", "d", 5, 5 / 6)]
+    assert not shuffles.carrying("customer_id", "article_id")
