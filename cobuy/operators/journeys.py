@@ -20,7 +20,7 @@ from cobuy.operators.histories import gather_histories
 from cobuy.operators.lanes import Shape
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup
-from cobuy.plans.staging import materialize, stage
+from cobuy.plans.staging import materialize, stage, stage_with_ids
 
 
 def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) -> DataFrame:
@@ -75,11 +75,21 @@ def trip_baskets(purchases: DataFrame, max_gap_days: int) -> DataFrame:
 def trip_itemsets(
     purchases: DataFrame, max_gap_days: int, min_count: int, max_size: int
 ) -> DataFrame:
-    """The frequent sets of :func:`trip_baskets`, even if some customer's trip never ends."""
-    held = _with_trips(purchases, max_gap_days).selectExpr(
-        "concat(trip, ' ', customer_id) AS holder", "article_id AS item"
+    """The frequent sets of :func:`trip_baskets`, even if some customer's trip never ends.
+
+    A trip goes by the number of its first visit, so only later visits have to be looked up.
+    """
+    visits = stage_with_ids(build_baskets(purchases, dedupe=True), "visit").frame
+    gap = F.datediff("purchase_date", F.lag("purchase_date").over(_by_date()))
+    continued = stage(
+        visits.withColumn("start", F.when(gap <= max_gap_days, None).otherwise(F.col("visit")))
+        .select("visit", F.last("start", ignorenulls=True).over(_by_date()).alias("start"))
+        .where("start != visit")
+    )
+    held = join_lookup(visits.select("visit", "items"), continued, "visit", "left").selectExpr(
+        "ifnull(start, visit) AS holder", "explode(items) AS item"
     )
-    return mine_holdings(held.distinct(), min_count, max_size)
+    return mine_holdings(held, min_count, max_size)
 
 
 def _with_trips(purchases: DataFrame, max_gap_days: int) -> DataFrame:

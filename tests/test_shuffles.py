@@ -165,3 +165,11 @@ def test_lookalikes_shuffle_no_customer_id_per_article(spark, shuffles):
         found = shuffles.collect(lookalike_customers(purchases, 5, Fraction(1, 2)))
     assert found == [("a", "b", 35, 35 / 45), ("c", "d", 5, 5 / 6)]
     assert not shuffles.carrying("customer_id", "article_id")
+
+
+def test_trips_shuffle_no_customer_id_per_article(spark, shuffles):
+    visits = [(0, "a", [1]), (3, "a", [2, 1]), (6, "a", [3]), (10, "a", [1, 3]), (8, "b", [2])]
+    with settings(spark, NO_BROADCAST):
+        found = shuffles.collect(journeys.trip_itemsets(purchases_frame(spark, visits), 3, 2, 3))
+    assert found == [(1, [1], 2), (1, [2], 2), (1, [3], 2), (2, [1, 3], 2)]
+    assert not shuffles.carrying("customer_id", "article_id")
