@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.functions.itemsets import collect_in_order
-from cobuy.operators.baskets import build_baskets, complete_purchases
+from cobuy.operators.baskets import build_baskets, complete_purchases, merge_copies
 from cobuy.operators.growth import mine
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
@@ -110,7 +110,13 @@ def hierarchy_itemsets(
     bought = complete_purchases(purchases)
     nodes = _hierarchy_nodes(bought, articles, category_ancestors(categories))
     article_nodes = nodes.select("article_id", "array_append(ancestors, node) AS held")
-    held = join_lookup(bought, article_nodes, "article_id").withColumn("node", F.explode("held"))
+    different = stage_with_ids(merge_copies(build_baskets(bought, dedupe=True)), "basket").frame
+    contents = different.select("basket", "copies", F.explode("items").alias("article_id"))
+    baskets = (
+        join_lookup(contents, article_nodes, "article_id")
+        .groupBy("basket", "copies")
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(held)))) AS items"))
+    )
 
     def unrelated(level: DataFrame) -> DataFrame:
         return (
@@ -123,8 +129,7 @@ def hierarchy_itemsets(
             )
         )
 
-    baskets = build_baskets(held, item="node", dedupe=True)
-    itemsets = mine(baskets, min_count, max_size, prune=unrelated).itemsets
+    itemsets = mine(baskets, min_count, max_size, weight="copies", prune=unrelated).itemsets
     return itemsets.select("k", "category_ids", "article_ids", "support")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
+from cobuy.operators.catalogue import hierarchy_itemsets
 from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
@@ -173,3 +174,13 @@ def test_trips_shuffle_no_customer_id_per_article(spark, shuffles):
         found = shuffles.collect(journeys.trip_itemsets(purchases_frame(spark, visits), 3, 2, 3))
     assert found == [(1, [1], 2), (1, [2], 2), (1, [3], 2), (2, [1, 3], 2)]
     assert not shuffles.carrying("customer_id", "article_id")
+
+
+def test_the_hierarchy_is_joined_to_different_baskets_not_to_purchases(spark, shuffles):
+    purchases = purchases_frame(spark, [(0, "a", [1, 2]), (0, "b", [1, 2, 2]), (0, "c", [1, 3])])
+    articles = spark.range(2, 4).selectExpr("id AS article_id", "7L AS category_id")
+    categories = spark.range(1).selectExpr("7L AS category_id", "bigint(NULL) AS parent_id")
+    with settings(spark, NO_BROADCAST):
+        found = shuffles.collect(hierarchy_itemsets(purchases, articles, categories, 3, 2))
+    assert found == [(1, [], [1], 3), (1, [7], [], 3), (2, [7], [1], 3)]
+    assert not shuffles.carrying("customer_id", "article_id")
