@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from cobuy.operators.baskets import VISIT_KEYS, complete_purchases
 from cobuy.plans.expansion import explode_pairs, pair_volume
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
+from cobuy.plans.sieve import Sieve
 from cobuy.plans.staging import Staged, stage
 from cobuy.sources.store import TableStore, Update
 from cobuy.streaming.sink import UNTIL_CAUGHT_UP, Trigger, start_store_stream
@@ -24,6 +25,9 @@ _ENTRIES = "entries"
 _PAIR_TOTALS = "pair_totals"
 _PAIR = ["first", "second"]
 
+# Rounding must not hide a pair whose rows only just add up to the threshold.
+_ROUNDING_MARGIN = 1 - 1e-9
+
 
 def alert_on_frequent_pairs(
     purchases: DataFrame, output: str, min_count: int, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -35,17 +39,19 @@ def alert_on_frequent_pairs(
     require_at_least(1, min_count=min_count)
 
     def apply_batch(batch: DataFrame, store: TableStore, update: Update) -> None:
-        completed = stage(_newly_completed_pairs(batch, store, update)).frame
+        completed = _newly_completed_pairs(batch, store, update)
         gains = stage(completed.groupBy(*_PAIR).agg(F.count("*").alias("support")))
-        totals = store.read(_PAIR_TOTALS, empty=gains.frame.schema)
-        earlier = join_lookup(totals, gains, _PAIR, "left_semi")
         crossing = stage(
-            gains.frame.selectExpr(*_PAIR, "support AS gained", "0L AS before")
-            .union(earlier.selectExpr(*_PAIR, "0L", "support"))
+            _rows_of_contenders(store, gains, gains.frame, F.col("support"), min_count)
             .groupBy(*_PAIR)
-            .agg(F.sum("gained").alias("gained"), (min_count - F.sum("before")).alias("needed"))
+            .agg(
+                F.expr("sum(if(is_new, support, 0)) AS gained"),
+                F.expr(f"{min_count} - sum(if(is_new, 0, support)) AS needed"),
+            )
             .where("needed BETWEEN 1 AND gained")
         )
+        if not crossing.fits_broadcast:
+            completed = Sieve.of(crossing, _PAIR).sift(completed)
         times = join_lookup(completed, crossing, _PAIR, load="gained").selectExpr(
             "array(first, second) AS itemset", "completed_at AS reached_at", "needed"
         )
@@ -96,38 +102,52 @@ def track_trending_pairs(
     )
 
 
+def _rows_of_contenders(
+    store: TableStore, gains: Staged, touched: DataFrame, amount: Column, threshold: float
+) -> DataFrame:
+    """All stored and new rows of at least those ``touched`` pairs that reach ``threshold``.
+
+    A pair has at most one row per stored folder and one in ``gains``, marked ``is_new``. To reach
+    the threshold, one of them must have an even share of it as ``amount``, and few pairs have that.
+    """
+    stored = store.read(_PAIR_TOTALS, empty=gains.frame.schema).withColumn("is_new", F.lit(False))
+    rows = stored.unionByName(gains.frame.withColumn("is_new", F.lit(True)))
+    share = threshold / (len(store.parts(_PAIR_TOTALS)) + 1)
+    strong = rows.where(amount >= share * _ROUNDING_MARGIN)
+    contenders = strong if strong.count() < gains.rows else touched
+    return Sieve.of(stage(contenders.select(*_PAIR)), _PAIR).sift(rows)
+
+
 def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update) -> DataFrame:
     """Record which articles entered which basket, and list the pairs that this batch completed.
 
     Only the baskets that the batch touches are looked up, and only their new entries are written.
     Returns ``purchase_date, first, second, completed_at``, one row per basket and pair.
     """
-    arrived = stage(
-        complete_purchases(batch)
-        .groupBy(*VISIT_KEYS, "article_id")
-        .agg(F.min("received_at").alias("entered_at")),
-        days=F.collect_set(F.unix_date("purchase_date")),
+    arrived = complete_purchases(batch).selectExpr(
+        *VISIT_KEYS, "article_id", "received_at AS entered_at"
     )
-    update.raise_note("latest_day", max(arrived.metrics["days"], default=None))
-    entries = stage(
-        arrived.frame.withColumn("is_old", F.lit(False))
+    # New articles sort first, so only they need to be paired with what follows them.
+    grown = stage(
+        arrived.withColumn("is_old", F.lit(False))
         .unionByName(_stored_entries(store, arrived).withColumn("is_old", F.lit(True)))
+        .repartition(*VISIT_KEYS)
         .groupBy(*VISIT_KEYS, "article_id")
         .agg(F.min("entered_at").alias("entered_at"), F.bool_or("is_old").alias("is_old"))
-    ).frame
-    # Merged folders are sorted by date, so that Parquet's statistics skip the days not asked for.
-    new_entries = entries.where("NOT is_old").drop("is_old")
-    update.append(_ENTRIES, new_entries, lambda merged: merged.orderBy(*VISIT_KEYS))
-    # New articles sort first, so only they need to be paired with what follows them.
-    grown = stage(
-        entries.groupBy(*VISIT_KEYS)
+        .groupBy(*VISIT_KEYS)
         .agg(F.expr("sort_array(collect_list(struct(is_old, article_id, entered_at))) AS held"))
-        .where("size(held) > 1 AND NOT held[0].is_old")
-        .drop("customer_id"),
+        .where("NOT held[0].is_old"),
         pairs=pair_volume("held"),
+        latest_day=F.max(F.unix_date("purchase_date")),
     )
+    update.raise_note("latest_day", grown.metrics["latest_day"])
+    # Merged folders are sorted by date, so that Parquet's statistics skip the days not asked for.
+    entries = grown.frame.select(*VISIT_KEYS, F.inline("held"))
+    new_entries = entries.where("NOT is_old").drop("is_old")
+    update.append(_ENTRIES, new_entries, lambda merged: merged.orderBy(*VISIT_KEYS))
+    baskets = grown.frame.drop("customer_id")
     return (
-        explode_pairs(grown.frame, "held", "one", "other", grown.metrics["pairs"])
+        explode_pairs(baskets, "held", "one", "other", grown.metrics["pairs"])
         .where("NOT one.is_old")
         .selectExpr(
             "purchase_date",
@@ -138,11 +158,17 @@ def _newly_completed_pairs(batch: DataFrame, store: TableStore, update: Update)
     )
 
 
-def _stored_entries(store: TableStore, arrived: Staged) -> DataFrame:
-    days = [date(1970, 1, 1) + timedelta(number) for number in arrived.metrics["days"]]
-    stored = store.read(_ENTRIES, empty=arrived.frame.schema)
+def _stored_entries(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """What the arriving baskets already hold. None of them is dated after the latest stored day."""
+    day = F.unix_date("purchase_date")
+    late = stage(
+        arrived.where(day <= F.lit(store.note("latest_day"))).select(*VISIT_KEYS).distinct(),
+        days=F.collect_set(day),
+    )
+    days = [date(1970, 1, 1) + timedelta(number) for number in late.metrics["days"]]
+    stored = store.read(_ENTRIES, empty=arrived.schema)
     of_these_days = stored.where(F.col("purchase_date").isin(days))
-    return join_lookup(of_these_days, arrived.select(*VISIT_KEYS), VISIT_KEYS, "left_semi")
+    return join_lookup(of_these_days, late, VISIT_KEYS, "left_semi")
 
 
 def _fold_counts(counts: DataFrame) -> DataFrame:

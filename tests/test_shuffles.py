@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import permutations
 
 import pytest
@@ -19,6 +20,9 @@ from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
+from cobuy.sources.store import TableStore
+from cobuy.streaming import pairs
+from cobuy.streaming.replay import replay_rows
 from tests.support import (
     baskets_frame,
     baskets_of,
@@ -184,3 +188,11 @@ def test_the_hierarchy_is_joined_to_different_baskets_not_to_purchases(spark, sh
         found = shuffles.collect(hierarchy_itemsets(purchases, articles, categories, 3, 2))
     assert found == [(1, [], [1], 3), (1, [7], [], 3), (2, [7], [1], 3)]
     assert not shuffles.carrying("customer_id", "article_id")
+
+
+def test_an_alert_adds_up_small_gains_and_shuffles_a_batch_once(spark, shuffles, tmp_path):
+    feed = [[(n, who, [1, 2]) for who in "ab"] + [(n, "c", range(5, 9))] for n in range(2)]
+    job = partial(pairs.alert_on_frequent_pairs, output=str(tmp_path), min_count=4)
+    replay_rows([purchases_frame(spark, visits) for visits in feed], job)
+    assert rows_of(TableStore(spark, tmp_path).read(pairs.ALERTS), "itemset") == [([1, 2],)]
+    assert shuffles.carrying("customer_id", "article_id") == len(feed)
