@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cobuy.operators.baskets import VISIT_KEYS, as_item_sets, build_baskets, merge_copies
 from cobuy.operators.growth import mine
-from cobuy.operators.matching import match_itemsets
+from cobuy.operators.matching import ItemsetIndex
 from cobuy.plans.expansion import explode_pairs, pair_volume
 from cobuy.plans.staging import stage
 from cobuy.sources.filesystem import refuse_existing, save_mode
@@ -99,11 +99,8 @@ def monthly_reach(baskets: DataFrame, itemsets: DataFrame, precision: int = 13)
     visits = baskets.selectExpr(
         "trunc(purchase_date, 'month') AS month_start", "xxhash64(customer_id) AS buyer", "items"
     )
-    return (
-        match_itemsets(visits, itemsets)
-        .groupBy("month_start", "k", "itemset")
-        .agg(F.count("*").alias("support"), F.hll_sketch_agg("buyer", precision).alias("buyers"))
-    )
+    buyers = F.hll_sketch_agg("buyer", precision)
+    return ItemsetIndex(itemsets).count(visits, ["month_start"], buyers=buyers)
 
 
 def combine_reach(summaries: DataFrame) -> DataFrame:

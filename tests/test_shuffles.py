@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
+from cobuy.operators.baskets import build_baskets
 from cobuy.operators.catalogue import hierarchy_itemsets
+from cobuy.operators.estimates import combine_reach, monthly_reach
 from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
@@ -196,3 +198,14 @@ def test_an_alert_adds_up_small_gains_and_shuffles_a_batch_once(spark, shuffles,
     replay_rows([purchases_frame(spark, visits) for visits in feed], job)
     assert rows_of(TableStore(spark, tmp_path).read(pairs.ALERTS), "itemset") == [([1, 2],)]
     assert shuffles.carrying("customer_id", "article_id") == len(feed)
+
+
+def test_reach_is_summarized_before_any_match_is_shuffled(spark, purchases, shuffles):
+    supports = brute_force_itemsets(BASKETS.values(), 5, 3)
+    with settings(spark, SMALL_BROADCAST):
+        monthly = monthly_reach(build_baskets(purchases), itemsets_frame(spark, supports))
+        found = shuffles.collect(combine_reach(monthly))
+    assert not shuffles.carrying("buyer", "_path") + shuffles.carrying("buyer", "itemset")
+    assert {tuple(itemset): support for _, itemset, support, _ in found} == supports
+    for _, itemset, _, customers in found:
+        assert customers == len({who for (_, who), held in BASKETS.items() if held >= set(itemset)})
