@@ -72,8 +72,8 @@ def track_trending_pairs(
     """Keep ``trending``: the pairs whose baskets, fading with age, add up to ``min_score``.
 
     Age counts back from the latest basket date. A stored score carries the day it is valid for, so
-    time passing rewrites nothing. Without a new basket a score only falls; hence a batch looks only
-    at its own pairs and at those already listed.
+    time passing rewrites nothing. Without a new basket a score only falls; hence a batch looks at
+    no more than its own pairs and those already listed.
     """
     if half_life_days <= 0:
         raise ValueError(f"half_life_days must be positive, not {half_life_days}")
@@ -81,19 +81,16 @@ def track_trending_pairs(
     def apply_batch(batch: DataFrame, store: TableStore, update: Update) -> None:
         completed = _newly_completed_pairs(batch, store, update)
         today = update.notes["latest_day"] or 0
+        faded = F.expr(f"score * pow(0.5, ({today} - day) / {float(half_life_days)}D)")
 
         def fold(scores: DataFrame) -> DataFrame:
-            faded = F.expr(f"score * pow(0.5, ({today} - day) / {float(half_life_days)}D)")
             totals = scores.groupBy(*_PAIR).agg(F.sum(faded).alias("score"))
             return totals.withColumn("day", F.lit(today))
 
         baskets = completed.selectExpr(*_PAIR, "1D AS score", "unix_date(purchase_date) AS day")
         gains = stage(fold(baskets))
-        totals = store.read(_PAIR_TOTALS, empty=gains.frame.schema)
-        listed = store.read(TRENDING, empty=gains.frame.schema)
-        contenders = gains.frame.unionByName(
-            join_lookup(totals, gains, _PAIR, "left_semi")
-        ).unionByName(join_lookup(listed, gains, _PAIR, "left_anti"))
+        touched = gains.frame.unionByName(store.read(TRENDING, empty=gains.frame.schema))
+        contenders = _rows_of_contenders(store, gains, touched, faded, min_score)
         update.replace(TRENDING, fold(contenders).where(F.col("score") >= min_score))
         update.append(_PAIR_TOTALS, gains.frame, fold)
 

@@ -200,6 +200,22 @@ def test_an_alert_adds_up_small_gains_and_shuffles_a_batch_once(spark, shuffles,
     assert shuffles.carrying("customer_id", "article_id") == len(feed)
 
 
+def test_trends_add_up_only_the_pairs_that_have_a_chance(spark, tmp_path, monkeypatch):
+    def recording(*arguments):
+        rows = select(*arguments)
+        added_up.update(rows_of(rows, "first", "second"))
+        return rows
+
+    added_up, select = set(), pairs._rows_of_contenders
+    monkeypatch.setattr(pairs, "_rows_of_contenders", recording)
+    feed = [[(0, who, [1, 2]) for who in ids] + [(0, ids, range(5, 9))] for ids in ("ab", "cd")]
+    job = partial(pairs.track_trending_pairs, output=str(tmp_path), half_life_days=9, min_score=4)
+    replay_rows([purchases_frame(spark, visits) for visits in feed], job)
+    trending = TableStore(spark, tmp_path).read(pairs.TRENDING)
+    assert rows_of(trending, "first", "second", "score") == [(1, 2, 4.0)]
+    assert added_up == {(1, 2)}
+
+
 def test_reach_is_summarized_before_any_match_is_shuffled(spark, purchases, shuffles):
     supports = brute_force_itemsets(BASKETS.values(), 5, 3)
     with settings(spark, SMALL_BROADCAST):
