@@ -8,7 +8,7 @@ basket can be covered only once, so a set that overlaps an earlier choice is wor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
@@ -45,12 +45,12 @@ def summarize_baskets(baskets: DataFrame, min_count: int, min_bits: float = 0) -
         usages = uses.frame.groupBy("itemset").agg(F.sum("copies").alias("usage"))
         scored = join_lookup(usages, sets, "itemset").withColumn("bits_saved", saving)
         scored = stage(scored.where(F.col("bits_saved") > min_bits))
-        claims = join_lookup(uses.frame, scored, "itemset", load="usage").select(
-            *uses.frame.columns, "bits_saved", F.explode("itemset").alias("item")
-        )
-        picks.append(stage(scored.frame.join(_outbid(claims), "itemset", "left_anti")))
-        spent, uses = uses, stage(_still_open(claims, picks[-1]))
-        spent.release()
+        bids = scored.keep("itemset", "usage", "bits_saved")
+        claims = stage(join_lookup(uses.frame, bids, "itemset", load="usage").drop("usage"))
+        uses.release()
+        picks.append(stage(scored.frame.join(_outbid(claims.frame), "itemset", "left_anti")))
+        uses = stage(_still_open(claims.frame.drop("bits_saved"), picks[-1]))
+        claims.release()
     chosen = union_all(pick.frame for pick in picks)
     return with_global_rank(chosen, [F.desc("bits_saved"), "itemset"], "rank").selectExpr(
         "int(rank) AS rank", "k", "itemset", "support", "usage", "bits_saved"
@@ -71,21 +71,25 @@ def _contenders(baskets: Staged, min_count: int) -> Staged:
 
 def _outbid(claims: DataFrame) -> DataFrame:
     """The sets that lose an item of some basket to a better one."""
-    place = F.row_number().over(_rivals().orderBy(F.desc("bits_saved"), "itemset"))
-    return claims.withColumn("place", place).where("place > 1").select("itemset").distinct()
+    rivals = Window.partitionBy("basket", "item").orderBy(F.desc("bits_saved"), "itemset")
+    return (
+        claims.withColumn("item", F.explode("itemset"))
+        .withColumn("place", F.row_number().over(rivals))
+        .where("place > 1")
+        .select("itemset")
+        .distinct()
+    )
 
 
-def _still_open(claims: DataFrame, chosen: Staged) -> DataFrame:
+def _still_open(uses: DataFrame, chosen: Staged) -> DataFrame:
     """The uses that share no item of their basket with a chosen set."""
-    marked = join_lookup(claims, chosen.select("itemset", "true AS is_chosen"), "itemset", "left")
+    covered = (
+        join_lookup(uses, chosen.keep("itemset"), "itemset", "left_semi")
+        .groupBy("basket")
+        .agg(F.flatten(F.collect_list("itemset")).alias("covered"))
+    )
     return (
-        marked.withColumn("is_covered", F.bool_or("is_chosen").over(_rivals()))
-        .groupBy("basket", "copies", "itemset")
-        .agg(F.count_if("is_covered").alias("covered"))
-        .where("covered = 0")
+        uses.join(covered.hint("merge"), "basket", "left")
+        .where("covered IS NULL OR NOT arrays_overlap(itemset, covered)")
         .drop("covered")
     )
-
-
-def _rivals() -> WindowSpec:
-    return Window.partitionBy("basket", "item")

@@ -21,6 +21,7 @@ from cobuy.operators.estimates import combine_reach, monthly_reach
 from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
+from cobuy.operators.summary import summarize_baskets
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from cobuy.sources.store import TableStore
 from cobuy.streaming import pairs
@@ -225,3 +226,10 @@ def test_reach_is_summarized_before_any_match_is_shuffled(spark, purchases, shuf
     assert {tuple(itemset): support for _, itemset, support, _ in found} == supports
     for _, itemset, _, customers in found:
         assert customers == len({who for (_, who), held in BASKETS.items() if held >= set(itemset)})
+
+
+def test_a_summary_shuffles_its_claims_once_per_choice(spark, shuffles):
+    baskets = baskets_frame(spark, [[1, 2, 3]] * 9 + [[4, 5]] * 6)
+    found = shuffles.collect(summarize_baskets(baskets, 3).select("itemset", "usage"))
+    assert found == [([1, 2, 3], 9), ([4, 5], 6)]
+    assert shuffles.carrying("basket", "item", "itemset") == 1
