@@ -13,11 +13,13 @@ from fractions import Fraction
 from functools import cache
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cobuy.errors import require_at_least
 from cobuy.operators.baskets import merge_copies
+from cobuy.plans.blocks import BasketBlocks, Contents
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import with_global_rank
 from cobuy.plans.staging import Staged, stage, stage_with_ids
@@ -44,24 +46,24 @@ def assign_warehouses(
     different = stage_with_ids(
         merge_copies(baskets), "basket", total=F.expr("ifnull(sum(copies * size(items)), 0)")
     )
-    held = different.frame.select("basket", "copies", F.explode("items").alias("item"))
-    items = stage(held.groupBy("item").agg(F.sum("copies").alias("support"))).frame
+    blocks = BasketBlocks(different.frame)
     total = different.metrics["total"]
     capacity = math.floor(max_share * total)
 
-    placed = stage(_first_assignment(items, warehouses, total, capacity))
+    first = _first_assignment(blocks.items.select("item", "support"), warehouses, total, capacity)
+    placed = stage(first.drop("support").join(blocks.items.hint("merge"), "item"))
     for sweep in range(sweeps):
         loads = {f"{w}": F.expr(f"sum(if(warehouse = {w}, support, 0))") for w in range(warehouses)}
-        proposals = stage(_proposals(held, placed, warehouses, sweep), **loads)
+        proposals = stage(_proposals(blocks, placed, warehouses, sweep), **loads)
         cells = proposals.frame.where("cell IS NOT NULL").groupBy("cell", "warehouse", "target")
         cells = cells.agg(F.max("step").alias("gain"), F.sum("support").alias("load")).collect()
         moving = choose_moves(cells, [proposals.metrics[name] or 0 for name in loads], capacity)
         listed = ", ".join(["NULL", *map(str, moving)])
         placed.release()
         placed = proposals.select(
-            "item", "support", f"if(cell IN ({listed}), target, warehouse) AS warehouse"
+            *blocks.items.columns, f"if(cell IN ({listed}), target, warehouse) AS warehouse"
         )
-    return placed.frame
+    return placed.frame.select("item", "support", "warehouse")
 
 
 def choose_moves(cells: Sequence[Row], loads: list[int], capacity: int) -> list[int]:
@@ -90,26 +92,15 @@ def choose_moves(cells: Sequence[Row], loads: list[int], capacity: int) -> list[
     return [cell.cell for cell in moving]
 
 
-def _proposals(held: DataFrame, placed: Staged, warehouses: int, sweep: int) -> DataFrame:
+def _proposals(blocks: BasketBlocks, placed: Staged, warehouses: int, sweep: int) -> DataFrame:
     """Each item's best other warehouse as ``target``, with a ``cell`` if it may move now."""
-    counts = ", ".join(f"count_if(warehouse = {w})" for w in range(warehouses))
-    costs = (
-        f"sum(copies * pow({_SMOOTHING}D, counts[{w}] - int(warehouse = {w})))"
-        for w in range(warehouses)
-    )
+    home = F.array(*((F.col("warehouse") == w).cast("tinyint") for w in range(warehouses)))
     options = "transform(costs, (cost, w) -> struct(w = warehouse, round(cost, 6), w AS target))"
     lane = f"pmod(xxhash64(item, {sweep}), 10)"
     cell = f"((step * {warehouses} + warehouse) * {warehouses} + target) * 10 + {lane}"
     return (
-        join_lookup(held, placed, "item", load="support")
-        .groupBy("basket", "copies")
-        .agg(
-            F.expr(f"array({counts}) AS counts"),
-            F.expr("collect_list(struct(item, warehouse)) AS entries"),
-        )
-        .selectExpr("copies", "counts", "inline(entries)")
-        .groupBy("item", "warehouse")
-        .agg(F.sum("copies").alias("support"), F.expr(f"array({', '.join(costs)}) AS costs"))
+        blocks.sum_per_item(placed.frame, home, warehouses, _parcel_costs)
+        .withColumnRenamed("sums", "costs")
         .withColumn("target", F.expr(f"array_min({options}).target"))
         .withColumn("gain", F.expr("round(costs[warehouse] - costs[target], 6) / support"))
         .withColumn("step", F.ceil(F.col("gain") * _GAIN_STEPS))
@@ -118,6 +109,12 @@ def _proposals(held: DataFrame, placed: Staged, warehouses: int, sweep: int) ->
     )
 
 
+def _parcel_costs(baskets: Contents) -> np.ndarray:
+    """What each item would add to its basket's smoothed parcels in each warehouse."""
+    others = baskets.per_item(baskets.totals(baskets.vectors)) - baskets.vectors
+    return baskets.per_item(baskets.copies)[:, None] * _SMOOTHING**others
+
+
 def _first_assignment(items: DataFrame, warehouses: int, total: int, capacity: int) -> DataFrame:
     """Pack the few heavy items exactly, then level the warehouses with the light ones.
 

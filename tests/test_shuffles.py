@@ -22,6 +22,7 @@ from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.operators.summary import summarize_baskets
+from cobuy.operators.warehouses import assign_warehouses
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
 from cobuy.sources.store import TableStore
 from cobuy.streaming import pairs
@@ -233,3 +234,9 @@ def test_a_summary_shuffles_its_claims_once_per_choice(spark, shuffles):
     found = shuffles.collect(summarize_baskets(baskets, 3).select("itemset", "usage"))
     assert found == [([1, 2, 3], 9), ([4, 5], 6)]
     assert shuffles.carrying("basket", "item", "itemset") == 1
+
+
+def test_sweeps_do_not_regroup_the_baskets(spark, shuffles):
+    with settings(spark, NO_BROADCAST):
+        assign_warehouses(baskets_frame(spark, BASKETS.values()), 2, Fraction("0.6"), sweeps=2)
+    assert shuffles.carrying("basket", "item") == 1
