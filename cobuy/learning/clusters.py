@@ -8,13 +8,17 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.operators.baskets import VISIT_KEYS, build_baskets
+from cobuy.operators.baskets import VISIT_KEYS
+from cobuy.plans.expansion import expansion_tasks
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage
 
 # No category may fall out of the vocabulary.
 _ALL_CATEGORIES = 2**31 - 1
 
+# A row that is grouped by a whole mix takes the memory of about this many plain ones.
+_MIX_ROW_WEIGHT = 8
+
 
 def cluster_baskets(
     purchases: DataFrame, articles: DataFrame, clusters: int, *, seed: int = 0
@@ -27,9 +31,19 @@ def cluster_baskets(
     """
     catalogue = stage(articles.select("article_id", "category_id"))
     bought = join_lookup(purchases.select(*VISIT_KEYS, "article_id"), catalogue, "article_id")
-    baskets = materialize(build_baskets(bought.distinct(), item="category_id"))
-    mixes = stage(baskets.groupBy("items").agg(F.count("*").alias("copies")))
-    placed = stage(_with_distance(_assign(mixes, clusters, seed)))
+    baskets = materialize(
+        bought.dropna()
+        .groupBy(*VISIT_KEYS)
+        .agg(F.collect_set(F.struct("category_id", "article_id")).alias("held"))
+        .select(*VISIT_KEYS, F.sort_array("held.category_id").alias("items"))
+    )
+    mixes = stage(
+        baskets.groupBy("items").agg(F.count("*").alias("copies")),
+        entries=F.expr("ifnull(sum(size(items)), 0)"),
+    )
+    # Mixes compress so well that tasks sized by their files would have to group far too many.
+    tasks = expansion_tasks(purchases.sparkSession, mixes.metrics["entries"] * _MIX_ROW_WEIGHT)
+    placed = stage(_with_distance(_assign(mixes, clusters, seed).repartition(tasks, "items")))
     return join_lookup(baskets, placed, "items", load="copies").select(
         *VISIT_KEYS, F.size("items").alias("size"), "cluster", "distance"
     )

@@ -12,6 +12,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import DataFrame
 
+from cobuy.learning.clusters import cluster_baskets
 from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
@@ -240,3 +241,10 @@ def test_sweeps_do_not_regroup_the_baskets(spark, shuffles):
     with settings(spark, NO_BROADCAST):
         assign_warehouses(baskets_frame(spark, BASKETS.values()), 2, Fraction("0.6"), sweeps=2)
     assert shuffles.carrying("basket", "item") == 1
+
+
+def test_distances_to_clusters_are_measured_where_their_mixes_lie(spark, purchases, shuffles):
+    articles = spark.range(30).selectExpr("id AS article_id", "id % 3 AS category_id")
+    assert len(shuffles.collect(cluster_baskets(purchases, articles, 2))) == len(BASKETS)
+    assert not shuffles.carrying("items", "category_id")
+    assert not shuffles.carrying("customer_id", "article_id")
