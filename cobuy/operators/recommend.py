@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cobuy.functions import measures
 from cobuy.operators.affinity import both_directions, pair_statistics
 from cobuy.operators.baskets import as_item_sets
+from cobuy.operators.histories import gather_histories
 from cobuy.plans.expansion import explode_pairs
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.ranking import top_per_group
@@ -118,18 +119,20 @@ def recommend_from_pairs(
         .selectExpr("item AS article_id", "partner", "support / item_support AS score")
         .where(F.col("score") >= min_confidence)
     )
-    owned = materialize(purchases.select("customer_id", "article_id").distinct())
+    histories = gather_histories(purchases)
+    owned = histories.parts.select("holder", F.explode("entries").alias("article_id"))
     scored = (
         join_lookup(owned, leads, "article_id")
-        .groupBy("customer_id", "partner")
+        .join(owned.toDF("holder", "partner").hint("merge"), ["holder", "partner"], "left_anti")
+        .groupBy("holder", "partner")
         .agg(F.expr("min(struct(-score AS doubt, article_id)) AS best"))
         .selectExpr(
-            "customer_id",
+            "holder",
             "partner AS article_id",
             "-best.doubt AS score",
             "best.article_id AS because_of",
         )
-        .join(owned, ["customer_id", "article_id"], "left_anti")
     )
-    ranked = top_per_group(scored, "customer_id", [F.desc("score"), "article_id"], length)
-    return ranked.select("customer_id", "rank", "article_id", "score", "because_of")
+    ranked = top_per_group(scored, "holder", [F.desc("score"), "article_id"], length)
+    named = ranked.join(histories.customers.hint("merge"), "holder")
+    return named.select("customer_id", "rank", "article_id", "score", "because_of")

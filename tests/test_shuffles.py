@@ -16,12 +16,14 @@ from cobuy.learning.clusters import cluster_baskets
 from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
+from cobuy.operators.affinity import pair_statistics
 from cobuy.operators.baskets import build_baskets
 from cobuy.operators.catalogue import hierarchy_itemsets
 from cobuy.operators.estimates import combine_reach, monthly_reach
 from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
+from cobuy.operators.recommend import recommend_from_pairs
 from cobuy.operators.summary import summarize_baskets
 from cobuy.operators.warehouses import assign_warehouses
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
@@ -248,3 +250,13 @@ def test_distances_to_clusters_are_measured_where_their_mixes_lie(spark, purchas
     assert len(shuffles.collect(cluster_baskets(purchases, articles, 2))) == len(BASKETS)
     assert not shuffles.carrying("items", "category_id")
     assert not shuffles.carrying("customer_id", "article_id")
+
+
+def test_offers_from_pairs_travel_without_the_customer_id(spark, shuffles):
+    visits = [(0, "a", [1, 2]), (0, "b", [1, 2]), (0, "c", [1]), (0, "d", [1, *range(10, 50)])]
+    purchases = purchases_frame(spark, visits)
+    statistics = pair_statistics(build_baskets(purchases), 2)
+    with settings(spark, SMALL_TASKS):
+        found = shuffles.collect(recommend_from_pairs(purchases, statistics, 0.1, 3))
+    assert found == [("c", 1, 2, 0.5, 1), ("d", 1, 2, 0.5, 1)]
+    assert not shuffles.carrying("customer_id", "partner")
