@@ -11,6 +11,7 @@ from itertools import permutations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cobuy.learning.clusters import cluster_baskets
 from cobuy.learning.tastes import recommend_by_taste
@@ -23,6 +24,7 @@ from cobuy.operators.estimates import combine_reach, monthly_reach
 from cobuy.operators.growth import mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
+from cobuy.operators.promotions import promotion_lift
 from cobuy.operators.recommend import recommend_from_pairs
 from cobuy.operators.summary import summarize_baskets
 from cobuy.operators.warehouses import assign_warehouses
@@ -260,3 +262,13 @@ def test_offers_from_pairs_travel_without_the_customer_id(spark, shuffles):
         found = shuffles.collect(recommend_from_pairs(purchases, statistics, 0.1, 3))
     assert found == [("c", 1, 2, 0.5, 1), ("d", 1, 2, 0.5, 1)]
     assert not shuffles.carrying("customer_id", "partner")
+
+
+def test_promotion_lift_shuffles_no_step_of_the_search(spark, purchases, shuffles):
+    offer = {"first_day": F.lit(day(2)), "last_day": F.lit(day(4)), "discount": F.lit(10)}
+    promotions = spark.range(1, 20, 3).toDF("article_id").withColumns(offer)
+    lift = partial(promotion_lift, build_baskets(purchases, dedupe=True), promotions, 5, 3)
+    with settings(spark, SMALL_BROADCAST):
+        found = shuffles.collect(lift())
+    assert not shuffles.carrying("_path", "_rest") + shuffles.carrying("_basket", "_item_2")
+    assert found and found == rows_of(lift())
