@@ -272,3 +272,10 @@ def test_promotion_lift_shuffles_no_step_of_the_search(spark, purchases, shuffle
         found = shuffles.collect(lift())
     assert not shuffles.carrying("_path", "_rest") + shuffles.carrying("_basket", "_item_2")
     assert found and found == rows_of(lift())
+
+
+def test_next_visits_are_trimmed_without_shuffling_their_articles(spark, purchases, shuffles):
+    with settings(spark, SMALL_BROADCAST):
+        found = shuffles.collect(journeys.next_visit_rules(purchases, 4))
+    assert not shuffles.carrying("_basket", "_item_1")
+    assert found and found == rows_of(journeys.next_visit_rules(purchases, 4))
