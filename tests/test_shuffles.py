@@ -26,6 +26,7 @@ from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.operators.promotions import promotion_lift
 from cobuy.operators.recommend import recommend_from_pairs
+from cobuy.operators.segments import contrast_itemsets
 from cobuy.operators.summary import summarize_baskets
 from cobuy.operators.warehouses import assign_warehouses
 from cobuy.plans.limits import BROADCAST_ROWS, EXPANSION_ROWS, WIDE_BASKET_ITEMS
@@ -279,3 +280,11 @@ def test_next_visits_are_trimmed_without_shuffling_their_articles(spark, purchas
         found = shuffles.collect(journeys.next_visit_rules(purchases, 4))
     assert not shuffles.carrying("_basket", "_item_1")
     assert found and found == rows_of(journeys.next_visit_rules(purchases, 4))
+
+
+def test_contrasts_shuffle_no_step_of_the_search(spark, purchases, shuffles):
+    baskets = build_baskets(purchases).withColumn("shop", F.dayofmonth("purchase_date") % 2)
+    with settings(spark, SMALL_BROADCAST):
+        found = shuffles.collect(contrast_itemsets(baskets, "shop", 4, 3, 2))
+    assert not shuffles.carrying("_path", "_rest") + shuffles.carrying("_basket", "_item_2")
+    assert found and found == rows_of(contrast_itemsets(baskets, "shop", 4, 3, 2))
