@@ -89,6 +89,16 @@ class ItemsetIndex:
             .drop("_copies", "_left", "_copy")
         )
 
+    def match_with(self, baskets: DataFrame, details: Staged) -> DataFrame:
+        """The rows of :meth:`match` joined to ``details``, whose every ``itemset`` must be listed.
+
+        A row stands for several ``copies`` of a basket. The one join also removes the strangers, so
+        the matches are shuffled once at most.
+        """
+        found = self._merged_matches(baskets).withColumnRenamed("_copies", "copies")
+        typed = F.col("itemset").try_cast(dict(details.frame.dtypes)["itemset"])
+        return join_lookup(found.withColumn("itemset", typed), details, "itemset")
+
     def count(self, baskets: DataFrame, by: Sequence[str] = (), **summaries: Column) -> DataFrame:
         """The ``k, itemset, support`` of each listed set that some basket holds, per ``by``.
 

@@ -1,17 +1,24 @@
-"""How planned discounts change what is bought together."""
+"""How planned discounts change what is bought together.
+
+The calendar is cut into *periods* of 64 days. The discounted ``days`` of an article or a set are an
+array with one 64-bit mask for each period that has sales, so they never take a row per day.
+"""
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.functions.itemsets import collect_in_order
 from cobuy.operators.growth import mine
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, stage
 
+_PERIOD_START = "day - pmod(day, 64)"
+
 
 def promotion_lift(
     baskets: DataFrame, promotions: DataFrame, min_count: int, max_size: int
@@ -23,28 +30,28 @@ def promotion_lift(
     others. A set that is promoted on all days or on none has nothing to compare and is left out.
     """
     dated = stage(
-        baskets.selectExpr("unix_date(purchase_date) AS day", "items"), days=F.collect_set("day")
+        baskets.selectExpr("unix_date(purchase_date) AS day", "items"),
+        starts=F.collect_set(F.expr(_PERIOD_START)),
     )
-    traffic = stage(dated.frame.groupBy("day").agg(F.count("*").alias("baskets")))
+    starts = F.from_json(F.lit(json.dumps(sorted(dated.metrics["starts"]))), "array<bigint>")
+    period = F.array_position(starts, F.expr(_PERIOD_START)).cast("int") - 1
+    traffic = dated.frame.groupBy("day").agg(F.count("*").alias("baskets"))
     sets = mine(dated.frame, min_count, max_size).itemsets.where("k > 1")
-    members = sets.select("itemset", F.explode("itemset").alias("article_id"))
-    promoted = (
-        join_lookup(members, _covered_days(promotions, dated.metrics["days"]), "article_id")
-        .select("itemset", F.explode("days").alias("day"))
-        .distinct()
-    )
-    daily = join_lookup(promoted, traffic, "day").join(
-        ItemsetIndex(sets).count(dated.frame, by=["day"]), ["itemset", "day"], "full"
+    promoted = _promoted_sets(
+        sets, _covered_days(promotions, starts), stage(traffic.withColumn("period", period))
     )
+    comparable = stage(promoted.where(F.col("promoted_baskets") < dated.rows))
     # Both shares are scaled by both denominators, so that they compare exactly.
     on_offer = f"CAST(promoted_support AS DECIMAL(19)) * ({dated.rows} - promoted_baskets)"
     otherwise = "CAST(regular_support AS DECIMAL(19)) * promoted_baskets"
     return (
-        daily.groupBy("itemset")
+        ItemsetIndex(comparable.frame)
+        .match_with(dated.frame, comparable)
+        .withColumn("is_promoted", _holds_day(F.get("days", period)))
+        .groupBy("itemset", "promoted_baskets")
         .agg(
-            F.expr("sum(if(baskets IS NULL, 0, ifnull(support, 0))) AS promoted_support"),
-            F.expr("sum(if(baskets IS NULL, support, 0)) AS regular_support"),
-            F.expr("sum(baskets) AS promoted_baskets"),
+            F.expr("sum(if(is_promoted, copies, 0)) AS promoted_support"),
+            F.expr("sum(if(is_promoted, 0, copies)) AS regular_support"),
         )
         .where(f"{on_offer} > {otherwise}")
         .selectExpr(
@@ -57,16 +64,42 @@ def promotion_lift(
     )
 
 
-def _covered_days(promotions: DataFrame, calendar: list[int]) -> Staged:
-    """Each article's discounted ``days``, among those on which anything was sold.
+def _covered_days(promotions: DataFrame, starts: Column) -> Staged:
+    """Each article's discounted ``days``, in the periods that begin on the days ``starts``.
 
     A promotion without a last day never ends; any other null, or reversed days, voids it.
     """
-    covers = "day >= unix_date(first_day) AND ifnull(day <= unix_date(last_day), true)"
+    mask = "shiftleft(-1L, int(low)) & shiftrightunsigned(-1L, int(63 - high))"
     return stage(
-        promotions.where("discount > 0 AND article_id IS NOT NULL")
-        .withColumn("calendar", F.from_json(F.lit(json.dumps(list(calendar))), "array<int>"))
-        .selectExpr("article_id", f"explode(filter(calendar, day -> {covers})) AS day")
+        promotions.where("discount > 0 AND article_id IS NOT NULL AND first_day IS NOT NULL")
+        .withColumn("start", F.explode(starts))
+        .withColumn("low", F.expr("greatest(unix_date(first_day) - start, 0)"))
+        .withColumn("high", F.expr("least(ifnull(unix_date(last_day) - start, 63), 63)"))
+        .groupBy("article_id", "start")
+        .agg(F.expr(f"bit_or(if(low <= high, {mask}, 0L)) AS mask"))
         .groupBy("article_id")
-        .agg(F.collect_set("day").alias("days"))
+        .agg(collect_in_order("mask", "start").alias("days"))
+    )
+
+
+def _promoted_sets(sets: DataFrame, covered: Staged, traffic: Staged) -> DataFrame:
+    """The sets that were ever on offer: their ``days``, and the ``promoted_baskets`` of those."""
+    members = sets.select("itemset", F.explode("itemset").alias("article_id"))
+    united = "reduce(each, each[0], (one, other) -> zip_with(one, other, (a, b) -> a | b))"
+    periods = (
+        join_lookup(members, covered, "article_id")
+        .groupBy("itemset")
+        .agg(F.collect_list("days").alias("each"))
+        .selectExpr("itemset", f"{united} AS days")
+        .selectExpr("*", "posexplode(days) AS (period, mask)")
+    )
+    return (
+        join_lookup(periods.where("mask != 0"), traffic, "period")
+        .where(_holds_day(F.col("mask")))
+        .groupBy("itemset", "days")
+        .agg(F.sum("baskets").alias("promoted_baskets"))
     )
+
+
+def _holds_day(mask: Column) -> Column:
+    return F.getbit(mask, F.expr("pmod(day, 64)")) == 1

@@ -288,3 +288,30 @@ def test_contrasts_shuffle_no_step_of_the_search(spark, purchases, shuffles):
         found = shuffles.collect(contrast_itemsets(baskets, "shop", 4, 3, 2))
     assert not shuffles.carrying("_path", "_rest") + shuffles.carrying("_basket", "_item_2")
     assert found and found == rows_of(contrast_itemsets(baskets, "shop", 4, 3, 2))
+
+
+@pytest.mark.parametrize("limits", [{}, SMALL_BROADCAST], ids=["broadcast", "filtered"])
+def test_promotion_lift_shuffles_no_row_per_promoted_day(spark, shuffles, limits):
+    days = [-19_724, -19_723, -12, -11, 52, 53, 54, 400]
+    visits = [(days[bought], customer, items) for bought, customer, items in VISITS]
+    spans = [(-11, 52), (53, None), (-30_000, -19_724), (-12, -11), (54, 53), (60, 300), (52, 53)]
+    offers = [(1 + n % 20, *spans[n % 7]) for n in range(26)] + [(9, -30_000, None)]
+    baskets, expected = baskets_of(visits), []
+    for itemset, support in brute_force_itemsets(baskets.values(), 5, 3).items():
+        own = [(first, last or 400) for article, first, last in offers if article in itemset]
+        on = [held for (at, _), held in baskets.items() if any(a <= at <= b for a, b in own)]
+        promoted = sum(held >= set(itemset) for held in on)
+        more, less = promoted * (len(baskets) - len(on)), (support - promoted) * len(on)
+        if len(itemset) > 1 and more > less:
+            lift = more / less if less else None
+            expected.append((len(itemset), list(itemset), promoted, support - promoted, lift))
+    promotions = spark.createDataFrame(
+        [(article, day(first), last and day(last), 10) for article, first, last in offers],
+        ["article_id", "first_day", "last_day", "discount"],
+    )
+    dated = build_baskets(purchases_frame(spark, visits), dedupe=True)
+    with settings(spark, limits):
+        found = shuffles.collect(promotion_lift(dated, promotions, 5, 3))
+    assert found and found == sorted(expected)
+    assert not shuffles.carrying("article_id", "day")
+    assert shuffles.carrying("itemset", "day") == (1 if limits else 0)
