@@ -1,13 +1,14 @@
 """Patterns across a customer's visits: histories, trips, sequences and next visits.
 
-Windows run over a customer's different dates only, never over their purchases, so the calendar
-bounds them even for an account with a third of all rows. Histories and trips have no such bound, so
-they are mined from one row per article.
+Windows run over one row of bounded size per customer and date, never over their purchases, so the
+calendar bounds them even for an account with a third of all rows. Histories and trips have no such
+bound, so they are mined from one row per article.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,7 +21,8 @@ from cobuy.operators.histories import gather_histories
 from cobuy.operators.lanes import Shape
 from cobuy.operators.matching import match_itemsets
 from cobuy.plans.joins import join_lookup
-from cobuy.plans.staging import materialize, stage, stage_with_ids
+from cobuy.plans.limits import part_size
+from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
 
 def history_itemsets(purchases: DataFrame, min_customers: int, max_size: int) -> DataFrame:
@@ -110,36 +112,89 @@ def next_visit_rules(purchases: DataFrame, min_count: int) -> DataFrame:
     A step from one visit to the next is mined as one basket, whose articles are marked as earlier
     or later. Only pairs with one of each are counted, and the frequent ones are the rules.
     """
-    visits = materialize(build_baskets(purchases, dedupe=True))
-    following = visits.toDF("next_date", "customer_id", "next_items")
-    steps = (
-        visits.select(*VISIT_KEYS, F.lead("purchase_date").over(_by_date()).alias("next_date"))
-        .join(visits, list(VISIT_KEYS))
-        .join(following, ["next_date", "customer_id"])
-        .select(
-            F.concat(_marked("items", False), _marked("next_items", True)).alias("items"),
-            F.datediff("next_date", "purchase_date").alias("gap_days"),
-        )
+    visits = stage_with_ids(
+        build_baskets(purchases, dedupe=True),
+        "visit",
+        lowest=F.min(F.array_min("items")),
+        highest=F.max(F.array_max("items")),
+        widest=F.expr("ifnull(max(size(items)), 0)"),
     )
+    marks = _step_marks(visits)
     mined = mine(
-        steps,
+        _steps(visits).select(marks.items.alias("items"), "gap_days"),
         min_count,
         2,
         sums=["gap_days"],
-        compatible=lambda one, other: one["later"] != other["later"],
+        compatible=lambda one, other: marks.is_later(one) != marks.is_later(other),
     ).itemsets
+    visits.release()
+    first, second = F.get("itemset", 0), F.get("itemset", 1)
     starts = stage(
-        mined.where("k = 1 AND NOT itemset[0].later").selectExpr(
-            "itemset[0].article AS from_article", "support AS starts"
+        mined.where((F.col("k") == 1) & ~marks.is_later(first)).select(
+            marks.article(first).alias("from_article"), F.col("support").alias("starts")
         )
     )
-    rules = mined.where("k = 2").withColumn("from_article", F.expr("itemset[0].article"))
-    return join_lookup(rules, starts, "from_article", load="starts").selectExpr(
+    rules = mined.where("k = 2").withColumn("from_article", marks.article(first))
+    return join_lookup(rules, starts, "from_article", load="starts").select(
         "from_article",
-        "get(itemset, 1).article AS to_article",
+        marks.article(second).alias("to_article"),
         "support",
-        "support / starts AS confidence",
-        "gap_days / support AS mean_gap_days",
+        F.expr("support / starts AS confidence"),
+        F.expr("gap_days / support AS mean_gap_days"),
+    )
+
+
+def _steps(visits: Staged) -> DataFrame:
+    """The ``items`` of each visit but a customer's last, the ``next_items`` and the ``gap_days``.
+
+    Baskets travel with their dates. Only a very wide one goes by its number and is looked up
+    afterwards, so that the calendar still bounds what one customer brings to a task.
+    """
+    limit = part_size(visits.frame.sparkSession)
+    is_wide = F.size("items") > limit
+    steps = (
+        visits.frame.withColumn("visit", F.when(is_wide, F.col("visit")))
+        .withColumn("items", F.when(~is_wide, F.col("items")))
+        .select(
+            "visit",
+            "items",
+            *(F.lead(name).over(_by_date()).alias(f"next_{name}") for name in ("visit", "items")),
+            F.datediff(F.lead("purchase_date").over(_by_date()), "purchase_date").alias("gap_days"),
+        )
+        .where("gap_days IS NOT NULL")
+    )
+    if visits.metrics["widest"] <= limit:
+        return steps
+    steps, is_whole = materialize(steps), F.expr("visit IS NULL AND next_visit IS NULL")
+    wide, filled = stage(visits.frame.where(is_wide)), steps.where(~is_whole)
+    for visit, items in (("visit", "items"), ("next_visit", "next_items")):
+        lookup = wide.select(f"visit AS {visit}", "items AS _wide")
+        filled = join_lookup(filled, lookup, visit, "left")
+        filled = filled.withColumn(items, F.coalesce(items, "_wide")).drop("_wide")
+    return steps.where(is_whole).unionByName(filled)
+
+
+@dataclass(frozen=True)
+class _Marks:
+    """A step's articles as the sorted ``items`` of one basket, and how to read such an item."""
+
+    items: Column
+    is_later: Callable[[Column], Column]
+    article: Callable[[Column], Column]
+
+
+def _step_marks(visits: Staged) -> _Marks:
+    """Mark by the sign where the articles leave it free, as numbers are smaller than structs."""
+    lowest, highest = visits.metrics["lowest"], visits.metrics["highest"]
+    if not isinstance(lowest, int) or highest - lowest >= 2**63:
+        both = F.concat(_marked("items", False), _marked("next_items", True))
+        return _Marks(both, lambda item: item["later"], lambda item: item["article"])
+    origin, kind = F.lit(lowest).cast("bigint"), visits.frame.schema["items"].dataType.elementType
+    earlier = F.transform(F.reverse("items"), lambda article: F.bitwise_not(article - origin))
+    return _Marks(
+        F.concat(earlier, F.transform("next_items", lambda article: article - origin)),
+        lambda item: item >= 0,
+        lambda item: (F.greatest(item, F.bitwise_not(item)) + origin).cast(kind),
     )
 
 

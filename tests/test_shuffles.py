@@ -315,3 +315,34 @@ def test_promotion_lift_shuffles_no_row_per_promoted_day(spark, shuffles, limits
     assert found and found == sorted(expected)
     assert not shuffles.carrying("article_id", "day")
     assert shuffles.carrying("itemset", "day") == (1 if limits else 0)
+
+
+@pytest.mark.parametrize(
+    "kind, low, high",
+    [
+        ("bigint", 0, 2**63 - 1),
+        ("bigint", -(2**63), 2**63 - 1),
+        ("int", -(2**31), 2**31 - 1),
+        ("string", "1", "2"),
+    ],
+)
+def test_next_visits_shuffle_each_customer_id_only_twice(spark, shuffles, kind, low, high):
+    history = [(0, [int(high)]), (2, [int(low), int(high)]), (7, [int(low)])]
+    visits = [(bought, customer, items) for customer in "ab" for bought, items in history]
+    typed = purchases_frame(spark, visits).withColumn("article_id", F.col("article_id").cast(kind))
+    with settings(spark, NO_BROADCAST):
+        rules = journeys.next_visit_rules(typed, 2)
+        found = shuffles.collect(rules)
+    assert found == [(low, low, 2, 1.0, 5.0), (high, low, 4, 1.0, 3.5), (high, high, 2, 0.5, 2.0)]
+    assert rules.dtypes[:2] == [("from_article", kind), ("to_article", kind)]
+    assert shuffles.carrying("customer_id") == 2
+
+
+def test_very_wide_visits_are_looked_up_by_number(spark, shuffles):
+    history = [(0, [1]), (1, [2]), (3, range(20)), (6, range(17)), (10, [3])]
+    purchases = purchases_frame(spark, [(at, who, held) for who in "ab" for at, held in history])
+    with settings(spark, {**NO_BROADCAST, WIDE_BASKET_ITEMS.key: "1"}):
+        found = shuffles.collect(journeys.next_visit_rules(purchases, 2))
+    assert shuffles.carrying("customer_id") == 2 and shuffles.carrying("visit", "_wide")
+    assert sum(support for _, _, support, *_ in found) == 2 * (1 + 20 + 20 * 17 + 17)
+    assert found == rows_of(journeys.next_visit_rules(purchases, 2))
