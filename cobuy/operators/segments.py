@@ -1,7 +1,7 @@
 """Comparing frequent sets between segments of the baskets: age groups, channels, months, weeks.
 
-All segments are mined in one run, with the segment as part of every key. A segment is never
-gathered in one task, so it may hold any share of the baskets.
+All segments are mined in one run: a few with a counter each, more with the segment as part of every
+key. A segment is never gathered in one task, so it may hold any share of the baskets.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from cobuy.operators.mining import frequent_pairs
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import Staged, materialize, stage
 
+# Each further segment widens every counted row, and adds sets that are frequent only in total.
+_MAX_COUNTED_SEGMENTS = 3
+
 
 def age_band(age: Column) -> Column:
     """The decade of an age, or -1 if it is unknown or negative."""
@@ -97,14 +100,38 @@ def _supports_everywhere(
 ) -> tuple[DataFrame, Staged]:
     """The support in every segment of the sets frequent in any, and each segment's size."""
     labelled = materialize(as_item_sets(baskets).select(segment, "items").dropna())
-    frequent = mine(labelled, min_count, max_size, by=[segment]).itemsets
     sizes = stage(
         labelled.groupBy(segment).agg(F.count("*").alias("baskets")),
         total=F.expr("ifnull(sum(baskets), 1)"),
     )
+    if sizes.rows <= _MAX_COUNTED_SEGMENTS:
+        return _supports_in_one_pass(labelled, sizes, segment, min_count, max_size), sizes
+    frequent = mine(labelled, min_count, max_size, by=[segment]).itemsets
     return ItemsetIndex(frequent).count(labelled, by=[segment]), sizes
 
 
+def _supports_in_one_pass(
+    baskets: DataFrame, sizes: Staged, segment: str, min_count: int, max_size: int
+) -> DataFrame:
+    """The supports of :func:`_supports_everywhere`, without matching the baskets again.
+
+    What is frequent in a segment is frequent in all baskets together. So those are mined, with a
+    counter for every segment but the first, which has the rest of the support.
+    """
+    place = F.row_number().over(Window.orderBy(segment)) - 1
+    places = stage(sizes.frame.select(segment, place.alias("_place")))
+    counters = {f"_in_{at}": F.expr(f"bigint(_place = {at})") for at in range(1, sizes.rows)}
+    placed = join_lookup(baskets, places, segment).withColumns(counters)
+    mined = mine(placed, min_count, max_size, sums=list(counters)).itemsets
+    supports = (
+        mined.withColumn("_each", F.array(F.expr(" - ".join(["support", *counters])), *counters))
+        .where(F.array_max("_each") >= min_count)
+        .selectExpr("k", "itemset", "posexplode(_each) AS (_place, support)")
+        .where("support > 0")
+    )
+    return join_lookup(supports, places, "_place").select(segment, "k", "itemset", "support")
+
+
 def _against_all(
     baskets: DataFrame, segment: str, min_count: int, max_size: int
 ) -> tuple[DataFrame, int]:

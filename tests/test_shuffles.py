@@ -346,3 +346,23 @@ def test_very_wide_visits_are_looked_up_by_number(spark, shuffles):
     assert shuffles.carrying("customer_id") == 2 and shuffles.carrying("visit", "_wide")
     assert sum(support for _, _, support, *_ in found) == 2 * (1 + 20 + 20 * 17 + 17)
     assert found == rows_of(journeys.next_visit_rules(purchases, 2))
+
+
+@pytest.mark.parametrize("shops", [2, 3, 4])
+def test_a_few_segments_are_contrasted_without_matching_the_baskets_again(
+    spark, purchases, shuffles, shops
+):
+    overall, expected = brute_force_itemsets(BASKETS.values(), 1, 3), []
+    for shop in range(shops):
+        own = [held for (bought, _), held in BASKETS.items() if (bought + 1) % shops == shop]
+        for itemset, support in brute_force_itemsets(own, 4, 3).items():
+            other = overall[itemset] - support
+            here, elsewhere = support * (len(BASKETS) - len(own)), other * len(own)
+            if here >= 2 * elsewhere:
+                ratio = here / elsewhere if other else None
+                expected.append((shop, len(itemset), list(itemset), support, other, ratio))
+    baskets = build_baskets(purchases).withColumn("shop", F.dayofmonth("purchase_date") % shops)
+    with settings(spark, SMALL_BROADCAST):
+        found = shuffles.collect(contrast_itemsets(baskets, "shop", 4, 3, 2))
+    assert found and found == sorted(expected)
+    assert bool(shuffles.carrying("_high", "_low")) == (shops > 3)
