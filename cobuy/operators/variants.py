Read priced baskets once per pass in high_revenue_itemsets

Symptom: high_revenue_itemsets read 12.87 million rows for 4.16 million purchases.
Evidence: Each of the three pair passes scanned its tails twice, for the narrow and for the wide ones, and the tails kept rows too short to hold a pair.
Fix: Stage lean tails (only those with a pair, baskets by number, amounts in cents) and measure their wide pairs, so that one scan expands them all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1939 -> 1047 s, shuffle 7.22 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.70 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12118 -> 6897 s, shuffle 91.57 -> 63.03 GB, spill 11.41 -> 4.89 GB, read 25.71 -> 10.79 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 1107 -> 872 MB.

@@ -16,7 +16,8 @@ from cobuy.operators.growth import mine
 from cobuy.operators.mining import item_supports
 from cobuy.plans.expansion import explode_pairs, pair_volume
 from cobuy.plans.joins import join_lookup, union_all
-from cobuy.plans.staging import Staged, stage, stage_with_ids
+from cobuy.plans.limits import WIDE_BASKET_ITEMS
+from cobuy.plans.staging import stage, stage_with_ids
 
 
 def cohesive_itemsets(
@@ -75,15 +76,17 @@ def revenue_itemsets(purchases: DataFrame, min_revenue: Decimal, max_size: int)
     A null or negative price counts as 0. Revenue can rise as a set grows, so a set is extended for
     as long as a bound reaches the threshold: in each basket, what its own articles earned plus the
     best amounts that could still join them. At ``max_size`` the bound is the revenue itself.
+
+    The tables that every level reads hold baskets by number and amounts in whole cents.
     """
     require_at_least(1, max_size=max_size)
     lines = (
         complete_purchases(purchases)
         .groupBy(F.struct(*VISIT_KEYS).alias("basket"), F.col("article_id").alias("item"))
-        .agg(F.expr(f"CAST(sum(greatest(price, 0)) AS {MONEY}) AS amount"))
+        .agg(F.expr(f"bigint(CAST(sum(greatest(price, 0)) AS {MONEY}) * 100) AS amount"))
         .selectExpr("basket", "0 AS spent", "struct(item, amount) AS last")
     )
-    tails = _priced_tails(lines, [], max_size)
+    tails = stage_with_ids(_priced_tails(lines, [], max_size), "basket")
     held, levels = tails.frame.withColumn("last", F.explode("tail")), []
     for size in range(1, max_size + 1):
         *prefix, newest = members = [f"item_{position}" for position in range(size)]
@@ -94,40 +97,46 @@ def revenue_itemsets(purchases: DataFrame, min_revenue: Decimal, max_size: int)
             held.groupBy(*members)
             .agg(
                 F.count("*").alias("support"),
-                F.sum(earned).cast(MONEY).alias("revenue"),
+                (F.sum(earned) * Decimal("0.01")).cast(MONEY).alias("revenue"),
                 F.sum(bound).alias("bound"),
             )
-            .where(F.col("bound") >= min_revenue)
+            .where(F.col("bound") >= min_revenue * 100)
         )
         itemset = f"array({', '.join(members)}) AS itemset"
         levels.append(level.frame.selectExpr(f"{size} AS k", itemset, "support", "revenue"))
         if size == max_size or not level.rows:
             break
+        # A set takes one or two articles from its tail, and can grow only if that leaves another.
+        growing = held.where(F.col("width") > min(size, 2))
         promising = join_lookup(
-            held.select("basket", "spent", "last", *members), level, members, load="support"
+            growing.select("basket", "spent", "last", *members), level, members, load="support"
+        )
+        spent_tails = tails
+        tails = stage(
+            _priced_tails(promising, prefix, max_size - len(prefix)).where("width > 1"),
+            expected_pairs=pair_volume("tail"),
+            wide_pairs=pair_volume("tail", WIDE_BASKET_ITEMS.get(purchases.sparkSession)),
         )
-        spent_tails, tails = tails, _priced_tails(promising, prefix, max_size - len(prefix))
         spent_tails.release()
-        pairs = explode_pairs(tails.frame, "tail", "first", "last", tails.metrics["pairs"])
+        pairs = explode_pairs(tails.frame, "tail", "first", "last", **tails.metrics)
         spent = F.col("spent") + F.col("first.amount")
         held = pairs.withColumns({newest: F.col("first.item"), "spent": spent})
     tails.release()
     return union_all(levels).where(F.col("revenue") >= min_revenue)
 
 
-def _priced_tails(held: DataFrame, prefix: list[str], room: int) -> Staged:
+def _priced_tails(held: DataFrame, prefix: list[str], room: int) -> DataFrame:
     """Per basket and prefix, the ``tail`` of articles that may extend it, with their amounts.
 
     ``best[n]`` is the sum of the tail's ``n`` greatest amounts, and ``ceiling`` the most that the
     prefix can earn with ``room`` further articles.
     """
     totals = accumulate([F.lit(0), *(F.expr(f"ifnull(get(top, {i}), 0)") for i in range(room))])
-    return stage(
+    return (
         held.groupBy("basket", "spent", *prefix)
-        .agg(F.sort_array(F.collect_list("last")).alias("tail"))
+        .agg(F.sort_array(F.collect_list("last")).alias("tail"), F.count("*").alias("width"))
         .withColumn("top", F.sort_array("tail.amount", asc=False))
         .withColumn("best", F.array(*totals))
         .withColumn("ceiling", F.col("spent") + F.col("best")[room])
-        .drop("top"),
-        pairs=pair_volume("tail"),
+        .drop("top")
     )

@@ -79,13 +79,26 @@ def pairs_in_tiles(
 
 
 def explode_pairs(
-    frame: DataFrame, column: str, first: str, second: str, expected_pairs: float = 0
+    frame: DataFrame,
+    column: str,
+    first: str,
+    second: str,
+    expected_pairs: float = 0,
+    wide_pairs: float | None = None,
 ) -> DataFrame:
-    """Replace each array by its pairs: narrow arrays in place, wide ones in tiles."""
-    narrow, wide = split_by_width(frame, column)
-    return pairs_in_place(narrow, column, first, second).unionByName(
-        pairs_in_tiles(wide, column, first, second, expected_pairs)
-    )
+    """Replace each array by its pairs: narrow arrays in place, wide ones in tiles.
+
+    That takes a scan for each kind. If the ``wide_pairs`` were measured, one scan is enough: all
+    arrays go into tiles if the wide ones exceed one task's share of the pairs, and none otherwise.
+    """
+    if wide_pairs is None:
+        narrow, wide = split_by_width(frame, column)
+        return pairs_in_place(narrow, column, first, second).unionByName(
+            pairs_in_tiles(wide, column, first, second, expected_pairs)
+        )
+    if wide_pairs > expected_pairs / expansion_tasks(frame.sparkSession, expected_pairs):
+        return pairs_in_tiles(frame, column, first, second, expected_pairs)
+    return pairs_in_place(spread(frame, expected_pairs), column, first, second)
 
 
 def explode_subsets(frame: DataFrame, column: str, size: int, output: str) -> DataFrame:
