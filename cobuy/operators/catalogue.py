Count the last level of cross_level_itemsets in place

Symptom: cross_level_itemsets shuffled 661 MB for 50 MB of input.
Evidence: Baskets that hold their categories are dense, so regrouping their frequent pairs turned 0.7 million rows into 3.4 million; that and dealing them out took 285 MB.
Fix: List triples from the existing tails and filter them in place, with nodes numbered as ints to keep the lookups small. Pairs are broadcast only within the size limit, else a bounded Bloom filter; wide baskets are still regrouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2129 -> 1566 s, shuffle 8.54 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 11498 -> 9199 s, shuffle 56.93 -> 34.93 GB, spill 8.69 -> 6.30 GB, read 14.68 -> 11.17 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 906 -> 806 MB; with hot keys, at 1 GB of input CPU 4221 -> 4426 s, shuffle 17.46 -> 16.23 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.54 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -11,6 +11,7 @@ from cobuy.functions.itemsets import collect_in_order
 from cobuy.operators.baskets import build_baskets, complete_purchases, merge_copies
 from cobuy.operators.growth import mine
 from cobuy.plans.joins import join_lookup
+from cobuy.plans.ranking import with_global_rank
 from cobuy.plans.staging import Staged, materialize, stage, stage_with_ids
 
 MONEY = "decimal(20,2)"
@@ -129,20 +130,24 @@ def hierarchy_itemsets(
             )
         )
 
-    itemsets = mine(baskets, min_count, max_size, weight="copies", prune=unrelated).itemsets
-    return itemsets.select("k", "category_ids", "article_ids", "support")
+    mined = mine(baskets, min_count, max_size, weight="copies", prune=unrelated, dense=True)
+    return mined.itemsets.select("k", "category_ids", "article_ids", "support")
 
 
 def _hierarchy_nodes(bought: DataFrame, articles: DataFrame, closure: DataFrame) -> Staged:
-    """Number articles and categories alike, since their ids may clash, and list ancestors."""
+    """Number articles and categories alike, since their ids may clash, and list ancestors.
+
+    Consecutive numbers fit an ``int``, which keeps baskets small and pairs cheap to look up.
+    """
     sold = bought.select("article_id").distinct().join(articles, "article_id", "left")
-    nodes = stage_with_ids(
+    listed = stage(
         sold.selectExpr("article_id", "category_id AS lowest").unionByName(
             closure.selectExpr("category_id", "category_id AS lowest").distinct(),
             allowMissingColumns=True,
-        ),
-        "node",
-    ).frame
+        )
+    )
+    ranked = with_global_rank(listed.frame, ["article_id", "category_id"], "node")
+    nodes = ranked.withColumn("node", F.expr("int(node)" if listed.rows < 2**31 else "node"))
     chains = materialize(
         closure.join(nodes.selectExpr("category_id AS ancestor_id", "node"), "ancestor_id")
         .groupBy(F.col("category_id").alias("lowest"))

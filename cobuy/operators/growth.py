@@ -10,6 +10,9 @@ Tails are ordered from rare to common. A best seller therefore ends sets instead
 and a basket of a thousand items shrinks to a few short tails after the second level. No candidate
 list is built, and the work of a level follows the matches of the level before.
 
+In *dense* baskets, where much of what a tail holds is frequent, projecting multiplies the rows
+instead of shrinking them. Their last level is therefore listed straight from the tails before it.
+
 Baskets without a natural bound, such as a customer's whole history, are given as one row per item.
 They hold too many pairs to shuffle one by one. So the items are divided among *lanes*, each lane
 gets the packed tails that start with one of its items, and all levels are counted there.
@@ -27,11 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cobuy.errors import require_at_least
-from cobuy.functions.itemsets import as_column, collect_in_order, full_mask, items_at_bits
+from cobuy.functions.itemsets import (
+    as_column,
+    collect_in_order,
+    full_mask,
+    items_after,
+    items_at_bits,
+)
 from cobuy.operators.lanes import Lanes, Shape
 from cobuy.plans.arrow_tasks import ship_library
 from cobuy.plans.expansion import (
     expansion_tasks,
+    explode_pairs,
     pair_volume,
     pairs_in_groups,
     pairs_in_place,
@@ -89,6 +99,7 @@ def mine(
     sums: Sequence[str] = (),
     prune: Prune | None = None,
     compatible: PairCondition | None = None,
+    dense: bool = False,
 ) -> Mined:
     """Find all sets of up to ``max_size`` items whose ``support`` reaches ``min_count``.
 
@@ -101,8 +112,10 @@ def mine(
             must have no superset that it would keep.
         compatible: a symmetric condition that any two items of a set must meet. Other sets are
             never counted.
+        dense: whether many of a basket's pairs are frequent. Sets of ``max_size`` items are then
+            counted without regrouping the level below. It never changes the result.
     """
-    growth = _Growth(min_count, max_size, tuple(by), tuple(sums), prune, compatible)
+    growth = _Growth(min_count, max_size, tuple(by), tuple(sums), prune, compatible, dense)
     different = growth.merged(baskets, F.lit(1) if weight is None else as_column(weight))
     levels = [level.drop(*_members(size)) for size, level in growth.levels(different)]
     itemsets = union_all(level.frame for level in levels)
@@ -279,6 +292,7 @@ class _Growth:
     sums: tuple[str, ...] = ()
     prune: Prune | None = None
     compatible: PairCondition | None = None
+    dense: bool = False
 
     def __post_init__(self) -> None:
         require_at_least(1, max_size=self.max_size)
@@ -316,6 +330,10 @@ class _Growth:
             if is_last or size == self.max_size or level.rows <= size:
                 source.release()
                 return
+            if self._can_skip_projection(level, size):
+                yield size + 1, self._last_level(source, level, size)
+                source.release()
+                return
             tails = self._project(occurrences, level, size, exact=size == 1 and bool(self.prune))
             source.release()
             source = tails
@@ -353,13 +371,68 @@ class _Growth:
             kept = join_lookup(occurrences, level.keep(*keys, "support"), keys, load="support")
         else:
             kept = Sieve.of(level, keys, "support").sift(occurrences)
+        width, limit = F.size("_tail"), WIDE_BASKET_ITEMS.get(kept.sparkSession)
+        triples = F.when(width <= limit, width / 6 * (width - 1) * (width - 2))
         return _stage_tails(
             kept.groupBy("_basket", "_weight", *self.sums, *prefix)
             .agg(collect_in_order(last, "support").alias("_tail"))
             .where("size(_tail) > 1"),
             subsets=F.expr("ifnull(sum(pow(2, size(_tail))), 0)"),
+            narrow_triples=F.ifnull(F.sum(triples), F.lit(0)),
+        )
+
+    def _can_skip_projection(self, level: Staged, size: int) -> bool:
+        """Whether the next level is the last of dense baskets, and can be sifted in place."""
+        return (
+            self.dense
+            and size > 1
+            and size + 1 == self.max_size
+            and self.compatible is None
+            and Sieve.works_in_place(level)
         )
 
+    def _last_level(self, tails: Staged, level: Staged, size: int) -> Staged:
+        """The level above ``level``, from the ``tails`` in whose pairs that was counted.
+
+        Wide tails have too many triples, so they are still projected.
+        """
+        *prefix, first, second, third = [*self.by, *_members(size + 1)]
+        columns = [*prefix, first, "_weight", *self.sums]
+        # The two kinds of tails order their items differently.
+        ends = [F.least(second, third).alias(second), F.greatest(second, third).alias(third)]
+        from_narrow = self._narrow_triples(tails, level, size).select(*columns, *ends)
+        if not tails.metrics["wide_pairs"]:
+            return self._count(from_narrow, size + 1)
+        wide_pairs = self._next_occurrences(tails, size - 1, only_wide=True)
+        wide = self._project(wide_pairs, level, size, exact=False)
+        from_wide = explode_pairs(wide.frame, "_tail", second, third, wide.metrics["pairs"])
+        last = self._count(from_narrow.union(from_wide.select(*columns, *ends)), size + 1)
+        wide.release()
+        return last
+
+    def _narrow_triples(self, tails: Staged, level: Staged, size: int) -> DataFrame:
+        """The triples of narrow tails whose three pairs may all be in ``level``."""
+        *prefix, first, second, third = [*self.by, *_members(size + 1)]
+        sieve = Sieve.of(level, [*prefix, first, second])
+
+        def sift(rows: DataFrame, one: str, other: str) -> DataFrame:
+            asking = rows.withColumns({first: F.col(one), second: F.col(other)})
+            return sieve.sift(asking).drop(first, second)
+
+        matches = float(level.frame.agg(F.sum("support")).first()[0])
+        frequent_share = min(1, matches / tails.metrics["pairs"])
+        narrow, _ = split_by_width(tails.frame, "_tail")
+        expected = max(tails.metrics["pairs"], tails.metrics["narrow_triples"] * frequent_share**2)
+        pairs = (
+            spread(narrow.where("size(_tail) > 2"), expected)
+            .select("*", F.posexplode("_tail").alias("_start", "_a"))
+            .withColumn("_tail", items_after("_tail", "_start"))
+            .select("*", F.posexplode("_tail").alias("_at", "_b"))
+        )
+        triples = sift(pairs, "_a", "_b").withColumn("_c", F.explode(items_after("_tail", "_at")))
+        triples = sift(sift(triples, "_a", "_c"), "_b", "_c")
+        return triples.withColumnsRenamed({"_a": first, "_b": second, "_c": third})
+
     def _can_finish_at_once(self, tails: Staged, size: int) -> bool:
         """Whether the tails are so short that one pass can count all remaining levels."""
         budget = max(
@@ -386,21 +459,23 @@ class _Growth:
         )
         return occurrences, largest
 
-    def _next_occurrences(self, tails: Staged, size: int) -> DataFrame:
+    def _next_occurrences(self, tails: Staged, size: int, only_wide: bool = False) -> DataFrame:
         pair = _member(size), _member(size + 1)
         allowed = self.compatible(*map(F.col, pair)) if self.compatible else F.lit(True)
         wide_pairs = tails.metrics["wide_pairs"]
         narrow_pairs = tails.metrics["pairs"] - wide_pairs
-        if wide_pairs <= EXPANSION_ROWS.get(tails.frame.sparkSession):
-            return pairs_in_place(spread(tails.frame, narrow_pairs), "_tail", *pair).where(allowed)
         narrow, wide = split_by_width(tails.frame, "_tail")
+        if wide_pairs <= EXPANSION_ROWS.get(tails.frame.sparkSession):
+            rows = wide if only_wide else spread(tails.frame, narrow_pairs)
+            return pairs_in_place(rows, "_tail", *pair).where(allowed)
         from_narrow = pairs_in_place(spread(narrow, narrow_pairs), "_tail", *pair).where(allowed)
         if wide_pairs <= narrow_pairs * _COST_FACTOR:
             from_wide = pairs_in_tiles(wide, "_tail", *pair, wide_pairs)
         else:
             held = wide.select("*", F.posexplode("_tail").alias("_position", "_item"))
             from_wide = self._promising_wide_pairs(held.drop("_tail"), from_narrow, size)
-        return from_narrow.unionByName(from_wide.where(allowed))
+        from_wide = from_wide.where(allowed)
+        return from_wide if only_wide else from_narrow.unionByName(from_wide)
 
     def _promising_wide_pairs(self, held: DataFrame, narrow: DataFrame, size: int) -> DataFrame:
         """The pairs of wide tails that can still be frequent, found without listing the rest.

@@ -56,6 +56,12 @@ class Sieve:
         )
         return cls(lookup, schema, load, flags, materialize(cells), size)
 
+    @staticmethod
+    def works_in_place(lookup: Staged) -> bool:
+        """Whether a sieve of a lookup's keys alone would leave the facts unshuffled."""
+        room = broadcast_capacity(lookup.frame.sparkSession, numbers=2)
+        return lookup.rows <= room * _MOST_KEYS_PER_CELL
+
     @property
     def is_exact(self) -> bool:
         return self._cells is None

@@ -18,10 +18,10 @@ from cobuy.learning.tastes import recommend_by_taste
 from cobuy.learning.themes import learn_themes
 from cobuy.operators import journeys
 from cobuy.operators.affinity import pair_statistics
-from cobuy.operators.baskets import build_baskets
+from cobuy.operators.baskets import as_item_sets, build_baskets
 from cobuy.operators.catalogue import hierarchy_itemsets
 from cobuy.operators.estimates import combine_reach, monthly_reach
-from cobuy.operators.growth import mine_holdings
+from cobuy.operators.growth import mine, mine_holdings
 from cobuy.operators.lookalikes import lookalike_customers
 from cobuy.operators.matching import ItemsetIndex
 from cobuy.operators.promotions import promotion_lift
@@ -41,6 +41,7 @@ from tests.support import (
     day,
     itemsets_frame,
     purchases_frame,
+    random_baskets,
     rows_of,
     settings,
 )
@@ -200,6 +201,58 @@ def test_the_hierarchy_is_joined_to_different_baskets_not_to_purchases(spark, sh
     assert not shuffles.carrying("customer_id", "article_id")
 
 
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_ROWS.key: "20"}], ids=["broadcast", "filter"])
+def test_triples_across_the_hierarchy_are_counted_without_regrouping_pairs(spark, shuffles, limits):
+    visits = [(0, "a", range(9)), (0, "b", range(9)), (0, "c", [0, 1, 2, 50])]
+    articles = spark.range(9).selectExpr("id AS article_id", "id AS category_id")
+    categories = spark.range(9).selectExpr("id AS category_id", "bigint(NULL) AS parent_id")
+    with settings(spark, limits):
+        mined = hierarchy_itemsets(purchases_frame(spark, visits), articles, categories, 2, 3)
+        found = shuffles.collect(mined.where("k = 3"))
+    # Any three of nine articles, each as itself or as its category.
+    assert Counter(support for *_, support in found) == {3: 8, 2: 83 * 8}
+    assert not shuffles.carrying("_basket", "_item_1")
+
+
+@pytest.mark.parametrize(
+    ("max_size", "limits"),
+    [
+        (3, {WIDE_BASKET_ITEMS.key: "5", EXPANSION_ROWS.key: "900"}),
+        (3, {WIDE_BASKET_ITEMS.key: "3", EXPANSION_ROWS.key: "200"}),
+        (4, {**SMALL_BROADCAST, WIDE_BASKET_ITEMS.key: "6", EXPANSION_ROWS.key: "100"}),
+        (3, {**NO_BROADCAST, EXPANSION_ROWS.key: "900"}),
+    ],
+    ids=["few_wide", "mostly_wide", "filter", "no_broadcast"],
+)
+def test_dense_mining_equals_brute_force(spark, max_size, limits):
+    baskets = random_baskets(seed=7)
+    frame = as_item_sets(baskets_frame(spark, baskets)).withColumn("paid", F.lit(5))
+    with settings(spark, limits):
+        mined = mine(frame, 3, max_size, by=["basket_id"], sums=["paid"], dense=True)
+    assert by_itemset(mined.itemsets, "support", "paid") == {
+        itemset: (support, 5 * support)
+        for itemset, support in brute_force_itemsets(baskets, 3, max_size).items()
+    }
+
+
+def test_the_hierarchy_ignores_null_keys_and_repeated_rows(spark):
+    huge = 2**62
+    visits = [(0, "a", [-1, huge, huge, None]), (0, "", [-1, huge]), (0, None, [-1, huge])] * 2
+    filed = [(huge, huge), (-1, None), (None, huge)]
+    articles = spark.createDataFrame(filed, "article_id BIGINT, category_id BIGINT")
+    categories = spark.range(2).selectExpr(f"{huge} AS category_id", "bigint(NULL) AS parent_id")
+    mined = hierarchy_itemsets(purchases_frame(spark, visits), articles, categories, 2, 3)
+    assert rows_of(mined) == [
+        (1, [], [-1], 2),
+        (1, [], [huge], 2),
+        (1, [huge], [], 2),
+        (2, [], [-1, huge], 2),
+        (2, [huge], [-1], 2),
+    ]
+    nothing = purchases_frame(spark, [])
+    assert not rows_of(hierarchy_itemsets(nothing, articles, categories.limit(0), 2, 3))
+
+
 def test_an_alert_adds_up_small_gains_and_shuffles_a_batch_once(spark, shuffles, tmp_path):
     feed = [[(n, who, [1, 2]) for who in "ab"] + [(n, "c", range(5, 9))] for n in range(2)]
     job = partial(pairs.alert_on_frequent_pairs, output=str(tmp_path), min_count=4)
