@@ -9,7 +9,7 @@ from cobuy.errors import IncompleteErasureError, require_at_least
 from cobuy.jobs.basket_table import BASKETS, MONTHS
 from cobuy.operators.baskets import VISIT_KEYS, build_baskets
 from cobuy.operators.growth import mine
-from cobuy.operators.matching import count_support
+from cobuy.operators.matching import WideBaskets, count_support
 from cobuy.plans.joins import join_lookup
 from cobuy.plans.staging import materialize, stage
 from cobuy.sources.store import TableStore
@@ -22,6 +22,7 @@ class ItemsetStore:
 
     def __init__(self, spark: SparkSession, path: str, min_count: int, max_size: int) -> None:
         require_at_least(1, min_count=min_count, max_size=max_size)
+        self._spark = spark
         self._settings = {"min_count": min_count, "max_size": max_size}
         self._tables = TableStore(spark, path, **self._settings)
 
@@ -40,15 +41,17 @@ class ItemsetStore:
         loads = self._tables.note("loads", [])
         if load in loads:
             return False
-        arrived = stage(build_baskets(purchases, dedupe=True), labels=MONTHS.touched)
-        labels = arrived.metrics["labels"]
-        if loads:
-            baskets, itemsets = self._extend(arrived.frame, labels)
-        else:
-            baskets = arrived.frame
-            itemsets = mine(baskets, **self._settings).itemsets.selectExpr("*", "0L AS old_support")
+        baskets = build_baskets(purchases, dedupe=True)
         with self._tables.commit() as update:
-            update.replace_partitions(BASKETS, baskets, MONTHS.label, labels)
+            if loads:
+                arrived = stage(baskets, labels=MONTHS.touched)
+                labels = arrived.metrics["labels"]
+                extended, itemsets = self._extend(arrived.frame, labels)
+                update.replace_partitions(BASKETS, extended, MONTHS.label, labels)
+            else:
+                update.replace_partitions(BASKETS, baskets, MONTHS.label, labels=[])
+                mined = mine(update.read(self._spark, BASKETS), **self._settings)
+                itemsets = mined.itemsets.selectExpr("*", "0L AS old_support")
             update.replace(ITEMSETS, itemsets)
             update.notes["loads"] = [*loads, load]
         return True
@@ -109,6 +112,8 @@ class ItemsetStore:
         sets that gained and are not stored yet.
         """
         stored = stage(self.itemsets.selectExpr("itemset", "support AS old_support"))
+        baskets = self.baskets.select("items")
+        wide = WideBaskets(baskets)
 
         def frequent(level: DataFrame) -> DataFrame:
             known = stage(
@@ -117,14 +122,13 @@ class ItemsetStore:
             )
             level = known.frame
             if known.metrics["unknown"]:
-                counted = count_support(self.baskets, level.where("old_support IS NULL"))
+                counted = count_support(baskets, level.where("old_support IS NULL"), wide=wide)
                 level = level.join(counted.selectExpr("itemset", "support AS n"), "itemset", "left")
                 old_support = F.expr("coalesce(old_support, n, 0)")
                 level = level.withColumn("old_support", old_support).drop("n")
             return level.where(F.expr("old_support + gain") >= self._settings["min_count"])
 
-        now = changed.selectExpr("items", "1 AS gain")
-        versions = now.union(changed.selectExpr("before", "-1"))
+        versions = changed.selectExpr("stack(2, items, 1, before, -1) AS (items, gain)")
         mined = mine(versions, 1, self._settings["max_size"], sums=["gain"], prune=frequent)
         return mined.itemsets.selectExpr(
             "k", "itemset", "old_support + gain AS support", "old_support"

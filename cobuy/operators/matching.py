@@ -13,6 +13,7 @@ few strangers that this lets through are removed at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,31 @@ from cobuy.plans.staging import Staged, stage, stage_with_ids
 _COPIES_PER_STEP = 1 << 16
 
 
+class WideBaskets:
+    """The wide ones among some baskets, set aside once for all lists that are counted in them."""
+
+    def __init__(self, baskets: DataFrame) -> None:
+        _, self._wide = split_by_width(baskets, "items")
+
+    @cached_property
+    def numbered(self) -> Staged:
+        """Each wide basket, with a number as its ``_holder``."""
+        return stage_with_ids(
+            as_item_sets(self._wide), "_holder", held=F.expr("ifnull(sum(size(items)), 0)")
+        )
+
+    @property
+    def held(self) -> Staged:
+        """One row per ``_holder`` and ``_item``."""
+        rows = self.numbered.metrics["held"]
+        return self.numbered.select("_holder", "explode(items) AS _item", rows=rows)
+
+    @cached_property
+    def holders(self) -> Staged:
+        """The number of ``_holders`` of each ``_item``."""
+        return stage(self.held.frame.groupBy("_item").agg(F.count("*").alias("_holders")))
+
+
 class ItemsetIndex:
     """A list of sets of any sizes, prepared once for matching against many batches of baskets.
 
@@ -99,13 +125,20 @@ class ItemsetIndex:
         typed = F.col("itemset").try_cast(dict(details.frame.dtypes)["itemset"])
         return join_lookup(found.withColumn("itemset", typed), details, "itemset")
 
-    def count(self, baskets: DataFrame, by: Sequence[str] = (), **summaries: Column) -> DataFrame:
+    def count(
+        self,
+        baskets: DataFrame,
+        by: Sequence[str] = (),
+        wide: WideBaskets | None = None,
+        **summaries: Column,
+    ) -> DataFrame:
         """The ``k, itemset, support`` of each listed set that some basket holds, per ``by``.
 
         ``summaries`` are further aggregates of the baskets' columns. They must ignore repeats.
+        ``wide``, if given, must be made from the same baskets.
         """
         counted = (
-            self._merged_matches(baskets if summaries else baskets.select(*by, "items"))
+            self._merged_matches(baskets if summaries else baskets.select(*by, "items"), wide)
             .groupBy(*by, "itemset")
             .agg(
                 F.sum("_copies").alias("support"),
@@ -123,21 +156,19 @@ class ItemsetIndex:
         keyed = found.withColumn("_key", F.col("itemset").try_cast(dict(listed.dtypes)["_key"]))
         return splittable_join(keyed, listed, ["_key"], "left_semi").drop("_key")
 
-    def _merged_matches(self, baskets: DataFrame) -> DataFrame:
+    def _merged_matches(self, baskets: DataFrame, wide: WideBaskets | None = None) -> DataFrame:
         """The other columns, ``itemset``, and the ``_copies`` of a basket that a row stands for.
 
         The basket holds every such set, but a few of the sets may not be listed.
         """
         others = [name for name in baskets.columns if name != "items"]
         long_enough = baskets.where(F.size("items") >= self._prefixes.metrics["shortest"])
-        narrow, wide = split_by_width(long_enough, "items")
-        numbered = stage_with_ids(
-            as_item_sets(wide), "_holder", held=F.expr("ifnull(sum(size(items)), 0)")
-        )
-        if self._can_walk(numbered):
+        wide = wide or WideBaskets(long_enough)
+        if self._can_walk(wide.numbered):
             return self._walk_prefixes(self._trimmed(long_enough, others), others)
+        narrow, _ = split_by_width(long_enough, "items")
         walked = self._walk_prefixes(self._trimmed(narrow, others), others)
-        return walked.union(self._probe_holders(numbered, others).withColumn("_copies", F.lit(1)))
+        return walked.union(self._probe_holders(wide, others).withColumn("_copies", F.lit(1)))
 
     def _can_walk(self, wide: Staged) -> bool:
         """Whether the wide baskets are so few that even one task could walk them all in place."""
@@ -187,27 +218,25 @@ class ItemsetIndex:
             *others, "sort_array(_path) AS itemset", "_copies"
         )
 
-    def _probe_holders(self, baskets: Staged, others: list[str]) -> DataFrame:
-        held = baskets.select("_holder", "explode(items) AS _item", rows=baskets.metrics["held"])
-        holders = stage(held.frame.groupBy("_item").agg(F.count("*").alias("_holders")))
+    def _probe_holders(self, wide: WideBaskets, others: list[str]) -> DataFrame:
         members = self.itemsets.withColumn("_item", F.explode("itemset"))
         anchored = (
-            join_lookup(members, holders, "_item")
+            join_lookup(members, wide.holders, "_item")
             .groupBy("itemset")
             .agg(F.min_by("_item", "_holders").alias("_item"), F.count("*").alias("_found"))
             .where("_found = size(itemset)")
         )
-        needed = join_lookup(anchored, held, "_item").selectExpr(
+        needed = join_lookup(anchored, wide.held, "_item").selectExpr(
             "_holder", "itemset", "explode(itemset) AS _item"
         )
         complete = (
-            join_lookup(needed, held, ["_holder", "_item"], "left_semi")
+            join_lookup(needed, wide.held, ["_holder", "_item"], "left_semi")
             .groupBy("_holder", "itemset")
             .agg(F.count("*").alias("_found"))
             .where("_found = size(itemset)")
         )
         if others:
-            complete = complete.join(baskets.frame.drop("items"), "_holder")
+            complete = complete.join(wide.numbered.frame.drop("items"), "_holder")
         return complete.select(*others, "itemset")
 
 
@@ -217,14 +246,17 @@ def match_itemsets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     return matches.select(*matches.columns[:-1], F.size("itemset").alias("k"), "itemset")
 
 
-def count_support(baskets: DataFrame, candidates: DataFrame, min_count: int = 1) -> DataFrame:
+def count_support(
+    baskets: DataFrame, candidates: DataFrame, min_count: int = 1, wide: WideBaskets | None = None
+) -> DataFrame:
     """The candidates that at least ``min_count`` baskets hold, as ``k, itemset, support``.
 
-    With ``min_count=0`` every candidate is returned, also one that never sold.
+    With ``min_count=0`` every candidate is returned, also one that never sold. Several counts in
+    the same baskets can share their ``wide`` ones, which saves each further count a scan.
     """
     require_at_least(0, min_count=min_count)
     index = ItemsetIndex(candidates)
-    counted = index.count(baskets)
+    counted = index.count(baskets, wide=wide)
     if min_count:
         return counted.where(F.col("support") >= min_count)
     return index.itemsets.join(counted, "itemset", "left").selectExpr(

@@ -78,6 +78,12 @@ class Update:
         for name in (self._root / folder).names(f"{_PARTITION}=*"):
             parts[name.removeprefix(f"{_PARTITION}=")] = f"{folder}/{name}"
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table as it will be once these changes are published."""
+        entry = self.manifest["tables"][table]
+        paths = [(self._root / folder).path for folder in entry["parts"].values()]
+        return spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
     def raise_note(self, name: str, value: int | None) -> int | None:
         """Keep the greatest value seen so far under ``name``, and return it."""
         known = [seen for seen in (self.notes.get(name), value) if seen is not None]

@@ -9,8 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cobuy.jobs import itemset_store
+from cobuy.jobs.itemset_store import ItemsetStore
 from cobuy.operators import variants
-from tests.support import by_itemset, day, purchases_frame, rows_of
+from cobuy.sources.store import TableStore
+from tests.support import by_itemset, count_subsets, day, purchases_frame, rows_of
 
 PRICED = "purchase_date DATE, customer_id STRING, article_id BIGINT, price DECIMAL(9,2)"
 
@@ -77,3 +80,41 @@ def test_revenue_is_exact_to_the_cent_on_odd_rows(spark, either_plan):
     alone = variants.revenue_itemsets(purchases.where("article_id = 2"), cent, 3)
     assert rows_of(alone) == [(1, [2], 2, 2 * cent)]
     assert not rows_of(variants.revenue_itemsets(purchases.where("article_id = 4"), cent, 3))
+
+
+def test_an_update_looks_for_wide_baskets_once(spark, scans, tmp_path):
+    store = ItemsetStore(spark, tmp_path, min_count=3, max_size=3)
+    store.add_purchases(purchases_frame(spark, [(0, "a", range(20)), (0, "b", range(70))]), "one")
+    assert not scans("customer_id", "items")
+    earlier = scans("items", folder="/baskets/")
+    store.add_purchases(purchases_frame(spark, [(40, "a", range(20))]), "two")
+    expected = dict.fromkeys(count_subsets([range(20)], 3), (3, 2))
+    assert by_itemset(store.itemsets, "support", "old_support") == expected
+    levels = 3
+    assert scans("items", folder="/baskets/") - earlier == levels + 1
+    assert scans("before") == 1
+
+
+def test_empty_loads_null_keys_and_repeated_rows_add_no_support(spark, tmp_path):
+    store = ItemsetStore(spark, tmp_path, min_count=2, max_size=2)
+    store.add_purchases(purchases_frame(spark, [(0, None, [1, 2]), (0, "a", [None])]), "nulls")
+    assert not rows_of(store.baskets) and not rows_of(store.itemsets)
+    twice = purchases_frame(spark, [(0, "a", [1, 2, 2]), (0, "", [1, None])] * 2)
+    store.add_purchases(twice, "twice")
+    assert rows_of(store.itemsets) == [(1, [1], 2, 0)]
+    store.add_purchases(twice, "the same rows")
+    assert rows_of(store.itemsets) == [(1, [1], 2, 2)]
+    assert rows_of(store.baskets) == [(day(0), "", [1]), (day(0), "a", [1, 2])]
+
+
+def test_a_first_load_that_fails_while_mining_publishes_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise RuntimeError("the cluster went away")
+
+    store, load = ItemsetStore(spark, tmp_path, 1, 1), purchases_frame(spark, [(0, "a", [1])])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(itemset_store, "mine", stop)
+        store.add_purchases(load, "one")
+    assert TableStore(spark, tmp_path).version == 0
+    assert store.add_purchases(load, "one")
+    assert rows_of(store.itemsets) == [(1, [1], 1, 0)]
